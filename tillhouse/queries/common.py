@@ -19,6 +19,8 @@ def utc_midnight(year: int, month: int, day: int) -> datetime:
 NOW = utc_midnight(2026, 1, 1)
 """The run time that rows are stamped with. It is fixed so that results can be compared."""
 
+SEED = 42
+
 DEFAULT_BRANCH = "shop_quay"
 """The ``database_name`` that jobs on a single branch take unless given another."""
 

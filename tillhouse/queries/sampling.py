@@ -13,13 +13,11 @@ from tillhouse.plans.draws import draw_products, thin_weekends, with_random_cust
 from tillhouse.plans.facts import BY_PRODUCT, BY_SALE
 from tillhouse.plans.generate import Blueprint
 from tillhouse.plans.restore import control_totals
-from tillhouse.queries.common import NOW
+from tillhouse.queries.common import NOW, SEED
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.branches import read_branches
 from tillhouse.sources.files import read_table
 
-SEED = 42
-
 
 def classify_products_by_keyword(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Give every product a category by the first keyword in its name, or else at random."""

@@ -14,6 +14,14 @@ def stated_queries() -> list[str]:
 
 
 def statement(query: str) -> str:
-    """A query's statement, preceded by the definitions that all statements share."""
-    shared, own = (files(__name__).joinpath(f"{name}.sql").read_text() for name in ("_shared", query))
-    return f"{shared}SELECT * FROM (\n{own})"
+    """A query's statement, ready to run."""
+    return with_definitions(_text(query))
+
+
+def with_definitions(select: str) -> str:
+    """Put the shared definitions, such as ``facts`` and ``valid_notices``, before a SELECT."""
+    return f"{_text('_shared')}SELECT * FROM (\n{select}\n)"
+
+
+def _text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
