@@ -14,6 +14,8 @@ SETTINGS = {
     # Unlike the INT96 default, this type has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    # A load runs many small plans that recur from table to table and from run to run.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

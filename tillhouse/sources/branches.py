@@ -13,9 +13,11 @@ from tillhouse.functions.dates import instant
 from tillhouse.model.branch import BRANCH_TABLES
 from tillhouse.model.feeds import BRANCH_REGISTRY
 from tillhouse.model.table import Table
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.files import read_table, table_path
 
+MAX_BRANCHES_IN_FILTER = 100
+
 
 class Branches:
     """The branch tables, as in ``branches[SALE]``, each opened on first use.
@@ -43,8 +45,8 @@ class Branches:
 
     def registered_in(self, registry: DataFrame) -> Branches:
         """Only the registry's branches, with their name on each row as ``source_system``."""
-        names = source_names(registry)
-        return Branches(lambda table: self[table].join(names, "branch_key"))
+        tag = source_tagger(registry)
+        return Branches(lambda table: tag(self[table]))
 
     def as_parent(self, table: Table, *columns: str) -> DataFrame:
         """One row per ``(branch_key, <table>_id)``, ready to be joined to the table's children.
@@ -58,9 +60,21 @@ class Branches:
         return {extract_name(table): self[table] for table in BRANCH_TABLES}
 
 
-def source_names(registry: DataFrame) -> DataFrame:
-    """Each ``branch_key`` with its ``source_system``, ready to be joined to a large table."""
-    return broadcast_if_small(registry.selectExpr("branch_key", "branch_name AS source_system"))
+def source_tagger(registry: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of registered branches and adds their ``source_system``.
+
+    A short registry becomes a filter, which reaches the scan and skips other branches' folders.
+    A long one is joined.
+    """
+    names = registry.selectExpr("branch_key", "branch_name AS source_system")
+    listed = dict(names.take(MAX_BRANCHES_IN_FILTER + 1))
+    if not 0 < len(listed) <= MAX_BRANCHES_IN_FILTER:
+        names = broadcast_if_small(names)
+        return lambda rows: lookup(rows, names, ["branch_key"])
+    keys = ", ".join(f"{key}L" for key in listed)
+    position = F.expr(f"int(array_position(array({keys}), branch_key)) - 1")
+    name = F.get(F.lit(list(listed.values())), position)
+    return lambda rows: rows.where(f"branch_key IN ({keys})").withColumn("source_system", name)
 
 
 def extract_name(table: Table) -> str:

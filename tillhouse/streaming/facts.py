@@ -14,7 +14,7 @@ from tillhouse.plans.mart import Mart
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import scratch_table
-from tillhouse.sources.branches import Branches, source_names
+from tillhouse.sources.branches import Branches, source_tagger
 from tillhouse.streaming.sinks import start
 
 ARRIVAL_ORDER = ("modified_date", *ROW_KEY)
@@ -43,7 +43,7 @@ class FactStream:
         run.load_dimensions(branches.registered_in(registry))
         sales, products = keyed_parents(warehouse, branches)
         # Joining these products also drops the lines of unregistered branches.
-        products = products.join(source_names(registry), "branch_key")
+        products = source_tagger(registry)(products)
         self._parents = LineParents(
             *run_together(
                 warehouse.spark, lambda: scratch_table(sales), lambda: scratch_table(products)
