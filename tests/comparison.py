@@ -1,19 +1,46 @@
-"""Compare a query's result with what its SQL statement says."""
+"""Ways to look at a result, and to compare it with what SQL says."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.deliveries import arrow_table
+from tillhouse.queries.sql import with_definitions
 
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def table_of(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(ddl, rows))
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first, with instants in UTC."""
+    listed = (table.selectExpr(*columns) if columns else table).toArrow().to_pylist()
+    rows = (tuple(map(_in_utc, row.values())) for row in listed)
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_of(folder: str | Path) -> dict[Path, bytes]:
+    """The content of every Parquet file under a folder, to tell whether a job touched any."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def final_plan(table: DataFrame) -> str:
+    """The physical plan as it was run, after all adaptive changes."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table in the folder."""
     connection = duckdb.connect()
@@ -29,6 +56,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def select(folder: str, sql: str) -> pd.DataFrame:
+    """Run a SELECT that may use the statements' shared definitions."""
+    return run_sql(folder, with_definitions(sql)).to_pandas()
+
+
 def assert_matches(
     result: DataFrame | pa.Table, expected: pa.Table, free_keys: Sequence[str] = ()
 ) -> None:
@@ -54,6 +86,10 @@ def assert_matches(
             raise AssertionError(f"{name} differs: got {shown[0]}, expected {shown[1]}")
 
 
+def _in_utc(value: object) -> object:
+    return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     """Names and types, ignoring the zone in which instants are displayed."""
     return [

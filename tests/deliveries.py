@@ -2,7 +2,7 @@
 
 import random
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -48,17 +48,22 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows as a table of the given Spark types. Decimals may be given as text."""
+    rows, columns = list(rows), {}
+    for index, (name, spark_type) in enumerate(column.split() for column in ddl.split(", ")):
+        values = [row[index] for row in rows]
+        if spark_type.startswith("decimal"):
+            values = [None if value is None else Decimal(value) for value in values]
+        columns[name] = pa.array(values, ARROW_TYPES[spark_type])
+    return pa.table(columns)
+
+
 def write_delivery(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Write all twelve tables, those not given as empty. Rows list their values in declared order."""
+    """Write all twelve tables, those not given as empty. Values are in declared order."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in TABLES.items():
-        columns = {}
-        for index, field in enumerate(table.fields):
-            values = [row[index] for row in tables.get(name, [])]
-            if field.type.startswith("decimal"):
-                values = [None if value is None else Decimal(value) for value in values]
-            columns[field.name] = pa.array(values, ARROW_TYPES[field.type])
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(table.ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -130,7 +135,8 @@ def awkward(seed: int) -> Delivery:
         2024-12-16 2025-01-01 2025-01-06 2025-01-20 2025-02-15 2025-07-01 2025-08-15 2025-10-01
         2025-11-24 2026-01-05""".split()
     spans = [timedelta(minutes=minutes) for minutes in (0, 10, 30, 60, 24 * 60, 168 * 60)]
-    skus = ["4006381333931", "4006381333932", "4006381333931 ", "4006381333931\n", "٤" * 13, "", "a"]
+    skus = ["4006381333931", "4006381333932", "4006381333931 ", "4006381333931\n", "٤" * 13]
+    skus += ["", "a"]
     skus += [f"sku {number}" for number in range(40)]
     names = ["Tea", "TEAPOT", "green  tea", "Квас", "Pâté", "", "x" * 50, "🎁" * 50]
     amounts = ["0", "0.01", "499.99", "500", "10000", "10000.01", "12.34", "77.70", "-0.01"]
@@ -138,6 +144,8 @@ def awkward(seed: int) -> Delivery:
     feed_prices = [None, "", " 7 ", "7\n", "\t7", "+1.005", "-0.004", "-0.005", "1e3", "1,5", ".5"]
     feed_prices += ["5.", "9999999999.994", "9999999999.995", "9" * 45, "0" * 45 + "1", "٣"]
     feed_prices += ["0." + "0" * 50 + "9", "1.00" + "4" * 50] + ["7", "7.00", "8.5"] * 8
+    till_quantities = [0, -(2**31), -(2**31) - 1, 2**31 - 1, 2**31, 2**62, *[1, 2, 101] * 12]
+    till_prices = ["-0.004", "-0.005", "9999999999.994", "9999999999.995", *["1.005", "0"] * 9]
 
     def near(moment: datetime) -> datetime:
         return moment + pick([-1, 1]) * pick(spans) + timedelta(microseconds=pick([-1, 0, 0, 1]))
@@ -169,7 +177,13 @@ def awkward(seed: int) -> Delivery:
     entered = {(sale[0], sale[1]): sale[-1] for sale in sales}
     lines = rows(
         450,
-        lambda b: (some(b, 70), some(b, 50), pick([-1, 0, *range(1, 9)]), pick(amounts), uid("l", 6000)),
+        lambda b: (
+            some(b, 70),
+            some(b, 50),
+            pick([-1, 0, *range(1, 9)]),
+            pick(amounts),
+            uid("l", 6000),
+        ),
     )
     receipts = [(number, pick(branches), time()) for number in range(1, 120)]
     tables = {
@@ -177,9 +191,17 @@ def awkward(seed: int) -> Delivery:
             20, lambda b: ("".join(rng.choices("aAб🎁 ", k=rng.randint(0, 4))), uid("buyer", 120))
         ),
         "branch_product": rows(
-            50, lambda b: (pick([*skus, *map(str, range(200))]), pick(names), pick(amounts), uid("p", 300))
+            50,
+            lambda b: (
+                pick([*skus, *map(str, range(200))]),
+                pick(names),
+                pick(amounts),
+                uid("p", 300),
+            ),
+        ),
+        "branch_category": rows(
+            5, lambda b: (pick(["Tea", "tea", "Food", "Gift"]), uid("kind", 20))
         ),
-        "branch_category": rows(5, lambda b: (pick(["Tea", "tea", "Food", "Gift"]), uid("kind", 20))),
         "branch_product_category": rows(60, lambda b: (some(b, 50), some(b, 5), uid("link", 400))),
         "branch_sale": sales,
         "branch_sale_item": [
@@ -207,14 +229,19 @@ def awkward(seed: int) -> Delivery:
                 number,
                 line_no,
                 maybe(some(branch, 50)),
-                maybe(pick([0, -(2**31), -(2**31) - 1, 2**31 - 1, 2**31, 2**62, *[1, 2, 101] * 12])),
-                maybe(pick(["-0.004", "-0.005", "9999999999.994", "9999999999.995", *["1.005", "0"] * 9])),
+                maybe(pick(till_quantities)),
+                maybe(pick(till_prices)),
             )
             for number, branch, _ in receipts
             for line_no in range(1, rng.randint(1, 4))
         ],
         "delete_request": [
-            (rng.randrange(90), b, *(pick([None, None, some(b, n)]) for n in (70, 50, 20, 5)), time())
+            (
+                rng.randrange(90),
+                b,
+                *(pick([None, None, some(b, highest)]) for highest in (70, 50, 20, 5)),
+                time(),
+            )
             for b in branches * 24
         ],
     }

@@ -81,7 +81,8 @@ def _branch_factors(history: DataFrame, weeks: int) -> DataFrame:
         for name, (over, under, needed) in ratios.items()
         for side, total in (("over", over), ("under", under))
     }
-    branches = history.groupBy("branch_key").agg(*(F.expr(sql).alias(n) for n, sql in parts.items()))
+    totals = (F.expr(sql).alias(name) for name, sql in parts.items())
+    branches = history.groupBy("branch_key").agg(*totals)
     branches = checkpoint(branches)
     chain = branches.agg(*(F.sum(name).alias(name) for name in parts)).first()
 

@@ -26,7 +26,7 @@ SCEPTICISM = 10
 COMPANION_WEIGHT, HOME_WEIGHT, CHAIN_WEIGHT = 3.0, 1.0, 0.01
 
 
-def recommend(facts: DataFrame, count: int) -> DataFrame:
+def recommend(facts: DataFrame, count: int = 10) -> DataFrame:
     """Each customer's ``count`` best unbought products; fewer only if fewer exist.
 
     The sources are the companions of what the customer bought, the favourites of the branch that
@@ -47,7 +47,9 @@ def recommend(facts: DataFrame, count: int) -> DataFrame:
         lambda: _favourites(bought, customers, ["chain"], count, CHAIN_WEIGHT),
     )
     scores = union_all(offers).groupBy(*bought.columns).agg(F.sum("score").alias("score"))
-    fresh = scores.join(bought, bought.columns, "left_anti").withColumn("score", F.round("score", 12))
+    fresh = scores.join(bought, bought.columns, "left_anti")
+    # Rounded so that the order of addition does not decide between equals.
+    fresh = fresh.withColumn("score", F.round("score", 12))
     best = top_per_key(fresh, ["customer_uid"], [F.desc("score"), "product_uid"], count, "position")
     return best.select("customer_uid", "position", "product_uid", "score")
 

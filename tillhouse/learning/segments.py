@@ -17,7 +17,7 @@ SETTLED = 0.01
 """Clustering ends when no centre moves by more than this many standard deviations."""
 
 
-def segment_customers(facts: DataFrame, today: date, segments: int, seed: int) -> DataFrame:
+def segment_customers(facts: DataFrame, today: date, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's activity and k-means ``segment``.
 
     The traits are compared as standardised logarithms; otherwise spending would drown out the rest
@@ -28,10 +28,13 @@ def segment_customers(facts: DataFrame, today: date, segments: int, seed: int) -
     # The starting centres are sampled by position, so a fixed order makes the seed repeat them.
     activity = checkpoint(activity.sortWithinPartitions("customer_uid"))
 
+    # k-means fails when asked for more segments than there are different customers.
+    segments = activity.select(*TRAITS).distinct().limit(segments).count()
+    if segments < 2:
+        return activity.withColumn("segment", F.lit(0))
+
     logs = [F.log1p(trait) for trait in TRAITS]
     moments = activity.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if moments[0][0] is None:
-        return activity.withColumn("segment", F.lit(0))
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED)

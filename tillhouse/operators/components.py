@@ -33,7 +33,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the lowest of them."""
     paired = lookup(links, _lowest_neighbours(links), ["node"])
-    return paired.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
+    moved = paired.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
+    return moved.distinct()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def _missing_parents(
 ) -> DataFrame:
     """The distinct values of all foreign keys that point at no row, found in a single join."""
     on = [*table.scope, "rule", "target"]
-    entries = ", ".join(f"'{key.column}_exists', bigint({key.column})" for key in table.foreign_keys)
+    entries = ", ".join(f"'{fk.column}_exists', bigint({fk.column})" for fk in table.foreign_keys)
     pointers = rows.selectExpr(
         *table.scope, f"stack({len(table.foreign_keys)}, {entries}) AS (rule, target)"
     ).where("target IS NOT NULL")

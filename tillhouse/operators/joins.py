@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 """The most rows of keys or other short values that are broadcast on request."""
 
+FILTER_WORDS = 1 << 21
+"""The most 64-bit words in a Bloom filter; with ten million keys it lets about 1% of others by."""
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may crowd on one key, to a ``table`` with few rows per key.
@@ -18,31 +21,39 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     well gives the join a partitioning of its own, so that it can always be split. A small table
     is still broadcast.
     """
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    for column in on:
-        if row_types[column] != table_types[column]:
-            raise TypeError(f"{column} is {row_types[column]} here and {table_types[column]} there")
+    _require_same_types(rows, table, on)
     route = F.xxhash64(*on).alias("_route")
     joined = rows.select("*", route).join(table.select("*", route), ["_route", *on], how)
     return joined.drop("_route")
 
 
-def has_at_most(rows: DataFrame, count: int) -> bool:
-    """Whether there are no more than ``count`` rows; reading stops once that is known."""
-    return rows.select().offset(count).isEmpty()
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if counting proves it small; otherwise its join shuffles."""
-    return F.broadcast(table) if has_at_most(table, BROADCAST_ROWS) else table
+    """Mark a table for broadcast if counting proves it small; otherwise its join shuffles.
+
+    Counting stops at the limit.
+    """
+    return F.broadcast(table) if table.select().offset(BROADCAST_ROWS).isEmpty() else table
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Prepare a large ``table`` to be the right side of an anti or left join with ``rows``.
+    """Drop, during its scan, most rows of a large ``table`` that match none of ``rows``.
 
-    Such joins cannot broadcast their left side, so even a small batch would shuffle the whole
-    table. If the batch is small, its keys filter the table during the scan instead.
+    Anti and left joins cannot broadcast their left side, so even a small batch would shuffle all of
+    the table it is checked against. The batch's keys are therefore set in a Bloom filter, whose
+    size is capped by ``FILTER_WORDS``. It never drops a match; it just drops less as it fills up.
     """
-    if not has_at_most(rows, BROADCAST_ROWS):
-        return table
-    return table.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+    _require_same_types(rows, table, on)
+    hashed = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"{hashed} & {FILTER_WORDS - 1} AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {n}) & 63))" for n in (40, 48, 56))
+    bloom = rows.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _set"))
+    probed = table.select("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(f"(({bits}) & ~_set) = 0").drop("_word", "_set")
+
+
+def _require_same_types(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> None:
+    """Refuse keys of different types, whose equal values would not hash alike."""
+    own, others = dict(rows.dtypes), dict(other.dtypes)
+    for column in on:
+        if own[column] != others[column]:
+            raise TypeError(f"{column} is both {own[column]} and {others[column]}")

@@ -50,7 +50,8 @@ class Pool:
         )
         self._groups = broadcast_if_small(checkpoint(groups))
         spans = F.expr("(_from + _weight - 1) div _width - _from div _width + 1")
-        self._buckets = explode_range(lookup(owners, self._groups, group_by), spans, "_n").selectExpr(
+        spread = explode_range(lookup(owners, self._groups, group_by), spans, "_n")
+        self._buckets = spread.selectExpr(
             *items.columns, "_from", "_weight", "_from div _width + _n - 1 AS _bucket"
         )
 

@@ -129,10 +129,10 @@ def _changed(starts: Mapping[int, int]) -> Column:
         return F.lit(True)
     marked = ", ".join(f"{key}L" for key in starts)
     entries = ", ".join(f"{key}L, timestamp_micros({start})" for key, start in starts.items())
+    earliest = f"timestamp_micros({min(starts.values())})"
     return F.expr(
-        f"""branch_key NOT IN ({marked})
-        OR modified_date >= timestamp_micros({min(starts.values())})
-            AND modified_date >= try_element_at(map({entries}), branch_key)"""
+        f"""(branch_key NOT IN ({marked}) OR modified_date >= {earliest})
+        AND modified_date >= coalesce(try_element_at(map({entries}), branch_key), modified_date)"""
     )
 
 

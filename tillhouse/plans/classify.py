@@ -47,7 +47,8 @@ def secondary_categories(
     """New links: a share of the linked products draws a category, kept if it is a further one."""
     dice = Dice(seed, BY_PRODUCT)
     is_chosen = dice.chance("gets second category", share)
-    links = branches[PRODUCT_CATEGORY].where(is_chosen).select(*BY_PRODUCT, "category_id").distinct()
+    links = branches[PRODUCT_CATEGORY].select(*BY_PRODUCT, "category_id")
+    links = links.where(is_chosen).distinct()
     linked = links.select(*BY_PRODUCT).distinct()
     chosen = branches.as_parent(PRODUCT).where(is_chosen).join(linked, list(BY_PRODUCT))
     drawn = _category_pool(branches).draw(chosen, dice.bits("second category"))

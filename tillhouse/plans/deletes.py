@@ -60,10 +60,11 @@ def apply_deletes(requests: DataFrame, branches: Branches, target_dir: str) -> D
     accepted = lookup(targets, blocked.select("request_id").distinct(), ["request_id"], "left_anti")
     direct = accepted.groupBy(*_TARGET).agg(F.min("request_id").alias("request_id"))
     dependent = lookup(union_all(_children(branches, "cascade")), direct, _TARGET)
-    removed = scratch_table(
-        direct.selectExpr("table_name", "branch_key", "row_id AS id", "request_id", "false AS cascaded")
-        .union(dependent.selectExpr("child_table", *ROW_KEY, "request_id", "true").distinct())
+    named = direct.selectExpr(
+        "table_name", "branch_key", "row_id AS id", "request_id", "false AS cascaded"
     )
+    cascaded = dependent.selectExpr("child_table", *ROW_KEY, "request_id", "true").distinct()
+    removed = scratch_table(named.union(cascaded))
 
     def remaining(table: Table) -> DataFrame:
         gone = removed.where(F.col("table_name") == table.name).select(*ROW_KEY)

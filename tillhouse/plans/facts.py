@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_total
 from tillhouse.model.branch import CUSTOMER, LINE_CHECKS, PRODUCT, ROW_KEY, SALE, SALE_ITEM
+from tillhouse.model.star import SKIPPED_LINE
+from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import broadcast_if_small, lookup, narrow_to
 from tillhouse.operators.sets import first_per_key
 from tillhouse.sources.branches import Branches
@@ -75,35 +77,35 @@ def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> DataFrame:
     )
 
 
-def explain_skipped(
-    lines: DataFrame, kept: DataFrame, branches: Branches, registry: DataFrame
-) -> DataFrame:
+def explain_skipped(lines: DataFrame, kept: DataFrame, branches: Branches) -> DataFrame:
     """The distinct lines whose ``(branch_key, id)`` is not in ``kept``, each with a ``reason``.
 
     Starting from what was kept means that no line can go missing unexplained.
     """
     left_out = lookup(lines, kept.select(*ROW_KEY), ROW_KEY, "left_anti")
-    left_out = left_out.select(*SALE_ITEM.as_delivered().columns).distinct()
-    evidence = (
-        (broadcast_if_small(registry.selectExpr("branch_key", "1 AS _branch")), ["branch_key"]),
-        (branches.as_parent(SALE, "customer_id"), BY_SALE),
-        (branches.as_parent(CUSTOMER, "true AS _customer"), BY_CUSTOMER),
-        (branches.as_parent(PRODUCT, "true AS _product"), BY_PRODUCT),
-    )
-    examined = left_out
-    for table, on in evidence:
-        examined = lookup(examined, table, on, "left")
-    reason = F.expr(
-        """CASE
-            WHEN _branch IS NULL THEN 'unregistered_branch'
-            WHEN (quantity > 0) IS NOT TRUE THEN 'bad_quantity'
-            WHEN (unit_price >= 0) IS NOT TRUE THEN 'bad_price'
-            WHEN customer_id IS NULL THEN 'missing_sale'
-            WHEN _customer IS NULL THEN 'missing_customer'
-            WHEN _product IS NULL THEN 'missing_product'
-            ELSE 'duplicate_uid'
-        END"""
-    )
-    return examined.select(
-        *left_out.columns, line_total().alias("line_total"), reason.alias("reason")
-    )
+    examined = left_out.select(*SALE_ITEM.as_delivered().columns).distinct()
+    for parent, on, evidence in (
+        (SALE, BY_SALE, "customer_id"),
+        (CUSTOMER, BY_CUSTOMER, "true AS _customer"),
+        (PRODUCT, BY_PRODUCT, "true AS _product"),
+    ):
+        examined = lookup(examined, branches.as_parent(parent, evidence), on, "left")
+    reason = """CASE
+        WHEN (quantity > 0) IS NOT TRUE THEN 'bad_quantity'
+        WHEN (unit_price >= 0) IS NOT TRUE THEN 'bad_price'
+        WHEN customer_id IS NULL THEN 'missing_sale'
+        WHEN _customer IS NULL THEN 'missing_customer'
+        WHEN _product IS NULL THEN 'missing_product'
+        ELSE 'duplicate_uid'
+    END"""
+    return conform(examined.withColumn("reason", F.expr(reason)), SKIPPED_LINE)
+
+
+def skipped_by_full_load(branches: Branches, registry: DataFrame) -> DataFrame:
+    """Every line that a full load would leave out, including those it would not even read."""
+    registered = branches.registered_in(registry)
+    keys = broadcast_if_small(registry.select("branch_key"))
+    unread = lookup(branches[SALE_ITEM], keys, ["branch_key"], "left_anti").distinct()
+    unread = conform(unread.withColumn("reason", F.lit("unregistered_branch")), SKIPPED_LINE)
+    facts = branch_facts(registered)
+    return unread.union(explain_skipped(registered[SALE_ITEM], facts, registered))

@@ -76,7 +76,7 @@ SIZED_TABLES = {"customers": CUSTOMER, "products": PRODUCT, "sales": SALE}
 class Blueprint(NamedTuple):
     """What to generate. Every table has a ``branch_key`` and distinct rows.
 
-    ``sizes`` has the numbers of ``customers``, ``products`` and attempted ``sales``. ``names`` has a
+    ``sizes`` counts the ``customers``, ``products`` and attempted ``sales``. ``names`` has a
     ``word`` with its ``pool`` and ``part`` (given or family). ``categories`` has ``id`` and
     ``category_name``. ``templates`` has a ``category_id``, a ``stem`` of a product name, and its
     ``min_price`` and ``max_price``.
@@ -134,7 +134,8 @@ def generate_products(blueprint: Blueprint, seed: int, now: datetime) -> DataFra
     suffix = F.lit(list(NAME_SUFFIXES))[dice.below("suffix", len(NAME_SUFFIXES))]
     longer = F.concat_ws(" ", "stem", suffix)
     gets_suffix = dice.chance("gets suffix", SUFFIX_SHARE) & (F.length(longer) <= NAME_LENGTH)
-    cents = dice.between("price", F.expr("bigint(min_price * 100)"), F.expr("bigint(max_price * 100)"))
+    lowest, highest = F.expr("bigint(min_price * 100)"), F.expr("bigint(max_price * 100)")
+    cents = dice.between("price", lowest, highest)
     values = {
         "sku": barcode(F.col("id") + IN_STORE_BARCODES),
         "product_name": F.when(gets_suffix, longer).otherwise(F.col("stem")),
@@ -175,7 +176,8 @@ def generate_sale_items(
     """A basket for every sale, drawn from its branch's products by popularity."""
     products = with_popularity(branches.as_parent(PRODUCT, "product_name", "price"), rules)
     products = products.select(*BY_PRODUCT, "weight", "price", _most_units().alias("most_units"))
-    draws = draw_products(branches.as_parent(SALE), products, _basket_size(Dice(seed, BY_SALE)), seed)
+    basket_size = _basket_size(Dice(seed, BY_SALE))
+    draws = draw_products(branches.as_parent(SALE), products, basket_size, seed)
 
     dice = Dice(seed, [*BY_SALE, "draw_no"])
     spread = HIGHEST_PRICE_FACTOR - LOWEST_PRICE_FACTOR

@@ -6,6 +6,7 @@ never meet an orphan.
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -41,7 +42,7 @@ from tillhouse.plans.dimensions import (
 from tillhouse.plans.facts import LineParents, explain_skipped, pending_lines, select_facts
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime.concurrency import map_together, run_together
-from tillhouse.runtime.scratch import scratch_table
+from tillhouse.runtime.scratch import temporary_table
 from tillhouse.sources.branches import Branches, read_branches, read_registry
 
 _SET_ASIDE_BY = {SKIPPED_LINE: FACT_SALES, SKIPPED_LINK: DIM_PRODUCT_CATEGORY}
@@ -96,31 +97,38 @@ class LoadRun:
         """Store one link per link uid and, of those, one per product and category."""
         pairs = product_category_pairs(links, known)
         keyed = self.warehouse.with_key(self.warehouse.with_key(pairs, DIM_PRODUCT), DIM_CATEGORY)
-        unseen = self._unseen(DIM_PRODUCT_CATEGORY, _with_source_uid(keyed), ROW_KEY)
+        keyed = keyed.withColumnRenamed("uid_product_category", "source_uid")
+        unseen = self._unseen(DIM_PRODUCT_CATEGORY, keyed, ROW_KEY)
         self._append_with_keys(DIM_PRODUCT_CATEGORY, unseen, ROW_KEY)
         if SKIPPED_LINK in self.tables:
-            self._set_aside(SKIPPED_LINK, pairs.where("product_uid IS NULL OR category_uid IS NULL"))
+            orphans = pairs.where("product_uid IS NULL OR category_uid IS NULL")
+            self._set_aside(SKIPPED_LINK, orphans)
 
     def load_lines(self, lines: DataFrame, known: Branches) -> None:
         """Store the new facts, and set aside every line that is neither stored now nor already."""
-        pending = self.load_facts(lines, keyed_parents(self.warehouse, known))
-        if SKIPPED_LINE in self.tables:
-            stored = self.warehouse.tables[FACT_SALES].read_run(self.number)
-            kept = stored.selectExpr("branch_key", "source_id AS id")
-            registry = self.warehouse.read(DIM_BRANCH)
-            self._set_aside(SKIPPED_LINE, explain_skipped(pending, kept, known, registry))
-
-    def load_facts(
-        self, lines: DataFrame, parents: LineParents, precedence: Sequence[str] = ROW_KEY
-    ) -> DataFrame:
-        """Store the new facts among ``lines`` and return the lines that were not stored before."""
-        pending = candidates = lines
-        if not self.warehouse.tables[FACT_SALES].is_empty():
-            # Written out so that the stored facts are searched once and the joins see its size.
-            pending = scratch_table(pending_lines(lines, self.warehouse.read(FACT_SALES)))
-            candidates = pending.where("NOT uid_taken")
+        with self._pending(lines) as pending:
+            self._append_facts(pending, keyed_parents(self.warehouse, known), ROW_KEY)
+            if SKIPPED_LINE in self.tables:
+                stored = self.warehouse.tables[FACT_SALES].read_run(self.number)
+                kept = stored.selectExpr("branch_key", "source_id AS id")
+                self._set_aside(SKIPPED_LINE, explain_skipped(pending, kept, known))
+
+    def load_facts(self, lines: DataFrame, parents: LineParents, precedence: Sequence[str]) -> None:
+        """Store the new facts among ``lines``, given parents that already have their keys."""
+        with self._pending(lines) as pending:
+            self._append_facts(pending, parents, precedence)
+
+    def _pending(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The lines not stored yet, written out so that the stored facts are searched only once."""
+        if self.warehouse.tables[FACT_SALES].is_empty():
+            return nullcontext(lines.withColumn("uid_taken", F.lit(False)))
+        return temporary_table(pending_lines(lines, self.warehouse.read(FACT_SALES)))
+
+    def _append_facts(
+        self, pending: DataFrame, parents: LineParents, precedence: Sequence[str]
+    ) -> None:
         day = utc_day("sale_date")
-        facts = select_facts(candidates, parents, precedence).withColumns(
+        facts = select_facts(pending.where("NOT uid_taken"), parents, precedence).withColumns(
             {
                 "sale_date_key": date_key(day),
                 "sale_quarter": quarter_key(day),
@@ -130,7 +138,6 @@ class LoadRun:
         )
         # Numbering by date leaves the rows laid out as period filters want them stored.
         self._append_with_keys(FACT_SALES, facts, ["sale_date", "sale_item_uid"])
-        return pending
 
     def _unseen(self, table: Table, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         keys = [key.columns for key in table.unique]
@@ -192,10 +199,6 @@ def keyed_parents(warehouse: Warehouse, branches: Branches) -> LineParents:
     return LineParents(sales, warehouse.with_key(products, DIM_PRODUCT))
 
 
-def _with_source_uid(links: DataFrame) -> DataFrame:
-    return links.withColumnRenamed("uid_product_category", "source_uid")
-
-
 def _with_prerequisites(tables: Iterable[Table]) -> set[Table]:
     needed = {DIM_BRANCH, *tables}
     for table in reversed(WAREHOUSE_TABLES):

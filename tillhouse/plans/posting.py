@@ -15,7 +15,7 @@ from tillhouse.model.feeds import TILL_LINE, TILL_RECEIPT
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sets import new_rows
-from tillhouse.plans.facts import BY_CUSTOMER, BY_PRODUCT
+from tillhouse.plans.facts import BY_CUSTOMER, BY_PRODUCT, BY_SALE
 from tillhouse.plans.inserts import insert_returning
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import checkpoint
@@ -62,8 +62,9 @@ class Postings:
     ) -> None:
         """Validate the receipts, store the accepted ones and set the others aside."""
         lines = checkpoint(_placed_lines(receipts, lines, branches))
-        judged = checkpoint(_judged_receipts(receipts, lines, branches))
         strays = lines.where("branch_key IS NULL").withColumn("reason", F.lit("missing_receipt"))
+        lines = lines.withColumn("unit_price", F.round("unit_price", 2))
+        judged = checkpoint(_judged_receipts(receipts, lines, branches))
         run_together(
             self.spark,
             lambda: self._insert(judged.where("reason IS NULL"), lines, branches, now),
@@ -75,8 +76,9 @@ class Postings:
         """What each posted till line was stored as, with its sale's customer and total."""
         scans = with_till_uids(lines.select(*TILL_LINE.row_key).distinct()).drop("sale_uid")
         items = self.sale_items.read().withColumnRenamed("id", "sale_item_id")
-        sales = self.sales.read().selectExpr("branch_key", "id AS sale_id", "customer_id", "in_total")
-        return lookup(scans.join(items, "sale_item_uid"), sales, ["branch_key", "sale_id"])
+        sales = self.sales.read().withColumnRenamed("id", "sale_id")
+        sales = sales.select(*BY_SALE, "customer_id", "in_total")
+        return lookup(scans.join(items, "sale_item_uid"), sales, BY_SALE)
 
     def _insert(
         self, accepted: DataFrame, lines: DataFrame, branches: Branches, now: datetime
@@ -104,10 +106,9 @@ def with_till_uids(rows: DataFrame, namespace: str = TILL_NAMESPACE) -> DataFram
 
 
 def _placed_lines(receipts: DataFrame, lines: DataFrame, branches: Branches) -> DataFrame:
-    """The distinct lines priced in cents, with their receipt's branch and a ``_product`` flag."""
-    priced = lines.distinct().withColumn("unit_price", F.round("unit_price", 2))
+    """The distinct lines with their receipt's branch and a ``_product`` flag."""
     places = receipts.select("receipt_id", "branch_key").distinct()
-    placed = lookup(priced, places, ["receipt_id"], "left")
+    placed = lookup(lines.distinct(), places, ["receipt_id"], "left")
     return lookup(placed, branches.as_parent(PRODUCT, "true AS _product"), BY_PRODUCT, "left")
 
 

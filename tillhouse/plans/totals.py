@@ -17,7 +17,7 @@ from tillhouse.sources.files import write_tables
 
 
 def sale_totals(lines: DataFrame) -> DataFrame:
-    """``line_count`` and ``lines_total`` over the distinct lines of each sale, whatever their signs."""
+    """``line_count`` and ``lines_total`` over each sale's distinct lines, whatever their signs."""
     amounts = lines.select(*BY_SALE, "id", line_total().alias("line_total")).distinct()
     return amounts.groupBy(*BY_SALE).agg(
         F.count("*").alias("line_count"), F.sum("line_total").alias("lines_total")

@@ -42,7 +42,9 @@ def post_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assign_row_uids(spark: SparkSession, data_dir: str, namespace: str = TILL_NAMESPACE) -> DataFrame:
+def assign_row_uids(
+    spark: SparkSession, data_dir: str, namespace: str = TILL_NAMESPACE
+) -> DataFrame:
     """Give till receipts and their lines uids that stay the same when a job is retried."""
     keys = read_table(spark, data_dir, TILL_LINE).select(*TILL_LINE.row_key).distinct()
     return with_till_uids(keys, namespace)
@@ -56,7 +58,9 @@ def dedupe_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each sale's total from its lines."""
     sales = recompute_totals(read_branches(spark, data_dir), scratch_folder(spark, "sales"), NOW)
-    return sales.select(*ROW_KEY, "customer_id", "sale_date", "in_total", "sale_uid", "modified_date")
+    return sales.select(
+        *ROW_KEY, "customer_id", "sale_date", "in_total", "sale_uid", "modified_date"
+    )
 
 
 def conform_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +106,5 @@ def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the delete requests that nothing blocks, and list every row removed."""
     requests = read_table(spark, data_dir, DELETE_REQUEST)
-    return apply_deletes(requests, read_branches(spark, data_dir), scratch_folder(spark, "branches"))
+    target = scratch_folder(spark, "branches")
+    return apply_deletes(requests, read_branches(spark, data_dir), target)

@@ -34,7 +34,8 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List quantities that are not positive, and prices that are negative once in cents."""
     branches = read_branches(spark, data_dir)
-    scans = read_table(spark, data_dir, TILL_LINE).withColumn("unit_price", F.round("unit_price", 2))
+    scans = read_table(spark, data_dir, TILL_LINE)
+    scans = scans.withColumn("unit_price", F.round("unit_price", 2))
     found = {
         extract_name(table): integrity.broken_checks(branches[table], table, table.row_key)
         for table in (PRODUCT, SALE_ITEM)
@@ -95,4 +96,6 @@ def _check_feeds(
 
 
 def _labelled(findings: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in findings.items())
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in findings.items()
+    )

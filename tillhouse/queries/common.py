@@ -36,4 +36,5 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def warehouse_of(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A scratch warehouse with the given tables and all they depend on loaded."""
-    return load_warehouse(spark, data_dir, scratch_folder(spark, "warehouse"), NOW, tables).warehouse
+    folder = scratch_folder(spark, "warehouse")
+    return load_warehouse(spark, data_dir, folder, NOW, tables).warehouse

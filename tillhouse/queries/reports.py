@@ -32,7 +32,8 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's ten best products of every week by revenue."""
     registered = read_registered(spark, data_dir)
-    return sales.top_products_per_week(branch_facts(registered), supplying_rows(registered, PRODUCT))
+    products = supplying_rows(registered, PRODUCT)
+    return sales.top_products_per_week(branch_facts(registered), products)
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:

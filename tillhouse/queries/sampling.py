@@ -37,7 +37,9 @@ def product_popularity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.select(*BY_PRODUCT, "is_popular", "weight")
 
 
-def sample_sales(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = SEED) -> DataFrame:
+def sample_sales(
+    spark: SparkSession, data_dir: str, size: int = 1000, seed: int = SEED
+) -> DataFrame:
     """Draw a uniform sample of a fixed number of sales."""
     sales = read_branches(spark, data_dir)[SALE]
     sales = sales.select(*ROW_KEY, "customer_id", "sale_date", "sale_uid")
@@ -92,7 +94,7 @@ def generate_sale_items(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 def generate_branches(
     spark: SparkSession, data_dir: str, scale: float = 1.0, seed: int = SEED
 ) -> DataFrame:
-    """Write a synthetic twin of the whole chain that obeys every rule; return its control totals."""
+    """Write a synthetic twin of the chain that obeys every rule; return its control totals."""
     blueprint = Blueprint.learned_from(read_branches(spark, data_dir), scale)
     rules = read_table(spark, data_dir, CATEGORY_KEYWORD)
     target = scratch_folder(spark, "generated")

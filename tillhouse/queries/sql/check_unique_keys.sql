@@ -3,7 +3,7 @@ FROM (
     SELECT table_name, 'id' AS rule, branch_key, id::VARCHAR AS key_value FROM delivered
     UNION ALL
     SELECT table_name,
-        CASE table_name WHEN 'product_category' THEN 'uid_' || table_name ELSE table_name || '_uid' END,
+        if(table_name = 'product_category', 'uid_' || table_name, table_name || '_uid'),
         branch_key, uid
     FROM (SELECT DISTINCT * FROM delivered)
     UNION ALL SELECT 'product', 'sku', branch_key, sku FROM products

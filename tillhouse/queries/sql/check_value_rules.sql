@@ -1,5 +1,6 @@
 WITH sold AS (
-    SELECT 'branch_sale_item' AS table_name, branch_key || ':' || id AS row_key, quantity, unit_price
+    SELECT 'branch_sale_item' AS table_name, branch_key || ':' || id AS row_key,
+        quantity, unit_price
     FROM lines
     UNION SELECT 'till_line', receipt_id || ':' || line_no, quantity, round(unit_price, 2)
     FROM till_line

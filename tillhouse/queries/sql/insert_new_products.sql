@@ -1,7 +1,8 @@
 SELECT change_id, branch_key, sku, outcome,
     CASE WHEN outcome = 'inserted' THEN new_price END AS price,
     CASE WHEN outcome = 'inserted' THEN
-        greatest(highest, 0) + row_number() OVER (PARTITION BY branch_key, outcome ORDER BY change_id)
+        greatest(highest, 0)
+        + row_number() OVER (PARTITION BY branch_key, outcome ORDER BY change_id)
     END AS product_id
 FROM (
     SELECT *, CASE

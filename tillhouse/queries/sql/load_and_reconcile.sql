@@ -4,7 +4,9 @@ SELECT branch_key, coalesce(source.n, 0) AS source_lines,
     coalesce(cells, 0) AS mart_rows, fact_revenue AS mart_revenue,
     (source_revenue - fact_revenue)::DECIMAL(18, 2) AS skipped_revenue
 FROM registry
-LEFT JOIN (SELECT branch_key, count(*) AS n, sum(line_total) AS amount FROM lines GROUP BY ALL) source
+LEFT JOIN (
+    SELECT branch_key, count(*) AS n, sum(line_total) AS amount FROM lines GROUP BY ALL
+) source
     USING (branch_key)
 LEFT JOIN (
     SELECT branch_key, count(*) AS n, sum(line_total) AS amount,

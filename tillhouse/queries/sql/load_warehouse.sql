@@ -6,6 +6,7 @@ FROM (
     UNION ALL SELECT 'dim_product', count(*) FROM dim_product
     UNION ALL SELECT 'dim_sale', count(*) FROM dim_sale
     UNION ALL SELECT 'dim_product_category', count(*) FROM bridge
-    UNION ALL SELECT 'dim_date', count(DISTINCT sale_day) FROM sales JOIN registry USING (branch_key)
+    UNION ALL SELECT 'dim_date', count(DISTINCT sale_day)
+    FROM sales JOIN registry USING (branch_key)
     UNION ALL SELECT 'fact_sales', count(*) FROM facts
 )

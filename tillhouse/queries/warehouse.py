@@ -27,7 +27,7 @@ from tillhouse.plans.capture import ChangeCapture, extract_changes
 from tillhouse.plans.dimensions import DIMENSION_SOURCES
 from tillhouse.plans.drills import follow_fact_keys, load_until
 from tillhouse.plans.export import export_facts
-from tillhouse.plans.facts import branch_facts, explain_skipped
+from tillhouse.plans.facts import branch_facts, skipped_by_full_load
 from tillhouse.plans.incremental import load_changes
 from tillhouse.plans.keys import KeyMap
 from tillhouse.plans.landing import land_extracts
@@ -76,7 +76,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_incremental(
     spark: SparkSession, data_dir: str, earlier_loads: Sequence[datetime] = EARLIER_LOADS
 ) -> DataFrame:
-    """Load the changes up to each earlier moment, then the rest; show which run stored each fact."""
+    """Load the changes up to each earlier moment, then the rest; show each fact with its run."""
     warehouse = empty_warehouse(spark)
     registry, branches = read_registry(spark, data_dir), read_branches(spark, data_dir)
     for moment in earlier_loads:
@@ -198,9 +198,7 @@ def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every sale line that a full load leaves out."""
-    registry, branches = read_registry(spark, data_dir), read_branches(spark, data_dir)
-    facts = branch_facts(branches.registered_in(registry))
-    skipped = explain_skipped(branches[SALE_ITEM], facts, branches, registry)
+    skipped = skipped_by_full_load(read_branches(spark, data_dir), read_registry(spark, data_dir))
     return skipped.select(*ROW_KEY, "sale_item_uid", "reason", "line_total")
 
 

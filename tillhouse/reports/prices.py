@@ -62,7 +62,8 @@ def lines_at_list_price(branches: Branches, feed: DataFrame) -> DataFrame:
     lines = sale_lines(branches[SALE_ITEM], parents)
     lines = lines.select(*ROW_KEY, "sku", "sale_date", "price", "quantity", "unit_price").distinct()
     notices = valid_notices(feed).drop("product_name")
-    return as_of_join(lines, notices, BY_SKU, "sale_date", ["id"], NOTICE_ORDER, "notice").selectExpr(
+    priced = as_of_join(lines, notices, BY_SKU, "sale_date", ["id"], NOTICE_ORDER, "notice")
+    return priced.selectExpr(
         *ROW_KEY,
         "notice.change_id",
         "coalesce(notice.price, price) AS list_price",

@@ -1,7 +1,6 @@
 """What is wrong with the branches' data, or might mislead those who use it."""
 
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +33,14 @@ _COMPARED = {
     SALE: "array(string(unix_micros(sale_date)))",
 }
 
-# The longest delay that still counts in each column.
-DELAY_BANDS = {
-    "early": timedelta(microseconds=-1),
-    "within_hour": timedelta(hours=1),
-    "within_day": timedelta(days=1),
-    "within_week": timedelta(weeks=1),
+_HOUR, _DAY, _WEEK = (micros(timedelta(hours=hours)) for hours in (1, 24, 168))
+
+_DELAY_BANDS = {
+    "early": "delay < 0",
+    "within_hour": f"delay >= 0 AND delay <= {_HOUR}",
+    "within_day": f"delay > {_HOUR} AND delay <= {_DAY}",
+    "within_week": f"delay > {_DAY} AND delay <= {_WEEK}",
+    "later": f"delay > {_WEEK}",
 }
 
 
@@ -64,7 +65,10 @@ def shared_uids(registered: Branches) -> DataFrame:
     """The uids that several branches supply, the row that wins, and how many ``variants`` exist."""
     rows = union_all(
         registered[table].selectExpr(
-            f"'{table.name}' AS table_name", f"{uid_column(table)} AS uid", *ROW_KEY, f"{value} AS value"
+            f"'{table.name}' AS table_name",
+            f"{uid_column(table)} AS uid",
+            *ROW_KEY,
+            f"{value} AS value",
         )
         for table, value in _COMPARED.items()
     )
@@ -89,12 +93,7 @@ def late_arrival_profile(branches: Branches) -> DataFrame:
     """
     lines = branches[SALE_ITEM].select(*ROW_KEY, "sale_id", "modified_date").distinct()
     timed = lookup(lines, branches.as_parent(SALE, "sale_date"), BY_SALE)
-    delay = F.col("delay")
-    limits = [None, *map(micros, DELAY_BANDS.values()), None]
-    bands = [
-        F.count_if(F.lit(low is None or delay > low) & F.lit(high is None or delay <= high)).alias(name)
-        for name, (low, high) in zip([*DELAY_BANDS, "later"], pairwise(limits))
-    ]
+    bands = [F.count_if(F.expr(within)).alias(name) for name, within in _DELAY_BANDS.items()]
     missed_week = week_start(utc_day("modified_date")) > utc_day("sale_date")
     return (
         timed.withColumn("delay", micros_between("sale_date", "modified_date"))
@@ -103,7 +102,7 @@ def late_arrival_profile(branches: Branches) -> DataFrame:
             F.count("*").alias("line_count"),
             *bands,
             F.count_if(missed_week).alias("missed_week"),
-            F.unix_seconds(F.timestamp_micros(F.max(delay))).alias("max_delay_seconds"),
+            F.unix_seconds(F.timestamp_micros(F.max("delay"))).alias("max_delay_seconds"),
         )
     )
 

@@ -42,12 +42,13 @@ class BuyerSketches:
     def distinct_buyers(self, registry: DataFrame) -> DataFrame:
         """Estimated ``buyers`` of the chain and each branch, overall and per ISO year and week."""
         names = registry.select("branch_key", "database_name")
+        places = "'chain', 'all', 'branch', database_name"
         year = "format_string('%04d', week_key div 100)"
         week = "format_string('%04d-W%02d', week_key div 100, week_key % 100)"
         return (
             self._stored.read()
             .join(names, "branch_key")
-            .selectExpr("*", "stack(2, 'chain', 'all', 'branch', database_name) AS (place_level, place)")
+            .selectExpr("*", f"stack(2, {places}) AS (place_level, place)")
             .selectExpr("*", f"explode(array('all', {year}, {week})) AS period")
             .groupBy("place_level", "place", "period")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))

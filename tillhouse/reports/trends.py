@@ -57,7 +57,7 @@ def weekly_outliers(facts: DataFrame) -> DataFrame:
         .withColumn("deviation", _median(F.expr("transform(history, n -> abs(n - usual_count))")))
         .withColumn(
             "is_outlier",
-            F.expr(f"abs(sales_count - usual_count) > {OUTLIER_DEVIATIONS} * greatest(deviation, 1)"),
+            F.expr("abs(sales_count - usual_count) / greatest(deviation, 1)") > OUTLIER_DEVIATIONS,
         )
         .drop("history")
     )

@@ -5,6 +5,8 @@ They live in the shared folder that the cluster names in ``spark.checkpoint.dir`
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +48,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Dearer to write than a checkpoint, but readers can prune its columns and know its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A scratch table that is removed when the block ends, for jobs that run on for days."""
+    with Folder(rows.sparkSession, shared_root(rows.sparkSession)).staging() as folder:
+        yield _written(rows, folder.path)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -10,7 +10,7 @@ from tillhouse.runtime.folders import Folder
 
 
 class SchemaError(ValueError):
-    """A delivered table lacks a declared column or has it in another type."""
+    """A table lacks a declared column or has it in another type."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,10 +32,15 @@ def verify_schema(spark: SparkSession, path: str, table: Table) -> None:
 
     Reading with a declared schema alone would turn a missing column into nulls.
     """
-    found = dict(spark.read.parquet(path).dtypes)
+    require_types(spark.read.parquet(path), table.as_delivered(), path)
+
+
+def require_types(rows: DataFrame, table: Table, path: str) -> None:
+    """Raise ``SchemaError`` unless the rows have every declared column in its declared type."""
+    found = dict(rows.dtypes)
     wrong = [
         f"{field.name} should be {field.type} but is {found.get(field.name, 'missing')}"
-        for field in table.as_delivered().fields
+        for field in table.fields
         if found.get(field.name) != field.type
     ]
     if wrong:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.table import Table
 from tillhouse.runtime.folders import Folder
-from tillhouse.sources.files import no_rows
+from tillhouse.sources.files import no_rows, require_types
 
 
 class Counter:
@@ -79,6 +79,7 @@ class AppendOnlyTable:
 
         ``audit`` is given the rows as written and raises to refuse them.
         """
+        require_types(rows, self.table, self.folder.path)
         written = Observation()
         rows = rows.selectExpr(*self.table.columns).observe(written, F.count("*").alias("rows"))
         if self.table.partition_by:
@@ -118,5 +119,6 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of every partition that they fall in."""
+        require_types(rows, self.table, self.folder.path)
         writer = rows.selectExpr(*self.table.columns).write.partitionBy(self._partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")

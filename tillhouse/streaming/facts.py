@@ -26,6 +26,8 @@ class FactStream:
     The stream keeps no state of its own. The fact table remembers every uid, so no line is too
     late to be recognised and a replayed batch adds nothing. The mart tracks which facts it has
     seen, so a crash between the two writes is made good by the replay.
+
+    Lines whose parents are newer than the stream's start are left to the next batch load.
     """
 
     def __init__(

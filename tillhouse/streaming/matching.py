@@ -73,7 +73,8 @@ class LineMatcher:
         kept = f"INTERVAL {micros(MATCH_WITHIN + CLOCK_CHANGE)} MICROSECONDS"
         same_sale = F.expr(
             f"""branch_key = sale_branch_key AND sale_id = header_id AND salt = sale_salt
-            AND modified_date >= sale_modified - {kept} AND modified_date <= sale_modified + {kept}"""
+            AND modified_date >= sale_modified - {kept}
+            AND modified_date <= sale_modified + {kept}"""
         )
         lead = micros_between("modified_date", "sale_modified")
         matched = (

@@ -56,13 +56,14 @@ class CustomerVisits:
         return [start(sales.writeStream.foreachBatch(self.store), f"{self.root}/_progress", every)]
 
     def store(self, sales: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the visits. Both writes are filed under its id, so it can be replayed."""
+        """Merge a batch into the visits. Both writes carry its id, so it can be replayed."""
         if batch_id not in self._seen.runs():
             self._seen.append(self._unseen(sales.select(*SEEN_SALE.columns)), batch_id)
         fresh = self._seen.read_run(batch_id)
         buyers = fresh.select(*BY_CUSTOMER).distinct()
         stored = self.visits.read(lambda rows: lookup(rows, buyers, BY_CUSTOMER, "left_semi"))
-        spans = as_spans(fresh, BY_CUSTOMER, "sale_date", self._gap).selectExpr("*", "true AS is_new")
+        spans = as_spans(fresh, BY_CUSTOMER, "sale_date", self._gap)
+        spans = spans.selectExpr("*", "true AS is_new")
         spans = spans.union(stored.selectExpr("*", "false"))
         spans = checkpoint(with_session_start(spans, BY_CUSTOMER, self._gap))
 
@@ -79,7 +80,7 @@ class CustomerVisits:
         )
 
     def _unseen(self, sales: DataFrame) -> DataFrame:
-        """Copies share their ``modified_date``, so sales older than the batch need no looking at."""
+        """Copies share their ``modified_date``, so sales older than the batch are not read."""
         oldest = sales.agg(F.min(F.unix_micros("modified_date"))).first()[0] or 0
         recent = self._seen.read().where(f"modified_date >= timestamp_micros({oldest})")
         return sales.distinct().join(recent, list(ROW_KEY), "left_anti")
