@@ -1,9 +1,14 @@
+import json
+
 import pytest
 
 from tests.comparison import assert_matches, rows_of, run_sql
+from tests.databases import create_databases
 from tests.deliveries import at
 from tillhouse.cli import Commands, main
+from tillhouse.plans.drills import changed_facts
 from tillhouse.plans.mart import Mart
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
 from tillhouse.queries.index import all_queries
 from tillhouse.queries.sql import statement
@@ -34,6 +39,27 @@ def test_a_result_can_be_written_instead_of_shown(spark, shops_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 4
 
 
+def test_restored_branches_go_into_their_databases_and_load_again(
+    spark, loaded_shops, shops_dir, tmp_path
+):
+    names = "shop_west", "shop_east"
+    url = create_databases(spark, *names)
+    settings = tmp_path / "databases.json"
+    settings.write_text(json.dumps(dict(url=url, schema="{database}", timestamps_as_text=True)))
+    restored, reloaded = f"{tmp_path}/restored", Warehouse(spark, f"{tmp_path}/reloaded")
+
+    main(["restore", loaded_shops.root, restored], spark)
+    for name in names:
+        main(["push", restored, loaded_shops.root, name, str(settings)], spark)
+    with pytest.raises(FileExistsError):
+        main(["push", restored, loaded_shops.root, names[0], str(settings)], spark)
+    for _ in range(2):
+        main(["pull", shops_dir, reloaded.root, "--databases", str(settings)], spark)
+
+    assert changed_facts(loaded_shops, reloaded).isEmpty()
+    assert rows_of(reloaded.facts(), "sale_date") == rows_of(loaded_shops.facts(), "sale_date")
+
+
 def test_an_unknown_branch_is_an_error(spark, loaded_shops, tmp_path):
     with pytest.raises(SystemExit, match="shop_nowhere"):
         main(["restore", loaded_shops.root, str(tmp_path), "--branch", "shop_nowhere"], spark)

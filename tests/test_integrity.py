@@ -6,17 +6,17 @@ import pytest
 
 from tests.comparison import rows_of, table_of
 from tests.deliveries import EAST, WEST
-from tillhouse.model.branch import BRANCH_TABLES, SALE, SALE_ITEM
+from tillhouse.model.branch import SALE, SALE_ITEM
 from tillhouse.operators.conform import conform
-from tillhouse.operators.integrity import ConstraintError, require_none, violations
-from tillhouse.operators.sets import insertable, union_all
+from tillhouse.operators.integrity import ConstraintError, require_none
+from tillhouse.operators.sets import insertable, missing_ids
+from tillhouse.plans.controls import branch_violations
 from tillhouse.queries.common import NOW
 from tillhouse.sources.branches import read_branches
 
 
 def breaches(spark, folder):
-    branches = read_branches(spark, folder)
-    return union_all(violations(branches[table], table, branches.read) for table in BRANCH_TABLES)
+    return branch_violations(read_branches(spark, folder))
 
 
 def test_sound_branches_break_nothing(spark, shops_dir):
@@ -67,6 +67,15 @@ def test_totals_are_recomputed_and_misfits_become_null(spark, ansi):
     ]
 
 
+def test_missing_ids_of_any_size_and_sign(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    wanted = [(scope, n) for scope in (1, 2) for n in ids]
+    schema, present = "scope int, id bigint", [(1, n) for n in ids[::2]] + [(2, 5), (3, 0)]
+    offered = table_of(spark, schema, [*wanted, *wanted, (1, None)])
+    missing = missing_ids(offered, table_of(spark, schema, present), ["scope", "id"])
+    assert rows_of(missing) == sorted(set(wanted) - set(present))
+
+
 def test_insertable_rows_clash_on_no_key_and_are_not_offered_twice(spark):
     schema, keys = "n int, a string, b string", [["a"], ["b"]]
     stored = table_of(spark, schema, [(0, "a0", "b0")])

@@ -1,4 +1,3 @@
-import uuid
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import files_of, final_plan, rows_of, table_of
+from tests.databases import create_databases
 from tests.deliveries import WEST, at
 from tillhouse.model.branch import CUSTOMER, PRODUCT
 from tillhouse.model.table import Field, Table
@@ -75,17 +75,7 @@ def test_missing_and_mistyped_columns_are_refused(spark, deliver, tmp_path):
 
 
 def test_databases_are_read_in_even_parts_however_sparse_their_ids(spark, shops_dir):
-    # Spark's bundled Derby, embedded in this process and in memory.
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    statement = java.sql.DriverManager.getConnection(url).createStatement()
-    for schema in ("shop_west", "shop_east"):
-        statement.execute(
-            f"""CREATE TABLE {schema}.product (id BIGINT PRIMARY KEY, sku VARCHAR(9),
-            product_name VARCHAR(9), price DECIMAL(12, 2), product_uid VARCHAR(9),
-            modified_date VARCHAR(40))"""
-        )
+    url = create_databases(spark, "shop_west", "shop_east")
 
     def connect(name):
         return BranchDatabase(url, schema=name, max_connections=3)

@@ -6,8 +6,10 @@ others are options, and its docstring is its help.
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ from tillhouse.model.feeds import (
 from tillhouse.model.period import Period
 from tillhouse.operators.integrity import require_none
 from tillhouse.plans.catalogue import merge_feed
+from tillhouse.plans.controls import control_totals
 from tillhouse.plans.deletes import apply_deletes
 from tillhouse.plans.export import export_facts
 from tillhouse.plans.generate import Blueprint, generate_branches
@@ -32,7 +35,7 @@ from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.posting import Postings
 from tillhouse.plans.reconcile import load_all_layers
-from tillhouse.plans.restore import control_totals, restore_branches
+from tillhouse.plans.restore import restore_branches
 from tillhouse.plans.totals import recompute_totals
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.index import all_queries
@@ -40,6 +43,7 @@ from tillhouse.reports.index import WAREHOUSE_REPORTS, run_report
 from tillhouse.runtime.session import build_session
 from tillhouse.sources.branches import read_branches, read_registry
 from tillhouse.sources.files import read_table, table_path
+from tillhouse.sources.jdbc import BranchDatabase, read_databases, write_database
 from tillhouse.streaming.facts import FactStream
 from tillhouse.streaming.inbox import await_all, read_inbox
 from tillhouse.streaming.matching import LineMatcher
@@ -62,9 +66,10 @@ ARGUMENTS = {
     "warehouse": {"help": "the warehouse's folder"},
     "mart": {"help": "the mart's folder"},
     "inbox": {"help": "folder with a subfolder of arriving files per table"},
-    "branch": {"help": "a branch's database name (default: all branches)"},
+    "branch": {"help": "a branch's database name"},
     "period": {"nargs": 2, "type": date.fromisoformat, "help": "first and last day, as YYYY-MM-DD"},
-    "changes": {"action": "store_true", "help": "read only what changed since the last such load"},
+    "overlap": {"type": float, "help": "hours to reach back before the last change pulled"},
+    "databases": {"help": "JSON file of connection settings; {database} stands for a branch's"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "scale": {"type": float, "help": "size relative to the source"},
     "seed": {"type": int},
@@ -84,14 +89,22 @@ class Commands:
         """Check a delivery's schemas and store it as snapshots per branch."""
         return land_extracts(self._spark, source, target)
 
-    def load(self, source: str, warehouse: str, changes: bool = False) -> DataFrame:
-        """Add what the registered branches have and the warehouse lacks."""
-        spark, now = self._spark, self._clock()
-        if not changes:
-            return load_warehouse(spark, source, warehouse, now).warehouse.statistics()
-        registry, branches = read_registry(spark, source), read_branches(spark, source)
-        run = load_changes(Warehouse(spark, warehouse), registry, branches, now)
-        return run.warehouse.statistics()
+    def load(self, source: str, warehouse: str) -> DataFrame:
+        """Read the registered branches in full and add what the warehouse lacks."""
+        return load_warehouse(self._spark, source, warehouse, self._clock()).warehouse.statistics()
+
+    def pull(
+        self, source: str, warehouse: str, overlap: float = 24, databases: str | None = None
+    ) -> DataFrame:
+        """Load only what changed since the last pull, from files or the branches' databases."""
+        spark, registry = self._spark, read_registry(self._spark, source)
+        if databases:
+            branches = read_databases(registry, _connector(databases))
+        else:
+            branches = read_branches(spark, source)
+        stored = Warehouse(spark, warehouse)
+        load_changes(stored, registry, branches, self._clock(), timedelta(hours=overlap))
+        return stored.statistics()
 
     def refresh(self, warehouse: str, mart: str, period: Period | None = None) -> None:
         """Rebuild a period's weeks in the mart, or else those that have gained facts."""
@@ -120,6 +133,11 @@ class Commands:
         keys = _branch_keys(stored, branch)
         return control_totals(restore_branches(stored, target, self._clock(), period, keys))
 
+    def push(self, source: str, warehouse: str, branch: str, databases: str) -> None:
+        """Fill a branch's empty database with the tables that restore has written."""
+        (key,) = _branch_keys(Warehouse(self._spark, warehouse), branch)
+        write_database(read_branches(self._spark, source), key, _connector(databases)(branch))
+
     def export(
         self, warehouse: str, target: str, period: Period, branch: str | None = None
     ) -> DataFrame:
@@ -227,6 +245,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(ROWS_SHOWN, truncate=False)
 
 
+def _connector(settings_file: str) -> Callable[[str], BranchDatabase]:
+    """Read the fields of a ``BranchDatabase`` from a file, which keeps passwords out of sight."""
+    template = Path(settings_file).read_text(encoding="utf-8")
+    return lambda name: BranchDatabase(**json.loads(template.replace("{database}", name)))
+
+
 def _branch_keys(warehouse: Warehouse, database_name: str | None) -> list[int] | None:
     if database_name is None:
         return None

@@ -38,6 +38,12 @@ def utc_text(moment: Column | str) -> Column:
     return F.timestamp_add("SECOND", second, midnight).cast("string")
 
 
+def iso_text(moment: Column | str) -> Column:
+    """The instant to the microsecond, as text that reads back the same in any time zone."""
+    fraction = F.pmod(F.unix_micros(moment), F.lit(1_000_000))
+    return F.concat(utc_text(moment), F.format_string(".%06dZ", fraction))
+
+
 def date_key(day: Column | str) -> Column:
     """The day as the number YYYYMMDD."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -7,10 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.branch import CATEGORY, PRODUCT, PRODUCT_CATEGORY
+from tillhouse.model.branch import BY_CATEGORY, BY_PRODUCT, CATEGORY, PRODUCT, PRODUCT_CATEGORY
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.sets import first_per_key
-from tillhouse.plans.facts import BY_PRODUCT
 from tillhouse.runtime.scratch import checkpoint
 from tillhouse.sources.branches import Branches
 
@@ -23,7 +22,8 @@ _LOG_ODDS = "decimal(18,9)"
 def labelled_products(branches: Branches) -> DataFrame:
     """The products with a ``label``: the category name of their first sound link, if any."""
     categories = branches.as_parent(CATEGORY, "category_name AS label")
-    links = lookup(branches[PRODUCT_CATEGORY], categories, ["branch_key", "category_id"])
+    links = branches[PRODUCT_CATEGORY].select(*BY_PRODUCT, "category_id", "id").distinct()
+    links = lookup(links, categories, BY_CATEGORY)
     labels = first_per_key(links, BY_PRODUCT, ["id"]).select(*BY_PRODUCT, "label")
     products = branches.as_parent(PRODUCT, "product_name", "modified_date")
     return products.join(labels, list(BY_PRODUCT), "left")

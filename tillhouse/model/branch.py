@@ -11,6 +11,12 @@ NAME_LENGTH = 50
 ROW_KEY = ("branch_key", "id")
 """Identifies a branch row. Of rows that share a uid, the lowest in this order wins."""
 
+# How children point at their parents.
+BY_CUSTOMER = ("branch_key", "customer_id")
+BY_PRODUCT = ("branch_key", "product_id")
+BY_CATEGORY = ("branch_key", "category_id")
+BY_SALE = ("branch_key", "sale_id")
+
 LINE_TOTAL = Field("line_total", "decimal(14,2)", computed="quantity * unit_price")
 LINE_CHECKS = (
     Check("quantity_positive", "quantity", "quantity > 0"),

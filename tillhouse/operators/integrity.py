@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.table import Key, Table
+from tillhouse.model.table import ForeignKey, Key, Table
 from tillhouse.operators.conform import coerced, is_numeric, is_readable_number
-from tillhouse.operators.joins import lookup, narrow_to
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.sets import missing_ids, rows_with_keys, union_all
 
 EXAMPLES_IN_ERROR = 5
 
@@ -63,23 +63,31 @@ def out_of_bounds(rows: DataFrame, table: Table, row_key: Sequence[str]) -> Data
     return _breaches(rows, row_key, rules)
 
 
-def duplicate_keys(rows: DataFrame, table: Table, resent: bool = False) -> DataFrame:
+def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
     """``(rule, *scope, key_value, row_count)`` for every key value that several rows hold.
 
-    With ``resent``, copies of a row count against the primary key only.
+    Rows that share their primary key are taken for copies, and count against that key only. A first
+    pass shuffles just 64-bit fingerprints; the values are compared only where those repeat.
     """
     keys = [Key.of(table.primary_key), *table.unique]
-    if resent:
-        columns = dict.fromkeys(column for key in keys for column in key.columns)
-        rows = rows.groupBy(*table.scope, *columns).agg(F.count("*").alias("_copies"))
-    weights = ["_copies" if resent else "1L", *["1L"] * len(table.unique)]
+    prints = [f"xxhash64('{key.name}', {', '.join(table.scope + key.columns)})" for key in keys]
+    fingerprints = rows.selectExpr(f"explode(array({', '.join(prints)})) AS fingerprint")
+    repeated = fingerprints.groupBy("fingerprint").count().where("count > 1")
+
     entries = ", ".join(
-        f"'{key.name}', {_as_text(key.columns)}, {weight}" for key, weight in zip(keys, weights)
+        f"'{key.name}', {_as_text(key.columns)}, {fingerprint}"
+        for key, fingerprint in zip(keys, prints)
+    )
+    values = rows.selectExpr(
+        *table.row_key, f"stack({len(keys)}, {entries}) AS (rule, key_value, fingerprint)"
     )
+    value = ["rule", *table.scope, "key_value"]
     return (
-        rows.selectExpr(*table.scope, f"stack({len(keys)}, {entries}) AS (rule, key_value, weight)")
-        .groupBy("rule", *table.scope, "key_value")
-        .agg(F.sum("weight").alias("row_count"))
+        narrow_to(values, repeated, ["fingerprint"])
+        .groupBy(*value, table.primary_key)
+        .count()
+        .groupBy(*value)
+        .agg(F.expr(f"sum(if(rule = '{table.primary_key}', count, 1)) AS row_count"))
         .where("row_count > 1")
     )
 
@@ -89,25 +97,20 @@ def orphans(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -
 
     ``read`` supplies the rows of a parent table.
     """
-    found = []
-    for foreign_key in table.foreign_keys:
-        parent = foreign_key.parent
-        pointers = rows.where(f"{foreign_key.column} IS NOT NULL").selectExpr(
-            *table.row_key,
-            f"'{foreign_key.column}' AS column_name",
-            f"{foreign_key.column} AS missing_id",
+
+    def orphans_of(key: ForeignKey) -> DataFrame:
+        missing = _missing_parents(rows, table, key, read)
+        return rows_with_keys(rows.select(*table.row_key, key.column), missing).selectExpr(
+            *table.row_key, f"'{key.column}' AS column_name", f"{key.column} AS missing_id"
         )
-        targets = read(parent).selectExpr(*table.scope, f"{parent.primary_key} AS missing_id")
-        found.append(lookup(pointers, targets.distinct(), targets.columns, "left_anti"))
-    return union_all(found).select(*table.row_key, "column_name", "missing_id").distinct()
 
+    return union_all(map(orphans_of, table.foreign_keys))
 
-def violations(
-    rows: DataFrame, table: Table, read: Callable[[Table], DataFrame] | None = None
-) -> DataFrame:
+
+def violations(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
     """``(table_name, rule, offender)`` for every rule that rows of the declared types break.
 
-    Foreign keys are checked if ``read`` is there to supply the parent tables.
+    ``read`` supplies the rows of a parent table.
     """
     rules = [*_required_rules(rows, table), *_check_rules(rows, table), *_length_rules(rows, table)]
     found = [
@@ -117,8 +120,10 @@ def violations(
             f"{_as_text([*table.scope, 'key_value'])} AS offender",
         ),
     ]
-    if read and table.foreign_keys:
-        found.append(_missing_parents(rows, table, read))
+    for key in table.foreign_keys:
+        offender = f"{_as_text([*table.scope, key.column])} AS offender"
+        missing = _missing_parents(rows, table, key, read)
+        found.append(missing.selectExpr(f"'{key.column}_exists' AS rule", offender))
     return union_all(found).selectExpr(f"'{table.name}' AS table_name", "rule", "offender")
 
 
@@ -131,24 +136,11 @@ def require_none(found: DataFrame) -> None:
 
 
 def _missing_parents(
-    rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]
+    rows: DataFrame, table: Table, key: ForeignKey, read: Callable[[Table], DataFrame]
 ) -> DataFrame:
-    """The distinct values of all foreign keys that point at no row, found in a single join."""
-    on = [*table.scope, "rule", "target"]
-    entries = ", ".join(f"'{fk.column}_exists', bigint({fk.column})" for fk in table.foreign_keys)
-    pointers = rows.selectExpr(
-        *table.scope, f"stack({len(table.foreign_keys)}, {entries}) AS (rule, target)"
-    ).where("target IS NOT NULL")
-    targets = union_all(
-        read(key.parent).selectExpr(
-            *table.scope,
-            f"'{key.column}_exists' AS rule",
-            f"bigint({key.parent.primary_key}) AS target",
-        )
-        for key in table.foreign_keys
-    )
-    missing = pointers.distinct().join(narrow_to(targets, pointers, on), on, "left_anti")
-    return missing.selectExpr("rule", f"{_as_text([*table.scope, 'target'])} AS offender")
+    """The distinct values of a foreign key that point at no row."""
+    targets = read(key.parent).selectExpr(*table.scope, f"{key.parent.primary_key} AS {key.column}")
+    return missing_ids(rows, targets, targets.columns)
 
 
 def _required_rules(rows: DataFrame, table: Table) -> list[_Rule]:

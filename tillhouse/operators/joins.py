@@ -20,6 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     commonest case: a table that was just aggregated by the join key. Joining on the key's hash as
     well gives the join a partitioning of its own, so that it can always be split. A small table
     is still broadcast.
+
+    Drop copies from ``rows`` first. Skew is measured in compressed bytes, and a great many equal
+    rows compress to almost nothing.
     """
     _require_same_types(rows, table, on)
     route = F.xxhash64(*on).alias("_route")

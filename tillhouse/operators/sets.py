@@ -38,6 +38,33 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return lookup(rows, narrow_to(stored.select(*key), rows, key), key, "left_anti")
 
 
+def missing_ids(wanted: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``wanted`` that ``present`` lacks; the last key column is an integer.
+
+    Ids are packed 64 to a word before the only shuffle. They mostly count up, so that moves a small
+    fraction of what an anti join would.
+    """
+    *scope, column = key
+    word = f"shiftright(bigint({column}), 6) AS word"
+    bit = f"shiftleft(1L, int({column} & 63))"
+    return (
+        wanted.selectExpr(*scope, word, f"{bit} AS wanted", "0L AS present")
+        .union(present.selectExpr(*scope, word, "0L", bit))
+        .groupBy(*scope, "word")
+        .agg(F.expr("bit_or(wanted) & ~bit_or(present) AS missing"))
+        .where("missing != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("getbit(missing, place) = 1")
+        .selectExpr(*scope, f"shiftleft(word, 6) + place AS {column}")
+    )
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct rows that have one of the distinct ``keys``, expected to be a small share."""
+    candidates = narrow_to(rows, keys, keys.columns).distinct()
+    return lookup(candidates, keys, keys.columns, "left_semi")
+
+
 def insertable(
     rows: DataFrame,
     stored: DataFrame | None,
@@ -49,10 +76,10 @@ def insertable(
     The keys are applied one after the other, and a row that loses on one does not come back when
     its rival falls to the next. Offering the same rows again therefore yields nothing.
     """
-    for position, key in enumerate(unique_keys):
-        if stored is not None and position == 0:
-            rows = new_rows(rows, stored, key)
-        elif stored is not None:
-            rows = lookup(rows, stored.select(*key), key, "left_anti")
+    offered = rows
+    for key in unique_keys:
         rows = first_per_key(rows, key, order_by)
+        if stored is not None:
+            # Keys are unique on both sides by now, so a plain join can reuse the shuffle above.
+            rows = rows.join(narrow_to(stored.select(*key), offered, key), list(key), "left_anti")
     return rows

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dice import Dice
-from tillhouse.model.branch import CATEGORY, PRODUCT, PRODUCT_CATEGORY
+from tillhouse.model.branch import BY_PRODUCT, CATEGORY, PRODUCT, PRODUCT_CATEGORY
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keywords import keyword_matches
 from tillhouse.operators.sampling import Pool
 from tillhouse.operators.sets import first_per_key
-from tillhouse.plans.facts import BY_PRODUCT
 from tillhouse.sources.branches import Branches
 
 SECOND_CATEGORY_SHARE = 0.1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.branch import BRANCH_TABLES, CATEGORY, CUSTOMER, PRODUCT, ROW_KEY, SALE
 from tillhouse.model.table import Table
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime.scratch import checkpoint, scratch_table
 from tillhouse.sources.branches import Branches
@@ -39,36 +39,39 @@ def existing_targets(requests: DataFrame, branches: Branches) -> DataFrame:
         branches[table].selectExpr(f"'{table.name}' AS table_name", "branch_key", "id AS row_id")
         for table in DELETABLE_TABLES
     )
-    return lookup(targets.distinct(), _aimed_at(rows, targets).distinct(), _TARGET)
+    existing = narrow_to(rows, targets, _TARGET).distinct()
+    return scratch_table(lookup(targets.distinct(), existing, _TARGET))
 
 
 def blocked_targets(targets: DataFrame, branches: Branches) -> DataFrame:
     """The targets that a restricting key protects, with the number of ``referring_rows``."""
-    referring = _aimed_at(union_all(_children(branches, "restrict")), targets)
+    referring = narrow_to(union_all(_children(branches, "restrict")), targets, _TARGET)
     counts = referring.groupBy(*_TARGET).agg(F.count_distinct("id").alias("referring_rows"))
     return lookup(targets, counts, _TARGET)
 
 
 def apply_deletes(requests: DataFrame, branches: Branches, target_dir: str) -> DataFrame:
-    """Write the six tables without the deleted rows into a vacant folder; return what was removed.
+    """Write the distinct rows that remain into a vacant folder, and return those removed.
 
     Each removed row has the lowest accepted ``request_id`` that removes it. That list and the
     blocked targets of the refused requests are written beside the tables.
     """
-    targets = scratch_table(existing_targets(requests, branches))
+    targets = existing_targets(requests, branches)
     blocked = checkpoint(blocked_targets(targets, branches))
     accepted = lookup(targets, blocked.select("request_id").distinct(), ["request_id"], "left_anti")
     direct = accepted.groupBy(*_TARGET).agg(F.min("request_id").alias("request_id"))
-    dependent = lookup(union_all(_children(branches, "cascade")), direct, _TARGET)
+    children = narrow_to(union_all(_children(branches, "cascade")), targets, _TARGET)
+    dependent = lookup(children.distinct(), direct, _TARGET)
     named = direct.selectExpr(
         "table_name", "branch_key", "row_id AS id", "request_id", "false AS cascaded"
     )
-    cascaded = dependent.selectExpr("child_table", *ROW_KEY, "request_id", "true").distinct()
+    cascaded = dependent.selectExpr("child_table", *ROW_KEY, "request_id", "true")
     removed = scratch_table(named.union(cascaded))
 
     def remaining(table: Table) -> DataFrame:
         gone = removed.where(F.col("table_name") == table.name).select(*ROW_KEY)
-        return lookup(branches[table], gone, ROW_KEY, "left_anti").select(*branches[table].columns)
+        rows = branches[table].distinct()
+        return lookup(rows, gone, ROW_KEY, "left_anti").select(*rows.columns)
 
     tables = {**Branches(remaining).as_files(), REMOVED_ROWS: removed, REFUSED_REQUESTS: blocked}
     return write_tables(requests.sparkSession, target_dir, tables)[REMOVED_ROWS]
@@ -85,8 +88,3 @@ def _children(branches: Branches, on_delete: str) -> Iterator[DataFrame]:
                     f"'{table.name}' AS child_table",
                     *ROW_KEY,
                 )
-
-
-def _aimed_at(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """The rows that concern any target; few requests filter the large tables during the scan."""
-    return lookup(rows, targets.select(*_TARGET).distinct(), _TARGET, "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_attributes, utc_day
 from tillhouse.functions.identifiers import sale_number
 from tillhouse.model.branch import (
+    BY_CATEGORY,
     CATEGORY,
     CUSTOMER,
     PRODUCT,
@@ -49,11 +50,11 @@ def sale_days(sales: DataFrame) -> DataFrame:
 
 
 def product_category_pairs(links: DataFrame, branches: Branches) -> DataFrame:
-    """The links with their product's and category's uid, null where the branch lacks the parent."""
+    """The distinct links with their product's and category's uid, null for a missing parent."""
     products = branches.as_parent(PRODUCT, "product_uid")
     categories = branches.as_parent(CATEGORY, "category_uid")
-    with_product = lookup(links, products, ["branch_key", "product_id"], "left")
-    return lookup(with_product, categories, ["branch_key", "category_id"], "left")
+    with_product = lookup(links.distinct(), products, ["branch_key", "product_id"], "left")
+    return lookup(with_product, categories, BY_CATEGORY, "left")
 
 
 def branch_bridge(registered: Branches) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend, utc_day
 from tillhouse.functions.dice import Dice
-from tillhouse.model.branch import ROW_KEY
+from tillhouse.model.branch import BY_CUSTOMER, BY_SALE, ROW_KEY
 from tillhouse.operators.sampling import Pool
-from tillhouse.plans.facts import BY_CUSTOMER, BY_SALE
 
 WEEKEND_DROP = 0.3
 

@@ -14,17 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_total
-from tillhouse.model.branch import CUSTOMER, LINE_CHECKS, PRODUCT, ROW_KEY, SALE, SALE_ITEM
-from tillhouse.model.star import SKIPPED_LINE
+from tillhouse.model.branch import (
+    BY_CUSTOMER,
+    BY_PRODUCT,
+    BY_SALE,
+    CUSTOMER,
+    LINE_CHECKS,
+    PRODUCT,
+    ROW_KEY,
+    SALE,
+    SALE_ITEM,
+)
+from tillhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE, SKIPPED_LINE
 from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import broadcast_if_small, lookup, narrow_to
-from tillhouse.operators.sets import first_per_key
+from tillhouse.operators.sets import first_per_key, missing_ids, rows_with_keys
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.branches import Branches
 
-BY_SALE = ("branch_key", "sale_id")
-BY_PRODUCT = ("branch_key", "product_id")
-BY_CUSTOMER = ("branch_key", "customer_id")
-
 WAITING_REASONS = ("missing_sale", "missing_customer", "missing_product")
 """Lines skipped for these reasons may become eligible without changing themselves."""
 
@@ -40,16 +47,28 @@ class LineParents(NamedTuple):
     products: DataFrame
 
     @classmethod
-    def of(cls, branches: Branches) -> LineParents:
-        sales = branches.as_parent(SALE, "customer_id", "sale_uid", "sale_date")
-        customers = branches.as_parent(CUSTOMER, "customer_uid")
-        products = branches.as_parent(PRODUCT, "product_uid")
+    def of(cls, registered: Branches, warehouse: Warehouse | None = None) -> LineParents:
+        """With a warehouse, whose dimensions must be loaded, the parents also get their keys."""
+        sales = registered.as_parent(SALE, "customer_id", "sale_uid", "sale_date")
+        customers = registered.as_parent(CUSTOMER, "customer_uid")
+        products = registered.as_parent(PRODUCT, "product_uid", "source_system")
+        if warehouse:
+            sales = warehouse.with_key(sales, DIM_SALE)
+            customers = warehouse.with_key(customers, DIM_CUSTOMER).drop("customer_uid")
+            products = warehouse.with_key(products, DIM_PRODUCT).drop("product_uid")
         return cls(lookup(sales, customers, BY_CUSTOMER), products)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, without any columns that were added to it."""
+    delivered = SALE_ITEM.as_delivered().columns
+    return lines.selectExpr(*(column for column in delivered if column in lines.columns)).distinct()
+
+
 def sale_lines(lines: DataFrame, parents: LineParents) -> DataFrame:
-    """The lines whose parents all exist, with the parents' columns."""
-    return lookup(lookup(lines, parents.products, BY_PRODUCT), parents.sales, BY_SALE)
+    """The distinct lines whose parents all exist, with the parents' columns."""
+    with_product = lookup(distinct_lines(lines), parents.products, BY_PRODUCT)
+    return lookup(with_product, parents.sales, BY_SALE)
 
 
 def select_facts(
@@ -63,7 +82,7 @@ def select_facts(
 
 def branch_facts(registered: Branches) -> DataFrame:
     """The facts of a full load, straight from the branches: identified by uids, without keys."""
-    return select_facts(registered[SALE_ITEM], LineParents.of(registered))
+    return select_facts(registered[SALE_ITEM].drop("modified_date"), LineParents.of(registered))
 
 
 def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> DataFrame:
@@ -71,9 +90,10 @@ def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> DataFrame:
     holders = stored_facts.selectExpr("sale_item_uid", "(branch_key, source_id AS id) AS _holder")
     uid = ["sale_item_uid"]
     return (
-        lookup(lines, narrow_to(holders, lines, uid), uid, "left")
+        lookup(distinct_lines(lines), narrow_to(holders, lines, uid), uid, "left")
         .where("NOT (_holder <=> (branch_key, id))")
-        .selectExpr(*lines.columns, "_holder IS NOT NULL AS uid_taken")
+        .withColumn("uid_taken", F.isnotnull("_holder"))
+        .drop("_holder")
     )
 
 
@@ -82,8 +102,8 @@ def explain_skipped(lines: DataFrame, kept: DataFrame, branches: Branches) -> Da
 
     Starting from what was kept means that no line can go missing unexplained.
     """
-    left_out = lookup(lines, kept.select(*ROW_KEY), ROW_KEY, "left_anti")
-    examined = left_out.select(*SALE_ITEM.as_delivered().columns).distinct()
+    lines = lines.select(*SALE_ITEM.as_delivered().columns)
+    examined = rows_with_keys(lines, missing_ids(lines, kept, ROW_KEY))
     for parent, on, evidence in (
         (SALE, BY_SALE, "customer_id"),
         (CUSTOMER, BY_CUSTOMER, "true AS _customer"),

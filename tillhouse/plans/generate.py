@@ -16,7 +16,9 @@ from tillhouse.functions.dates import SECONDS_PER_DAY, instant
 from tillhouse.functions.dice import Dice
 from tillhouse.functions.identifiers import barcode, stable_uid
 from tillhouse.model.branch import (
-    BRANCH_TABLES,
+    BY_CATEGORY,
+    BY_PRODUCT,
+    BY_SALE,
     CATEGORY,
     CUSTOMER,
     NAME_LENGTH,
@@ -29,7 +31,7 @@ from tillhouse.model.branch import (
 )
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
-from tillhouse.operators.integrity import require_none, violations
+from tillhouse.operators.integrity import require_none
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranges import explode_range
 from tillhouse.operators.sampling import Pool
@@ -41,8 +43,8 @@ from tillhouse.plans.classify import (
     secondary_categories,
     with_popularity,
 )
+from tillhouse.plans.controls import branch_violations
 from tillhouse.plans.draws import draw_products, first_scans, thin_weekends, with_random_customer
-from tillhouse.plans.facts import BY_PRODUCT, BY_SALE
 from tillhouse.plans.totals import sale_totals
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import checkpoint, scratch_table
@@ -122,11 +124,10 @@ def generate_products(blueprint: Blueprint, seed: int, now: datetime) -> DataFra
     A branch without templates gets none.
     """
     dice, templates = Dice(seed, ROW_KEY), checkpoint(blueprint.templates)
-    by_category = ["branch_key", "category_id"]
     categories, stems = run_together(
         templates.sparkSession,
-        lambda: Pool(templates.select(*by_category).distinct(), ["branch_key"], ["category_id"]),
-        lambda: Pool(templates, by_category, ["stem"]),
+        lambda: Pool(templates.select(*BY_CATEGORY).distinct(), ["branch_key"], ["category_id"]),
+        lambda: Pool(templates, BY_CATEGORY, ["stem"]),
     )
     rows = categories.draw(_numbered(blueprint, "products"), dice.bits("template category"))
     rows = stems.draw(rows, dice.bits("template")).where("stem IS NOT NULL")
@@ -218,8 +219,7 @@ def generate_branches(
     sales = conform(update_from(parents[SALE], totals, ROW_KEY, now), SALE)
 
     def audit(staged_dir: str) -> None:
-        staged = read_branches(spark, staged_dir)
-        require_none(union_all(violations(staged[t], t, staged.read) for t in BRANCH_TABLES))
+        require_none(branch_violations(read_branches(spark, staged_dir)))
 
     generated = parents.replace(sale=sales, sale_item=lines, product_category=links)
     write_tables(spark, target_dir, generated.as_files(), audit)
@@ -282,5 +282,6 @@ def _templates_of(branches: Branches) -> DataFrame:
     products = branches.as_parent(PRODUCT, "product_name AS stem")
     prices = branches[PRODUCT].where("price >= 0").groupBy(F.col("product_name").alias("stem"))
     ranges = prices.agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"))
-    filed = lookup(branches[PRODUCT_CATEGORY], products, BY_PRODUCT)
+    links = branches[PRODUCT_CATEGORY].select(*BY_PRODUCT, "category_id").distinct()
+    filed = lookup(links, products, BY_PRODUCT)
     return lookup(filed.select("branch_key", "category_id", "stem").distinct(), ranges, ["stem"])

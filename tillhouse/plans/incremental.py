@@ -41,7 +41,8 @@ def load_changes(
     changed = capture.extract(source.registered_in(registry), run.number, overlap)
     if previous:
         offered = _with_waiting_rows(changed, warehouse, previous)
-        run.load(offered.registered_in(registry), _known_parents(capture, offered[SALE_ITEM]))
+        known = _known_parents(capture, offered[SALE_ITEM])
+        run.load(offered.registered_in(registry), known.registered_in(registry))
     else:
         run.load(changed.registered_in(registry))
     capture.commit(changed, run.number)

@@ -18,11 +18,9 @@ from tillhouse.model.branch import PRODUCT_CATEGORY, ROW_KEY, SALE, SALE_ITEM
 from tillhouse.model.star import (
     DIM_BRANCH,
     DIM_CATEGORY,
-    DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
     DIM_PRODUCT_CATEGORY,
-    DIM_SALE,
     FACT_SALES,
     SKIPPED_LINE,
     SKIPPED_LINK,
@@ -107,7 +105,7 @@ class LoadRun:
     def load_lines(self, lines: DataFrame, known: Branches) -> None:
         """Store the new facts, and set aside every line that is neither stored now nor already."""
         with self._pending(lines) as pending:
-            self._append_facts(pending, keyed_parents(self.warehouse, known), ROW_KEY)
+            self._append_facts(pending, LineParents.of(known, self.warehouse), ROW_KEY)
             if SKIPPED_LINE in self.tables:
                 stored = self.warehouse.tables[FACT_SALES].read_run(self.number)
                 kept = stored.selectExpr("branch_key", "source_id AS id")
@@ -192,13 +190,6 @@ def onboard_branches(
     return run
 
 
-def keyed_parents(warehouse: Warehouse, branches: Branches) -> LineParents:
-    """The lines' parents with their warehouse keys; the dimensions must be loaded."""
-    sales, products = LineParents.of(branches)
-    sales = warehouse.with_key(warehouse.with_key(sales, DIM_CUSTOMER), DIM_SALE)
-    return LineParents(sales, warehouse.with_key(products, DIM_PRODUCT))
-
-
 def _with_prerequisites(tables: Iterable[Table]) -> set[Table]:
     needed = {DIM_BRANCH, *tables}
     for table in reversed(WAREHOUSE_TABLES):

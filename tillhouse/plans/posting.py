@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.identifiers import stable_uid
-from tillhouse.model.branch import CUSTOMER, PRICE, PRODUCT, SALE, SALE_ITEM
+from tillhouse.model.branch import (
+    BY_CUSTOMER,
+    BY_PRODUCT,
+    BY_SALE,
+    CUSTOMER,
+    PRICE,
+    PRODUCT,
+    SALE,
+    SALE_ITEM,
+)
 from tillhouse.model.feeds import TILL_LINE, TILL_RECEIPT
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sets import new_rows
-from tillhouse.plans.facts import BY_CUSTOMER, BY_PRODUCT, BY_SALE
 from tillhouse.plans.inserts import insert_returning
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import checkpoint

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_revenue, line_total
-from tillhouse.model.branch import ROW_KEY, SALE, SALE_ITEM
+from tillhouse.model.branch import BY_SALE, ROW_KEY, SALE, SALE_ITEM
 from tillhouse.operators.conform import conform
 from tillhouse.operators.integrity import out_of_bounds, require_none
 from tillhouse.operators.updates import update_from
-from tillhouse.plans.facts import BY_SALE
 from tillhouse.runtime.scratch import checkpoint
 from tillhouse.sources.branches import Branches, extract_name
 from tillhouse.sources.files import write_tables

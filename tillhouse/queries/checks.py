@@ -50,10 +50,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List primary and unique key values that occur more than once within a branch."""
     branches = read_branches(spark, data_dir)
     return _labelled(
-        {
-            table.name: integrity.duplicate_keys(branches[table], table, resent=True)
-            for table in BRANCH_TABLES
-        }
+        {table.name: integrity.duplicate_keys(branches[table], table) for table in BRANCH_TABLES}
     )
 
 

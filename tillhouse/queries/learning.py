@@ -11,7 +11,7 @@ from tillhouse.learning.categories import CategoryModel, labelled_products
 from tillhouse.learning.demand import forecast_demand
 from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.retention import predict_return
-from tillhouse.plans.facts import BY_PRODUCT
+from tillhouse.model.branch import BY_PRODUCT
 from tillhouse.queries.common import NOW, SEED, facts_of, utc_midnight
 from tillhouse.runtime.scratch import checkpoint
 from tillhouse.sources.branches import read_branches

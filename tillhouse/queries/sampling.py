@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dice import Dice
-from tillhouse.model.branch import CUSTOMER, PRODUCT, ROW_KEY, SALE
+from tillhouse.model.branch import BY_PRODUCT, BY_SALE, CUSTOMER, PRODUCT, ROW_KEY, SALE
 from tillhouse.model.feeds import CATEGORY_KEYWORD
 from tillhouse.operators.sampling import sample_rows
 from tillhouse.plans import generate
 from tillhouse.plans.classify import classify_products, secondary_categories, with_popularity
+from tillhouse.plans.controls import control_totals
 from tillhouse.plans.draws import draw_products, thin_weekends, with_random_customer
-from tillhouse.plans.facts import BY_PRODUCT, BY_SALE
 from tillhouse.plans.generate import Blueprint
-from tillhouse.plans.restore import control_totals
 from tillhouse.queries.common import NOW, SEED
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.branches import read_branches

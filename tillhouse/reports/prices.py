@@ -4,7 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, utc_text
-from tillhouse.model.branch import CATEGORY, PRODUCT, PRODUCT_CATEGORY, ROW_KEY, SALE, SALE_ITEM
+from tillhouse.model.branch import (
+    BY_CATEGORY,
+    BY_PRODUCT,
+    CATEGORY,
+    PRODUCT,
+    PRODUCT_CATEGORY,
+    ROW_KEY,
+    SALE,
+    SALE_ITEM,
+)
 from tillhouse.model.star import END_OF_TIME
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import (
@@ -15,7 +24,7 @@ from tillhouse.operators.ordered import (
     with_running,
 )
 from tillhouse.operators.sets import first_per_key
-from tillhouse.plans.facts import BY_PRODUCT, LineParents, sale_lines
+from tillhouse.plans.facts import LineParents, sale_lines
 from tillhouse.plans.notices import BY_SKU, NOTICE_ORDER, valid_notices
 from tillhouse.sources.branches import Branches
 
@@ -59,9 +68,9 @@ def lines_at_list_price(branches: Branches, feed: DataFrame) -> DataFrame:
     parents = LineParents(
         branches.as_parent(SALE, "sale_date"), branches.as_parent(PRODUCT, "sku", "price")
     )
-    lines = sale_lines(branches[SALE_ITEM], parents)
-    lines = lines.select(*ROW_KEY, "sku", "sale_date", "price", "quantity", "unit_price").distinct()
-    notices = valid_notices(feed).drop("product_name")
+    lines = sale_lines(branches[SALE_ITEM].drop("sale_item_uid", "modified_date"), parents)
+    lines = lines.select(*ROW_KEY, "sku", "sale_date", "price", "quantity", "unit_price")
+    notices = valid_notices(feed).drop("product_name").distinct()
     priced = as_of_join(lines, notices, BY_SKU, "sale_date", ["id"], NOTICE_ORDER, "notice")
     return priced.selectExpr(
         *ROW_KEY,
@@ -99,21 +108,20 @@ def price_elasticity(branches: Branches) -> DataFrame:
 
     Its slope is the elasticity. Where prices hardly vary, there is no line to fit.
     """
-    by_category = ["branch_key", "category_id"]
     links = branches[PRODUCT_CATEGORY].select(*BY_PRODUCT, "category_id").distinct()
-    links = lookup(links, branches.as_parent(CATEGORY), by_category)
+    links = lookup(links, branches.as_parent(CATEGORY), BY_CATEGORY)
     filed = lookup(links, branches.as_parent(PRODUCT, "price").where("price > 0"), BY_PRODUCT)
     lines = branches[SALE_ITEM].where("quantity > 0 AND unit_price > 0")
     lines = lines.select(*ROW_KEY, "product_id", "quantity", "unit_price").distinct()
     points = lookup(lines, filed, BY_PRODUCT).selectExpr(
-        *by_category, "ln(double(unit_price) / double(price)) AS x", "ln(quantity) AS y"
+        *BY_CATEGORY, "ln(double(unit_price) / double(price)) AS x", "ln(quantity) AS y"
     )
 
     def fitted(coefficient: str, name: str) -> Column:
         cleaned = f"if(abs({coefficient}) < {NEGLIGIBLE}, 0D, {coefficient})"
         return F.expr(f"if(max(x) - min(x) < {MIN_PRICE_SPAN}, NULL, {cleaned}) AS {name}")
 
-    fits = points.groupBy(*by_category).agg(
+    fits = points.groupBy(*BY_CATEGORY).agg(
         F.count("*").alias("line_count"),
         fitted("regr_slope(y, x)", "elasticity"),
         fitted("regr_intercept(y, x)", "intercept"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import micros, micros_between, month_start, utc_day, week_start
 from tillhouse.functions.identifiers import barcode_check_digit, has_barcode_shape
 from tillhouse.model.branch import (
+    BY_SALE,
     CATEGORY,
     CUSTOMER,
     PRODUCT,
@@ -18,9 +19,8 @@ from tillhouse.model.branch import (
 )
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.sets import rows_with_keys, union_all
 from tillhouse.plans.dimensions import supplying_rows
-from tillhouse.plans.facts import BY_SALE
 from tillhouse.plans.notices import BY_SKU
 from tillhouse.runtime.scratch import checkpoint
 from tillhouse.sources.branches import Branches
@@ -74,8 +74,9 @@ def shared_uids(registered: Branches) -> DataFrame:
     )
     uid = ["table_name", "uid"]
     spread = rows.groupBy(*uid).agg(F.expr("min(branch_key) < max(branch_key) AS is_shared"))
+    shared = checkpoint(spread.where("is_shared").select(*uid))
     return (
-        lookup(rows, spread.where("is_shared"), uid, "left_semi")
+        rows_with_keys(rows, shared)
         .groupBy(*uid)
         .agg(
             F.count_distinct("branch_key").alias("branch_count"),

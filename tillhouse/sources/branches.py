@@ -45,7 +45,7 @@ class Branches:
 
     def registered_in(self, registry: DataFrame) -> Branches:
         """Only the registry's branches, with their name on each row as ``source_system``."""
-        tag = source_tagger(registry)
+        tag = _source_tagger(registry)
         return Branches(lambda table: tag(self[table]))
 
     def as_parent(self, table: Table, *columns: str) -> DataFrame:
@@ -60,7 +60,7 @@ class Branches:
         return {extract_name(table): self[table] for table in BRANCH_TABLES}
 
 
-def source_tagger(registry: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _source_tagger(registry: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of registered branches and adds their ``source_system``.
 
     A short registry becomes a filter, which reaches the scan and skips other branches' folders.

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.model.branch import ROW_KEY
 from tillhouse.model.star import FACT_SALES
 from tillhouse.plans.facts import LineParents
-from tillhouse.plans.load import LoadRun, keyed_parents
+from tillhouse.plans.load import LoadRun
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import scratch_table
-from tillhouse.sources.branches import Branches, source_tagger
+from tillhouse.sources.branches import Branches
 from tillhouse.streaming.sinks import start
 
 ARRIVAL_ORDER = ("modified_date", *ROW_KEY)
@@ -41,11 +41,9 @@ class FactStream:
         """Load the dimensions from ``branches`` and resolve the lines' parents, once."""
         self.warehouse, self.mart, self._clock = warehouse, mart, clock
         run = LoadRun(warehouse, clock(), [FACT_SALES])
-        registry = run.register(registry)
-        run.load_dimensions(branches.registered_in(registry))
-        sales, products = keyed_parents(warehouse, branches)
-        # Joining these products also drops the lines of unregistered branches.
-        products = source_tagger(registry)(products)
+        registered = branches.registered_in(run.register(registry))
+        run.load_dimensions(registered)
+        sales, products = LineParents.of(registered, warehouse)
         self._parents = LineParents(
             *run_together(
                 warehouse.spark, lambda: scratch_table(sales), lambda: scratch_table(products)

@@ -1,6 +1,8 @@
 """Folders that files arrive in, and the replay of stored tables into them."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from tillhouse.runtime.folders import Folder
 
 DEFAULT_DELIVERIES = 3
 CUT_ERROR = 0.01
+ROWS_PER_STATE_PARTITION = 1_000_000
+
+_settings_lock = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, inbox_dir: str, table: Table) -> DataFrame:
@@ -64,9 +69,12 @@ def replay(
     After each delivery, ``start`` is called with one stream per table, and the job resumes from
     its saved progress, catches up and stops.
     """
-    spark = next(iter(tables.values())).sparkSession
+    everything = union_all(rows.select(arrival) for rows in tables.values())
+    spark, size = everything.sparkSession, everything.count()
     for _ in deliver_in_order(tables, arrival, inbox_dir, deliveries):
-        await_all(start(*(read_inbox(spark, inbox_dir, table) for table in tables)))
+        with _partitions_for(spark, size):
+            queries = start(*(read_inbox(spark, inbox_dir, table) for table in tables))
+        await_all(queries)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -77,3 +85,20 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give streams started in the block no more shuffle partitions than cores and rows call for.
+
+    Stateful streams are not coalesced adaptively, and every partition saves its state every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    needed = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+    with _settings_lock:
+        configured = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(configured), needed))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, configured)

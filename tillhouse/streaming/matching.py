@@ -10,6 +10,7 @@ from tillhouse.functions.dates import micros, micros_between
 from tillhouse.functions.money import line_total
 from tillhouse.model.branch import LINE_TOTAL, ROW_KEY
 from tillhouse.model.table import Field, Table
+from tillhouse.streaming.copies import drop_copies
 from tillhouse.streaming.sinks import start
 
 MATCH_WITHIN = timedelta(hours=24)
@@ -87,6 +88,4 @@ class LineMatcher:
         return [start(writer, f"{self.root}/_progress", every)]
 
     def _once(self, rows: DataFrame) -> DataFrame:
-        """Drop copies. They share their ``modified_date``, so they need not be remembered long."""
-        timed = rows.withWatermark("modified_date", f"{micros(self._disorder)} microseconds")
-        return timed.dropDuplicates([*ROW_KEY, "modified_date"])
+        return drop_copies(rows, ROW_KEY, "modified_date", self._disorder)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import micros, micros_between
 from tillhouse.model.table import Field, Table
+from tillhouse.streaming.copies import drop_copies
 from tillhouse.streaming.sinks import UpsertTable, start
 
 OVERDUE_AFTER = timedelta(hours=24)
@@ -50,13 +51,9 @@ class ReceiptIntake:
         )
         judged = receipts.withColumn("reason", reason)
         counts = self._hourly(judged.where("reason IS NULL")).writeStream.outputMode("update")
-        set_aside = (
-            judged.where("reason IS NOT NULL")
-            .withWatermark("received_at", f"{micros(self._disorder)} microseconds")
-            .dropDuplicates(["receipt_id", "received_at"])
-            .writeStream.format("parquet")
-            .option("path", self.set_aside_dir)
-        )
+        unusable = judged.where("reason IS NOT NULL")
+        unusable = drop_copies(unusable, ["receipt_id"], "received_at", self._disorder)
+        set_aside = unusable.writeStream.format("parquet").option("path", self.set_aside_dir)
         return [
             start(counts.foreachBatch(self.counts.upsert), f"{self.root}/_progress/counts", every),
             start(set_aside, f"{self.root}/_progress/set_aside", every),
@@ -67,9 +64,7 @@ class ReceiptIntake:
         patience = 2 * OVERDUE_AFTER + self._disorder
         is_delayed = micros_between("sale_date", "received_at") > micros(DELAYED_AFTER)
         return (
-            receipts.select("receipt_id", "branch_key", "customer_id", "sale_date", "received_at")
-            .withWatermark("sale_date", f"{micros(patience)} microseconds")
-            .dropDuplicates(["receipt_id", "sale_date"])
+            drop_copies(receipts.drop("remark", "reason"), ["receipt_id"], "sale_date", patience)
             .groupBy("branch_key", F.window("sale_date", "1 hour"))
             .agg(
                 F.count("*").alias("receipts"),

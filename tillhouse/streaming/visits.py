@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.branch import ROW_KEY, SALE
+from tillhouse.model.branch import BY_CUSTOMER, ROW_KEY, SALE
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sessions import as_spans, with_session_start
-from tillhouse.plans.facts import BY_CUSTOMER
 from tillhouse.runtime.scratch import checkpoint
 from tillhouse.sources.stored import AppendOnlyTable
 from tillhouse.streaming.sinks import UpsertTable, start
