@@ -11,6 +11,7 @@ from tests.deliveries import awkward, write_delivery
 from tillhouse.functions.dice import Dice
 from tillhouse.operators import sampling as operators
 from tillhouse.queries import sampling
+from tillhouse.queries.common import NOW
 from tillhouse.queries.sql import statement, with_definitions
 from tillhouse.runtime.concurrency import run_together
 
@@ -150,3 +151,16 @@ def test_a_tenth_of_the_filed_products_draws_a_further_category(spark):
     assert added.set_index(BY_PRODUCT).index.isin(linked.index).all()
     chances = 0.1 * (1 - linked.div(categories, level="branch_key"))
     assert_near(added.branch_key.value_counts(), chances.groupby("branch_key").sum())
+
+
+def test_a_branch_without_categories_or_customers_draws_nothing(spark, deliver):
+    bare = "branch_key = 7"
+    source = deliver(
+        branch_product=[(n, 7, str(n), "Tea", "1", f"p{n}", NOW) for n in range(100)],
+        branch_product_category=[(n, 7, n, 1, f"l{n}", NOW) for n in range(100)],
+        branch_sale=[(1, 7, 1, NOW, "0", "s", NOW)],
+    )
+    assert sampling.add_secondary_categories(spark, source).where(bare).isEmpty()
+    filed = sampling.classify_products_by_keyword(spark, source).where(bare)
+    assert rows_of(filed, "category_id") == [(None,)] * 100
+    assert rows_of(sampling.assign_random_customers(spark, source).where(bare)) == [(7, 1, None)]

@@ -2,7 +2,7 @@
 
 Parquet enforces nothing, so every rule of a table's declaration is a query that lists the rows
 breaking it. The row-level checks look at whichever of the table's columns ``rows`` has, so they
-can judge a raw feed by the rules of the table it is bound for.
+can test a raw feed against the rules of the table it is bound for.
 """
 
 from collections.abc import Callable, Sequence

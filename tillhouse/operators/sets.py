@@ -67,19 +67,21 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def insertable(
     rows: DataFrame,
-    stored: DataFrame | None,
+    stored: DataFrame,
     unique_keys: Sequence[Sequence[str]],
     order_by: Sequence[Column | str],
+    few: bool = False,
 ) -> DataFrame:
     """The rows that clash on no unique key with a stored row or with an earlier offered one.
 
     The keys are applied one after the other, and a row that loses on one does not come back when
     its rival falls to the next. Offering the same rows again therefore yields nothing.
+
+    If the rows are ``few`` next to the stored ones, those are narrowed before they are shuffled.
     """
     offered = rows
     for key in unique_keys:
-        rows = first_per_key(rows, key, order_by)
-        if stored is not None:
-            # Keys are unique on both sides by now, so a plain join can reuse the shuffle above.
-            rows = rows.join(narrow_to(stored.select(*key), offered, key), list(key), "left_anti")
+        taken = narrow_to(stored, offered, key) if few else stored
+        # Keys are unique on both sides here, so a plain join can reuse the shuffle before it.
+        rows = first_per_key(rows, key, order_by).join(taken, list(key), "left_anti")
     return rows

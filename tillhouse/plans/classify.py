@@ -51,7 +51,7 @@ def secondary_categories(
     linked = links.select(*BY_PRODUCT).distinct()
     chosen = branches.as_parent(PRODUCT).where(is_chosen).join(linked, list(BY_PRODUCT))
     drawn = _category_pool(branches).draw(chosen, dice.bits("second category"))
-    return drawn.join(links, links.columns, "left_anti")
+    return drawn.where("category_id IS NOT NULL").join(links, links.columns, "left_anti")
 
 
 def with_keyword_flag(products: DataFrame, keywords: DataFrame, name: str) -> DataFrame:

@@ -19,7 +19,8 @@ def export_facts(
     branch_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write a period's facts, with names in place of keys, into a vacant folder and return them."""
-    rows = warehouse.with_attributes(warehouse.facts(period, branch_keys), DIM_SALE, "sale_number")
+    facts = warehouse.facts(period, branch_keys)
+    rows = warehouse.with_attributes(facts, DIM_SALE, "sale_number", few=True)
     rows = warehouse.with_attributes(rows, DIM_CUSTOMER, "customer_name")
     rows = warehouse.with_attributes(rows, DIM_PRODUCT, "product_name", "sku")
     flat = rows.selectExpr(

@@ -7,7 +7,7 @@ share a uid, the first in order of precedence becomes the fact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,10 +26,10 @@ from tillhouse.model.branch import (
     SALE_ITEM,
 )
 from tillhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE, SKIPPED_LINE
+from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
-from tillhouse.operators.joins import broadcast_if_small, lookup, narrow_to
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.sets import first_per_key, missing_ids, rows_with_keys
-from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.branches import Branches
 
 WAITING_REASONS = ("missing_sale", "missing_customer", "missing_product")
@@ -47,15 +47,17 @@ class LineParents(NamedTuple):
     products: DataFrame
 
     @classmethod
-    def of(cls, registered: Branches, warehouse: Warehouse | None = None) -> LineParents:
-        """With a warehouse, whose dimensions must be loaded, the parents also get their keys."""
+    def of(
+        cls, registered: Branches, with_key: Callable[[DataFrame, Table], DataFrame] | None = None
+    ) -> LineParents:
+        """The branches' parents; ``with_key`` adds the key of the given dimension to them."""
         sales = registered.as_parent(SALE, "customer_id", "sale_uid", "sale_date")
         customers = registered.as_parent(CUSTOMER, "customer_uid")
         products = registered.as_parent(PRODUCT, "product_uid", "source_system")
-        if warehouse:
-            sales = warehouse.with_key(sales, DIM_SALE)
-            customers = warehouse.with_key(customers, DIM_CUSTOMER).drop("customer_uid")
-            products = warehouse.with_key(products, DIM_PRODUCT).drop("product_uid")
+        if with_key:
+            sales = with_key(sales, DIM_SALE)
+            customers = with_key(customers, DIM_CUSTOMER).drop("customer_uid")
+            products = with_key(products, DIM_PRODUCT).drop("product_uid")
         return cls(lookup(sales, customers, BY_CUSTOMER), products)
 
 
@@ -88,9 +90,8 @@ def branch_facts(registered: Branches) -> DataFrame:
 def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """The lines that are not stored yet; ``uid_taken`` marks those whose uid another line holds."""
     holders = stored_facts.selectExpr("sale_item_uid", "(branch_key, source_id AS id) AS _holder")
-    uid = ["sale_item_uid"]
     return (
-        lookup(distinct_lines(lines), narrow_to(holders, lines, uid), uid, "left")
+        lookup(distinct_lines(lines), holders, ["sale_item_uid"], "left")
         .where("NOT (_holder <=> (branch_key, id))")
         .withColumn("uid_taken", F.isnotnull("_holder"))
         .drop("_holder")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.branch import ROW_KEY, SALE, SALE_ITEM
 from tillhouse.model.star import SKIPPED_LINE, SKIPPED_LINK
 from tillhouse.model.table import Table
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.sets import first_per_key
 from tillhouse.plans.capture import DEFAULT_OVERLAP, ChangeCapture
 from tillhouse.plans.facts import WAITING_REASONS
@@ -35,7 +36,7 @@ def load_changes(
     """
     capture = ChangeCapture(warehouse.spark, f"{warehouse.root}/capture")
     previous = capture.committed.value()
-    run = LoadRun(warehouse, now)
+    run = LoadRun(warehouse, now, small_batch=previous > 0)
     registry = run.register(registry)
 
     changed = capture.extract(source.registered_in(registry), run.number, overlap)
@@ -68,10 +69,9 @@ def _with_waiting_rows(changed: Branches, warehouse: Warehouse, previous_run: in
 
 
 def _known_parents(capture: ChangeCapture, lines: DataFrame) -> Branches:
-    """The latest version of every parent pulled so far; of the sales, only those of ``lines``."""
+    """The latest version of every parent pulled so far; sales are narrowed to ``lines``."""
     history = capture.history()
     newest_first = [F.desc("modified_date"), F.desc("load_run")]
-    wanted = lines.selectExpr("branch_key", "sale_id AS id").distinct()
-    sales = history[SALE].join(wanted, list(ROW_KEY), "left_semi")
+    sales = narrow_to(history[SALE], lines.selectExpr("branch_key", "sale_id AS id"), ROW_KEY)
     latest = Branches(lambda table: first_per_key(history[table], ROW_KEY, newest_first))
     return latest.replace(sale=scratch_table(first_per_key(sales, ROW_KEY, newest_first)))

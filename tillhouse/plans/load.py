@@ -21,6 +21,7 @@ from tillhouse.model.star import (
     DIM_DATE,
     DIM_PRODUCT,
     DIM_PRODUCT_CATEGORY,
+    DIM_SALE,
     FACT_SALES,
     SKIPPED_LINE,
     SKIPPED_LINK,
@@ -29,6 +30,7 @@ from tillhouse.model.star import (
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
 from tillhouse.operators.integrity import require_none, violations
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.sets import insertable
 from tillhouse.plans.dimensions import (
@@ -50,13 +52,20 @@ class LoadRun:
     """One run of the load, stamped with the time ``now``.
 
     It fills ``tables`` and whatever they depend on. ``added`` counts the rows stored per table.
+    ``small_batch`` says that few rows are offered next to those stored; it changes no result, but
+    spares shuffling the stored tables.
     """
 
     def __init__(
-        self, warehouse: Warehouse, now: datetime, tables: Iterable[Table] = WAREHOUSE_TABLES
+        self,
+        warehouse: Warehouse,
+        now: datetime,
+        tables: Iterable[Table] = WAREHOUSE_TABLES,
+        small_batch: bool = False,
     ) -> None:
         self.warehouse = warehouse
         self.now = now
+        self.small_batch = small_batch
         self.tables = _with_prerequisites(tables)
         self.number = warehouse.runs.advance_to(warehouse.runs.value() + 1)
         self.added = {table.name: 0 for table in WAREHOUSE_TABLES if table in self.tables}
@@ -81,6 +90,8 @@ class LoadRun:
         run_together(self.warehouse.spark, *steps)
 
     def load_dimensions(self, offered: Branches) -> None:
+        """Store the unseen uids and days. These tables do not depend on each other."""
+
         def load_dimension(table: Table) -> None:
             if table is DIM_DATE:
                 self._append(table, self._unseen_days(offered[SALE]))
@@ -94,7 +105,7 @@ class LoadRun:
     def load_links(self, links: DataFrame, known: Branches) -> None:
         """Store one link per link uid and, of those, one per product and category."""
         pairs = product_category_pairs(links, known)
-        keyed = self.warehouse.with_key(self.warehouse.with_key(pairs, DIM_PRODUCT), DIM_CATEGORY)
+        keyed = self._with_key(self._with_key(pairs, DIM_PRODUCT), DIM_CATEGORY)
         keyed = keyed.withColumnRenamed("uid_product_category", "source_uid")
         unseen = self._unseen(DIM_PRODUCT_CATEGORY, keyed, ROW_KEY)
         self._append_with_keys(DIM_PRODUCT_CATEGORY, unseen, ROW_KEY)
@@ -105,7 +116,7 @@ class LoadRun:
     def load_lines(self, lines: DataFrame, known: Branches) -> None:
         """Store the new facts, and set aside every line that is neither stored now nor already."""
         with self._pending(lines) as pending:
-            self._append_facts(pending, LineParents.of(known, self.warehouse), ROW_KEY)
+            self._append_facts(pending, LineParents.of(known, self._with_key), ROW_KEY)
             if SKIPPED_LINE in self.tables:
                 stored = self.warehouse.tables[FACT_SALES].read_run(self.number)
                 kept = stored.selectExpr("branch_key", "source_id AS id")
@@ -120,7 +131,14 @@ class LoadRun:
         """The lines not stored yet, written out so that the stored facts are searched only once."""
         if self.warehouse.tables[FACT_SALES].is_empty():
             return nullcontext(lines.withColumn("uid_taken", F.lit(False)))
-        return temporary_table(pending_lines(lines, self.warehouse.read(FACT_SALES)))
+        stored = self.warehouse.read(FACT_SALES)
+        if self.small_batch:
+            stored = narrow_to(stored, lines, ["sale_item_uid"])
+        return temporary_table(pending_lines(lines, stored))
+
+    def _with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
+        grows_with_facts = dimension is DIM_SALE
+        return self.warehouse.with_key(rows, dimension, few=self.small_batch and grows_with_facts)
 
     def _append_facts(
         self, pending: DataFrame, parents: LineParents, precedence: Sequence[str]
@@ -141,8 +159,7 @@ class LoadRun:
         keys = [key.columns for key in table.unique]
         if table.primary_key in rows.columns:
             keys.insert(0, (table.primary_key,))
-        target = self.warehouse.tables[table]
-        return insertable(rows, None if target.is_empty() else target.read(), keys, precedence)
+        return insertable(rows, self.warehouse.read(table), keys, precedence, self.small_batch)
 
     def _unseen_days(self, sales: DataFrame) -> DataFrame:
         return sale_days(sales).join(self.warehouse.read(DIM_DATE), "full_date", "left_anti")

@@ -20,7 +20,7 @@ from tillhouse.model.star import (
 )
 from tillhouse.model.table import Table
 from tillhouse.operators.integrity import violations
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.operators.sets import union_all
 from tillhouse.sources.stored import AppendOnlyTable, Counter
 
@@ -37,15 +37,18 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.tables[table].read()
 
-    def with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
-        """Add the dimension's key for each row's uid; rows with an unknown uid drop out."""
-        uid = uid_column(dimension)
-        return lookup(rows, self.read(dimension).select(uid, dimension.primary_key), [uid])
+    def with_key(self, rows: DataFrame, dimension: Table, few: bool = False) -> DataFrame:
+        """Add the dimension's key for each row's uid; rows with an unknown uid drop out.
 
-    def with_attributes(self, rows: DataFrame, dimension: Table, *columns: str) -> DataFrame:
+        If the rows are ``few`` next to the dimension, it is narrowed before it is shuffled.
+        """
+        return self._joined(rows, dimension, uid_column(dimension), [dimension.primary_key], few)
+
+    def with_attributes(
+        self, rows: DataFrame, dimension: Table, *columns: str, few: bool = False
+    ) -> DataFrame:
         """Add columns of the dimension row that each row's key points at."""
-        key = dimension.primary_key
-        return lookup(rows, self.read(dimension).select(key, *columns), [key])
+        return self._joined(rows, dimension, dimension.primary_key, columns, few)
 
     def branch_keys(self, database_name: str) -> list[int]:
         """The key of the named branch, or nothing if it is not registered."""
@@ -93,6 +96,12 @@ class Warehouse:
         """Every breach of the star schema's rules among all stored rows; there should be none."""
         return union_all(violations(self.read(table), table, self.read) for table in STAR_TABLES)
 
+    def _joined(
+        self, rows: DataFrame, dimension: Table, on: str, columns: Sequence[str], few: bool
+    ) -> DataFrame:
+        stored = self.read(dimension).select(on, *columns)
+        return lookup(rows, narrow_to(stored, rows, [on]) if few else stored, [on])
+
 
 def sold_in(facts: DataFrame, *periods: Period) -> DataFrame:
     """The stored facts of any of the periods. The filter prunes quarters, then row groups."""

@@ -1,4 +1,4 @@
-"""Models, each trained on the earlier part of a delivery so that the later part can judge it."""
+"""Models, each trained on the earlier part of a delivery so that the later part can test it."""
 
 from datetime import date, datetime
 

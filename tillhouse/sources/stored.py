@@ -1,11 +1,13 @@
 """The Parquet tables that jobs keep between runs. Each expects one writer at a time."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.table import Table
+from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.folders import Folder
 from tillhouse.sources.files import no_rows, require_types
 
@@ -80,17 +82,16 @@ class AppendOnlyTable:
         ``audit`` is given the rows as written and raises to refuse them.
         """
         require_types(rows, self.table, self.folder.path)
-        written = Observation()
-        rows = rows.selectExpr(*self.table.columns).observe(written, F.count("*").alias("rows"))
+        rows = rows.selectExpr(*self.table.columns)
         if self.table.partition_by:
             rows = rows.sortWithinPartitions(*self.table.partition_by, self.table.primary_key)
         with self.folder.staging() as staging:
             staged = staging / "rows"
             rows.write.partitionBy(*self.table.partition_by).parquet(staged.path)
-            count = written.get["rows"]
+            written = self.spark.read.schema(self.table.ddl).parquet(staged.path)
+            checks = [partial(audit, written)] if audit else []
+            count, *_ = run_together(self.spark, written.count, *checks)
             if count:
-                if audit:
-                    audit(self.spark.read.schema(self.table.ddl).parquet(staged.path))
                 self.publish(staged, self.last_run() + 1 if run is None else run)
         return count
 

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.branch import ROW_KEY
+from tillhouse.model.branch import BY_SALE, ROW_KEY
 from tillhouse.model.star import FACT_SALES
+from tillhouse.operators.joins import narrow_to
 from tillhouse.plans.facts import LineParents
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.mart import Mart
@@ -43,11 +44,9 @@ class FactStream:
         run = LoadRun(warehouse, clock(), [FACT_SALES])
         registered = branches.registered_in(run.register(registry))
         run.load_dimensions(registered)
-        sales, products = LineParents.of(registered, warehouse)
-        self._parents = LineParents(
-            *run_together(
-                warehouse.spark, lambda: scratch_table(sales), lambda: scratch_table(products)
-            )
+        sales, products = LineParents.of(registered, warehouse.with_key)
+        self._sales, self._products = run_together(
+            warehouse.spark, lambda: scratch_table(sales), lambda: scratch_table(products)
         )
 
     def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -57,6 +56,8 @@ class FactStream:
     def store(self, lines: DataFrame) -> None:
         """Append a batch's new facts and rebuild the mart's weeks that they fall in."""
         now = self._clock()
-        LoadRun(self.warehouse, now, [FACT_SALES]).load_facts(lines, self._parents, ARRIVAL_ORDER)
+        parents = LineParents(narrow_to(self._sales, lines, BY_SALE), self._products)
+        run = LoadRun(self.warehouse, now, [FACT_SALES], small_batch=True)
+        run.load_facts(lines, parents, ARRIVAL_ORDER)
         if self.mart:
             self.mart.catch_up(self.warehouse, now)

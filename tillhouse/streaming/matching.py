@@ -78,9 +78,11 @@ class LineMatcher:
             AND modified_date <= sale_modified + {kept}"""
         )
         lead = micros_between("modified_date", "sale_modified")
+        # Stated as an equality, so that Spark does not try to derive a second bound from it.
+        is_near = F.least(F.abs(lead), F.lit(micros(MATCH_WITHIN))) == F.abs(lead)
         matched = (
             lines.join(sales, same_sale)
-            .where(F.abs(lead) <= micros(MATCH_WITHIN))
+            .where(is_near)
             .withColumn("line_came_first", lead > 0)
             .select(*MATCHED_LINE.columns)
         )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.branch import BY_CUSTOMER, ROW_KEY, SALE
 from tillhouse.model.table import Field, Table
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.sessions import as_spans, with_session_start
 from tillhouse.runtime.scratch import checkpoint
 from tillhouse.sources.stored import AppendOnlyTable
@@ -59,8 +59,7 @@ class CustomerVisits:
         if batch_id not in self._seen.runs():
             self._seen.append(self._unseen(sales.select(*SEEN_SALE.columns)), batch_id)
         fresh = self._seen.read_run(batch_id)
-        buyers = fresh.select(*BY_CUSTOMER).distinct()
-        stored = self.visits.read(lambda rows: lookup(rows, buyers, BY_CUSTOMER, "left_semi"))
+        stored = self.visits.read(lambda rows: narrow_to(rows, fresh, BY_CUSTOMER))
         spans = as_spans(fresh, BY_CUSTOMER, "sale_date", self._gap)
         spans = spans.selectExpr("*", "true AS is_new")
         spans = spans.union(stored.selectExpr("*", "false"))
