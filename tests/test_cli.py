@@ -60,6 +60,11 @@ def test_restored_branches_go_into_their_databases_and_load_again(
     assert rows_of(reloaded.facts(), "sale_date") == rows_of(loaded_shops.facts(), "sale_date")
 
 
+def test_a_mistyped_warehouse_does_not_pass_the_audit(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["audit", f"{tmp_path}/typo"], spark)
+
+
 def test_an_unknown_branch_is_an_error(spark, loaded_shops, tmp_path):
     with pytest.raises(SystemExit, match="shop_nowhere"):
         main(["restore", loaded_shops.root, str(tmp_path), "--branch", "shop_nowhere"], spark)

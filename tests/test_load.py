@@ -15,6 +15,7 @@ from tillhouse.plans.load import LoadRun, load_warehouse
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
 from tillhouse.sources.branches import read_branches, read_registry
+from tillhouse.sources.stored import OverlappingRunError
 
 LATER = at("2026-02-01")
 
@@ -114,6 +115,14 @@ def test_a_branch_is_registered_once_by_key_and_by_database(spark, warehouse, de
         assert rows_of(stored, "branch_name") == [("East",), ("North",), ("West",)]
 
 
+def test_of_two_overlapping_loads_only_the_later_stores_rows(spark, shops_dir, tmp_path):
+    warehouse, registry = Warehouse(spark, str(tmp_path)), read_registry(spark, shops_dir)
+    earlier, later = LoadRun(warehouse, NOW), LoadRun(warehouse, NOW)
+    with pytest.raises(OverlappingRunError):
+        earlier.register(registry)
+    assert rows_of(later.register(registry), "load_run") == [(later.number,)] * 2
+
+
 def test_a_stopped_load_shows_no_half_written_facts_and_can_be_finished(
     spark, shops_dir, loaded_shops, tmp_path
 ):

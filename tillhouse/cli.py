@@ -108,7 +108,7 @@ class Commands:
 
     def refresh(self, warehouse: str, mart: str, period: Period | None = None) -> None:
         """Rebuild a period's weeks in the mart, or else those that have gained facts."""
-        stored, weekly = Warehouse(self._spark, warehouse), Mart(self._spark, mart)
+        stored, weekly = self._loaded(warehouse), Mart(self._spark, mart)
         if period:
             written = weekly.refresh(stored.facts(), self._clock(), period)
         else:
@@ -121,7 +121,7 @@ class Commands:
 
     def audit(self, warehouse: str) -> DataFrame:
         """Check every stored row against the warehouse's rules, and fail on a breach."""
-        stored = Warehouse(self._spark, warehouse)
+        stored = self._loaded(warehouse)
         require_none(stored.violations())
         return stored.statistics()
 
@@ -129,25 +129,25 @@ class Commands:
         self, warehouse: str, target: str, branch: str | None = None, period: Period | None = None
     ) -> DataFrame:
         """Rebuild lost branch tables from the warehouse."""
-        stored = Warehouse(self._spark, warehouse)
+        stored = self._loaded(warehouse)
         keys = _branch_keys(stored, branch)
         return control_totals(restore_branches(stored, target, self._clock(), period, keys))
 
     def push(self, source: str, warehouse: str, branch: str, databases: str) -> None:
         """Fill a branch's empty database with the tables that restore has written."""
-        (key,) = _branch_keys(Warehouse(self._spark, warehouse), branch)
+        (key,) = _branch_keys(self._loaded(warehouse), branch)
         write_database(read_branches(self._spark, source), key, _connector(databases)(branch))
 
     def export(
         self, warehouse: str, target: str, period: Period, branch: str | None = None
     ) -> DataFrame:
         """Write a period's facts as flat rows with names."""
-        stored = Warehouse(self._spark, warehouse)
+        stored = self._loaded(warehouse)
         return export_facts(stored, target, period, _branch_keys(stored, branch))
 
     def report(self, report_name: str, warehouse: str, period: Period | None = None) -> DataFrame:
         """Run a report or a model on the stored warehouse."""
-        stored = Warehouse(self._spark, warehouse)
+        stored = self._loaded(warehouse)
         return run_report(report_name, stored, self._clock().date(), period)
 
     def post(self, source: str, target: str) -> DataFrame:
@@ -211,6 +211,13 @@ class Commands:
         """Try any job, check or report on a delivery, keeping nothing but its result."""
         return all_queries()[query_name](self._spark, source)
 
+    def _loaded(self, folder: str) -> Warehouse:
+        """The warehouse in a folder. A mistyped path must not pass for an empty warehouse."""
+        warehouse = Warehouse(self._spark, folder)
+        if not warehouse.runs.value():
+            raise SystemExit(f"no warehouse has been loaded in {folder}")
+        return warehouse
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__.splitlines()[0])
@@ -231,10 +238,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     command, now, output = (arguments.pop(name) for name in ("command", "now", "output"))
     if arguments.get("period"):
-        arguments["period"] = Period(*arguments["period"])
+        try:
+            arguments["period"] = Period(*arguments["period"])
+        except ValueError as error:
+            parser.error(str(error))
 
     session = spark or build_session(f"tillhouse {command}")
     commands = Commands(session, lambda: now or datetime.now(timezone.utc))
@@ -242,7 +253,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:
-        result.show(ROWS_SHOWN, truncate=False)
+        result.orderBy(*result.columns).show(ROWS_SHOWN, truncate=False)
 
 
 def _connector(settings_file: str) -> Callable[[str], BranchDatabase]:

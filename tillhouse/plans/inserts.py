@@ -39,10 +39,11 @@ def insert_returning(
 
     ``rows`` holds each uid once. New ids also lie above those in the ``reserved`` tables.
     """
+    # Fixed before reading, so that of two overlapping inserts only one can publish.
+    run = target.last_run() + 1
     stored = target.read()
     if not target.is_empty():
         rows = new_rows(rows, stored, [uid_column(target.table)])
     taken = union_all(table.select(*ROW_KEY) for table in (stored, *reserved))
-    run = target.last_run() + 1
     target.append(conform(with_local_ids(rows, taken, order_by), target.table, now), run)
     return target.read_run(run)

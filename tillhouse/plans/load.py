@@ -2,7 +2,7 @@
 
 Every step inserts what its table lacks and changes nothing, and facts come after the dimensions
 they point at. So a load can be repeated, or restarted after a crash at any point, and readers
-never meet an orphan.
+never meet an orphan. If two loads overlap, the earlier one stops.
 """
 
 from collections.abc import Iterable, Sequence
@@ -44,6 +44,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime.concurrency import map_together, run_together
 from tillhouse.runtime.scratch import temporary_table
 from tillhouse.sources.branches import Branches, read_branches, read_registry
+from tillhouse.sources.stored import OverlappingRunError
 
 _SET_ASIDE_BY = {SKIPPED_LINE: FACT_SALES, SKIPPED_LINK: DIM_PRODUCT_CATEGORY}
 
@@ -68,6 +69,7 @@ class LoadRun:
         self.small_batch = small_batch
         self.tables = _with_prerequisites(tables)
         self.number = warehouse.runs.advance_to(warehouse.runs.value() + 1)
+        self._started_from = {table: warehouse.tables[table].last_run() for table in self.tables}
         self.added = {table.name: 0 for table in WAREHOUSE_TABLES if table in self.tables}
 
     def register(self, registry: DataFrame) -> DataFrame:
@@ -174,10 +176,17 @@ class LoadRun:
     def _append(self, table: Table, rows: DataFrame) -> None:
         def audit(written: DataFrame) -> None:
             require_none(violations(written, table, self.warehouse.read))
+            self._require_sole_writer(table)
 
         target = self.warehouse.tables[table]
         self.added[table.name] = target.append(conform(rows, table, self.now), self.number, audit)
 
+    def _require_sole_writer(self, table: Table) -> None:
+        """Two overlapping runs would both find the same rows missing and store them twice."""
+        is_newest = self.warehouse.runs.value() == self.number
+        if not is_newest or self.warehouse.tables[table].last_run() != self._started_from[table]:
+            raise OverlappingRunError(f"another load is writing to {self.warehouse.root}")
+
     def _set_aside(self, table: Table, rows: DataFrame) -> None:
         self.added[table.name] = self.warehouse.tables[table].append(rows, self.number)
 

@@ -72,7 +72,7 @@ class Mart:
             lambda: number_rows(totals, WEEKLY_GRAIN, "_new_key", highest),
             lambda: self.extend_calendar(Period(min(mondays), max(mondays)), now),
         )
-        self._highest_key.advance_to(highest + size)
+        self._highest_key.reserve(size, after=highest)
 
         rows = rows.withColumn("weekly_sale_key", F.coalesce("_stored_key", "_new_key"))
         if size <= SMALL_REFRESH_ROWS:

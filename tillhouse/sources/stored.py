@@ -12,6 +12,10 @@ from tillhouse.runtime.folders import Folder
 from tillhouse.sources.files import no_rows, require_types
 
 
+class OverlappingRunError(RuntimeError):
+    """Another run is writing to the same tables. This one gave way and can be started again."""
+
+
 class Counter:
     """A stored number that only rises.
 
@@ -24,6 +28,12 @@ class Counter:
     def value(self) -> int:
         return max(map(int, self._folder.names()), default=0)
 
+    def reserve(self, count: int, after: int) -> None:
+        """Claim the ``count`` numbers above ``after``, unless another run got there first."""
+        if self.value() != after:
+            raise OverlappingRunError(f"{self._folder.path} has moved on from {after}")
+        self.advance_to(after + count)
+
     def advance_to(self, value: int) -> int:
         (self._folder / str(value)).create()
         return value
