@@ -12,6 +12,14 @@ from tillhouse.runtime.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of tiny jobs, which are over before any of these efforts would pay off.
+TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,10 +27,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillhouse tests",
         {
+            **TINY_JOBS,
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -39,6 +46,7 @@ def spread_spark(spark):
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
     return session
 
 

@@ -1,6 +1,6 @@
 """List prices over time and across branches, and what customers really paid."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant, utc_text
@@ -26,6 +26,7 @@ from tillhouse.operators.ordered import (
 from tillhouse.operators.sets import first_per_key
 from tillhouse.plans.facts import LineParents, sale_lines
 from tillhouse.plans.notices import BY_SKU, NOTICE_ORDER, valid_notices
+from tillhouse.runtime.scratch import checkpoint
 from tillhouse.sources.branches import Branches
 
 MIN_LINES_FOR_FIT = 10
@@ -106,24 +107,45 @@ def sku_price_spread(products: DataFrame) -> DataFrame:
 def price_elasticity(branches: Branches) -> DataFrame:
     """Per branch and category, the least-squares line of log quantity on log relative price.
 
-    Its slope is the elasticity. Where prices hardly vary, there is no line to fit.
+    Its slope is the elasticity. Where prices hardly vary, there is no line to fit. A category's
+    variance and covariance are put together from those within and between its products.
     """
     links = branches[PRODUCT_CATEGORY].select(*BY_PRODUCT, "category_id").distinct()
     links = lookup(links, branches.as_parent(CATEGORY), BY_CATEGORY)
-    filed = lookup(links, branches.as_parent(PRODUCT, "price").where("price > 0"), BY_PRODUCT)
-    lines = branches[SALE_ITEM].where("quantity > 0 AND unit_price > 0")
-    lines = lines.select(*ROW_KEY, "product_id", "quantity", "unit_price").distinct()
-    points = lookup(lines, filed, BY_PRODUCT).selectExpr(
-        *BY_CATEGORY, "ln(double(unit_price) / double(price)) AS x", "ln(quantity) AS y"
+    products = checkpoint(lookup(links, _moments_per_product(branches), BY_PRODUCT))
+    categories = products.groupBy(*BY_CATEGORY).agg(
+        F.expr("sum(n) AS line_count"),
+        F.expr("sum(n * x) / sum(n) AS mean_x"),
+        F.expr("sum(n * y) / sum(n) AS mean_y"),
     )
+    slope = """try_divide(
+        sum(n * (covariance + (x - mean_x) * (y - mean_y))),
+        sum(n * (variance + (x - mean_x) * (x - mean_x))))"""
+    fits = (
+        lookup(products, categories.where(F.col("line_count") >= MIN_LINES_FOR_FIT), BY_CATEGORY)
+        .groupBy(*categories.columns)
+        .agg(F.expr(f"if(max(max_x) - min(min_x) < {MIN_PRICE_SPAN}, NULL, {slope}) AS slope"))
+    )
+    coefficients = {"elasticity": "slope", "intercept": "mean_y - slope * mean_x"}
+    cleaned = (f"if(abs({c}) < {NEGLIGIBLE}, 0, {c}) AS {name}" for name, c in coefficients.items())
+    return fits.selectExpr(*BY_CATEGORY, "line_count", *cleaned)
+
 
-    def fitted(coefficient: str, name: str) -> Column:
-        cleaned = f"if(abs({coefficient}) < {NEGLIGIBLE}, 0D, {coefficient})"
-        return F.expr(f"if(max(x) - min(x) < {MIN_PRICE_SPAN}, NULL, {cleaned}) AS {name}")
+def _moments_per_product(branches: Branches) -> DataFrame:
+    """Each product's ``n`` lines, summarised in x = ln(paid / list price) and y = ln(quantity).
 
-    fits = points.groupBy(*BY_CATEGORY).agg(
-        F.count("*").alias("line_count"),
-        fitted("regr_slope(y, x)", "elasticity"),
-        fitted("regr_intercept(y, x)", "intercept"),
+    The list price only shifts x, so it is joined after the lines are aggregated.
+    """
+    lines = branches[SALE_ITEM].where("quantity > 0 AND unit_price > 0")
+    lines = lines.select(*ROW_KEY, "product_id", "quantity", "unit_price").distinct()
+    moments = lines.groupBy(*BY_PRODUCT).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(ln(unit_price)) AS x"),
+        F.expr("min(ln(unit_price)) AS min_x"),
+        F.expr("max(ln(unit_price)) AS max_x"),
+        F.expr("avg(ln(quantity)) AS y"),
+        F.expr("var_pop(ln(unit_price)) AS variance"),
+        F.expr("covar_pop(ln(unit_price), ln(quantity)) AS covariance"),
     )
-    return fits.where(F.col("line_count") >= MIN_LINES_FOR_FIT)
+    priced = moments.join(branches.as_parent(PRODUCT, "price").where("price > 0"), list(BY_PRODUCT))
+    return priced.withColumns({x: F.col(x) - F.ln("price") for x in ("x", "min_x", "max_x")})
