@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.comparison import files_of, rows_of
+from tests.comparison import files_of, rows_of, table_of
 from tests.deliveries import EAST, WEST, at
 from tillhouse.model.branch import CUSTOMER, PRODUCT, PRODUCT_CATEGORY, SALE, SALE_ITEM
 from tillhouse.model.feeds import DELETE_REQUEST, PRODUCT_FEED, TILL_LINE, TILL_RECEIPT
@@ -78,6 +78,11 @@ def test_receipts_are_posted_whole_and_once_despite_a_crash(spark, deliver, tmp_
     postings.post(*inputs, NOW)
     assert files_of(tmp_path) == before
 
+    inputs[1] = inputs[1].union(table_of(spark, TILL_LINE.ddl, [(1, 3, 1, 1, "50")]))
+    postings.post(*inputs, NOW)
+    assert postings.sale_items.read().count() == 2
+    assert rows_of(postings.stray_lines.read_run(2), "line_no", "reason") == [(3, "already_posted")]
+
 
 def test_a_second_bulk_insert_finds_everything_there(spark, deliver, tmp_path):
     source = deliver(product_feed=FEED)

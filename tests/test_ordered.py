@@ -33,6 +33,17 @@ def test_numbers_follow_the_order_and_continue_after_the_given_one(spread_spark,
     ]
 
 
+def test_numbers_outlast_the_loss_of_all_shuffle_files(spread_spark):
+    # Every evaluation would give these rows other values, and so another order.
+    unrepeatable = spread_spark.range(300).selectExpr("id", "reflect('java.lang.Math', 'random') r")
+    numbered = ordered.number_rows(unrepeatable, ["r"], "key").rows
+    before = rows_of(numbered)
+    environment = spread_spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+    assert sorted(row[-1] for row in before) == list(range(1, 301))
+
+
 def test_numbering_nothing_gives_nothing(spread_spark):
     numbered, size = ordered.number_rows(spread_spark.range(5).where("id < 0"), ["id"], "key")
     assert (size, numbered.collect(), numbered.columns) == (0, [], ["id", "key"])

@@ -220,6 +220,7 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per public method of ``Commands``."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, method in vars(Commands).items():
@@ -238,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, and show or write what it returns."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     command, now, output = (arguments.pop(name) for name in ("command", "now", "output"))

@@ -131,6 +131,7 @@ STAR_TABLES = (
 )
 """Parents come before their children."""
 
+# Each run lists what it could not store, so these two are read one run at a time.
 SKIPPED_LINE = Table(
     "skipped_line",
     (*SALE_ITEM.fields, Field("reason", "string")),

@@ -61,6 +61,8 @@ def missing_ids(wanted: DataFrame, present: DataFrame, key: Sequence[str]) -> Da
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The distinct rows that have one of the distinct ``keys``, expected to be a small share."""
+    # The join below implies this filter. Stating it for both uses lets them share their shuffles.
+    keys = keys.where(" AND ".join(f"{column} IS NOT NULL" for column in keys.columns))
     candidates = narrow_to(rows, keys, keys.columns).distinct()
     return lookup(candidates, keys, keys.columns, "left_semi")
 

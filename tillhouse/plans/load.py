@@ -31,7 +31,7 @@ from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
 from tillhouse.operators.integrity import require_none, violations
 from tillhouse.operators.joins import narrow_to
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.ordered import Numbered, number_rows
 from tillhouse.operators.sets import insertable
 from tillhouse.plans.dimensions import (
     DIMENSION_SOURCES,
@@ -99,18 +99,17 @@ class LoadRun:
                 self._append(table, self._unseen_days(offered[SALE]))
             else:
                 rows = self._unseen(table, offered_rows(offered, table), ROW_KEY)
-                self._append_with_keys(table, rows, ROW_KEY)
+                self._append_any(table, self._numbered(table, rows, ROW_KEY))
 
         wanted = [table for table in (*DIMENSION_SOURCES, DIM_DATE) if table in self.tables]
         map_together(self.warehouse.spark, load_dimension, wanted)
 
     def load_links(self, links: DataFrame, known: Branches) -> None:
         """Store one link per link uid and, of those, one per product and category."""
-        pairs = product_category_pairs(links, known)
+        table, pairs = DIM_PRODUCT_CATEGORY, product_category_pairs(links, known)
         keyed = self._with_key(self._with_key(pairs, DIM_PRODUCT), DIM_CATEGORY)
         keyed = keyed.withColumnRenamed("uid_product_category", "source_uid")
-        unseen = self._unseen(DIM_PRODUCT_CATEGORY, keyed, ROW_KEY)
-        self._append_with_keys(DIM_PRODUCT_CATEGORY, unseen, ROW_KEY)
+        self._append_any(table, self._numbered(table, self._unseen(table, keyed, ROW_KEY), ROW_KEY))
         if SKIPPED_LINK in self.tables:
             orphans = pairs.where("product_uid IS NULL OR category_uid IS NULL")
             self._set_aside(SKIPPED_LINK, orphans)
@@ -118,16 +117,20 @@ class LoadRun:
     def load_lines(self, lines: DataFrame, known: Branches) -> None:
         """Store the new facts, and set aside every line that is neither stored now nor already."""
         with self._pending(lines) as pending:
-            self._append_facts(pending, LineParents.of(known, self._with_key), ROW_KEY)
-            if SKIPPED_LINE in self.tables:
-                stored = self.warehouse.tables[FACT_SALES].read_run(self.number)
-                kept = stored.selectExpr("branch_key", "source_id AS id")
-                self._set_aside(SKIPPED_LINE, explain_skipped(pending, kept, known))
+            facts = self._new_facts(pending, LineParents.of(known, self._with_key), ROW_KEY)
+
+            def set_aside_the_rest() -> None:
+                if SKIPPED_LINE in self.tables:
+                    kept = facts.rows.selectExpr("branch_key", "source_id AS id")
+                    self._set_aside(SKIPPED_LINE, explain_skipped(pending, kept, known))
+
+            store = partial(self._append_any, FACT_SALES, facts)
+            run_together(self.warehouse.spark, store, set_aside_the_rest)
 
     def load_facts(self, lines: DataFrame, parents: LineParents, precedence: Sequence[str]) -> None:
         """Store the new facts among ``lines``, given parents that already have their keys."""
         with self._pending(lines) as pending:
-            self._append_facts(pending, parents, precedence)
+            self._append_any(FACT_SALES, self._new_facts(pending, parents, precedence))
 
     def _pending(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
         """The lines not stored yet, written out so that the stored facts are searched only once."""
@@ -142,9 +145,9 @@ class LoadRun:
         grows_with_facts = dimension is DIM_SALE
         return self.warehouse.with_key(rows, dimension, few=self.small_batch and grows_with_facts)
 
-    def _append_facts(
+    def _new_facts(
         self, pending: DataFrame, parents: LineParents, precedence: Sequence[str]
-    ) -> None:
+    ) -> Numbered:
         day = utc_day("sale_date")
         facts = select_facts(pending.where("NOT uid_taken"), parents, precedence).withColumns(
             {
@@ -155,7 +158,7 @@ class LoadRun:
             }
         )
         # Numbering by date leaves the rows laid out as period filters want them stored.
-        self._append_with_keys(FACT_SALES, facts, ["sale_date", "sale_item_uid"])
+        return self._numbered(FACT_SALES, facts, ["sale_date", "sale_item_uid"])
 
     def _unseen(self, table: Table, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         keys = [key.columns for key in table.unique]
@@ -166,10 +169,13 @@ class LoadRun:
     def _unseen_days(self, sales: DataFrame) -> DataFrame:
         return sale_days(sales).join(self.warehouse.read(DIM_DATE), "full_date", "left_anti")
 
-    def _append_with_keys(self, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
+    def _numbered(self, table: Table, rows: DataFrame, order_by: Sequence[str]) -> Numbered:
+        """The rows with the table's next surrogate keys."""
         needed = [column for column in rows.columns if column in (*table.columns, *order_by)]
         highest = self.warehouse.tables[table].highest_key()
-        numbered = number_rows(rows.selectExpr(*needed), order_by, table.primary_key, highest)
+        return number_rows(rows.selectExpr(*needed), order_by, table.primary_key, highest)
+
+    def _append_any(self, table: Table, numbered: Numbered) -> None:
         if numbered.size:
             self._append(table, numbered.rows)
 

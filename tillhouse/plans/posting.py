@@ -1,7 +1,7 @@
 """Post till receipts as new sales and lines.
 
 A receipt is accepted or rejected whole. Its rows' uids derive from its id, so a receipt that is
-sent or posted again is recognised and adds nothing.
+sent or posted again is recognised and adds nothing, even if it has gained lines since.
 """
 
 from datetime import datetime
@@ -17,6 +17,7 @@ from tillhouse.model.branch import (
     CUSTOMER,
     PRICE,
     PRODUCT,
+    ROW_KEY,
     SALE,
     SALE_ITEM,
 )
@@ -69,15 +70,14 @@ class Postings:
         self, receipts: DataFrame, lines: DataFrame, branches: Branches, now: datetime
     ) -> None:
         """Validate the receipts, store the accepted ones and set the others aside."""
-        lines = checkpoint(_placed_lines(receipts, lines, branches))
-        strays = lines.where("branch_key IS NULL").withColumn("reason", F.lit("missing_receipt"))
-        lines = lines.withColumn("unit_price", F.round("unit_price", 2))
-        judged = checkpoint(_judged_receipts(receipts, lines, branches))
+        lines = checkpoint(self._judged_lines(_placed_lines(receipts, lines, branches)))
+        usable = lines.where("reason IS NULL").withColumn("unit_price", F.round("unit_price", 2))
+        judged = checkpoint(_judged_receipts(receipts, usable, branches))
         run_together(
             self.spark,
-            lambda: self._insert(judged.where("reason IS NULL"), lines, branches, now),
+            lambda: self._insert(judged.where("reason IS NULL"), usable, branches, now),
             lambda: _set_aside(self.rejected_receipts, judged.where("reason IS NOT NULL")),
-            lambda: _set_aside(self.stray_lines, strays),
+            lambda: _set_aside(self.stray_lines, lines.where("reason IS NOT NULL")),
         )
 
     def trace(self, lines: DataFrame) -> DataFrame:
@@ -88,6 +88,21 @@ class Postings:
         sales = sales.select(*BY_SALE, "customer_id", "in_total")
         return lookup(scans.join(items, "sale_item_uid"), sales, BY_SALE)
 
+    def _judged_lines(self, lines: DataFrame) -> DataFrame:
+        """Add the lines' uids and the ``reason`` why a line cannot join its receipt, if any."""
+        lines, too_late = with_till_uids(lines), F.lit(False)
+        if not self.sale_items.is_empty():
+            items = self.sale_items.read()
+            filled = items.selectExpr("branch_key", "sale_id AS id").distinct()
+            posted = self.sales.read().join(filled, list(ROW_KEY))
+            posted = posted.selectExpr("sale_uid", "true AS _posted")
+            stored = items.selectExpr("sale_item_uid", "true AS _stored")
+            lines = lookup(lines, posted, ["sale_uid"], "left")
+            lines = lines.join(stored, "sale_item_uid", "left")
+            too_late = F.expr("_posted AND _stored IS NULL")
+        reason = F.when(F.isnull("branch_key"), "missing_receipt").when(too_late, "already_posted")
+        return lines.withColumn("reason", reason)
+
     def _insert(
         self, accepted: DataFrame, lines: DataFrame, branches: Branches, now: datetime
     ) -> None:
@@ -101,7 +116,7 @@ class Postings:
         # Ids come from all stored headers, so a run that died before its lines is completed.
         sale_ids = self.sales.read().selectExpr("sale_uid", "id AS sale_id")
         posted = headers.join(sale_ids, "sale_uid").select("receipt_id", "sale_id")
-        items = with_till_uids(lookup(lines, posted, ["receipt_id"]))
+        items = lookup(lines, posted, ["receipt_id"])
         insert_returning(self.sale_items, items, TILL_LINE.row_key, now, [branches[SALE_ITEM]])
 
 

@@ -50,6 +50,7 @@ class FactStream:
         )
 
     def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Store each batch of lines as one run of the load."""
         writer = lines.writeStream.foreachBatch(lambda batch, _: self.store(batch))
         return [start(writer, f"{self.warehouse.root}/_progress", every)]
 

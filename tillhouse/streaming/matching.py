@@ -54,11 +54,13 @@ class LineMatcher:
         self._disorder, self._salts = disorder, salts
 
     def read(self) -> DataFrame:
+        """The lines matched so far."""
         return self.spark.read.schema(MATCHED_LINE.ddl).parquet(self._output_dir)
 
     def start(
         self, lines: DataFrame, sales: DataFrame, every: str | None = None
     ) -> list[StreamingQuery]:
+        """Append every line to the output as soon as its header is there."""
         lines = lines.select(*ROW_KEY, "sale_id", "modified_date", line_total().alias("line_total"))
         lines = self._once(lines).selectExpr("*", f"pmod(hash(id), {self._salts}) AS salt")
         sales = self._once(sales.drop("in_total")).selectExpr(

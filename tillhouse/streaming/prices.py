@@ -38,6 +38,7 @@ class PriceList:
         self.prices = UpsertTable(spark, root, CURRENT_PRICE)
 
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Upsert the skus that each batch of raw notices touches into ``prices``."""
         current = (
             valid_notices(feed)
             .groupBy(*BY_SKU)

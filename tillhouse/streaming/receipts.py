@@ -43,6 +43,7 @@ class ReceiptIntake:
         self._disorder = disorder
 
     def start(self, receipts: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Upsert the hours that each batch touches into ``counts``, and set the rest aside."""
         delay = micros_between("sale_date", "received_at")
         reason = (
             F.when(F.isnull("sale_date"), "missing_sale_date")

@@ -52,6 +52,7 @@ class CustomerVisits:
         self._gap = gap
 
     def start(self, sales: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Keep ``visits`` up to date."""
         return [start(sales.writeStream.foreachBatch(self.store), f"{self.root}/_progress", every)]
 
     def store(self, sales: DataFrame, batch_id: int) -> None:
