@@ -6,11 +6,10 @@ from pyspark.sql import SparkSession
 
 from tillhouse.model.branch import BRANCH_TABLES
 
-DERBY_TYPES = {"string": "VARCHAR(100)", "timestamp": "VARCHAR(40)"}
 
-
-def create_databases(spark: SparkSession, *schemas: str) -> str:
+def create_databases(spark: SparkSession, *schemas: str, timestamp: str = "VARCHAR(40)") -> str:
     """Create the six tables, with their foreign keys, in each schema and return the JDBC URL."""
+    types = {"string": "VARCHAR(100)", "timestamp": timestamp}
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
@@ -18,7 +17,7 @@ def create_databases(spark: SparkSession, *schemas: str) -> str:
     for schema in schemas:
         for table in BRANCH_TABLES:
             fields = [field for field in table.as_delivered().fields if field.name != "branch_key"]
-            parts = [f"{field.name} {DERBY_TYPES.get(field.type, field.type)}" for field in fields]
+            parts = [f"{field.name} {types.get(field.type, field.type)}" for field in fields]
             parts.append("PRIMARY KEY (id)")
             for key in table.foreign_keys:
                 parts.append(f"FOREIGN KEY ({key.column}) REFERENCES {schema}.{key.parent.name}")

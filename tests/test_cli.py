@@ -49,10 +49,10 @@ def test_restored_branches_go_into_their_databases_and_load_again(
     restored, reloaded = f"{tmp_path}/restored", Warehouse(spark, f"{tmp_path}/reloaded")
 
     main(["restore", loaded_shops.root, restored], spark)
-    for name in names:
+    for name in (*names, names[0]):
         main(["push", restored, loaded_shops.root, name, str(settings)], spark)
     with pytest.raises(FileExistsError):
-        main(["push", restored, loaded_shops.root, names[0], str(settings)], spark)
+        main(["push", shops_dir, loaded_shops.root, names[1], str(settings)], spark)
     for _ in range(2):
         main(["pull", shops_dir, reloaded.root, "--databases", str(settings)], spark)
 

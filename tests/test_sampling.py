@@ -67,6 +67,13 @@ def test_a_large_sample_is_drawn_like_a_small_one(spread_spark, monkeypatch):
     assert operators.sample_rows(rows, 999, dice).count() == 500
 
 
+def test_too_short_a_shortlist_changes_nothing(spark, monkeypatch):
+    rows, dice = spark.range(500), Dice(1, ["id"])
+    usual = rows_of(operators.sample_rows(rows, 50, dice))
+    monkeypatch.setattr(operators, "SHORTLIST_FACTOR", 0.1)
+    assert rows_of(operators.sample_rows(rows, 50, dice)) == usual
+
+
 def test_only_weekends_are_thinned(spark, folder):
     offered = select(folder, "SELECT isodow(sale_day) > 5 AS weekend FROM sales").weekend
     kept = sampling.thin_weekend_sales(spark, folder).toPandas().is_weekend

@@ -2,11 +2,13 @@
 
 import re
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import final_plan, rows_of, table_of
+from tests.databases import create_databases
 from tests.deliveries import at
 from tillhouse.model.branch import SALE
 from tillhouse.model.period import Period
@@ -15,7 +17,8 @@ from tillhouse.operators.sets import first_per_key
 from tillhouse.plans import capture
 from tillhouse.queries import reports
 from tillhouse.sources import branches
-from tillhouse.sources.branches import read_branches, read_registered
+from tillhouse.sources.branches import read_branches, read_registered, read_registry
+from tillhouse.sources.jdbc import BranchDatabase, read_databases
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +106,15 @@ def test_marks_reach_the_scan_unless_there_are_too_many(skew_spark, shops_dir, m
     assert rows_of(changed(), "sale_uid") == [("e1",), ("w3",), ("w4",)]
     monkeypatch.setattr(capture, "MAX_MARKS_IN_FILTER", 0)
     assert rows_of(changed(), "sale_uid") == [("e1",), ("w3",), ("w4",)]
+
+
+def test_each_database_is_asked_only_for_rows_past_its_own_mark(skew_spark, shops_dir):
+    url = create_databases(skew_spark, "shop_west", "shop_east", timestamp="TIMESTAMP")
+    registry = read_registry(skew_spark, shops_dir)
+    source = read_databases(registry, partial(BranchDatabase, url)).registered_in(registry)
+    marks = [("sale", 1, at("2024-06-15")), ("sale", 2, at("2025-06-15"))]
+    marks = table_of(skew_spark, capture.MARK.ddl, marks)
+    plan = final_plan(capture.changed_since(source, marks, timedelta(0))[SALE])
+    west, east = re.findall(r"Scan JDBCRelation.*", plan)
+    assert "*GreaterThanOrEqual(MODIFIED_DATE,2024" in west and "DATE,2025" not in west
+    assert "*GreaterThanOrEqual(MODIFIED_DATE,2025" in east

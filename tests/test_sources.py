@@ -102,6 +102,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert not written.exists()
 
 
+def test_the_configured_folder_wins_over_an_earlier_choice(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    root = scratch.shared_root(spark)
+    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in root
+    assert scratch.shared_root(spark) == root
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"

@@ -11,17 +11,29 @@ from tillhouse.operators.ordered import number_rows, sum_before, with_running
 from tillhouse.operators.ranges import explode_range
 from tillhouse.runtime.scratch import checkpoint
 
+SHORTLIST_FACTOR = 3
+
 TOP_K_ROWS = 100_000
 """Samples up to this size are merged in one task; larger ones are ranked across the cluster."""
 
 
 def sample_rows(rows: DataFrame, size: int, dice: Dice) -> DataFrame:
-    """Exactly ``size`` of the distinct rows, or all if there are fewer, chosen uniformly."""
-    thrown = rows.distinct().withColumn("_throw", dice.bits("sample"))
+    """Exactly ``size`` of the distinct rows, or all if there are fewer, chosen uniformly.
+
+    The rows with the lowest throws are taken. An estimate of how low those are keeps nearly all
+    others out of the shuffle; should it prove too tight, all rows compete.
+    """
+    thrown = rows.withColumn("_throw", dice.uniform("sample"))
+    population = max(thrown.agg(F.approx_count_distinct("_throw")).first()[0], 1)
+    threshold = SHORTLIST_FACTOR * size / population
+    shortlist = checkpoint(thrown.where(F.col("_throw") < threshold).distinct())
+    if shortlist.count() < size:
+        shortlist = thrown.distinct()
+
     order = ["_throw", *dice.key]
     if size <= TOP_K_ROWS:
-        return thrown.orderBy(*order).limit(size).select(*rows.columns)
-    ranked = number_rows(thrown, order, "_place").rows
+        return shortlist.orderBy(*order).limit(size).select(*rows.columns)
+    ranked = number_rows(shortlist, order, "_place").rows
     return ranked.where(F.col("_place") <= size).select(*rows.columns)
 
 

@@ -1,7 +1,6 @@
 """Unions, de-duplication and insert-if-absent."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,12 @@ from tillhouse.operators.joins import lookup, narrow_to
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+    tables = list(tables)
+    if len(tables) <= 1:
+        return tables[0]
+    # Halving keeps planning quick when there is a table per branch.
+    top, bottom = tables[: len(tables) // 2], tables[len(tables) // 2 :]
+    return union_all(top).unionByName(union_all(bottom), allowMissingColumns=True)
 
 
 def top_per_key(

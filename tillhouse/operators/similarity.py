@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import min_before, sum_before, with_running
 
-# The blocks a text belongs to, as (place, stem, role). Texts one replacement apart share the stem
-# left by removing that place. Place 0 joins a text ('short') with those one character longer.
-_BLOCKS = """array_distinct(concat(
-    transform(_stems, (stem, i) -> (i + 1 AS place, stem AS stem, 'replace' AS role)),
-    transform(_stems, stem -> (0 AS place, stem AS stem, 'long' AS role)),
-    array((0 AS place, _text AS stem, 'short' AS role))
-))"""
+# A block is a stem and a place. Texts one replacement apart share the stem left by removing that
+# place. At place 0, a whole text ('short') meets the texts one character longer ('long'). Removing
+# any of a run of equal characters leaves the same stem, so only the last of them enters there.
+_ROLES_WITHOUT_PLACE_I = """CASE
+    WHEN i = 0 THEN array('short')
+    WHEN substr(_text, i, 1) = substr(_text, i + 1, 1) THEN array('replace')
+    ELSE array('replace', 'long')
+END"""
 
 
 def earlier_near_matches(rows: DataFrame, scope: Sequence[str], key: str, text: str) -> DataFrame:
@@ -58,9 +59,16 @@ def earlier_near_matches(rows: DataFrame, scope: Sequence[str], key: str, text:
 def _shared_blocks(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each distinct text's blocks, but only those in which it has company. Most texts have none."""
     texts = rows.groupBy(*scope, "_text").count()
-    stems = "transform(sequence(1, length(_text)), i -> overlay(_text, '', i, 1)) AS _stems"
-    entries = texts.selectExpr(*scope, "_text", stems).selectExpr(
-        *scope, "_text", f"inline({_BLOCKS})"
+    entries = (
+        texts.selectExpr(*scope, "_text", "explode(sequence(0, length(_text))) AS i")
+        .selectExpr("*", f"explode({_ROLES_WITHOUT_PLACE_I}) AS role")
+        .selectExpr(
+            *scope,
+            "_text",
+            "if(role = 'replace', i, 0) AS place",
+            "if(i = 0, _text, overlay(_text, '', i, 1)) AS stem",
+            "role",
+        )
     )
     block = [*scope, "place", "stem"]
     crowded = entries.groupBy(*block).count().where("count > 1")

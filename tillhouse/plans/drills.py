@@ -63,7 +63,8 @@ def follow_fact_keys(warehouse: Warehouse) -> DataFrame:
         facts = lookup(facts, uids, [key], "left")
     days = warehouse.read(DIM_DATE).selectExpr("date_key AS sale_date_key", "full_date")
     facts = lookup(facts, broadcast_if_small(days), ["sale_date_key"], "left")
-    dangling = "(sale_uid || customer_uid || product_uid || full_date) IS NULL"
+    reached = ("sale_uid", "customer_uid", "product_uid", "full_date")
+    dangling = " OR ".join(f"{column} IS NULL" for column in reached)
     registry = warehouse.read(DIM_BRANCH).select("branch_key", "database_name")
     return (
         union_all([facts.withColumn("dangling", F.expr(dangling)), registry])

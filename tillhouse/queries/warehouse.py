@@ -160,7 +160,8 @@ def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bridge between products and categories, with keys in place of local ids."""
-    return warehouse_of(spark, data_dir, DIM_PRODUCT_CATEGORY).bridge().select(
+    bridge = warehouse_of(spark, data_dir, DIM_PRODUCT_CATEGORY).bridge()
+    return bridge.select(
         "product_uid",
         "category_uid",
         "source_uid",

@@ -24,6 +24,11 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def holds(self, qualified_path: str) -> bool:
+        """Whether a path, given with its scheme, lies within this folder."""
+        own = self._file_system.makeQualified(self._hadoop_path).toString()
+        return qualified_path.startswith(f"{own.rstrip('/')}/")
+
     def create(self) -> Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self

@@ -22,13 +22,16 @@ def shared_root(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured:
+            if current is None or not Folder(spark, configured).holds(current):
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         return context.getCheckpointDir()
 
 
