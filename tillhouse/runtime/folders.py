@@ -24,15 +24,29 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    @property
+    def qualified(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString().rstrip("/")
+
     def holds(self, qualified_path: str) -> bool:
         """Whether a path, given with its scheme, lies within this folder."""
-        own = self._file_system.makeQualified(self._hadoop_path).toString()
-        return qualified_path.startswith(f"{own.rstrip('/')}/")
+        return qualified_path.startswith(f"{self.qualified}/")
 
     def create(self) -> Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small new file and return its qualified path."""
+        target = self / name
+        stream = self._file_system.create(target._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return target.qualified
+
     def names(self) -> list[str]:
         """The entries that Spark would read, that is, all but the hidden ones."""
         if not self.exists():
