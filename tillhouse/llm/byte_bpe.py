@@ -106,8 +106,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, packed: bool = Fa
 
     def encoded(batches: Batches) -> Batches:
         for batch in by_size(batches, "text", BATCH_BYTES):
-            texts = (text.decode(errors="replace") for text in python_bytes(batch["text"]))
-            ids, offsets = shared.value.encode(texts)
+            ids, offsets = shared.value.encode(batch["text"])
             column = binaries(ids.astype("<u4"), 4 * offsets) if packed else lists_of(ids, offsets)
             yield pa.record_batch([batch["doc_id"], column], schema=schema)
 
