@@ -135,10 +135,12 @@ class _Model:
 
     def _messages(self, block: int, batch: pa.RecordBatch) -> Iterator[dict]:
         tokens, word_hashes, learned = _tokenize(batch)
+        frequencies = np.bincount(tokens)
         yield {
             "length": _TOKENS,
             "shard": block,
-            "values": _pack(tokens),
+            "keys": _pack(frequencies),
+            "values": _pack(np.argsort(_commonest_first(frequencies))[tokens]),
             "doc_ids": batch["doc_id"].to_pylist(),
             "learned": batch["learned"].to_pylist(),
         }
@@ -162,7 +164,7 @@ class _Model:
     def score(self, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         own, *replies = (answers.filter(pc.field("length") == n) for n in range(self.order + 1))
-        tokens = _unpack(own["values"][0]).astype(np.int32)
+        tokens = _commonest_first(_unpack(own["keys"][0]))[_unpack(own["values"][0])]
         hashes = word_hashes = np.concatenate([_unpack(gaps).cumsum() for gaps in replies[0]["keys"]])
 
         levels, counts = [], []
@@ -238,11 +240,24 @@ def _tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return tokens, word_hashes, np.repeat(learned, np.diff(offsets) + 1)
 
 
+def _commonest_first(frequencies: np.ndarray) -> np.ndarray:
+    """A block's tokens travel as their places in this order, which compress better."""
+    return np.argsort(frequencies, kind="stable")[::-1].astype(np.int32)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress mostly small numbers, with all their lowest bytes first and their highest last."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress mostly small numbers byte plane by byte plane, each with a code of its own."""
+    width = max(1, math.ceil(int(numbers.max()).bit_length() / 8))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(width * len(numbers))
+    parts = [bytes([width])]
+    for plane in numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+    data = packed.as_py()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, : len(planes)] = planes.T
+    return numbers.view("<u8").ravel()
