@@ -41,7 +41,9 @@ def arrow_rows(schema: pa.Schema, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def cluttered(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema = DOCUMENTS) -> DataFrame:
+def cluttered(
+    spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema = DOCUMENTS
+) -> DataFrame:
     """The rows in three partitions, with further columns whose names invite a clash."""
     table = spark.createDataFrame(arrow_rows(schema, rows)).repartition(3)
     return table.withColumns({name: F.lit(name) for name in CLASHING_NAMES})

@@ -29,11 +29,14 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def oracle():
     lines = Path(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE).read_bytes().splitlines()
-    return tiktoken_of({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    pairs = map(bytes.split, lines)
+    return tiktoken_of({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 def tiktoken_of(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -59,7 +62,8 @@ def test_ties_go_to_the_leftmost_pair_in_both_kinds_of_tree(monkeypatch, side_by
 
 
 def test_very_long_pieces_are_merged_whole(vocabulary, oracle):
-    texts = ["a" * 9000, "".join(random.Random(0).choices("thequickbrown", k=9000)), " " * 5000 + "x"]
+    letters = random.Random(0).choices("thequickbrown", k=9000)
+    texts = ["a" * 9000, "".join(letters), " " * 5000 + "x"]
     assert encode(vocabulary, texts) == [oracle(text) for text in texts]
 
 
@@ -88,7 +92,8 @@ def test_null_ids_decode_to_nothing(spark, vocabulary, kind):
 def test_the_query_digests_the_ids_and_texts_without_a_shuffle(spark, oracle):
     def digests(doc_id, text, **_):
         ids = np.array(oracle(text), "<u4")
-        return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))
+        hashes = (hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))
+        return doc_id, len(ids), *hashes
 
     folder = data_dir("sf0.001")
     found = queries.tokenize_documents(spark, folder)

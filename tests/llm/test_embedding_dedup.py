@@ -32,7 +32,8 @@ def brute_force(vectors):
 
 def search(spark, vectors, forest):
     rows = [(n, vector.tolist()) for n, vector in enumerate(vectors)]
-    return rows_of(find_similar_vectors(cluttered(spark, rows, EMBEDDINGS), THRESHOLD, forest=forest))
+    table = cluttered(spark, rows, EMBEDDINGS)
+    return rows_of(find_similar_vectors(table, THRESHOLD, forest=forest))
 
 
 def test_deep_trees_find_nearly_all_pairs_at_the_threshold_and_none_below(spark):

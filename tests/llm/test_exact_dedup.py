@@ -37,7 +37,8 @@ def test_odd_rows_are_grouped_as_by_brute_force(spark, keep, choose):
 def test_a_hot_text_is_counted_once_through_three_rounds(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "ENTRIES_PER_HOLDER", 10)
     rows = [(n, "hot" if n % 3 == 0 else str(n % 401)) for n in range(1500)]
-    assert rows_of(find_exact_duplicates(cluttered(spark, rows))) == in_order(brute_force(rows, min))
+    found = find_exact_duplicates(cluttered(spark, rows))
+    assert rows_of(found) == in_order(brute_force(rows, min))
 
 
 def test_one_whole_row_of_each_text_stays(spark):

@@ -58,7 +58,7 @@ def model(spark):
     "page, blocks",
     [
         ("<p>a<b>b</b> c<br>d\n\t e&nbsp;</p>f<hr>g", ["ab c d e", "f", "g"]),
-        ("&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute; &nonsense; 1 < 2", ["<p> &amp; ééé &nonsense; 1 < 2"]),
+        ("&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute; &xyz; 1 < 2", ["<p> &amp; ééé &xyz; 1 < 2"]),
         ("<title>t</title><SCRIPT>a = '</p>'</SCRIPT ><style>p{}</style>x<!-- <p>y -->z", ["xz"]),
         ("""<p title="a > b" data-x='"'>x</i></div><?xml y?><![if z]>""", ["x"]),
         ("x<script>never closed", ["x"]),
@@ -72,7 +72,8 @@ def test_broken_markup_gives_clean_blocks(page, blocks):
 
 
 def test_paragraphs_and_items_end_where_the_next_begins():
-    assert parse_pages(["<p>a<p>b<ul><li><p>c<li>d"]).parent.tolist() == [-1, 0, 1, 0, 3, 0, 5, 6, 7, 5, 9]
+    parents = parse_pages(["<p>a<p>b<ul><li><p>c<li>d"]).parent
+    assert parents.tolist() == [-1, 0, 1, 0, 3, 0, 5, 6, 7, 5, 9]
 
 
 def test_sum_product_equals_the_sum_over_all_labellings():

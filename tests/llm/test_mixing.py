@@ -89,7 +89,8 @@ def test_every_odd_row_is_a_document_of_its_own(spark):
     mix = mix_sources(documents, dict.fromkeys(sources, 1), share=2, max_epochs=2)
     sizes = [(doc_id, len(words_of(text))) for doc_id, text, *_ in odd_documents()]
     assert rows_of(mix.usage(), "doc_id", "taken div 2") == in_order(sizes)
-    assert rows_of(mix.texts()) == in_order(2 * [row for row in rows_of(documents) if words_of(row[1])])
+    with_words = [row for row in rows_of(documents) if words_of(row[1])]
+    assert rows_of(mix.texts()) == in_order(2 * with_words)
 
 
 def test_too_many_sources_and_negative_settings_are_refused(spark, monkeypatch):

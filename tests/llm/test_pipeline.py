@@ -17,7 +17,8 @@ ORIGINAL, COPY, NEAR_COPY, NO_LANGUAGE = 200, 201, 202, 203
 def stages(spark):
     """The input, and then each stage's result."""
     languages, long = ["en", "de", "fr"], prose(0, 4000)
-    rows = [(n, prose(n, 300, languages[n % 3]), languages[n % 3], f"source {n % 4}") for n in CLEAN]
+    labels = {n: languages[n % 3] for n in CLEAN}
+    rows = [(n, prose(n, 300, lang), lang, f"source {n % 4}") for n, lang in labels.items()]
     planted = {ORIGINAL: long, COPY: long, NEAR_COPY: f"{long} more", NO_LANGUAGE: "404 - 1, 2, 3"}
     rows += [(doc_id, text, "en", "source 0") for doc_id, text in planted.items()]
     docs = cluttered(spark, [*rows, *odd_documents()]).selectExpr("*", "length(text) AS n_chars")
@@ -49,7 +50,8 @@ def test_the_mix_has_half_as_many_words_again_as_it_was_given(stages):
 
     given, mixed = words_by_source("near_dedup"), words_by_source("mix_sources")
     assert mixed.total() == pytest.approx(1.5 * given.total(), abs=len(given))
-    assert mixed["source 0"] == 2 * given["source 0"] and mixed["source 1"] < 1.5 * given["source 1"]
+    assert mixed["source 0"] == 2 * given["source 0"]
+    assert mixed["source 1"] < 1.5 * given["source 1"]
     assert stages["mix_sources"].where("n_chars != length(text)").isEmpty()
 
 

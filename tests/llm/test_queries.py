@@ -36,7 +36,8 @@ def folder(request, tmp_path_factory):
     write_table(path, "embeddings", EMBEDDINGS, [*vectors, (40, None, 0), (41, [0.0] * 3, 0)])
     pages = [(n, None, [None, "é" * 499 + "e", "é" * 500][n % 3]) for n in range(12)]
     write_table(path, "pages", PAGES, pages)
-    shared = [(30 + n, f"{prose(n, 3)}\n {prose(0, 20).upper()}\n{prose(n % 2, 20)}") for n in range(9)]
+    notice = prose(0, 20).upper()
+    shared = [(30 + n, f"{prose(n, 3)}\n {notice}\n{prose(n % 2, 20)}") for n in range(9)]
     return write_table(path, "documents", DOCUMENTS, [*odd_documents(), *shared])
 
 
@@ -63,7 +64,8 @@ def test_delivered_pages_give_exactly_their_articles(spark):
 
     folder = data_dir("sf0.1")
     pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
-    assert rows_of(queries.extract_pages(spark, folder)) == sorted(article_of(**row) for row in pages)
+    expected = sorted(article_of(**row) for row in pages)
+    assert rows_of(queries.extract_pages(spark, folder)) == expected
 
 
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark, tmp_path):

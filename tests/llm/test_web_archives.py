@@ -31,7 +31,8 @@ def zipped(comment=b""):
     with zipfile.ZipFile(content, "w") as archive:
         archive.comment = comment
         for name, data in MEMBERS.items():
-            archive.writestr(name, data, zipfile.ZIP_DEFLATED if "é" in name else zipfile.ZIP_STORED)
+            method = zipfile.ZIP_DEFLATED if "é" in name else zipfile.ZIP_STORED
+            archive.writestr(name, data, method)
     return content.getvalue()
 
 
@@ -56,8 +57,10 @@ def foreign_package(path, archive_method=zipfile.ZIP_STORED):
         for name, pages in archives.items():
             content = b""
             for url, body in pages:
-                record = (gzip.compress if name.endswith("gz") else bytes)(foreign_record(url, body))
-                entry = dict(url=url, filename=name, offset=str(len(content)), length=str(len(record)))
+                record = foreign_record(url, body)
+                record = gzip.compress(record) if name.endswith("gz") else record
+                place = dict(offset=str(len(content)), length=str(len(record)))
+                entry = dict(url=url, filename=name, **place)
                 index.append(f"example)/ 2020 {json.dumps(entry)}\n".encode())
                 content += record
             package.writestr(f"archive/{name}", content, archive_method)
@@ -99,7 +102,8 @@ def test_odd_pages_make_the_round_trip_through_several_packages(spark, tmp_path)
     ]
     folder = tmp_path / "web archives"
     packages = write_packages(cluttered(spark, rows, PAGES), str(folder), CAPTURED_AT, 20, 900)
-    records = with_originals(scratch_table(read_records(read_index(packages))), "page_id", "payload")
+    records = scratch_table(read_records(read_index(packages)))
+    records = with_originals(records, "page_id", "payload")
     resolved = "original.page_id AS first", "string(coalesce(original.payload, payload))"
     assert rows_of(records, "page_id", "url", "record_type", *resolved) == in_order(
         [

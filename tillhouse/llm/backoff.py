@@ -65,7 +65,11 @@ class BackoffAutomaton:
     """
 
     def __init__(
-        self, levels: Iterable[Grams], counts: Sequence[np.ndarray], root_total: int, smoothing: float
+        self,
+        levels: Iterable[Grams],
+        counts: Sequence[np.ndarray],
+        root_total: int,
+        smoothing: float,
     ) -> None:
         self.order, self.vocabulary = len(counts), len(counts[0])
         labels, targets, weights = [], [], []

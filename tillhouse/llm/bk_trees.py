@@ -63,7 +63,7 @@ class BKTree:
         return tree
 
     def within(self, probe: int, radius: int) -> Iterator[int]:
-        """The fingerprints near ``probe``. By the triangle inequality, no other edge leads to one."""
+        """The fingerprints near ``probe``. The triangle inequality rules out all other edges."""
         waiting = [0]
         while waiting:
             node = waiting.pop()
@@ -92,7 +92,8 @@ def hamming_links(
     if not 0 <= radius < shard_size.bit_length():
         raise ValueError("radius must be between 0 and the binary logarithm of shard_size")
     members = _shard_members(fingerprints, radius, shard_size)
-    shards = members.groupBy(*_SHARD).agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+    nodes = F.sort_array(F.collect_list("fingerprint")).alias("nodes")
+    shards = members.groupBy(*_SHARD).agg(nodes)
     trees = scratch_table(map_batches(shards, _grown, _TREES))
     if members.count() <= broadcast_nodes:
         trees = F.broadcast(trees)

@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import binaries, flat_bytes, flat_lists, lists_of, offsets_of, python_bytes
+from tillhouse.llm.arrays import (
+    binaries,
+    flat_bytes,
+    flat_lists,
+    lists_of,
+    offsets_of,
+    python_bytes,
+)
 from tillhouse.llm.batches import Batches, by_size, map_batches
 from tillhouse.llm.documents import long_id, or_empty
 from tillhouse.llm.merge_trees import NO_TOKEN, PairRanks, merge_pieces
@@ -102,7 +109,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, packed: bool = Fa
     encoded on its own, so ids may be null or repeat.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary() if packed else pa.list_(pa.int32())})
+    schema = _encoded_schema(packed)
 
     def encoded(batches: Batches) -> Batches:
         for batch in by_size(batches, "text", BATCH_BYTES):
@@ -120,8 +127,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     packed = dict(encoded.dtypes)["ids"] == "binary"
-    ids_type = pa.binary() if packed else pa.list_(pa.int32())
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", ids_type), _DECODED])
+    schema = _encoded_schema(packed).append(_DECODED)
 
     def decoded(batches: Batches) -> Batches:
         for batch in by_size(batches, "ids", 4 * IDS_AT_ONCE if packed else IDS_AT_ONCE):
@@ -134,3 +140,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ids = encoded["ids"].cast("binary" if packed else "array<int>")
     return map_batches(encoded.select(long_id(), ids), decoded, schema)
+
+
+def _encoded_schema(packed: bool) -> pa.Schema:
+    return pa.schema({"doc_id": pa.int64(), "ids": pa.binary() if packed else pa.list_(pa.int32())})

@@ -115,7 +115,7 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _clique_centres(points: DataFrame, threshold: float) -> dict[int, np.ndarray]:
-    """By space, the centres of the densest spots: one at most per ``SAMPLES_PER_CLIQUE`` sampled."""
+    """By space, the centres of the densest spots; each takes ``SAMPLES_PER_CLIQUE`` points."""
 
     def densest(sample: pa.Table) -> pa.Table:
         vectors = _unit_vectors(sample.sort_by("ticket")["embedding"])

@@ -57,12 +57,15 @@ _ENDED_BY = {
 _KINDS = {**dict.fromkeys(_HEADINGS, Kind.HEADING), "h1": Kind.TITLE, "p": Kind.PARAGRAPH}
 
 # Roles, and words in classes and ids, that sites commonly give to the parts of a page.
-_CLUTTER_ROLES = _words("alert alertdialog banner complementary contentinfo dialog navigation search")
+_CLUTTER_ROLES = _words(
+    "alert alertdialog banner complementary contentinfo dialog navigation search"
+)
 _CLUTTER_NAMES = _words(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disclaimer discussion foot footer gdpr login "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply respond share sharing side sidebar signup skip social sponsor sponsored subscribe widget"
+    "comment comments consent cookie cookies copyright disclaimer discussion foot footer gdpr "
+    "login menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply respond share sharing side sidebar signup skip social sponsor "
+    "sponsored subscribe widget"
 )
 _HEADER_NAMES = _words("head header masthead topbar")
 _CONTENT_NAMES = _words("article content entry main post story")

@@ -121,7 +121,8 @@ def train_languages(
         return LanguageModel(families, {})
 
     def trained(lessons: pa.Table) -> pa.Table:
-        texts, signs = _with_excerpts(lessons.sort_by([("text", "ascending"), ("sign", "ascending")]))
+        in_order = lessons.sort_by([("text", "ascending"), ("sign", "ascending")])
+        texts, signs = _with_excerpts(in_order)
         features = Features.stack(map(gram_features, _in_batches(texts)))
         weights = train_machine(features, signs, cost).astype(np.float32)
         return pa.table([lessons["machine"][:1], [weights]], schema=_MACHINES)
@@ -151,7 +152,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return guessed.select(whole.withField("score", F.col("guess.score")).alias("w")).select("w.*")
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, to which ``identify_languages`` gives a language and ``min_score``."""
     is_sure = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return _with_guess(documents, model).where(is_sure).select("whole.*")
@@ -183,7 +186,8 @@ def _lettered_text() -> Column:
 def _family_contests(families: tuple[Side, ...]) -> list[tuple[Side, Side]]:
     if len(families) < 2:
         return []
-    return [(family, sum((other for other in families if other != family), ())) for family in families]
+    languages = [language for family in families for language in family]
+    return [(own, tuple(other for other in languages if other not in own)) for own in families]
 
 
 def _sample(documents: DataFrame, max_examples: int, seed: int) -> DataFrame:

@@ -53,7 +53,8 @@ def keep_bitmaps(
     if keep not in orders:
         raise ValueError(f"keep must be one of {sorted(orders)}")
     lines = scratch_table(_hashed_lines(documents, min_length))
-    hot = scratch_table(_hot_keys(lines, F.min("doc_id") if keep == "smallest" else F.max("doc_id")))
+    owner = F.min("doc_id") if keep == "smallest" else F.max("doc_id")
+    hot = scratch_table(_hot_keys(lines, owner))
 
     # A hot key's range is cut further by document, since its totals are known beforehand.
     stretch = F.when(F.col("hot_documents").isNotNull(), F.xxhash64("doc_id", "content"))

@@ -165,7 +165,8 @@ class _Model:
         answers = answers.sort_by("shard")
         own, *replies = (answers.filter(pc.field("length") == n) for n in range(self.order + 1))
         tokens = _commonest_first(_unpack(own["keys"][0]))[_unpack(own["values"][0])]
-        hashes = word_hashes = np.concatenate([_unpack(gaps).cumsum() for gaps in replies[0]["keys"]])
+        word_hashes = np.concatenate([_unpack(gaps).cumsum() for gaps in replies[0]["keys"]])
+        hashes = word_hashes
 
         levels, counts = [], []
         for grams, reply in zip(list_grams(tokens, self.order), replies):
@@ -223,8 +224,9 @@ def _census(texts: DataFrame, block_bytes: int) -> tuple[int, int, int]:
         F.posexplode_outer("words").alias("place", "word"), "tokens", "trained"
     )
     once_per_block = F.zeroifnull("place") == 0
-    sums = [F.sum(F.when(once_per_block, F.col(name))).alias(name) for name in ("tokens", "trained")]
-    totals = words.groupBy("word").agg(*sums).agg(F.sum("tokens"), F.sum("trained"), F.count("word"))
+    sizes = ("tokens", "trained")
+    sums = [F.sum(F.when(once_per_block, F.col(name))).alias(name) for name in sizes]
+    totals = words.groupBy("word").agg(*sums).agg(*map(F.sum, sizes), F.count("word"))
     return tuple(total or 0 for total in totals.first())
 
 

@@ -46,7 +46,9 @@ class PairRanks:
         return self._ranks[self._pairs.get_indexer(left << 24 | right)]
 
 
-def merge_pieces(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ranks: PairRanks) -> None:
+def merge_pieces(
+    tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ranks: PairRanks
+) -> None:
     """Merge, in place, the pieces of ``tokens`` that have the given starts and sizes.
 
     A merged token stands at its first byte's position; its other positions get ``NO_TOKEN``.

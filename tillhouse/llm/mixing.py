@@ -65,7 +65,8 @@ class Mix:
     def blocks(self) -> DataFrame:
         """``(shard, slot, source, tokens)``: the mix as a trainer reads it."""
         span = F.struct("shard", "slot", "offset", "first_word", "words")
-        wanted = self.spans.groupBy("row", "document", "source").agg(F.collect_list(span).alias("of"))
+        by_document = self.spans.groupBy("row", "document", "source")
+        wanted = by_document.agg(F.collect_list(span).alias("of"))
         tokenized = with_rows(wanted, self.documents, "source").select(
             "source", "of", F.regexp_extract_all("whole.text", F.lit(WORD), 0).alias("tokens")
         )
@@ -89,7 +90,7 @@ class Mix:
         text = F.col("whole.text")
         taken = F.when(F.col("is_cut"), _excerpt(text, F.col("spans"))).otherwise(text)
         joined = with_rows(wanted, self.documents, "source")
-        return joined.select(F.col("whole").withField("text", taken).alias("whole")).select("whole.*")
+        return joined.withColumn("whole", F.col("whole").withField("text", taken)).select("whole.*")
 
 
 def mix_sources(
@@ -138,7 +139,8 @@ def mix_sources(
     planned = sized.join(F.broadcast(plan), F.equal_null("source", "planned")).drop("planned")
     shuffled = planned.withColumn("ticket", lottery(seed, "document"))
     order = ["ticket", "document", "row"]
-    packed = scratch_table(with_running(shuffled, ["source_index"], order, start=sum_before("size")))
+    placed = with_running(shuffled, ["source_index"], order, start=sum_before("size"))
+    packed = scratch_table(placed)
 
     schedule = _Schedule(
         np.array(list(sizes.values()), np.int64),
@@ -248,7 +250,8 @@ class _Schedule:
         blocks, is_full = places.copy(), places < full_blocks
         blocks[is_full] = permute(places[is_full], full_blocks[is_full], keys[is_full])
         in_epoch = np.minimum(sizes, self.goals[sources] - epochs * sizes)
-        return [epochs, blocks, np.minimum(self.block_tokens, in_epoch - places * self.block_tokens)]
+        lengths = np.minimum(self.block_tokens, in_epoch - places * self.block_tokens)
+        return [epochs, blocks, lengths]
 
 
 def _draw_counts(random: np.random.Generator, slots: int, left: np.ndarray) -> np.ndarray:

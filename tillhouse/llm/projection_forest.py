@@ -57,7 +57,8 @@ class Forest:
         )
         leaves = []
         for level in range(1, MAX_LEVELS + 1):
-            below = scratch_table(self._descend(growing.withColumn("bin", F.get("bins", level - 1))))
+            projected = growing.withColumn("bin", F.get("bins", level - 1))
+            below = scratch_table(self._descend(projected))
             is_leaf = (F.col("size") <= self.leaf_size) | (F.col("waited") == PATIENCE)
             is_leaf |= F.lit(level == MAX_LEVELS)
             leaves.append(below.where(is_leaf).select("point", F.col("node").alias("leaf"), "size"))

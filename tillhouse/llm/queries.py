@@ -42,7 +42,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _read(spark, data_dir, "pages")
     packages = web_archives.write_packages(pages, folder, CAPTURED_AT, revisit_bytes=1000)
     records = web_archives.read_records(web_archives.read_index(packages))
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
     measured = scratch_table(records.withColumns(measures).drop("url", "payload"))
     return web_archives.with_originals(measured, "page_id", *measures).select(
         "page_id",

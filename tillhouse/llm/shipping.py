@@ -21,7 +21,7 @@ _lock = threading.Lock()
 def ship_library(spark: SparkSession) -> None:
     """Send the sources to all executors, present and future, once per application.
 
-    A library that was itself imported from an archive came with ``--py-files`` and is there already.
+    If it was itself imported from an archive, it came with ``--py-files`` and is there already.
     """
     package = Path(tillhouse.__file__).parent
     with _lock:

@@ -29,7 +29,9 @@ _FINGERPRINTS = pa.schema(
 )
 
 
-def find_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+def find_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 2
+) -> DataFrame:
     """``(doc_id, fingerprint, component_id, kept)`` for every row of ``(doc_id, text)``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and no such link is missed.
@@ -43,7 +45,9 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     return decisions.select("document.doc_id", "fingerprint", "component_id", "kept")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 2
+) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns."""
     return kept_documents(_decisions(documents, shingle_words, radius), documents)
 

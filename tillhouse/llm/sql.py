@@ -6,7 +6,8 @@ The statements are written for clarity, not for size, and share no logic with th
 ARCHIVE_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS first
+    SELECT *,
+        if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS first
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,

@@ -54,7 +54,8 @@ def gram_features(texts: pa.Array) -> Features:
     if len(texts) > MAX_ROWS:
         raise ValueError(f"at most {MAX_ROWS} texts can be taken at once")
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, offsets = flat_bytes(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
+    padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
+    data, offsets = flat_bytes(padded)
     letters = _LETTER_OR_SPACE[data]
     counts = (letters != _SPACE) | (np.roll(letters, 1) != _SPACE)
     counts[offsets[:-1]] = True
@@ -78,7 +79,7 @@ def gram_features(texts: pa.Array) -> Features:
 def train_machine(
     features: Features, signs: np.ndarray, cost: float, epochs: int = 12, tolerance: float = 0.1
 ) -> np.ndarray:
-    """Weights and bias for the squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
+    """Weights and bias for the squared hinge loss, by dual coordinate descent (Hsieh, 2008)."""
     machine, duals, ridge = np.zeros(FEATURES + 1), np.zeros(len(signs)), 0.5 / cost
     random = np.random.default_rng(0)
     for _ in range(epochs):
@@ -86,7 +87,8 @@ def train_machine(
         for row in random.permutation(len(signs)).tolist():
             cells = slice(features.offsets[row], features.offsets[row + 1])
             columns, values = features.columns[cells], features.values[cells]
-            gradient = signs[row] * (machine[columns] @ values + machine[-1]) - 1 + ridge * duals[row]
+            margin = machine[columns] @ values + machine[-1]
+            gradient = signs[row] * margin - 1 + ridge * duals[row]
             # A row and the constant feature of the bias each have a squared length of one.
             if move := max(-duals[row], -gradient / (2 + ridge)):
                 duals[row] += move

@@ -42,13 +42,13 @@ class Trees:
 
 @dataclass(frozen=True)
 class TreeCrf:
-    """Log potentials: ``weights`` by feature and state, ``transitions`` by parent's and own state."""
+    """Log potentials: ``weights`` by feature and state, ``transitions`` from parent to child."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
     def marginals(self, trees: Trees, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's chance of each state, and the expected count of each pair of states on edges."""
+        """Each node's chance of each state, and the expected number of each transition."""
         potentials = np.exp(self.transitions)
         inside = features @ self.weights
         messages = np.ones_like(inside)
@@ -73,7 +73,8 @@ class TreeCrf:
         """
         children = np.flatnonzero(trees.parent >= 0)
         observed = np.eye(len(self.transitions))[states]
-        wanted = np.vstack((features.T @ observed, observed[trees.parent[children]].T @ observed[children]))
+        transitions = observed[trees.parent[children]].T @ observed[children]
+        wanted = np.vstack((features.T @ observed, transitions))
         count = max(1, len(states) - len(children))
 
         model, prior = self, np.vstack((self.weights, self.transitions))

@@ -108,7 +108,7 @@ def write_packages(
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``package`` paths in a folder's manifest or, if it has none, of all its ``.wacz`` files."""
+    """The ``package`` paths in a folder's manifest or, without one, of all its ``.wacz`` files."""
     place = Folder(spark, folder)
     if (place / MANIFEST).exists():
         names = spark.read.schema("name string").parquet((place / MANIFEST).path)
@@ -183,7 +183,8 @@ def _captures(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     )
     large = captures.where(F.length("payload") >= revisit_bytes).drop("payload")
     large = scratch_table(large.distinct())
-    originals = large.groupBy("content").agg(F.max(F.struct("page_id", "record_id", "url")).alias("of"))
+    latest = F.max(F.struct("page_id", "record_id", "url")).alias("of")
+    originals = large.groupBy("content").agg(latest)
     revisits = (
         lookup(large, originals, ["content"])
         .where("record_id != of.record_id")
@@ -201,7 +202,8 @@ def _write_package(path: str, captures: Iterable[Capture], date: str, package_by
         filename = posixpath.basename(ARCHIVE_MEMBER)
         for capture in captures:
             record = warc_records.write_record(capture, date)
-            index.append(warc_records.write_index_line(capture, date, filename, offset, len(record)))
+            line = warc_records.write_index_line(capture, date, filename, offset, len(record))
+            index.append(line)
             yield record
             offset, index_bytes = offset + len(record), index_bytes + len(index[-1])
             if offset + index_bytes >= package_bytes:
@@ -245,7 +247,8 @@ def _index_entries(package: str) -> Iterator[dict]:
                 offset, length = int(entry["offset"]), int(entry["length"])
                 if not archive or archive.method != STORED or offset + length > archive.size:
                     raise DamagedArchive(f"{entry['filename']} is not stored as its index says")
-                yield {**entry, "package": package, "start": archive.start + offset, "length": length}
+                start = archive.start + offset
+                yield {**entry, "package": package, "start": start, "length": length}
 
 
 def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:

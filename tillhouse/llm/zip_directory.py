@@ -1,4 +1,4 @@
-"""Find and read the members of a ZIP file by range reads, following the public ZIP specification."""
+"""Find and read the members of a ZIP file, with or without ZIP64 records, by range reads."""
 
 import struct
 import zlib
@@ -50,13 +50,15 @@ def list_members(file: pa.NativeFile) -> list[Member]:
     count, size, offset = _locate_directory(file)
     directory, at, members = file.read_at(size, offset), 0, []
     for _ in range(count):
-        flags, method, checksum, stored, plain, *lengths, header = _parse(_CENTRAL_HEADER, directory, at)
+        fields = _parse(_CENTRAL_HEADER, directory, at)
+        flags, method, checksum, stored, plain, *lengths, header = fields
         name_at = at + _CENTRAL_HEADER.size
         extra_at = name_at + lengths[0]
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise DamagedArchive(f"{name} is encrypted")
-        _, stored, header = _widen([plain, stored, header], directory[extra_at : extra_at + lengths[1]])
+        extras = directory[extra_at : extra_at + lengths[1]]
+        _, stored, header = _widen([plain, stored, header], extras)
         local_lengths = _parse(_LOCAL_HEADER, file.read_at(_LOCAL_HEADER.size, header))
         start = header + _LOCAL_HEADER.size + sum(local_lengths)
         members.append(Member(name, method, checksum, start, stored))
