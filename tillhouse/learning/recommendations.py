@@ -1,7 +1,13 @@
 """Recommend products that a customer has not bought yet.
 
-Scoring every product for every customer would be a cross join. Instead three sources each offer a
-customer a list about as long as that customer's own history, and their scores are added up.
+The model is a hierarchy of buying rates, learned from every purchase. A customer belongs to the
+branch that they use most. A product's score is the chance that a customer of that branch buys it:
+the share of them who did, drawn towards the share in the whole chain, the more so the fewer
+customers the branch has.
+
+No product is scored for every customer, and yet the lists are exact. A customer who owns n products
+finds the best ``count`` others among the first n + ``count`` of two charts: that of the products
+bought at the branch, and that of the chain, which orders all the rest.
 """
 
 from collections.abc import Sequence
@@ -9,86 +15,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import both_ways, frequent_pairs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import count_before, with_running
 from tillhouse.operators.ranges import explode_range
-from tillhouse.operators.sets import first_per_key, top_per_key, union_all
+from tillhouse.operators.sets import first_per_key, top_per_key
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import checkpoint
 
-MIN_SHARED_BASKETS = 3
-COMPANIONS_PER_PRODUCT = 10
+CHAIN_WEIGHT = 10
+"""The chain's rate counts for as much as so many of a branch's own customers."""
 
-SCEPTICISM = 10
-"""Baskets added to a product's count, so that a rare product's companions are not overrated."""
+_PURCHASE = ["customer_uid", "product_uid"]
 
-COMPANION_WEIGHT, HOME_WEIGHT, CHAIN_WEIGHT = 3.0, 1.0, 0.01
 
-
-def recommend(facts: DataFrame, count: int = 10) -> DataFrame:
-    """Each customer's ``count`` best unbought products; fewer only if fewer exist.
-
-    The sources are the companions of what the customer bought, the favourites of the branch that
-    the customer uses most, and those of the chain, which guarantee a full list.
-    """
-    lines = facts.select("branch_key", "sale_uid", "customer_uid", "product_uid")
-    lines = checkpoint(lines)
-    bought = checkpoint(lines.select("customer_uid", "product_uid").distinct())
-    visits = lines.groupBy("customer_uid", "branch_key").count()
-    homes = first_per_key(visits, ["customer_uid"], [F.desc("count"), "branch_key"]).drop("count")
+def recommend(facts: DataFrame, count: int = 10, chain_weight: float = CHAIN_WEIGHT) -> DataFrame:
+    """Each customer's ``count`` best unbought products; fewer only if fewer exist."""
+    purchases = checkpoint(facts.groupBy("branch_key", *_PURCHASE).count())
+    bought = purchases.select(*_PURCHASE).distinct()
+    visits = purchases.groupBy("customer_uid", "branch_key").agg(F.sum("count").alias("lines"))
+    homes = first_per_key(visits, ["customer_uid"], [F.desc("lines"), "branch_key"]).drop("lines")
     owned = bought.groupBy("customer_uid").agg(F.count("*").alias("owned"))
     customers = checkpoint(owned.join(homes, "customer_uid").withColumn("chain", F.lit(0)))
 
-    offers = run_together(
-        facts.sparkSession,
-        lambda: _companions(lines, bought, customers),
-        lambda: _favourites(bought, customers, ["branch_key"], count, HOME_WEIGHT),
-        lambda: _favourites(bought, customers, ["chain"], count, CHAIN_WEIGHT),
-    )
-    scores = union_all(offers).groupBy(*bought.columns).agg(F.sum("score").alias("score"))
-    fresh = scores.join(bought, bought.columns, "left_anti")
-    # Rounded so that the order of addition does not decide between equals.
-    fresh = fresh.withColumn("score", F.round("score", 12))
-    best = top_per_key(fresh, ["customer_uid"], [F.desc("score"), "product_uid"], count, "position")
-    return best.select("customer_uid", "position", "product_uid", "score")
-
-
-def _companions(lines: DataFrame, bought: DataFrame, customers: DataFrame) -> DataFrame:
-    """Products by how often they share a basket with those a customer owns, on average."""
-    members = checkpoint(lines.selectExpr("sale_uid AS group", "product_uid AS item").distinct())
-    pairs = both_ways(frequent_pairs(members, MIN_SHARED_BASKETS).counts, "groups")
-    closest_first = [F.desc("groups"), "partner"]
-    closest = top_per_key(pairs, ["item"], closest_first, COMPANIONS_PER_PRODUCT, "place")
-    rated = closest.join(members.groupBy("item").count(), "item").selectExpr(
-        "item AS product_uid", "partner", f"groups / (count + {SCEPTICISM}) AS confidence"
-    )
-    owners = lookup(bought, customers, ["customer_uid"])
-    return lookup(owners, rated, ["product_uid"]).selectExpr(
-        "customer_uid",
-        "partner AS product_uid",
-        f"{COMPANION_WEIGHT} * confidence / owned AS score",
-    )
-
+    # Both charts hold a product's buyers at a branch, with those that the chain's rate adds.
+    borrowed = (F.count("*") * (chain_weight / max(1, customers.count()))).alias("buyers")
+    in_chain = bought.groupBy(F.lit(0).alias("chain"), "product_uid").agg(borrowed)
+    local = lookup(bought, customers, ["customer_uid"]).groupBy("branch_key", "product_uid").count()
+    at_home = lookup(local, in_chain, ["product_uid"])
+    at_home = at_home.withColumn("buyers", F.col("count") + F.col("buyers"))
 
-def _favourites(
-    bought: DataFrame, customers: DataFrame, market: Sequence[str], count: int, weight: float
-) -> DataFrame:
-    """Products by the share of a market's customers who bought them.
-
-    A customer who owns n products is offered the top n + ``count``, which is sure to hold the
-    ``count`` best of the others.
-    """
-    buyers = lookup(bought, customers, ["customer_uid"]).groupBy(*market, "product_uid").count()
-    ranked = with_running(
-        buyers.selectExpr("*", "-count AS descending"),
-        market,
-        ["descending", "product_uid"],
-        better=count_before(),
-    )
-    sizes = customers.groupBy(*market).agg(F.count("*").alias("customers"))
-    chart = lookup(ranked, sizes, market).selectExpr(
-        *market, "better + 1 AS place", "product_uid", f"{weight} * (count / customers) AS score"
-    )
     places = explode_range(customers, F.col("owned") + count, "place")
-    return lookup(places, chart, [*market, "place"]).select("customer_uid", "product_uid", "score")
+    home_offers, chain_offers = run_together(
+        facts.sparkSession,
+        lambda: _offers(places, at_home, ["branch_key"]),
+        lambda: _offers(places, in_chain, ["chain"]),
+    )
+    # Where both charts offer a product, the branch's has its full figure, which is the larger.
+    offers = home_offers.union(chain_offers).groupBy("branch_key", *_PURCHASE)
+    fresh = offers.agg(F.max("buyers").alias("buyers")).join(bought, _PURCHASE, "left_anti")
+    best_first = [F.desc("buyers"), "product_uid"]
+    best = top_per_key(fresh, ["customer_uid"], best_first, count, "position")
+    sized = lookup(best, customers.groupBy("branch_key").count(), ["branch_key"])
+    score = F.col("buyers") / (F.col("count") + chain_weight)
+    return sized.select("customer_uid", "position", "product_uid", score.alias("score"))
+
+
+def _offers(places: DataFrame, rates: DataFrame, market: Sequence[str]) -> DataFrame:
+    """The product at each place that a customer asks for in the chart of their market."""
+    entries = rates.selectExpr(*market, "product_uid", "buyers", "-buyers AS descending")
+    ranked = with_running(entries, market, ["descending", "product_uid"], better=count_before())
+    chart = ranked.withColumn("place", F.col("better") + 1)
+    return lookup(places, chart, [*market, "place"]).select("branch_key", *_PURCHASE, "buyers")
