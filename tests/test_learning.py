@@ -48,6 +48,10 @@ def test_a_category_depends_on_the_words_alone(spark):
     assert shouted[1:] == plain[1:] and plain[1] == "Drinks"
     assert blank[1:] == unknown[1:] == ("Tools", 0)
 
+    # "saw" was seen once, for Tools: 3 * 2/5 against 2 * 1/6 for Drinks.
+    saw = CategoryModel.fit(examples).predict(table_of(spark, "product_name string", [("saw",)]))
+    assert rows_of(saw, *columns[1:]) == [("Tools", pytest.approx(18 / 23))]
+
     untrained = CategoryModel.fit(examples.limit(0)).predict(names)
     assert rows_of(untrained, "predicted_category") == [(None,)] * 4
 
@@ -134,6 +138,33 @@ def test_recommendations_are_bought_more_often_than_best_sellers(spark, folder):
     assert len(learning.recommend_products(spark, folder).toPandas().merge(later)) > 2 * chart_hits
 
 
+def test_lists_are_those_of_scoring_every_product_for_every_customer(spark):
+    every_pair = f"""
+        WITH lines AS (FROM facts WHERE sale_day < DATE '{learning.SALES_CUTOFF}'),
+        homes AS (
+            SELECT DISTINCT ON (customer_uid) customer_uid, branch_key FROM lines
+            GROUP BY ALL ORDER BY count(*) DESC, branch_key
+        ),
+        pairs AS (
+            SELECT *, (customer_uid, product_uid) IN (SELECT (customer_uid, product_uid) FROM lines)
+                AS owns
+            FROM homes, (SELECT DISTINCT product_uid FROM lines)
+        ),
+        scored AS (
+            SELECT *,
+                (sum(owns::INT) OVER home + 10 * avg(owns::INT) OVER (PARTITION BY product_uid))
+                / (count(*) OVER home + 10) AS score
+            FROM pairs WINDOW home AS (PARTITION BY branch_key, product_uid)
+        )
+        SELECT customer_uid,
+            row_number() OVER (PARTITION BY customer_uid ORDER BY score DESC)::INT AS position,
+            score
+        FROM scored WHERE NOT owns QUALIFY position <= 10"""
+    sample = data_dir("sf0.001")
+    lists = learning.recommend_products(spark, sample).drop("product_uid")
+    assert_matches(lists, run_sql(sample, with_definitions(every_pair)))
+
+
 def test_lists_are_full_unless_nothing_unbought_remains(spread_spark, awkward_dir):
     earlier = purchases(awkward_dir, "<")
     remaining = earlier.product_uid.nunique() - earlier.customer_uid.value_counts()

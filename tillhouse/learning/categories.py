@@ -64,8 +64,9 @@ class CategoryModel(NamedTuple):
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and its ``confidence``.
 
-        The candidates are the labels that share a word with the name. A name without a known word
-        gets the commonest label with confidence 0.
+        The candidates are the labels that share a word with the name; the confidence is the best
+        one's share of the odds of all labels. A name without a known word gets the commonest label
+        with confidence 0.
         """
         products = products.selectExpr("*", f"{_WORDS} AS words")
         words = products.select("words").distinct().selectExpr("words", "explode(words) AS word")
@@ -73,10 +74,21 @@ class CategoryModel(NamedTuple):
         known = found.groupBy("words").agg(F.count_distinct("word").alias("known"))
         lifts = found.groupBy("words", "label").agg(F.sum("lift").alias("lift"))
         scored = lookup(lifts.join(known, "words"), broadcast_if_small(self.labels), ["label"])
-        odds = scored.selectExpr("words", "label", "prior + known * unseen_word + lift AS odds")
-        best = odds.groupBy("words").agg(
+        odds = scored.selectExpr("*", "prior + known * unseen_word AS base", "base + lift AS odds")
+        best = odds.groupBy("words", "known").agg(
             F.expr("min_by(label, (-odds, label)) AS predicted_category"),
-            F.expr("try_divide(exp(max(odds)), sum(exp(odds))) AS confidence"),
+            F.expr("exp(max(odds)) AS best"),
+            F.expr("sum(exp(odds) - exp(base)) AS lifted"),
+        )
+        # What all labels would score without any lift depends only on the number of known words.
+        longest = products.agg(F.max(F.size("words"))).first()[0] or 1
+        lengths = self.labels.selectExpr("*", f"explode(sequence(1L, {longest})) AS known")
+        unlifted = F.expr("sum(exp(prior + known * unseen_word)) AS bases")
+        bases = lengths.groupBy("known").agg(unlifted)
+        best = lookup(best, bases, ["known"]).selectExpr(
+            "words",
+            "predicted_category",
+            "least(zeroifnull(try_divide(best, bases + lifted)), 1) AS confidence",
         )
         fallback = F.coalesce("predicted_category", F.lit(self.commonest_label))
         return (
