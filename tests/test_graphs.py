@@ -70,6 +70,17 @@ def test_giant_groups_are_ranked_without_being_paired_up(spark):
     assert summary == [(100_000, 99_999, 99_999, pytest.approx(1))]
 
 
+def test_a_giant_group_that_many_bulk_groups_overlap_is_not_paired_up(spark):
+    """The bulk groups form grids, so no two of the giant group's items are in the same ones."""
+    side, items = 5, 50_000
+    groups = f"array(-1L, 2 * (id div {side}), 2 * (id div {side**2} * {side} + id % {side}) + 1)"
+    members = spark.range(items).selectExpr(f"explode({groups}) AS group", "id AS item")
+    outsider = spark.sql("VALUES (0L, -1L)")
+    ranked = centrality.rank_by_shared_groups(members.union(outsider), 1, 0.85, BULK_SIZE)
+    counts = rows_of(ranked.groupBy("neighbours").count())
+    assert counts == [(side, 1), (items - 1, items - side), (items, side)]
+
+
 def test_rank_when_scores_are_too_many_to_broadcast(spark, groups, monkeypatch):
     monkeypatch.setattr(centrality, "BROADCAST_SCORES", 0)
     weights = defaultdict(Counter)
