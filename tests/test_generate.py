@@ -88,6 +88,36 @@ def test_staples_are_bought_by_at_most_three(spark, deliver):
     assert rows_of(lines.select("quantity").distinct()) == [(1,), (2,), (3,)]
 
 
+def test_staples_can_be_named_and_extreme_prices_and_ids_give_whole_lines(spark, deliver):
+    source = deliver(
+        branch_product=[(1, 7, "A", "Gold Bar", "9999999999.99", "gold", NOW)],
+        branch_sale=[(2**62 + n, 7, 1, NOW, "0", f"s{n}", NOW) for n in range(100)],
+    )
+    lines = sampling.generate_sale_items(spark, source, staples=["gold"]).where("branch_key = 7")
+    rows = rows_of(lines, "id", "quantity", "unit_price", "line_total")
+    ids, quantities, prices, totals = zip(*rows)
+    assert ids == tuple(range(1, 101)) and set(quantities) == {1, 2, 3}
+    assert len(set(prices)) == 100 and min(prices) > 6.99e9 and all(totals)
+
+
+def test_every_word_of_every_name_reaches_the_pools(spark, deliver):
+    names = ["Solo", "ann  marie lee", "L" * 50, " "]
+    source = deliver(branch_customer=[(n, 7, names[n % 4], f"c{n}", NOW) for n in range(80)])
+    pools = Blueprint.learned_from(read_branches(spark, source)).names.where("branch_key = 7")
+    assert rows_of(pools, "part", "left(word, 5)") == [
+        *(("family", word) for word in ("Lee", "Lllll", "Solo")),
+        *(("given", word) for word in ("Ann", "Lllll", "Marie", "Solo")),
+    ]
+    made = sampling.generate_customers(spark, source).toPandas().customer_name
+    assert made.str.fullmatch("[A-Z][a-z]+ [A-Z][a-z]+").all() and made.str.len().max() == 50
+
+
+def test_a_branch_without_links_gets_its_catalogue(spark, deliver):
+    source = deliver(branch_product=[(n, 7, "A", "Saw", "-1", f"p{n}", NOW) for n in range(3)])
+    products = sampling.generate_products(spark, source).where("branch_key = 7")
+    assert rows_of(products, "left(product_name, 3)", "price") == [("Saw", 0)] * 3
+
+
 @pytest.mark.parametrize(
     "query", [sampling.generate_customers, sampling.generate_products, sampling.generate_sales]
 )

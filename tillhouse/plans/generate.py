@@ -6,6 +6,7 @@ the seed and the row's key, so all of it is made on the executors and can be mad
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -16,7 +17,6 @@ from tillhouse.functions.dates import SECONDS_PER_DAY, instant
 from tillhouse.functions.dice import Dice
 from tillhouse.functions.identifiers import barcode, stable_uid
 from tillhouse.model.branch import (
-    BY_CATEGORY,
     BY_PRODUCT,
     BY_SALE,
     CATEGORY,
@@ -45,6 +45,7 @@ from tillhouse.plans.classify import (
 )
 from tillhouse.plans.controls import branch_violations
 from tillhouse.plans.draws import draw_products, first_scans, thin_weekends, with_random_customer
+from tillhouse.plans.inserts import with_local_ids
 from tillhouse.plans.totals import sale_totals
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import checkpoint, scratch_table
@@ -64,8 +65,9 @@ STAPLES = ("молоко", "хлеб", "яйца")
 SMALL_CHANGE = 100
 MOST_OF_STAPLE, MOST_OF_SMALL_CHANGE, MOST_OF_DEAR, MOST_OF_OTHER = 3, 10, 1, 5
 
-# The price paid lies between these multiples of the list price.
+# The price paid lies between these multiples of the list price, as far as its column holds them.
 LOWEST_PRICE_FACTOR, HIGHEST_PRICE_FACTOR = 0.7, 1.1
+HIGHEST_PRICE = 9_999_999_999.99
 
 DAYS_OF_TRADE = 365
 
@@ -80,17 +82,21 @@ class Blueprint(NamedTuple):
 
     ``sizes`` counts the ``customers``, ``products`` and attempted ``sales``. ``names`` has a
     ``word`` with its ``pool`` and ``part`` (given or family). ``categories`` has ``id`` and
-    ``category_name``. ``templates`` has a ``category_id``, a ``stem`` of a product name, and its
-    ``min_price`` and ``max_price``.
+    ``category_name``. ``templates`` has a ``stem`` of a product name with its ``min_price`` and
+    ``max_price``, and a ``category_id`` that is null for unfiled products. ``staples`` are pieces
+    of the names of products that are bought a few at a time.
     """
 
     sizes: DataFrame
     names: DataFrame
     categories: DataFrame
     templates: DataFrame
+    staples: Sequence[str] = STAPLES
 
     @classmethod
-    def learned_from(cls, branches: Branches, scale: float = 1.0) -> Blueprint:
+    def learned_from(
+        cls, branches: Branches, scale: float = 1.0, staples: Sequence[str] = STAPLES
+    ) -> Blueprint:
         """Branches like the given ones, ``scale`` times as large."""
         categories = branches[CATEGORY].groupBy("branch_key", "category_name")
         return cls(
@@ -98,11 +104,15 @@ class Blueprint(NamedTuple):
             _names_of(branches[CUSTOMER]),
             categories.agg(F.min("id").alias("id")),
             _templates_of(branches),
+            staples,
         )
 
 
 def generate_customers(blueprint: Blueprint, seed: int, now: datetime) -> DataFrame:
-    """Customers with a given and a family name from one pool, all pools being equally likely."""
+    """Customers with a given and a family name from one pool, all pools being equally likely.
+
+    If the two are too long for the column together, the longer is shortened first.
+    """
     dice, names = Dice(seed, ROW_KEY), checkpoint(blueprint.names)
     by_pool = ["branch_key", "pool"]
     pools, words = run_together(
@@ -114,20 +124,24 @@ def generate_customers(blueprint: Blueprint, seed: int, now: datetime) -> DataFr
     for part in ("given", "family"):
         rows = words.draw(rows.withColumn("part", F.lit(part)), dice.bits(f"{part} name"))
         rows = rows.withColumnRenamed("word", part)
-    name = F.expr("coalesce(given || ' ' || family, 'Customer ' || id)")
+    room = NAME_LENGTH - len(" ")
+    given = f"left(given, greatest({room // 2}, {room} - length(family)))"
+    name = F.expr(f"coalesce(left({given} || ' ' || family, {NAME_LENGTH}), 'Customer ' || id)")
     return _finished(rows.withColumn("customer_name", name), CUSTOMER, seed, now)
 
 
 def generate_products(blueprint: Blueprint, seed: int, now: datetime) -> DataFrame:
     """Products from a random template of a random category, with valid and distinct barcodes.
 
-    A branch without templates gets none.
+    The unfiled templates of a branch count as one more category.
     """
-    dice, templates = Dice(seed, ROW_KEY), checkpoint(blueprint.templates)
+    dice, by_shelf = Dice(seed, ROW_KEY), ["branch_key", "shelf"]
+    shelf = F.expr("coalesce(string(category_id), 'unfiled')")
+    templates = checkpoint(blueprint.templates.withColumn("shelf", shelf))
     categories, stems = run_together(
         templates.sparkSession,
-        lambda: Pool(templates.select(*BY_CATEGORY).distinct(), ["branch_key"], ["category_id"]),
-        lambda: Pool(templates, BY_CATEGORY, ["stem"]),
+        lambda: Pool(templates.select(*by_shelf).distinct(), ["branch_key"], ["shelf"]),
+        lambda: Pool(templates, by_shelf, ["stem"]),
     )
     rows = categories.draw(_numbered(blueprint, "products"), dice.bits("template category"))
     rows = stems.draw(rows, dice.bits("template")).where("stem IS NOT NULL")
@@ -172,25 +186,26 @@ def generate_sales(
 
 
 def generate_sale_items(
-    branches: Branches, rules: DataFrame, seed: int, now: datetime
+    branches: Branches, rules: DataFrame, seed: int, now: datetime, staples: Sequence[str] = STAPLES
 ) -> DataFrame:
     """A basket for every sale, drawn from its branch's products by popularity."""
     products = with_popularity(branches.as_parent(PRODUCT, "product_name", "price"), rules)
-    products = products.select(*BY_PRODUCT, "weight", "price", _most_units().alias("most_units"))
+    products = products.select(*BY_PRODUCT, "weight", "price", _most_units(staples))
     basket_size = _basket_size(Dice(seed, BY_SALE))
     draws = draw_products(branches.as_parent(SALE), products, basket_size, seed)
 
     dice = Dice(seed, [*BY_SALE, "draw_no"])
-    spread = HIGHEST_PRICE_FACTOR - LOWEST_PRICE_FACTOR
-    factor = (LOWEST_PRICE_FACTOR + spread * dice.uniform("price paid")).cast("decimal(7,6)")
-    most_draws = BASKET_SIZES[-1][-1]
+    price = F.greatest("price", F.lit(0)).cast("double")
+    lowest = LOWEST_PRICE_FACTOR * price
+    highest = F.least(HIGHEST_PRICE_FACTOR * price, F.lit(HIGHEST_PRICE))
     values = {
-        "id": (F.col("sale_id") - 1) * most_draws + F.col("draw_no"),
         "quantity": dice.between("quantity", 1, F.col("most_units")),
-        "unit_price": F.col("price") * factor,
+        "unit_price": lowest + (highest - lowest) * dice.uniform("price paid"),
     }
     lines = first_scans(draws, BY_SALE, "draw_no").withColumns(values)
-    return _finished(lines, SALE_ITEM, seed, now)
+    lines = lines.select(*BY_SALE, "draw_no", "product_id", *values)
+    no_ids = branches[SALE].select(*ROW_KEY).limit(0)
+    return _finished(with_local_ids(lines, no_ids, ["sale_id", "draw_no"]), SALE_ITEM, seed, now)
 
 
 def generate_branches(
@@ -213,7 +228,7 @@ def generate_branches(
     links, lines = run_together(
         spark,
         lambda: generate_links(parents, rules, seed, now),
-        lambda: scratch_table(generate_sale_items(parents, rules, seed, now)),
+        lambda: scratch_table(generate_sale_items(parents, rules, seed, now, blueprint.staples)),
     )
     totals = sale_totals(lines).selectExpr("branch_key", "sale_id AS id", "lines_total AS in_total")
     sales = conform(update_from(parents[SALE], totals, ROW_KEY, now), SALE)
@@ -243,13 +258,15 @@ def _basket_size(dice: Dice) -> Column:
     return F.coalesce(*reversed(sizes))
 
 
-def _most_units() -> Column:
-    is_staple = F.exists(F.lit(list(STAPLES)), lambda word: F.lower("product_name").contains(word))
+def _most_units(staples: Sequence[str]) -> Column:
+    words = F.lit(list(staples)).cast("array<string>")
+    is_staple = F.exists(words, lambda word: F.lower("product_name").contains(F.lower(word)))
     return (
         F.when(is_staple, MOST_OF_STAPLE)
         .when(F.col("price") < SMALL_CHANGE, MOST_OF_SMALL_CHANGE)
         .when(F.col("price") > DEAR_ABOVE, MOST_OF_DEAR)
         .otherwise(MOST_OF_OTHER)
+        .alias("most_units")
     )
 
 
@@ -263,25 +280,32 @@ def _sizes_of(branches: Branches, scale: float) -> DataFrame:
 
 
 def _names_of(customers: DataFrame) -> DataFrame:
-    """The parts of all two-part names, in a pool per script, if any two would fit the column."""
-    longest = (NAME_LENGTH - 1) // 2
-    return (
-        customers.selectExpr("*", "split(initcap(trim(customer_name)), ' +') AS words")
-        .where(f"size(words) = 2 AND forall(words, word -> length(word) <= {longest})")
-        .selectExpr(
-            "branch_key",
-            r"if(customer_name RLIKE r'\p{IsCyrillic}', 'cyrillic', 'latin') AS pool",
-            "stack(2, 'given', words[0], 'family', words[1]) AS (part, word)",
-        )
-        .distinct()
-    )
+    """Every word of every name, in a pool per script.
+
+    The last word is a family name and those before it are given names. A single word is both.
+    """
+    words = customers.selectExpr(
+        "branch_key",
+        r"if(customer_name RLIKE r'\p{IsCyrillic}', 'cyrillic', 'latin') AS pool",
+        r"regexp_extract_all(initcap(customer_name), r'\S+', 0) AS words",
+    ).selectExpr("*", "posexplode(words) AS (place, word)")
+    parts = """CASE
+        WHEN size(words) = 1 THEN array('given', 'family')
+        WHEN place = size(words) - 1 THEN array('family')
+        ELSE array('given')
+    END"""
+    return words.selectExpr("branch_key", "pool", f"explode({parts}) AS part", "word").distinct()
 
 
 def _templates_of(branches: Branches) -> DataFrame:
     """Each branch's product names per category, with the range of prices asked chain-wide."""
     products = branches.as_parent(PRODUCT, "product_name AS stem")
-    prices = branches[PRODUCT].where("price >= 0").groupBy(F.col("product_name").alias("stem"))
-    ranges = prices.agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    price = F.when(F.col("price") >= 0, F.col("price"))
+    prices = branches[PRODUCT].groupBy(F.col("product_name").alias("stem"))
+    ranges = prices.agg(
+        F.zeroifnull(F.min(price)).alias("min_price"), F.zeroifnull(F.max(price)).alias("max_price")
+    )
     links = branches[PRODUCT_CATEGORY].select(*BY_PRODUCT, "category_id").distinct()
-    filed = lookup(links, products, BY_PRODUCT)
-    return lookup(filed.select("branch_key", "category_id", "stem").distinct(), ranges, ["stem"])
+    unfiled = lookup(products, links.select(*BY_PRODUCT).distinct(), BY_PRODUCT, "left_anti")
+    stems = union_all([lookup(links, products, BY_PRODUCT), unfiled])
+    return lookup(stems.select("branch_key", "category_id", "stem").distinct(), ranges, ["stem"])

@@ -1,5 +1,7 @@
 """Classifying, sampling and generating. A seed fixes each result, whatever the file layout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillhouse.plans import generate
 from tillhouse.plans.classify import classify_products, secondary_categories, with_popularity
 from tillhouse.plans.controls import control_totals
 from tillhouse.plans.draws import draw_products, thin_weekends, with_random_customer
-from tillhouse.plans.generate import Blueprint
+from tillhouse.plans.generate import STAPLES, Blueprint
 from tillhouse.queries.common import NOW, SEED
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.branches import read_branches
@@ -84,10 +86,12 @@ def generate_sales(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     return generate.generate_sales(Blueprint.learned_from(branches), branches[CUSTOMER], seed, NOW)
 
 
-def generate_sale_items(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def generate_sale_items(
+    spark: SparkSession, data_dir: str, seed: int = SEED, staples: Sequence[str] = STAPLES
+) -> DataFrame:
     """Fill every real sale with a new basket from its branch's catalogue."""
     rules = read_table(spark, data_dir, CATEGORY_KEYWORD)
-    return generate.generate_sale_items(read_branches(spark, data_dir), rules, seed, NOW)
+    return generate.generate_sale_items(read_branches(spark, data_dir), rules, seed, NOW, staples)
 
 
 def generate_branches(
