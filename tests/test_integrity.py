@@ -6,9 +6,9 @@ import pytest
 
 from tests.comparison import rows_of, table_of
 from tests.deliveries import EAST, WEST
-from tillhouse.model.branch import SALE, SALE_ITEM
+from tillhouse.model.branch import CUSTOMER, PRODUCT_CATEGORY, SALE, SALE_ITEM
 from tillhouse.operators.conform import conform
-from tillhouse.operators.integrity import ConstraintError, require_none
+from tillhouse.operators.integrity import ConstraintError, require_none, require_sound
 from tillhouse.operators.sets import insertable, missing_ids
 from tillhouse.plans.controls import branch_violations
 from tillhouse.queries.common import NOW
@@ -45,6 +45,23 @@ def test_every_kind_of_fault_is_found(spark, deliver):
         require_none(breaches(spark, faulty))
 
 
+@pytest.mark.parametrize(
+    "table, row, rule",
+    [
+        (CUSTOMER, (3, WEST, None, "c3", NOW), "customer_name_required"),
+        (CUSTOMER, (3, WEST, "x" * 51, "c3", NOW), "name_length"),
+        (CUSTOMER, (2, WEST, "Di", "c3", NOW), "id_unique"),
+        (PRODUCT_CATEGORY, (5, WEST, 1, 1, "again", NOW), "pair_unique"),
+        (SALE_ITEM, (2, EAST, 1, 1, 0, "1", "e1b", NOW), "quantity_positive"),
+        (SALE_ITEM, (2, EAST, 1, 3, 1, "1", "e1b", NOW), "product_id_exists"),
+    ],
+)
+def test_the_screen_lets_no_single_fault_pass(spark, deliver, table, row, rule):
+    branches = read_branches(spark, deliver(**{f"branch_{table.name}": [row]}))
+    with pytest.raises(ConstraintError, match=rule):
+        require_sound(branches[table], table, branches.read)
+
+
 def test_omitted_columns_get_defaults_but_delivered_nulls_do_not(spark):
     rows = spark.sql("SELECT ' 7 ' AS id, timestamp(NULL) AS sale_date, 'x' AS note")
     sale = conform(rows, SALE, NOW)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.table import ForeignKey, Key, Table
 from tillhouse.operators.conform import coerced, is_numeric, is_readable_number
 from tillhouse.operators.joins import narrow_to
-from tillhouse.operators.sets import missing_ids, rows_with_keys, union_all
+from tillhouse.operators.sets import bitmap_place, missing_ids, rows_with_keys, union_all
 
 EXAMPLES_IN_ERROR = 5
 
@@ -63,6 +63,11 @@ def out_of_bounds(rows: DataFrame, table: Table, row_key: Sequence[str]) -> Data
     return _breaches(rows, row_key, rules)
 
 
+def breaks_a_row_rule(rows: DataFrame, table: Table) -> str:
+    """SQL condition: a value of the row is missing, fails a check or is too long."""
+    return " OR ".join(f"({rule.broken_if})" for rule in _row_rules(rows, table)) or "false"
+
+
 def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
     """``(rule, *scope, key_value, row_count)`` for every key value that several rows hold.
 
@@ -112,7 +117,7 @@ def violations(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]
 
     ``read`` supplies the rows of a parent table.
     """
-    rules = [*_required_rules(rows, table), *_check_rules(rows, table), *_length_rules(rows, table)]
+    rules = _row_rules(rows, table)
     found = [
         _flagged(rows, table.row_key, rules).selectExpr("rule", "row_key AS offender"),
         duplicate_keys(rows, table).selectExpr(
@@ -135,6 +140,49 @@ def require_none(found: DataFrame) -> None:
         raise ConstraintError(f"rows break their table's rules, for example: {listed}")
 
 
+def require_sound(
+    rows: DataFrame, table: Table, read: Callable[[Table], DataFrame] | None = None
+) -> None:
+    """Raise ``ConstraintError`` if the rows have any ``violations``.
+
+    One scan and one narrow shuffle screen them for all rules at once. The offenders are looked for
+    only if that finds anything.
+    """
+    if _suspicions(rows, table, read).orderBy("rule").take(1):
+        require_none(violations(rows, table, read))
+
+
+def _suspicions(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Key fingerprints that are ``held`` twice, and parents that are ``wanted`` but not present.
+
+    A row that breaks a rule by itself is entered as holding something twice.
+    """
+    entries, parents = [f"0L, if({breaks_a_row_rule(rows, table)}, 2, 0), 0L"], []
+    for key in (Key.of(table.primary_key), *table.unique):
+        entries.append(f"xxhash64({', '.join(key.columns)}), 1, 0L")
+    for key in table.foreign_keys:
+        word, bit = bitmap_place(key.parent.primary_key)
+        entry = (str(len(entries)), word, "0", "0L", bit)
+        parents.append(read(key.parent).selectExpr(*table.scope, *entry))
+        entries.append("{}, 0, {}".format(*bitmap_place(key.column)))
+    stacked = ", ".join(f"{rule}, {entry}" for rule, entry in enumerate(entries))
+    own = rows.selectExpr(
+        *table.scope,
+        f"stack({len(entries)}, {stacked}) AS (rule, word, held, wanted)",
+        "0L AS present",
+    )
+    return (
+        union_all([own, *(parent.toDF(*own.columns) for parent in parents)])
+        .groupBy(*table.scope, "rule", "word")
+        .agg(F.expr("sum(held) > 1 OR bit_or(wanted) & ~bit_or(present) != 0 AS is_suspect"))
+        .where("is_suspect")
+    )
+
+
+def _row_rules(rows: DataFrame, table: Table) -> list[_Rule]:
+    return [*_required_rules(rows, table), *_check_rules(rows, table), *_length_rules(rows, table)]
+
+
 def _missing_parents(
     rows: DataFrame, table: Table, key: ForeignKey, read: Callable[[Table], DataFrame]
 ) -> DataFrame:

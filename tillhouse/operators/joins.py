@@ -45,13 +45,29 @@ def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
     the table it is checked against. The batch's keys are therefore set in a Bloom filter, whose
     size is capped by ``FILTER_WORDS``. It never drops a match; it just drops less as it fills up.
     """
+    return _probed(table, rows, on, "inner").where("_may_match").drop("_may_match")
+
+
+def flag_repeats(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true wherever a key repeats, and for few other rows.
+
+    Only 64-bit fingerprints are shuffled, so that dropping copies and choosing among rivals can be
+    left to the few rows that need it. The repeated ones are set in a filter as in ``narrow_to``.
+    """
+    printed = rows.withColumn("_print", F.xxhash64(*key))
+    repeated = printed.groupBy("_print").count().where("count > 1")
+    flagged = _probed(printed, repeated, ["_print"], "left")
+    return flagged.selectExpr(*rows.columns, f"_may_match IS TRUE AS {name}")
+
+
+def _probed(table: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     _require_same_types(rows, table, on)
     hashed = f"xxhash64({', '.join(on)})"
     word = F.expr(f"{hashed} & {FILTER_WORDS - 1} AS _word")
     bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {n}) & 63))" for n in (40, 48, 56))
     bloom = rows.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _set"))
-    probed = table.select("*", word).join(F.broadcast(bloom), "_word")
-    return probed.where(f"(({bits}) & ~_set) = 0").drop("_word", "_set")
+    probed = table.select("*", word).join(F.broadcast(bloom), "_word", how)
+    return probed.selectExpr("*", f"(({bits}) & ~_set) = 0 AS _may_match").drop("_word", "_set")
 
 
 def _require_same_types(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> None:

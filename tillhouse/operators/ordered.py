@@ -26,6 +26,10 @@ class Numbered(NamedTuple):
     rows: DataFrame
     size: int
 
+    def numbers(self, after: int) -> range:
+        """The numbers that the rows got, given the one that they followed."""
+        return range(after + 1, after + self.size + 1)
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> Numbered:
     """Number all rows without gaps from ``after + 1`` in the given order, with one shuffle.

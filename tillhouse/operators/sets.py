@@ -42,6 +42,11 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return lookup(rows, narrow_to(stored.select(*key), rows, key), key, "left_anti")
 
 
+def bitmap_place(column: str) -> tuple[str, str]:
+    """SQL for the 64-bit word, and the bit in it, that stand for an integer."""
+    return f"shiftright(bigint({column}), 6)", f"shiftleft(1L, int({column} & 63))"
+
+
 def missing_ids(wanted: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of ``wanted`` that ``present`` lacks; the last key column is an integer.
 
@@ -49,10 +54,9 @@ def missing_ids(wanted: DataFrame, present: DataFrame, key: Sequence[str]) -> Da
     fraction of what an anti join would.
     """
     *scope, column = key
-    word = f"shiftright(bigint({column}), 6) AS word"
-    bit = f"shiftleft(1L, int({column} & 63))"
+    word, bit = bitmap_place(column)
     return (
-        wanted.selectExpr(*scope, word, f"{bit} AS wanted", "0L AS present")
+        wanted.selectExpr(*scope, f"{word} AS word", f"{bit} AS wanted", "0L AS present")
         .union(present.selectExpr(*scope, word, "0L", bit))
         .groupBy(*scope, "word")
         .agg(F.expr("bit_or(wanted) & ~bit_or(present) AS missing"))
