@@ -7,13 +7,19 @@ from pyspark.sql import SparkSession
 from tillhouse.model.branch import BRANCH_TABLES
 
 
-def create_databases(spark: SparkSession, *schemas: str, timestamp: str = "VARCHAR(40)") -> str:
-    """Create the six tables, with their foreign keys, in each schema and return the JDBC URL."""
-    types = {"string": "VARCHAR(100)", "timestamp": timestamp}
+def new_database(spark: SparkSession) -> str:
+    """Create a database without tables and return its JDBC URL."""
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    statement = java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    return url
+
+
+def create_databases(spark: SparkSession, *schemas: str, timestamp: str = "VARCHAR(40)") -> str:
+    """Create the six tables, with their foreign keys, in each schema and return the JDBC URL."""
+    types, url = {"string": "VARCHAR(100)", "timestamp": timestamp}, new_database(spark)
+    statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
     for schema in schemas:
         for table in BRANCH_TABLES:
             fields = [field for field in table.as_delivered().fields if field.name != "branch_key"]

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import files_of, final_plan, rows_of, table_of
 from tests.databases import create_databases
-from tests.deliveries import WEST, at
-from tillhouse.model.branch import CUSTOMER, PRODUCT
+from tests.deliveries import EAST, WEST, at, two_shops, write_delivery
+from tillhouse.model.branch import CUSTOMER, PRODUCT, PRODUCT_CATEGORY, SALE
 from tillhouse.model.table import Field, Table
-from tillhouse.plans.landing import UNREGISTERED_FOLDER, land_extracts, read_snapshots
+from tillhouse.plans.landing import land_extracts, read_unregistered
 from tillhouse.queries.common import NOW, facts_of
 from tillhouse.runtime import scratch
 from tillhouse.runtime.concurrency import run_together
-from tillhouse.sources.branches import read_registry
+from tillhouse.sources.branches import read_registered, read_registry
 from tillhouse.sources.files import SchemaError, write_tables
 from tillhouse.sources.jdbc import BranchDatabase, read_databases
 from tillhouse.sources.stored import AppendOnlyTable
@@ -61,11 +61,26 @@ def test_landing_twice_doubles_nothing_and_gives_a_delivery(spark, deliver, tmp_
         ("shop_east", 2, 2),
         ("shop_west", 4, 3),
     ]
-    aside = read_snapshots(spark, f"{tmp_path}/{UNREGISTERED_FOLDER}")
+    aside = read_unregistered(spark, str(tmp_path))
     assert (rows_of(aside[CUSTOMER], "customer_name"), aside[PRODUCT].count()) == ([("Ed",)], 0)
     assert facts_of(spark, str(tmp_path)).count() == 6
 
 
+def test_nothing_of_an_earlier_landing_shows_through(spark, shops_dir, tmp_path):
+    tables, target = two_shops(), str(tmp_path / "landed")
+    del tables["branch_registry"][1], tables["branch_product_category"]
+    land_extracts(spark, shops_dir, target)
+    manifest = land_extracts(spark, write_delivery(tmp_path / "smaller", tables), target)
+    assert rows_of(manifest, "table_name", "rows_received", "rows_stored", "max_id")[2:4] == [
+        ("product", 3, 3, 3),
+        ("product_category", 0, 0, None),
+    ]
+    landed = read_registered(spark, target)
+    assert rows_of(read_registry(spark, target), "branch_key") == [(WEST,)]
+    assert landed[SALE].count() == 5 and landed[PRODUCT_CATEGORY].isEmpty()
+    assert rows_of(read_unregistered(spark, target)[SALE], "branch_key") == [(EAST,)]
+
+
 def test_missing_and_mistyped_columns_are_refused(spark, deliver, tmp_path):
     source = deliver()
     pq.write_table(pa.table({"id": ["1"]}), f"{source}/branch_sale.parquet")
@@ -91,6 +106,7 @@ def test_databases_are_read_in_even_parts_however_sparse_their_ids(spark, shops_
     assert rows_of(products) == [(n, *values) for n in ids]
     assert rows_of(products.groupBy(F.spark_partition_id()).count(), "count") == [(2,)] * 3
     assert "*GreaterThan(ID,1)" in final_plan(products.where("id > 1"))
+    assert connect("shop_west").read(spark, PRODUCT, since=0).rdd.getNumPartitions() == 1
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

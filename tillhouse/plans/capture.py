@@ -89,7 +89,8 @@ def changed_since(source: Branches, marks: DataFrame, overlap: timedelta) -> Bra
         by_table[table_name][branch_key] = start
 
     def by_filter(table: Table) -> DataFrame:
-        return source[table].where(_changed(by_table[table.name]))
+        own = by_table[table.name]
+        return source.for_changes(table, own).where(_changed(own))
 
     def by_join(table: Table) -> DataFrame:
         own = starts.where(F.col("table_name") == table.name)

@@ -16,7 +16,7 @@ from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime.concurrency import map_together, run_together
 from tillhouse.sources.branches import Branches, extract_name, read_branches, read_registry
-from tillhouse.sources.files import table_path, verify_schema
+from tillhouse.sources.files import current_version, new_version, table_path, verify_schema
 from tillhouse.sources.stored import PartitionedTable
 
 UNREGISTERED_FOLDER = "unregistered"
@@ -24,6 +24,7 @@ UNREGISTERED_FOLDER = "unregistered"
 
 def land_extracts(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Check a delivery's schemas, land it and return the manifest."""
+    source_dir = current_version(spark, source_dir)
     delivered = {extract_name(table): table for table in BRANCH_TABLES}
     delivered[BRANCH_REGISTRY.name] = BRANCH_REGISTRY
     map_together(
@@ -38,33 +39,39 @@ def land_extracts(spark: SparkSession, source_dir: str, target_dir: str) -> Data
 def land(registry: DataFrame, branches: Branches, target_dir: str) -> Branches:
     """Store the registry and each branch's distinct rows, and return the snapshots.
 
-    A branch's rows replace its previous snapshot of that table. Rows of branches that are not
-    registered go to the subfolder ``unregistered``.
+    Each landing is published whole as a new version of the folder, so nothing of an earlier one
+    shows through. Rows of branches that are not registered go to its subfolder ``unregistered``.
     """
     spark = registry.sparkSession
     keys = broadcast_if_small(registry.select("branch_key"))
 
     def store(table: Table, folder: str, how: str) -> None:
         rows = branches[table].join(keys, "branch_key", how).distinct()
-        _snapshots(spark, folder, table).replace(rows.hint("rebalance", "branch_key"))
-
-    registry_path = table_path(target_dir, BRANCH_REGISTRY.name)
-    stored_registry = PartitionedTable(spark, registry_path, BRANCH_REGISTRY, "branch_key")
-    aside = f"{target_dir}/{UNREGISTERED_FOLDER}"
-    run_together(
-        spark,
-        *(partial(store, table, target_dir, "left_semi") for table in reversed(BRANCH_TABLES)),
-        *(partial(store, table, aside, "left_anti") for table in BRANCH_TABLES),
-        partial(stored_registry.replace, registry),
-    )
+        writer = rows.hint("rebalance", "branch_key").write.partitionBy("branch_key")
+        writer.parquet(table_path(folder, extract_name(table)))
+
+    with new_version(spark, target_dir) as folder:
+        aside = f"{folder}/{UNREGISTERED_FOLDER}"
+        run_together(
+            spark,
+            *(partial(store, table, folder, "left_semi") for table in reversed(BRANCH_TABLES)),
+            *(partial(store, table, aside, "left_anti") for table in BRANCH_TABLES),
+            partial(registry.write.parquet, table_path(folder, BRANCH_REGISTRY.name)),
+        )
     return read_snapshots(spark, target_dir)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> Branches:
-    """The landed rows; a missing snapshot counts as empty."""
+    """The rows of the latest landing; a missing snapshot counts as empty."""
+    folder = current_version(spark, folder)
     return Branches(lambda table: _snapshots(spark, folder, table).read())
 
 
+def read_unregistered(spark: SparkSession, folder: str) -> Branches:
+    """The rows that the latest landing set aside."""
+    return read_snapshots(spark, f"{current_version(spark, folder)}/{UNREGISTERED_FOLDER}")
+
+
 def manifest(registry: DataFrame, received: Branches, stored: Branches) -> DataFrame:
     """Per registered branch and table: rows received and stored, highest id and last change."""
     entries = union_all(

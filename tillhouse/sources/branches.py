@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import cache
 
@@ -14,7 +14,7 @@ from tillhouse.model.branch import BRANCH_TABLES
 from tillhouse.model.feeds import BRANCH_REGISTRY
 from tillhouse.model.table import Table
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.sources.files import read_table, table_path
+from tillhouse.sources.files import current_version, read_table, table_path
 
 MAX_BRANCHES_IN_FILTER = 100
 
@@ -26,12 +26,24 @@ class Branches:
     however many branches there are. Rows may have been sent more than once.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        open_for_changes: Callable[[Table, Mapping[int, int]], DataFrame] | None = None,
+    ) -> None:
         self.read = cache(open_table)
+        self._open_for_changes = open_for_changes
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self.read(table)
 
+    def for_changes(self, table: Table, starts: Mapping[int, int]) -> DataFrame:
+        """The same rows, for a reader who will keep only those changed since each branch's start.
+
+        A source can then divide its work by these rows alone. The starts are in microseconds.
+        """
+        return self._open_for_changes(table, starts) if self._open_for_changes else self[table]
+
     def where(self, condition: Column) -> Branches:
         return Branches(lambda table: self[table].where(condition))
 
@@ -46,7 +58,10 @@ class Branches:
     def registered_in(self, registry: DataFrame) -> Branches:
         """Only the registry's branches, with their name on each row as ``source_system``."""
         tag = _source_tagger(registry)
-        return Branches(lambda table: tag(self[table]))
+        return Branches(
+            lambda table: tag(self[table]),
+            lambda table, starts: tag(self.for_changes(table, starts)),
+        )
 
     def as_parent(self, table: Table, *columns: str) -> DataFrame:
         """One row per ``(branch_key, <table>_id)``, ready to be joined to the table's children.
@@ -83,6 +98,7 @@ def extract_name(table: Table) -> str:
 
 def read_branches(spark: SparkSession, folder: str) -> Branches:
     """The extracts ``branch_<table>.parquet`` of a folder, with their declared schemas."""
+    folder = current_version(spark, folder)
 
     def open_table(table: Table) -> DataFrame:
         reader = spark.read.schema(table.as_delivered().ddl)

@@ -1,6 +1,7 @@
 """Folders of Parquet tables, each named ``<table>.parquet``."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,8 @@ from tillhouse.model.table import Table
 from tillhouse.runtime.concurrency import map_together
 from tillhouse.runtime.folders import Folder
 
+VERSIONS = "versions"
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or has it in another type."""
@@ -17,6 +20,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The latest version that was published in a folder or, if it has none, the folder itself."""
+    number = _last_version(spark, folder)
+    return f"{folder}/{VERSIONS}/{number}" if number else folder
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An empty folder that, if the block succeeds, becomes the current version by one rename."""
+    versions, number = Folder(spark, folder) / VERSIONS, _last_version(spark, folder) + 1
+    with versions.staging() as staging:
+        yield (staging / "tables").create().path
+        (staging / "tables").move_to(versions / str(number))
+
+
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.sql(f"SELECT inline(cast(array() AS array<struct<{ddl}>>)) LIMIT 0")
@@ -24,7 +42,8 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table.name))
+    path = table_path(current_version(spark, folder), table.name)
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 def verify_schema(spark: SparkSession, path: str, table: Table) -> None:
@@ -77,3 +96,7 @@ def write_tables(
         name: spark.read.schema(rows.schema).parquet(table_path(folder, name))
         for name, rows in tables.items()
     }
+
+
+def _last_version(spark: SparkSession, folder: str) -> int:
+    return max(map(int, Folder(spark, f"{folder}/{VERSIONS}").names()), default=0)
