@@ -24,5 +24,6 @@ class KeyMap:
     def assign(self, rows: DataFrame, order_by: Sequence[str], run: int | None = None) -> int:
         """Give the next keys to the unseen uids, in the order of their first row; count them."""
         unseen = insertable(rows.select(self._uid, *order_by), self.read(), [[self._uid]], order_by)
-        numbered = number_rows(unseen, order_by, self._key, self._stored.highest_key())
-        return self._stored.append(numbered.rows, run)
+        highest = self._stored.highest_key()
+        numbered = number_rows(unseen, order_by, self._key, highest)
+        return self._stored.append(numbered.rows, run, keys=numbered.numbers(highest))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillhouse.model.star import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIM_PRODUCT_CATEGORY,
+    DIM_SALE,
     FACT_SALES,
     STAR_TABLES,
     WAREHOUSE_TABLES,
@@ -23,6 +25,15 @@ from tillhouse.operators.integrity import violations
 from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.operators.sets import union_all
 from tillhouse.sources.stored import AppendOnlyTable, Counter
+from tillhouse.sources.uid_index import UidIndex
+
+# The tables that grow with trade, and what a load needs to know of a uid that they hold.
+INDEXED_COLUMNS = {
+    DIM_CUSTOMER: ("customer_key",),
+    DIM_PRODUCT: ("product_key",),
+    DIM_SALE: ("sale_key",),
+    FACT_SALES: ("branch_key", "source_id"),
+}
 
 
 class Warehouse:
@@ -37,18 +48,33 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.tables[table].read()
 
-    def with_key(self, rows: DataFrame, dimension: Table, few: bool = False) -> DataFrame:
-        """Add the dimension's key for each row's uid; rows with an unknown uid drop out.
+    @cached_property
+    def indexes(self) -> dict[Table, UidIndex]:
+        indexed = INDEXED_COLUMNS.items()
+        return {table: UidIndex(self.tables[table], columns) for table, columns in indexed}
 
-        If the rows are ``few`` next to the dimension, it is narrowed before it is shuffled.
-        """
-        return self._joined(rows, dimension, uid_column(dimension), [dimension.primary_key], few)
+    def holders(self, table: Table, rows: DataFrame, few: bool) -> DataFrame:
+        """Stored rows that include all with a uid of ``rows``; by index if those are ``few``."""
+        if few and table in INDEXED_COLUMNS:
+            return self.indexes[table].find(rows)
+        return self.read(table)
+
+    def with_key(self, rows: DataFrame, dimension: Table, few: bool = False) -> DataFrame:
+        """Add the dimension's key for each row's uid; rows with an unknown uid drop out."""
+        uid = uid_column(dimension)
+        keys = self.holders(dimension, rows, few).select(uid, dimension.primary_key)
+        return lookup(rows, keys, [uid])
 
     def with_attributes(
         self, rows: DataFrame, dimension: Table, *columns: str, few: bool = False
     ) -> DataFrame:
-        """Add columns of the dimension row that each row's key points at."""
-        return self._joined(rows, dimension, dimension.primary_key, columns, few)
+        """Add columns of the dimension row that each row's key points at.
+
+        If the rows are ``few`` next to the dimension, it is narrowed before it is shuffled.
+        """
+        key = [dimension.primary_key]
+        stored = self.read(dimension).select(*key, *columns)
+        return lookup(rows, narrow_to(stored, rows, key) if few else stored, key)
 
     def branch_keys(self, database_name: str) -> list[int]:
         """The key of the named branch, or nothing if it is not registered."""
@@ -96,12 +122,6 @@ class Warehouse:
         """Every breach of the star schema's rules among all stored rows; there should be none."""
         return union_all(violations(self.read(table), table, self.read) for table in STAR_TABLES)
 
-    def _joined(
-        self, rows: DataFrame, dimension: Table, on: str, columns: Sequence[str], few: bool
-    ) -> DataFrame:
-        stored = self.read(dimension).select(on, *columns)
-        return lookup(rows, narrow_to(stored, rows, [on]) if few else stored, [on])
-
 
 def sold_in(facts: DataFrame, *periods: Period) -> DataFrame:
     """The stored facts of any of the periods. The filter prunes quarters, then row groups."""

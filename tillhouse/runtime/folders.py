@@ -47,6 +47,20 @@ class Folder:
             stream.close()
         return target.qualified
 
+    def read_file(self, name: str) -> bytes:
+        stream = self._file_system.open((self / name)._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The files that match a glob pattern, by their paths from this folder."""
+        depth = pattern.count("/") + 1
+        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        paths = {entry.getPath().toString(): entry.getLen() for entry in found}
+        return {"/".join(path.split("/")[-depth:]): size for path, size in paths.items()}
+
     def names(self) -> list[str]:
         """The entries that Spark would read, that is, all but the hidden ones."""
         if not self.exists():

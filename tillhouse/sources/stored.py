@@ -1,16 +1,23 @@
 """The Parquet tables that jobs keep between runs. Each expects one writer at a time."""
 
+import json
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.table import Table
+from tillhouse.operators.sets import union_all
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.folders import Folder
 from tillhouse.sources.files import no_rows, require_types
 
+MERGED = "_merged"
+MANIFEST = "_manifest.json"
+HIGHEST_KEY = "_highest_key"
+
 
 class OverlappingRunError(RuntimeError):
     """Another run is writing to the same tables. This one gave way and can be started again."""
@@ -39,16 +46,26 @@ class Counter:
         return value
 
 
+class _Generation(NamedTuple):
+    """What a compaction left: the ``files`` that hold the rows of all runs up to ``last_run``."""
+
+    number: int
+    last_run: int
+    files: list[str]
+
+
 class AppendOnlyTable:
     """A table that grows by one ``load_run=<n>`` partition per run and never changes a row.
 
     A run's rows are written to a hidden folder, audited there and published by one rename, so any
-    Parquet reader sees all of them or none.
+    Parquet reader sees all of them or none. Compaction adds merged files in a hidden folder, which
+    this class then reads in place of the small ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
         self.spark = spark
         self.table = table
+        self.ddl = f"{table.ddl}, load_run int"
         self.folder = Folder(spark, f"{root}/{table.name}")
 
     def runs(self) -> list[int]:
@@ -63,33 +80,64 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """The rows stored at this moment, with their ``load_run``; later appends are not seen."""
-        ddl = f"{self.table.ddl}, load_run int"
         if self.is_empty():
-            return no_rows(self.spark, ddl)
-        return self.spark.read.schema(ddl).parquet(self.folder.path)
-
-    def read_run(self, run: int) -> DataFrame:
-        """The rows that one run stored, if any."""
-        folder = self.folder / f"load_run={run}"
-        if not folder.exists():
-            return no_rows(self.spark, self.table.ddl)
-        return self.spark.read.schema(self.table.ddl).parquet(folder.path)
+            return no_rows(self.spark, self.ddl)
+        generation = self._generation()
+        if not generation.files:
+            return self.read_files([""])
+        later = (f"load_run={run}" for run in self.runs() if run > generation.last_run)
+        return self.read_files([*generation.files, *later])
+
+    def read_run(self, *runs: int) -> DataFrame:
+        """The rows that one or several runs stored, if any."""
+        if runs and min(runs) <= self._generation().last_run:
+            return self.read().where(F.col("load_run").isin(*runs)).drop("load_run")
+        folders = (f"load_run={run}" for run in runs)
+        stored = (name for name in folders if (self.folder / name).exists())
+        return self.read_files(stored).drop("load_run")
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The rows in some files or folders, given by their paths from the table's folder."""
+        paths = set(paths)
+        merged = {path for path in paths if path.startswith(MERGED)}
+        parts = [
+            self.spark.read.schema(self.ddl)
+            .option("basePath", f"{self.folder.path}/{base}")
+            .parquet(*(f"{self.folder.path}/{path}" for path in sorted(chosen)))
+            .selectExpr(*self.table.columns, "load_run")
+            for base, chosen in (("", paths - merged), (MERGED, merged))
+            if chosen
+        ]
+        return union_all(parts) if parts else no_rows(self.spark, self.ddl)
+
+    def live_files(self) -> dict[str, int]:
+        """The sizes of the files that ``read`` reads, by their paths from the table's folder."""
+        generation = self._generation()
+        later = {f"load_run={run}" for run in self.runs() if run > generation.last_run}
+        sizes = self.folder.file_sizes(f"load_run=*/{self._data_files}")
+        sizes |= self.folder.file_sizes(f"{MERGED}/generation=*/{self._data_files}")
+        live = [*generation.files, *(path for path in sizes if path.partition("/")[0] in later)]
+        return {path: sizes[path] for path in live}
 
     def highest_key(self) -> int:
-        """The highest surrogate key, or 0. Keys rise from run to run, so one run is read."""
+        """The highest surrogate key, or 0. No row is read if the last run has recorded it."""
         if self.is_empty():
             return 0
-        return self.read_run(self.last_run()).agg(F.max(self.table.primary_key)).first()[0]
+        last = self.folder / f"load_run={self.last_run()}"
+        recorded = Counter(self.spark, f"{last.path}/{HIGHEST_KEY}")
+        return recorded.value() or self.read().agg(F.max(self.table.primary_key)).first()[0]
 
     def append(
         self,
         rows: DataFrame,
         run: int | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        keys: range | None = None,
     ) -> int:
         """Store rows under ``run``, by default the next, and return how many there were.
 
-        ``audit`` is given the rows as written and raises to refuse them.
+        ``audit`` is given the rows as written and raises to refuse them. ``keys`` are the
+        surrogate keys that the rows have just been given, if any.
         """
         require_types(rows, self.table, self.folder.path)
         rows = rows.selectExpr(*self.table.columns)
@@ -100,7 +148,10 @@ class AppendOnlyTable:
             rows.write.partitionBy(*self.table.partition_by).parquet(staged.path)
             written = self.spark.read.schema(self.table.ddl).parquet(staged.path)
             checks = [partial(audit, written)] if audit else []
-            count, *_ = run_together(self.spark, written.count, *checks)
+            counting = partial(len, keys) if keys else written.count
+            count, *_ = run_together(self.spark, counting, *checks)
+            if keys:
+                Counter(self.spark, f"{staged.path}/{HIGHEST_KEY}").advance_to(keys[-1])
             if count:
                 self.publish(staged, self.last_run() + 1 if run is None else run)
         return count
@@ -108,6 +159,29 @@ class AppendOnlyTable:
     def publish(self, staged: Folder, run: int) -> None:
         staged.move_to(self.folder / f"load_run={run}")
 
+    def publish_merged(self, staged: Folder, kept: Iterable[str], last_run: int) -> None:
+        """Make the staged files and the ``kept`` ones stand for all runs up to ``last_run``."""
+        if self.last_run() != last_run:
+            raise OverlappingRunError(f"{self.folder.path} has grown while it was being compacted")
+        number = self._generation().number + 1
+        name = f"{MERGED}/generation={number}"
+        files = [*sorted(kept), *(f"{name}/{path}" for path in staged.file_sizes(self._data_files))]
+        staged.write_file(MANIFEST, json.dumps({"last_run": last_run, "files": files}).encode())
+        (self.folder / MERGED).create()
+        staged.move_to(self.folder / name)
+
+    @property
+    def _data_files(self) -> str:
+        return "".join(f"{column}=*/" for column in self.table.partition_by) + "*.parquet"
+
+    def _generation(self) -> _Generation:
+        merged = self.folder / MERGED
+        number = max((int(name.removeprefix("generation=")) for name in merged.names()), default=0)
+        if not number:
+            return _Generation(0, -1, [])
+        manifest = json.loads(merged.read_file(f"generation={number}/{MANIFEST}"))
+        return _Generation(number, **manifest)
+
 
 class PartitionedTable:
     """A table whose partitions are replaced one by one, leaving the others untouched."""
@@ -128,6 +202,10 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.table.ddl).option("basePath", self.folder.path)
         return reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(names)))
 
+    def has(self, partitions: Iterable[int]) -> bool:
+        """Whether all these partitions are stored."""
+        return {f"{self._partition_by}={value}" for value in partitions} <= set(self.folder.names())
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of every partition that they fall in."""
         require_types(rows, self.table, self.folder.path)
