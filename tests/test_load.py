@@ -90,6 +90,8 @@ def test_new_rows_get_the_next_keys_and_skipped_lines_a_reason(spark, warehouse,
         (11, "missing_product"),
         (12, "duplicate_uid"),
     ]
+    rerun = load_warehouse(spark, source, warehouse.root, LATER, [star.SKIPPED_LINE])
+    assert set(rerun.added.values()) == {0}
 
 
 def test_rows_that_break_a_rule_stop_the_load_before_any_fact(spark, warehouse, deliver):
@@ -180,3 +182,13 @@ def test_changes_wait_for_their_parents_and_survive_a_failed_run(
     pulled = ChangeCapture(spark, f"{tmp_path}/capture").history()[SALE_ITEM]
     within_overlap = [("e1a",), ("w3a",)]
     assert rows_of(pulled.where(f"load_run = {last.number}"), "sale_item_uid") == within_overlap
+
+
+def test_a_row_dated_in_the_future_hides_no_later_change(spark, deliver, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    wrong_clock = (6, WEST, 1, 1, 1, "1", "wrong clock", at("2099-01-01"))
+    for lines in ([wrong_clock], [wrong_clock, (7, WEST, 1, 1, 1, "1", "ordinary", NOW)]):
+        source = deliver(branch_sale_item=lines)
+        load_changes(warehouse, read_registry(spark, source), read_branches(spark, source), NOW)
+    added = warehouse.facts().where("source_id > 5")
+    assert rows_of(added, "sale_item_uid") == [("ordinary",), ("wrong clock",)]

@@ -131,7 +131,7 @@ STAR_TABLES = (
 )
 """Parents come before their children."""
 
-# Each run lists what it could not store, so these two are read one run at a time.
+# A row that could not be stored is listed once for each reason, by the first run that met it.
 SKIPPED_LINE = Table(
     "skipped_line",
     (*SALE_ITEM.fields, Field("reason", "string")),

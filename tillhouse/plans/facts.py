@@ -7,7 +7,8 @@ share a uid, the first in order of precedence becomes the fact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,19 +29,25 @@ from tillhouse.model.branch import (
 from tillhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE, SKIPPED_LINE
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
-from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.sets import first_per_key, missing_ids, rows_with_keys
+from tillhouse.operators.joins import broadcast_if_small, flag_repeats, lookup, narrow_to
+from tillhouse.operators.pruning import prune_to
+from tillhouse.operators.sets import first_per_key, union_all
+from tillhouse.runtime.concurrency import run_together
+from tillhouse.runtime.scratch import scratch_table, temporary_table
 from tillhouse.sources.branches import Branches
 
 WAITING_REASONS = ("missing_sale", "missing_customer", "missing_product")
 """Lines skipped for these reasons may become eligible without changing themselves."""
 
+_UID = ("sale_item_uid",)
+
 
 class LineParents(NamedTuple):
     """What lines are joined to, with one row per local id.
 
     Customers are joined to sales beforehand, and warehouse keys are added to these two tables, so
-    the far larger table of lines takes part in two joins instead of six.
+    the far larger table of lines takes part in two joins instead of six. A sale whose customer
+    is missing has a null in ``has_customer``.
     """
 
     sales: DataFrame
@@ -52,34 +59,63 @@ class LineParents(NamedTuple):
     ) -> LineParents:
         """The branches' parents; ``with_key`` adds the key of the given dimension to them."""
         sales = registered.as_parent(SALE, "customer_id", "sale_uid", "sale_date")
-        customers = registered.as_parent(CUSTOMER, "customer_uid")
+        customers = registered.as_parent(CUSTOMER, "customer_uid", "true AS has_customer")
         products = registered.as_parent(PRODUCT, "product_uid", "source_system")
         if with_key:
             sales = with_key(sales, DIM_SALE)
             customers = with_key(customers, DIM_CUSTOMER).drop("customer_uid")
             products = with_key(products, DIM_PRODUCT).drop("product_uid")
-        return cls(lookup(sales, customers, BY_CUSTOMER), products)
+        return cls(lookup(sales, customers, BY_CUSTOMER, "left"), products)
+
 
+@contextmanager
+def parents_of(
+    source: Branches, lines: DataFrame, *links: DataFrame, tie_breakers: Sequence[str] = ()
+) -> Iterator[Branches]:
+    """``source`` with only about those sales, customers and products that a small batch needs.
+
+    Of a row's versions, the last by ``modified_date`` and then ``tie_breakers`` is taken. Local
+    ids mostly count up, so the batch's ids rule out most of each table before it is read.
+    """
+    with ExitStack() as tables:
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, without any columns that were added to it."""
-    delivered = SALE_ITEM.as_delivered().columns
-    return lines.selectExpr(*(column for column in delivered if column in lines.columns)).distinct()
+        def referred_to(parent: Table, *children: DataFrame) -> DataFrame:
+            key = ("branch_key", f"{parent.name}_id AS id")
+            ids = union_all(rows.selectExpr(*key) for rows in children)
+            near = narrow_to(prune_to(source[parent], ids, "id"), ids, ROW_KEY)
+            latest = first_per_key(near, ROW_KEY, [*map(F.desc, ("modified_date", *tie_breakers))])
+            return tables.enter_context(temporary_table(latest))
+
+        def sales_and_customers() -> tuple[DataFrame, DataFrame]:
+            sales = referred_to(SALE, lines)
+            return sales, referred_to(CUSTOMER, sales)
+
+        (sales, customers), products = run_together(
+            lines.sparkSession, sales_and_customers, lambda: referred_to(PRODUCT, lines, *links)
+        )
+        yield source.replace(sale=sales, customer=customers, product=products)
 
 
 def sale_lines(lines: DataFrame, parents: LineParents) -> DataFrame:
-    """The distinct lines whose parents all exist, with the parents' columns."""
-    with_product = lookup(distinct_lines(lines), parents.products, BY_PRODUCT)
+    """Those of some distinct lines whose sale and product exist, with these parents' columns."""
+    with_product = lookup(lines.drop("source_system"), parents.products, BY_PRODUCT)
     return lookup(with_product, parents.sales, BY_SALE)
 
 
 def select_facts(
     lines: DataFrame, parents: LineParents, precedence: Sequence[str] = ROW_KEY
 ) -> DataFrame:
-    """One eligible line per uid, with its parents' columns and its ``line_total``."""
+    """One eligible line per uid, with its parents' columns and its ``line_total``.
+
+    Only the lines whose uid repeats are shuffled to drop copies and to choose among rivals.
+    """
+    parents = parents._replace(sales=parents.sales.where("has_customer").drop("has_customer"))
     sound = lines.where(" AND ".join(check.condition for check in LINE_CHECKS))
-    facts = first_per_key(sale_lines(sound, parents), ["sale_item_uid"], precedence)
-    return facts.withColumn("line_total", line_total())
+    flagged = flag_repeats(sound.drop("source_system"), _UID, "has_rivals")
+    alone = sale_lines(flagged.where("NOT has_rivals"), parents)
+    rivals = sale_lines(flagged.where("has_rivals").distinct(), parents)
+    facts = alone.union(first_per_key(rivals, _UID, precedence))
+    return facts.drop("has_rivals").withColumn("line_total", line_total())
 
 
 def branch_facts(registered: Branches) -> DataFrame:
@@ -91,35 +127,55 @@ def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """The lines that are not stored yet; ``uid_taken`` marks those whose uid another line holds."""
     holders = stored_facts.selectExpr("sale_item_uid", "(branch_key, source_id AS id) AS _holder")
     return (
-        lookup(distinct_lines(lines), holders, ["sale_item_uid"], "left")
+        lookup(lines.select(*SALE_ITEM.as_delivered().columns).distinct(), holders, _UID, "left")
         .where("NOT (_holder <=> (branch_key, id))")
         .withColumn("uid_taken", F.isnotnull("_holder"))
         .drop("_holder")
     )
 
 
-def explain_skipped(lines: DataFrame, kept: DataFrame, branches: Branches) -> DataFrame:
-    """The distinct lines whose ``(branch_key, id)`` is not in ``kept``, each with a ``reason``.
+def judge_lines(pending: DataFrame, parents: LineParents) -> DataFrame:
+    """Each distinct line with its parents' columns and, unless it is eligible, a ``reason``.
 
-    Starting from what was kept means that no line can go missing unexplained.
+    Store the result: both ``facts_among`` and ``skipped_among`` read it, and between them account
+    for every line.
     """
-    lines = lines.select(*SALE_ITEM.as_delivered().columns)
-    examined = rows_with_keys(lines, missing_ids(lines, kept, ROW_KEY))
-    for parent, on, evidence in (
-        (SALE, BY_SALE, "customer_id"),
-        (CUSTOMER, BY_CUSTOMER, "true AS _customer"),
-        (PRODUCT, BY_PRODUCT, "true AS _product"),
-    ):
-        examined = lookup(examined, branches.as_parent(parent, evidence), on, "left")
+    flagged = flag_repeats(pending.drop("source_system"), _UID, "has_rivals")
+    lines = flagged.where("NOT has_rivals").union(flagged.where("has_rivals").distinct())
+    products = parents.products.selectExpr("*", "true AS has_product")
+    lines = lookup(lines, products, BY_PRODUCT, "left")
+    lines = lookup(lines, parents.sales.selectExpr("*", "true AS has_sale"), BY_SALE, "left")
     reason = """CASE
         WHEN (quantity > 0) IS NOT TRUE THEN 'bad_quantity'
         WHEN (unit_price >= 0) IS NOT TRUE THEN 'bad_price'
-        WHEN customer_id IS NULL THEN 'missing_sale'
-        WHEN _customer IS NULL THEN 'missing_customer'
-        WHEN _product IS NULL THEN 'missing_product'
-        ELSE 'duplicate_uid'
+        WHEN has_sale IS NULL THEN 'missing_sale'
+        WHEN has_customer IS NULL THEN 'missing_customer'
+        WHEN has_product IS NULL THEN 'missing_product'
+        WHEN uid_taken THEN 'duplicate_uid'
     END"""
-    return conform(examined.withColumn("reason", F.expr(reason)), SKIPPED_LINE)
+    judged = lines.withColumn("reason", F.expr(reason))
+    return judged.drop("has_sale", "has_customer", "has_product", "uid_taken")
+
+
+def facts_among(judged: DataFrame, precedence: Sequence[str] = ROW_KEY) -> DataFrame:
+    """The first eligible line of each uid."""
+    eligible = judged.where("reason IS NULL")
+    winners = first_per_key(eligible.where("has_rivals"), _UID, precedence)
+    return eligible.where("NOT has_rivals").union(winners)
+
+
+def skipped_among(judged: DataFrame, precedence: Sequence[str] = ROW_KEY) -> DataFrame:
+    """All other lines, each with its ``reason``."""
+    rivals = judged.where("reason IS NULL AND has_rivals")
+    losers = rivals.join(first_per_key(rivals, _UID, precedence), list(ROW_KEY), "left_anti")
+    losers = losers.withColumn("reason", F.lit("duplicate_uid"))
+    return conform(judged.where("reason IS NOT NULL").unionByName(losers), SKIPPED_LINE)
+
+
+def waiting_lines(skipped: DataFrame) -> DataFrame:
+    """The lines that lacked a parent when they were last set aside; some may be stored by now."""
+    latest = first_per_key(skipped, ROW_KEY, [F.desc("load_run"), F.desc("modified_date")])
+    return latest.where(F.col("reason").isin(*WAITING_REASONS))
 
 
 def skipped_by_full_load(branches: Branches, registry: DataFrame) -> DataFrame:
@@ -128,5 +184,7 @@ def skipped_by_full_load(branches: Branches, registry: DataFrame) -> DataFrame:
     keys = broadcast_if_small(registry.select("branch_key"))
     unread = lookup(branches[SALE_ITEM], keys, ["branch_key"], "left_anti").distinct()
     unread = conform(unread.withColumn("reason", F.lit("unregistered_branch")), SKIPPED_LINE)
-    facts = branch_facts(registered)
-    return unread.union(explain_skipped(registered[SALE_ITEM], facts, registered))
+    lines = registered[SALE_ITEM].withColumn("uid_taken", F.lit(False))
+    judged = judge_lines(lines, LineParents.of(registered))
+    doubtful = scratch_table(judged.where("reason IS NOT NULL OR has_rivals"))
+    return unread.union(skipped_among(doubtful))

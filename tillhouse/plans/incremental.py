@@ -10,15 +10,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.branch import ROW_KEY, SALE, SALE_ITEM
+from tillhouse.functions.dates import instant
+from tillhouse.model.branch import CATEGORY, PRODUCT_CATEGORY, ROW_KEY, SALE_ITEM
 from tillhouse.model.star import SKIPPED_LINE, SKIPPED_LINK
 from tillhouse.model.table import Table
-from tillhouse.operators.joins import narrow_to
-from tillhouse.operators.sets import first_per_key
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sets import first_per_key, union_all
 from tillhouse.plans.capture import DEFAULT_OVERLAP, ChangeCapture
-from tillhouse.plans.facts import WAITING_REASONS
+from tillhouse.plans.facts import parents_of, waiting_lines
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import scratch_table
 from tillhouse.sources.branches import Branches
 
@@ -32,46 +34,45 @@ def load_changes(
 ) -> LoadRun:
     """Pull the registered branches' changed rows and store what is new or could finally be placed.
 
-    The marks move last, so a run that fails is simply made up for by the next.
+    The marks move last, so a run that fails is simply made up for by the next. Rows dated after
+    ``now`` are loaded but move no mark; one wrong clock would otherwise hide all later changes.
     """
     capture = ChangeCapture(warehouse.spark, f"{warehouse.root}/capture")
-    previous = capture.committed.value()
-    run = LoadRun(warehouse, now, small_batch=previous > 0)
+    is_first = not capture.committed.value()
+    run = LoadRun(warehouse, now, small_batch=not is_first)
     registry = run.register(registry)
 
     changed = capture.extract(source.registered_in(registry), run.number, overlap)
-    if previous:
-        offered = _with_waiting_rows(changed, warehouse, previous)
-        known = _known_parents(capture, offered[SALE_ITEM])
-        run.load(offered.registered_in(registry), known.registered_in(registry))
-    else:
+    if is_first:
         run.load(changed.registered_in(registry))
-    capture.commit(changed, run.number)
+    else:
+        offered, history = _with_waiting_rows(changed, warehouse), capture.history()
+        newest_first = [F.desc("modified_date"), F.desc("load_run")]
+        history = history.replace(category=first_per_key(history[CATEGORY], ROW_KEY, newest_first))
+        children = offered[SALE_ITEM], offered[PRODUCT_CATEGORY]
+        with parents_of(history, *children, tie_breakers=["load_run"]) as known:
+            run.load(offered.registered_in(registry), known.registered_in(registry))
+    capture.commit(changed.where(F.col("modified_date") <= instant(now)), run.number)
     return run
 
 
-def _with_waiting_rows(changed: Branches, warehouse: Warehouse, previous_run: int) -> Branches:
-    """Add what the previous run set aside for want of a parent, unless it was pulled again."""
-    skipped_lines = warehouse.tables[SKIPPED_LINE].read_run(previous_run)
-    waiting = {
-        "sale_item": skipped_lines.where(F.col("reason").isin(*WAITING_REASONS)),
-        "product_category": warehouse.tables[SKIPPED_LINK].read_run(previous_run),
-    }
+def _with_waiting_rows(changed: Branches, warehouse: Warehouse) -> Branches:
+    """Add the rows set aside whose parent may just have come, unless they were pulled again."""
 
-    def offered(table: Table) -> DataFrame:
+    def offered(table: Table, waiting: DataFrame, *in_any_case: DataFrame) -> DataFrame:
+        due = [
+            lookup(waiting, changed.as_parent(key.parent), ["branch_key", key.column], "left_semi")
+            for key in table.foreign_keys
+        ]
         rows = changed[table]
-        if table.name not in waiting:
-            return rows
-        unchanged = waiting[table.name].join(rows, list(ROW_KEY), "left_anti")
-        return rows.unionByName(unchanged.select(*rows.columns))
-
-    return Branches(offered)
-
+        retried = union_all([*due, *in_any_case]).join(rows, list(ROW_KEY), "left_anti")
+        return scratch_table(rows.union(retried.select(*rows.columns).distinct()))
 
-def _known_parents(capture: ChangeCapture, lines: DataFrame) -> Branches:
-    """The latest version of every parent pulled so far; sales are narrowed to ``lines``."""
-    history = capture.history()
-    newest_first = [F.desc("modified_date"), F.desc("load_run")]
-    sales = narrow_to(history[SALE], lines.selectExpr("branch_key", "sale_id AS id"), ROW_KEY)
-    latest = Branches(lambda table: first_per_key(history[table], ROW_KEY, newest_first))
-    return latest.replace(sale=scratch_table(first_per_key(sales, ROW_KEY, newest_first)))
+    lines = waiting_lines(warehouse.read(SKIPPED_LINE))
+    links = first_per_key(warehouse.read(SKIPPED_LINK), ROW_KEY, [F.desc("load_run")])
+    all_lines, all_links = run_together(
+        warehouse.spark,
+        lambda: offered(SALE_ITEM, lines, lines.where("reason = 'missing_customer'")),
+        lambda: offered(PRODUCT_CATEGORY, links),
+    )
+    return changed.replace(sale_item=all_lines, product_category=all_links)

@@ -5,7 +5,7 @@ they point at. So a load can be repeated, or restarted after a crash at any poin
 never meet an orphan. If two loads overlap, the earlier one stops.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from functools import partial
@@ -21,7 +21,6 @@ from tillhouse.model.star import (
     DIM_DATE,
     DIM_PRODUCT,
     DIM_PRODUCT_CATEGORY,
-    DIM_SALE,
     FACT_SALES,
     SKIPPED_LINE,
     SKIPPED_LINK,
@@ -29,9 +28,9 @@ from tillhouse.model.star import (
 )
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
-from tillhouse.operators.integrity import require_none, violations
-from tillhouse.operators.joins import narrow_to
-from tillhouse.operators.ordered import Numbered, number_rows
+from tillhouse.operators.integrity import require_sound
+from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.pruning import prune_to
 from tillhouse.operators.sets import insertable
 from tillhouse.plans.dimensions import (
     DIMENSION_SOURCES,
@@ -39,11 +38,18 @@ from tillhouse.plans.dimensions import (
     product_category_pairs,
     sale_days,
 )
-from tillhouse.plans.facts import LineParents, explain_skipped, pending_lines, select_facts
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.facts import (
+    LineParents,
+    facts_among,
+    judge_lines,
+    pending_lines,
+    skipped_among,
+)
+from tillhouse.plans.warehouse import INDEXED_COLUMNS, Warehouse
 from tillhouse.runtime.concurrency import map_together, run_together
 from tillhouse.runtime.scratch import temporary_table
 from tillhouse.sources.branches import Branches, read_branches, read_registry
+from tillhouse.sources.jdbc import BranchDatabase, fetch_databases
 from tillhouse.sources.stored import OverlappingRunError
 
 _SET_ASIDE_BY = {SKIPPED_LINE: FACT_SALES, SKIPPED_LINK: DIM_PRODUCT_CATEGORY}
@@ -54,7 +60,7 @@ class LoadRun:
 
     It fills ``tables`` and whatever they depend on. ``added`` counts the rows stored per table.
     ``small_batch`` says that few rows are offered next to those stored; it changes no result, but
-    spares shuffling the stored tables.
+    spares scanning the stored tables.
     """
 
     def __init__(
@@ -99,7 +105,7 @@ class LoadRun:
                 self._append(table, self._unseen_days(offered[SALE]))
             else:
                 rows = self._unseen(table, offered_rows(offered, table), ROW_KEY)
-                self._append_any(table, self._numbered(table, rows, ROW_KEY))
+                self._append_numbered(table, rows, ROW_KEY)
 
         wanted = [table for table in (*DIMENSION_SOURCES, DIM_DATE) if table in self.tables]
         map_together(self.warehouse.spark, load_dimension, wanted)
@@ -109,47 +115,39 @@ class LoadRun:
         table, pairs = DIM_PRODUCT_CATEGORY, product_category_pairs(links, known)
         keyed = self._with_key(self._with_key(pairs, DIM_PRODUCT), DIM_CATEGORY)
         keyed = keyed.withColumnRenamed("uid_product_category", "source_uid")
-        self._append_any(table, self._numbered(table, self._unseen(table, keyed, ROW_KEY), ROW_KEY))
+        self._append_numbered(table, self._unseen(table, keyed, ROW_KEY), ROW_KEY)
         if SKIPPED_LINK in self.tables:
             orphans = pairs.where("product_uid IS NULL OR category_uid IS NULL")
             self._set_aside(SKIPPED_LINK, orphans)
 
-    def load_lines(self, lines: DataFrame, known: Branches) -> None:
+    def load_lines(
+        self, lines: DataFrame, known: Branches, precedence: Sequence[str] = ROW_KEY
+    ) -> None:
         """Store the new facts, and set aside every line that is neither stored now nor already."""
-        with self._pending(lines) as pending:
-            facts = self._new_facts(pending, LineParents.of(known, self._with_key), ROW_KEY)
-
-            def set_aside_the_rest() -> None:
-                if SKIPPED_LINE in self.tables:
-                    kept = facts.rows.selectExpr("branch_key", "source_id AS id")
-                    self._set_aside(SKIPPED_LINE, explain_skipped(pending, kept, known))
-
-            store = partial(self._append_any, FACT_SALES, facts)
-            run_together(self.warehouse.spark, store, set_aside_the_rest)
-
-    def load_facts(self, lines: DataFrame, parents: LineParents, precedence: Sequence[str]) -> None:
-        """Store the new facts among ``lines``, given parents that already have their keys."""
-        with self._pending(lines) as pending:
-            self._append_any(FACT_SALES, self._new_facts(pending, parents, precedence))
+        parents = LineParents.of(known, self._with_key)
+        with (
+            self._pending(lines) as pending,
+            temporary_table(judge_lines(pending, parents)) as judged,
+        ):
+            steps = [partial(self._store_facts, facts_among(judged, precedence))]
+            if SKIPPED_LINE in self.tables:
+                skipped = skipped_among(judged, precedence)
+                steps.append(partial(self._set_aside, SKIPPED_LINE, skipped))
+            run_together(self.warehouse.spark, *steps)
 
     def _pending(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
         """The lines not stored yet, written out so that the stored facts are searched only once."""
         if self.warehouse.tables[FACT_SALES].is_empty():
             return nullcontext(lines.withColumn("uid_taken", F.lit(False)))
-        stored = self.warehouse.read(FACT_SALES)
-        if self.small_batch:
-            stored = narrow_to(stored, lines, ["sale_item_uid"])
+        stored = self.warehouse.holders(FACT_SALES, lines, self.small_batch)
         return temporary_table(pending_lines(lines, stored))
 
     def _with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
-        grows_with_facts = dimension is DIM_SALE
-        return self.warehouse.with_key(rows, dimension, few=self.small_batch and grows_with_facts)
+        return self.warehouse.with_key(rows, dimension, self.small_batch)
 
-    def _new_facts(
-        self, pending: DataFrame, parents: LineParents, precedence: Sequence[str]
-    ) -> Numbered:
+    def _store_facts(self, lines: DataFrame) -> None:
         day = utc_day("sale_date")
-        facts = select_facts(pending.where("NOT uid_taken"), parents, precedence).withColumns(
+        facts = lines.withColumns(
             {
                 "sale_date_key": date_key(day),
                 "sale_quarter": quarter_key(day),
@@ -158,34 +156,41 @@ class LoadRun:
             }
         )
         # Numbering by date leaves the rows laid out as period filters want them stored.
-        return self._numbered(FACT_SALES, facts, ["sale_date", "sale_item_uid"])
+        self._append_numbered(FACT_SALES, facts, ["sale_date", "sale_item_uid"])
 
     def _unseen(self, table: Table, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         keys = [key.columns for key in table.unique]
         if table.primary_key in rows.columns:
             keys.insert(0, (table.primary_key,))
-        return insertable(rows, self.warehouse.read(table), keys, precedence, self.small_batch)
+        stored = self.warehouse.holders(table, rows, self.small_batch)
+        needs_narrowing = self.small_batch and table is DIM_PRODUCT_CATEGORY
+        return insertable(rows, stored, keys, precedence, few=needs_narrowing)
 
     def _unseen_days(self, sales: DataFrame) -> DataFrame:
         return sale_days(sales).join(self.warehouse.read(DIM_DATE), "full_date", "left_anti")
 
-    def _numbered(self, table: Table, rows: DataFrame, order_by: Sequence[str]) -> Numbered:
-        """The rows with the table's next surrogate keys."""
+    def _append_numbered(self, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
+        """Store the rows, if there are any, with the table's next surrogate keys."""
         needed = [column for column in rows.columns if column in (*table.columns, *order_by)]
         highest = self.warehouse.tables[table].highest_key()
-        return number_rows(rows.selectExpr(*needed), order_by, table.primary_key, highest)
-
-    def _append_any(self, table: Table, numbered: Numbered) -> None:
+        numbered = number_rows(rows.selectExpr(*needed), order_by, table.primary_key, highest)
         if numbered.size:
-            self._append(table, numbered.rows)
+            self._append(table, numbered.rows, numbered.numbers(highest))
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
+    def _append(self, table: Table, rows: DataFrame, keys: range | None = None) -> None:
         def audit(written: DataFrame) -> None:
-            require_none(violations(written, table, self.warehouse.read))
+            require_sound(written, table, partial(self._parents_near, written))
             self._require_sole_writer(table)
 
-        target = self.warehouse.tables[table]
-        self.added[table.name] = target.append(conform(rows, table, self.now), self.number, audit)
+        target, rows = self.warehouse.tables[table], conform(rows, table, self.now)
+        self.added[table.name] = target.append(rows, self.number, audit, keys)
+
+    def _parents_near(self, rows: DataFrame, dimension: Table) -> DataFrame:
+        """A dimension is stored in the order of its keys, so a small batch needs little of it."""
+        stored = self.warehouse.read(dimension)
+        if self.small_batch and dimension in INDEXED_COLUMNS:
+            return prune_to(stored, rows, dimension.primary_key)
+        return stored
 
     def _require_sole_writer(self, table: Table) -> None:
         """Two overlapping runs would both find the same rows missing and store them twice."""
@@ -194,7 +199,25 @@ class LoadRun:
             raise OverlappingRunError(f"another load is writing to {self.warehouse.root}")
 
     def _set_aside(self, table: Table, rows: DataFrame) -> None:
-        self.added[table.name] = self.warehouse.tables[table].append(rows, self.number)
+        """List the rows, unless an earlier run has listed them just so."""
+        target = self.warehouse.tables[table]
+        if not target.is_empty():
+            listed = prune_to(target.read(), rows, "id") if self.small_batch else target.read()
+            rows = rows.select(*table.columns).subtract(listed.select(*table.columns))
+        self.added[table.name] = target.append(rows.sortWithinPartitions("id"), self.number)
+
+
+def load_branches(
+    warehouse: Warehouse,
+    registry: DataFrame,
+    branches: Branches,
+    now: datetime,
+    tables: Iterable[Table] = WAREHOUSE_TABLES,
+) -> LoadRun:
+    """Read every registered branch in full and store what the warehouse lacks."""
+    run = LoadRun(warehouse, now, tables)
+    run.load(branches.registered_in(run.register(registry)))
+    return run
 
 
 def load_warehouse(
@@ -204,11 +227,17 @@ def load_warehouse(
     now: datetime,
     tables: Iterable[Table] = WAREHOUSE_TABLES,
 ) -> LoadRun:
-    """Read every registered branch in full and store what the warehouse lacks."""
-    run = LoadRun(Warehouse(spark, warehouse_dir), now, tables)
-    registry = run.register(read_registry(spark, source_dir))
-    run.load(read_branches(spark, source_dir).registered_in(registry))
-    return run
+    """A full load from a folder of extracts."""
+    registry, branches = read_registry(spark, source_dir), read_branches(spark, source_dir)
+    return load_branches(Warehouse(spark, warehouse_dir), registry, branches, now, tables)
+
+
+def load_from_databases(
+    registry: DataFrame, connect: Callable[[str], BranchDatabase], warehouse_dir: str, now: datetime
+) -> LoadRun:
+    """A full load from the branches' databases, which finds a row however old its timestamp."""
+    warehouse = Warehouse(registry.sparkSession, warehouse_dir)
+    return load_branches(warehouse, registry, fetch_databases(registry, connect), now)
 
 
 def onboard_branches(

@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_revenue, line_total, revenue
 from tillhouse.model.branch import SALE_ITEM
 from tillhouse.model.star import DIM_BRANCH
 from tillhouse.operators.sets import union_all
-from tillhouse.plans.load import load_warehouse
+from tillhouse.plans.load import load_branches
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime.scratch import checkpoint
-from tillhouse.sources.branches import read_branches
+from tillhouse.sources.branches import Branches
 
 
 class ReconciliationError(RuntimeError):
@@ -21,13 +21,14 @@ class ReconciliationError(RuntimeError):
 
 
 def load_all_layers(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, mart_dir: str, now: datetime
+    registry: DataFrame, branches: Branches, warehouse_dir: str, mart_dir: str, now: datetime
 ) -> DataFrame:
     """Load the warehouse, then bring the week calendar and the mart up to it, then reconcile."""
-    warehouse = load_warehouse(spark, source_dir, warehouse_dir, now).warehouse
-    mart = Mart(spark, mart_dir)
+    spark = registry.sparkSession
+    warehouse, mart = Warehouse(spark, warehouse_dir), Mart(spark, mart_dir)
+    load_branches(warehouse, registry, branches, now)
     mart.catch_up(warehouse, now)
-    return reconcile(read_branches(spark, source_dir)[SALE_ITEM], warehouse, mart)
+    return reconcile(branches[SALE_ITEM], warehouse, mart)
 
 
 def reconcile(lines: DataFrame, warehouse: Warehouse, mart: Mart) -> DataFrame:

@@ -104,7 +104,8 @@ def load_warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run branches to warehouse to mart and compare each branch's revenue in the three."""
     folder = scratch_folder(spark, "layers")
-    return load_all_layers(spark, data_dir, f"{folder}/warehouse", f"{folder}/mart", NOW)
+    registry, branches = read_registry(spark, data_dir), read_branches(spark, data_dir)
+    return load_all_layers(registry, branches, f"{folder}/warehouse", f"{folder}/mart", NOW)
 
 
 def onboard_branch(

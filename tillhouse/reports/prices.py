@@ -69,7 +69,8 @@ def lines_at_list_price(branches: Branches, feed: DataFrame) -> DataFrame:
     parents = LineParents(
         branches.as_parent(SALE, "sale_date"), branches.as_parent(PRODUCT, "sku", "price")
     )
-    lines = sale_lines(branches[SALE_ITEM].drop("sale_item_uid", "modified_date"), parents)
+    lines = branches[SALE_ITEM].drop("sale_item_uid", "modified_date").distinct()
+    lines = sale_lines(lines, parents)
     lines = lines.select(*ROW_KEY, "sku", "sale_date", "price", "quantity", "unit_price")
     notices = valid_notices(feed).drop("product_name").distinct()
     priced = as_of_join(lines, notices, BY_SKU, "sale_date", ["id"], NOTICE_ORDER, "notice")
