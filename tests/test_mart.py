@@ -9,9 +9,12 @@ from tests.deliveries import EAST, WEST, at
 from tillhouse.model.branch import SALE_ITEM
 from tillhouse.model.period import Period
 from tillhouse.model.star import FACT_SALES, WEEKLY_GRAIN
+from tillhouse.operators.integrity import ConstraintError
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.mart import Mart
+from tillhouse.plans.mart_audit import audit_mart
 from tillhouse.plans.reconcile import ReconciliationError, reconcile
+from tillhouse.plans.reversals import Reversals
 from tillhouse.queries.common import NOW
 from tillhouse.sources.branches import read_branches
 
@@ -72,4 +75,33 @@ def test_a_late_line_fails_reconciliation_until_its_week_alone_is_rebuilt(
     assert {path.parent.name for path in touched} == {"week_key=202252"}
     *old, new = rows_of(mart.sales.read(), "weekly_sale_key", *WEEKLY_GRAIN)
     assert old == keys and new[1:] == (202252, WEST, 3)
+    assert rows_of(mart.sales.read([202252]), "last_update") == [(NOW,), (LATER,)]
     assert rows_of(reconcile(lines, warehouse, mart), "skipped_revenue") == [(0,), (0,)]
+
+
+def test_the_audit_finds_a_duplicate_row_and_a_refresh_refuses_it(mart, loaded_shops, tmp_path):
+    assert all(found.isEmpty() for found in audit_mart(mart, loaded_shops, f"{tmp_path}/sound"))
+    (file,) = files_of(f"{mart.sales.folder.path}/week_key=202252")
+    shutil.copy(file, file.with_name("copied-by-mistake.parquet"))
+    before = files_of(mart.sales.folder.path)
+
+    findings, violations = audit_mart(mart, loaded_shops, f"{tmp_path}/damaged")
+    assert rows_of(findings) == [(202252, WEST, "west milk", "duplicate", 2, 320, 160)]
+    assert rows_of(violations, "rule") == [("weekly_sale_key_unique",)]
+    with pytest.raises(ConstraintError, match="weekly_sale_key_unique"):
+        mart.refresh(loaded_shops.facts(), LATER, NEW_YEAR)
+    assert files_of(mart.sales.folder.path) == before
+
+
+def test_a_vanished_line_is_reversed_once_and_leaves_the_facts_alone(spark, warehouse, shops_dir):
+    branches, before = read_branches(spark, shops_dir), files_of(warehouse.root)
+    lines = branches[SALE_ITEM].where("sale_item_uid NOT IN ('w2a', 'e1a')")
+    remaining = branches.replace(sale_item=lines)
+    reversals = Reversals(warehouse)
+    assert [reversals.reverse_vanished(remaining, LATER) for _ in range(2)] == [2, 0]
+    assert before.items() <= files_of(warehouse.root).items()
+    figures = "week_key", "branch_key", "net_quantity", "net_revenue", "net_sales"
+    assert rows_of(reversals.net_sales.read(), *figures) == [
+        (202301, WEST, 4, 210, 2),
+        (202301, EAST, 0, 0, 0),
+    ]

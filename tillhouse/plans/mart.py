@@ -1,20 +1,24 @@
 """The weekly mart: what each branch sold of each product in each ISO week.
 
 Reports read it instead of the facts. It is partitioned by week, and a refresh rebuilds whole
-weeks for all branches from the facts, so repeating one, also after a crash, is harmless.
+weeks for all branches from the facts, so repeating one, also after a crash, is harmless. Rows
+that break a rule of their table are refused before any of them is published.
 """
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_day, week_attributes, week_key, week_start
+from tillhouse.functions.dates import instant, utc_day, week_attributes, week_key, week_start
 from tillhouse.functions.money import revenue
 from tillhouse.model.period import Period
 from tillhouse.model.star import DIM_WEEK, FACT_SALES, FACT_WEEKLY_SALES, WEEKLY_GRAIN
 from tillhouse.operators.conform import conform
+from tillhouse.operators.integrity import require_sound
+from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.warehouse import Warehouse, sold_in
 from tillhouse.runtime.concurrency import run_together
@@ -39,33 +43,51 @@ class Mart:
     def extend_calendar(self, period: Period, now: datetime) -> int:
         """Store the period's weeks that the calendar lacks, and return how many there were."""
         missing = iso_weeks(self.spark, period).join(self.weeks.read(), "week_key", "left_anti")
-        return self.weeks.append(conform(missing, DIM_WEEK, now))
+        audit = partial(require_sound, table=DIM_WEEK)
+        return self.weeks.append(conform(missing, DIM_WEEK, now), audit=audit)
 
     def refresh(self, facts: DataFrame, now: datetime, period: Period | None = None) -> int:
         """Rebuild the weeks that touch the period, by default all that have facts."""
         return self.rebuild_weeks(facts, period.mondays() if period else weeks_of(facts), now)
 
     def catch_up(self, warehouse: Warehouse, now: datetime) -> int:
-        """Rebuild just the weeks that have gained facts since the last call, however old."""
+        """Update just the weeks that have gained facts since the last call, however old."""
         last_run = warehouse.tables[FACT_SALES].last_run()
         facts = warehouse.facts()
         gained = facts.where(F.col("load_run") > self._caught_up_to.value())
-        written = self.rebuild_weeks(facts, weeks_of(gained), now)
+        written = self.rebuild_weeks(facts, weeks_of(gained), now, gained)
         self._caught_up_to.advance_to(last_run)
         return written
 
-    def rebuild_weeks(self, facts: DataFrame, mondays: Sequence[date], now: datetime) -> int:
+    def rebuild_weeks(
+        self,
+        facts: DataFrame,
+        mondays: Sequence[date],
+        now: datetime,
+        gained: DataFrame | None = None,
+    ) -> int:
         """Replace the weeks that start on ``mondays`` and return the number of rows written.
 
-        A row that was there keeps its key. Keys for the others are reserved before the write, so
-        none is ever handed out twice.
+        If these weeks are stored and have only ``gained`` some facts, just the rows that those fall
+        in are added up again. A row that was there keeps its key. Keys for the others are reserved
+        before the write, so none is ever handed out twice.
         """
         if not mondays:
             return 0
-        stored = self.sales.read(_week_number(monday) for monday in mondays)
-        stored_keys = stored.selectExpr(*WEEKLY_GRAIN, "weekly_sale_key AS _stored_key")
-        totals = weekly_sales(sold_in(facts, *_as_periods(mondays)))
-        totals = totals.join(stored_keys, list(WEEKLY_GRAIN), "left")
+        weeks = [_week_number(monday) for monday in mondays]
+        stored, facts = self.sales.read(weeks), with_week(sold_in_weeks(facts, mondays))
+        untouched = stored.limit(0)
+        if gained is not None and self.sales.has(weeks):
+            touched = with_week(gained).select(*WEEKLY_GRAIN).distinct()
+            facts = narrow_to(facts, touched, WEEKLY_GRAIN)
+            facts = lookup(facts, touched, WEEKLY_GRAIN, "left_semi")
+            untouched = stored.join(touched, list(WEEKLY_GRAIN), "left_anti")
+        totals = (
+            weekly_sales(facts)
+            .withColumn("last_update", instant(now))
+            .join(stored.select(*WEEKLY_GRAIN, "weekly_sale_key"), list(WEEKLY_GRAIN), "left")
+            .unionByName(untouched)
+        )
         highest = self._highest_key.value()
         (rows, size), _ = run_together(
             self.spark,
@@ -74,13 +96,19 @@ class Mart:
         )
         self._highest_key.reserve(size, after=highest)
 
-        rows = rows.withColumn("weekly_sale_key", F.coalesce("_stored_key", "_new_key"))
+        rows = rows.withColumn("weekly_sale_key", F.coalesce("weekly_sale_key", "_new_key"))
+        rows = conform(rows, FACT_WEEKLY_SALES, now)
+        require_sound(rows, FACT_WEEKLY_SALES)
         if size <= SMALL_REFRESH_ROWS:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "week_key")
-        self.sales.replace(conform(rows, FACT_WEEKLY_SALES, now))
+        self.sales.replace(rows)
         return size
 
 
+def with_week(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("week_key", week_key(utc_day("sale_date")))
+
+
 def iso_weeks(spark: SparkSession, period: Period) -> DataFrame:
     """The week dimension's columns for every ISO week that touches the period."""
     mondays = period.mondays()
@@ -95,15 +123,18 @@ def weekly_sales(facts: DataFrame) -> DataFrame:
     A product scanned twice in a sale counts as one sale. Categories stay out: a product can have
     several, which would count its revenue twice.
     """
-    return facts.groupBy(
-        week_key(utc_day("sale_date")).alias("week_key"), "branch_key", "product_key"
-    ).agg(
+    cells = with_week(facts).groupBy(*WEEKLY_GRAIN)
+    return cells.agg(
         F.sum("quantity").alias("total_quantity"),
         revenue().alias("total_revenue"),
         F.count_distinct("sale_key").alias("sales_count"),
     )
 
 
+def sold_in_weeks(facts: DataFrame, mondays: Sequence[date]) -> DataFrame:
+    return sold_in(facts, *_as_periods(mondays))
+
+
 def weeks_of(facts: DataFrame) -> list[date]:
     """The Mondays of the weeks that hold any of the facts; the calendar bounds their number."""
     mondays = facts.select(week_start(utc_day("sale_date"))).distinct()
@@ -121,7 +152,7 @@ def restate_closed_weeks(
     mondays = [monday for monday in gained if monday + timedelta(weeks=1) <= closed_by]
     mart.rebuild_weeks(facts, mondays, now)
     sales = (
-        sold_in(facts, *_as_periods(mondays))
+        sold_in_weeks(facts, mondays)
         .groupBy(week_key(utc_day("sale_date")).alias("week_key"), "branch_key", "sale_key")
         .agg(
             F.count_if(is_new).alias("new_facts"),
