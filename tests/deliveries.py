@@ -63,7 +63,8 @@ def write_delivery(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write all twelve tables, those not given as empty. Values are in declared order."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in TABLES.items():
-        pq.write_table(arrow_table(table.ddl, tables.get(name, [])), folder / f"{name}.parquet")
+        rows = arrow_table(table.ddl, tables.get(name, []))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=10_000)
     return str(folder)
 
 

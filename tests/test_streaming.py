@@ -1,5 +1,6 @@
 """Streams must give the same result however they are cut, stopped or made to repeat a batch."""
 
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ from tests.comparison import assert_matches, files_of, rows_of, run_sql, table_o
 from tests.deliveries import WEST, at
 from tillhouse.model.branch import SALE, SALE_ITEM
 from tillhouse.model.feeds import PRODUCT_FEED, TILL_RECEIPT
+from tillhouse.model.star import SKIPPED_LINE
 from tillhouse.model.table import Field, Table
 from tillhouse.plans.mart import Mart
 from tillhouse.queries.common import NOW
@@ -70,7 +72,7 @@ def test_a_crash_between_facts_and_mart_loses_and_doubles_nothing(
 ):
     mart = Mart(spark, str(tmp_path / "mart"))
     registry, branches = read_registry(spark, shops_dir), read_branches(spark, shops_dir)
-    job = FactStream(warehouse, registry, branches, lambda: NOW, mart)
+    job = FactStream(warehouse, registry, lambda: branches, lambda: NOW, mart)
     lines = [
         (9, WEST, 2, 1, 10, "1", "new", at("2025-01-01")),
         (8, WEST, 2, 1, 99, "1", "new", at("2025-01-02")),
@@ -89,6 +91,21 @@ def test_a_crash_between_facts_and_mart_loses_and_doubles_nothing(
     assert rows_of(week, "total_quantity", "sales_count") == [(15, 2)]
 
 
+def test_a_line_waits_for_its_header_while_the_stream_runs(spark, warehouse, shops_dir, deliver):
+    source, now = shops_dir, NOW
+    registry = read_registry(spark, source)
+    job = FactStream(warehouse, registry, lambda: read_branches(spark, source), lambda: now)
+
+    def store(*line):
+        job.store(table_of(spark, SALE_ITEM.as_delivered().ddl, [line]))
+
+    store(6, WEST, 6, 1, 1, "1", "before its header", NOW)
+    assert rows_of(warehouse.read(SKIPPED_LINE), "id", "reason") == [(6, "missing_sale")]
+    source, now = deliver(branch_sale=[(6, WEST, 1, NOW, "0", "w6", NOW)]), NOW + timedelta(hours=1)
+    store(7, WEST, 6, 1, 1, "1", "after its header", NOW)
+    assert rows_of(warehouse.facts().where("sale_uid = 'w6'"), "source_id") == [(6,), (7,)]
+
+
 def test_a_late_sale_joins_two_visits_and_a_resent_one_counts_once(spark, tmp_path):
     job = CustomerVisits(spark, str(tmp_path))
 
@@ -121,29 +138,58 @@ def test_receipts_a_day_off_either_way_count_and_others_are_set_aside(spread_spa
         (WEST, at("2025-03-09 12:00"), 1, 1, 1),
         (WEST, at("2025-03-11 12:00"), 1, 0, 0),
     ]
-    assert rows_of(spread_spark.read.parquet(job.set_aside_dir), "receipt_id", "reason") == [
+    assert rows_of(job.set_aside.read(), "receipt_id", "reason") == [
         (2, "dated_ahead"),
         (3, "missing_sale_date"),
         (5, "overdue"),
     ]
 
 
-def test_waiting_rows_match_across_restarts_and_are_then_forgotten(spread_spark, tmp_path):
-    job = LineMatcher(spread_spark, str(tmp_path / "job"), salts=2)
-
-    def run(lines, sales):
-        lines = [(n, WEST, sale, 1, 1, "1", f"l{n}", at(time)) for n, sale, time in lines]
-        sales = [(n, WEST, 1, NOW, "0", f"s{n}", at(time)) for n, time in sales]
-        inbox = tmp_path / "inbox"
-        streams = [arrive(spread_spark, inbox, *new) for new in ((SALE_ITEM, lines), (SALE, sales))]
-        (query,) = job.start(*streams)
-        await_all([query])
-        operators = query.lastProgress.stateOperators
-        return {operator.operatorName: operator.numRowsTotal for operator in operators}
+def test_receipts_count_at_any_date_and_in_any_order(spark, tmp_path):
+    job = ReceiptIntake(spark, str(tmp_path))
+    recent = (1, WEST, 1, NOW, NOW, None)
+    reset_clock = [
+        (2, WEST, 1, at("1970-01-01 00:00"), at("1970-01-01 00:05"), None),
+        (3, WEST, 1, at("1969-12-31 23:30"), at("1969-12-31 23:35"), None),
+        (4, WEST, 1, None, at("1969-12-31 23:35"), None),
+    ]
+    batches = [[recent], [*reset_clock, recent], [(5, *recent[1:]), *reset_clock]]
+    for batch_id in (0, 1, 2, 2):
+        job.store(table_of(spark, TILL_RECEIPT.ddl, batches[batch_id]), batch_id)
+    assert rows_of(job.counts.read(), "hour_start", "receipts") == [
+        (at("1969-12-31 23:00"), 1),
+        (at("1970-01-01 00:00"), 1),
+        (NOW, 2),
+    ]
+    assert rows_of(job.set_aside.read(), "receipt_id") == [(4,)]
 
+
+def match(job, lines, sales):
+    """Deliver lines as ``(id, sale, time)`` and headers as ``(id, time)``, and catch up."""
+    lines = [(n, WEST, sale, 1, 1, "1", f"l{n}", at(time)) for n, sale, time in lines]
+    sales = [(n, WEST, 1, NOW, "0", f"s{n}", at(time)) for n, time in sales]
+    arrivals = (SALE_ITEM, lines), (SALE, sales)
+    await_all(job.start(*(arrive(job.spark, f"{job.root}/inbox", *new) for new in arrivals)))
+
+
+def test_waiting_rows_match_across_restarts_and_are_then_forgotten(spread_spark, tmp_path):
+    job = LineMatcher(spread_spark, str(tmp_path), disorder=timedelta(hours=1))
     # The session's clocks go forward in the night between these two days.
-    run([(1, 1, "2024-03-09 12:00"), (2, 1, "2024-03-09 11:59:59")], [(7, "2024-03-09 12:00")])
-    state = run([(3, 8, "2024-06-01")], [(1, "2024-03-10 12:00")] * 2 + [(9, "2024-06-01")])
+    match(job, [(1, 1, "2024-03-09 12:00"), (2, 1, "2024-03-09 11:59:59")], [(7, "2024-03-09")])
+    match(job, [(3, 8, "2024-06-01")], [(1, "2024-03-10 12:00")] * 2)
+    match(job, [], [(9, "2024-06-01")])
+    assert [rows_of(job.waiting(table), "id") for table in (SALE_ITEM, SALE)] == [[(3,)], [(9,)]]
+
+    match(job, [(4, 7, "2024-03-09")], [])
     assert rows_of(job.read(), "id", "sale_uid", "line_came_first") == [(1, "s1", True)]
-    newest_line, newest_header_per_salt = 1, 2
-    assert state["symmetricHashJoin"] == newest_line + newest_header_per_salt
+    late = rows_of(job.late_rows.read(), "table_name", "id", "reason")
+    assert late == [("sale_item", 4, "too_late")]
+
+
+def test_lines_match_at_any_date_and_weeks_out_of_order(spark, tmp_path):
+    job = LineMatcher(spark, str(tmp_path))
+    times = dict(enumerate(["1969-12-31 23:30", "1970-01-01", "2024-05-01", "2999-01-01"], 1))
+    match(job, [(n, n, times[n]) for n in (1, 2, 4)], times.items())
+    match(job, [(5, 5, "2024-05-22")], [(5, "2024-05-22")])
+    match(job, [(3, 3, "2024-05-01 02:00"), (5, 5, "2024-05-22")], [])
+    assert rows_of(job.read(), "id") == [(n,) for n in range(1, 6)] and job.late_rows.is_empty()

@@ -1,5 +1,7 @@
 """The streaming jobs, backfilled from a delivery: stopped and resumed after each part of it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.branch import SALE, SALE_ITEM
@@ -10,6 +12,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW, empty_warehouse
 from tillhouse.queries.mart import MART_GRAIN, MART_MEASURES
 from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.session import stateful_session
 from tillhouse.sources.branches import read_branches, read_registry
 from tillhouse.sources.files import read_table
 from tillhouse.streaming.facts import FactStream
@@ -62,10 +65,16 @@ def stream_match_lines_to_sales(spark: SparkSession, data_dir: str) -> DataFrame
     return job.read()
 
 
-def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each branch's price list from a stream of notices that arrive out of order."""
+def stream_current_prices(
+    spark: SparkSession, data_dir: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Maintain each branch's price list from a stream of notices that arrive out of order.
+
+    Its state is kept in ``state_partitions``, by default one per core.
+    """
+    session = stateful_session(spark, state_partitions or spark.sparkContext.defaultParallelism)
     job = PriceList(spark, scratch_folder(spark, "prices"))
-    feed = {PRODUCT_FEED: read_table(spark, data_dir, PRODUCT_FEED)}
+    feed = {PRODUCT_FEED: read_table(session, data_dir, PRODUCT_FEED)}
     replay(feed, "change_id", scratch_folder(spark, "inbox"), job.start)
     return job.prices.read()
 
@@ -79,8 +88,8 @@ def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed_warehouse(spark: SparkSession, data_dir: str, mart: Mart | None = None) -> Warehouse:
-    registry, branches = read_registry(spark, data_dir), read_branches(spark, data_dir)
+    registry, branches = read_registry(spark, data_dir), partial(read_branches, spark, data_dir)
     job = FactStream(empty_warehouse(spark), registry, branches, lambda: NOW, mart)
-    lines = {SALE_ITEM: branches[SALE_ITEM]}
+    lines = {SALE_ITEM: branches()[SALE_ITEM]}
     replay(lines, "modified_date", scratch_folder(spark, "inbox"), job.start)
     return job.warehouse

@@ -7,7 +7,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_SETTINGS = {
+    # Keeps a stream's state on disk rather than on the heap, and saves only its changes per batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
+    **STATE_SETTINGS,
     # Adaptive execution splits the hot partitions of a join; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,6 +42,17 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def stateful_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session of its own for a stream with state, whose partitions are fixed for good."""
+    session = spark.newSession()
+    settings = spark.conf.getAll.items()
+    inherited = {name: value for name, value in settings if spark.conf.isModifiable(name)}
+    own = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": state_partitions}
+    for name, value in (inherited | own).items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,29 +1,52 @@
-"""Drop rows that a stream delivers more than once."""
+"""Remember a stream's rows, to drop copies of them and to find them again by their time."""
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import micros
+from tillhouse.model.table import Table
+from tillhouse.operators.pruning import Cover
+from tillhouse.operators.sets import first_per_key
+from tillhouse.sources.stored import AppendOnlyTable
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str], time: str, disorder: timedelta) -> DataFrame:
-    """Each key once, with a watermark that trails the event ``time`` by ``disorder``.
+class Span(NamedTuple):
+    """Bounds on the times in one batch, in microseconds."""
+
+    batch_id: int
+    first: int
+    last: int
 
-    Copies share their time, so a key is forgotten once the watermark has passed it. Unlike a batch
-    ``distinct``, streaming de-duplication has no map-side step and would send all copies of a row
-    to one task, so every Arrow batch is thinned before the shuffle.
-    """
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+class SeenRows:
+    """A stream's distinct rows, stored batch by batch and sorted by their column ``time``.
+
+    Copies share that time, so a batch is compared only with the stretches of time that it touches,
+    and batches that touch none are not even opened. Unlike with a watermark, no row is too late or
+    too old to be told from a copy, and copies are dropped before the shuffle.
+    """
 
-    return (
-        rows.mapInArrow(thinned, rows.schema)
-        .withWatermark(time, f"{micros(disorder)} microseconds")
-        .dropDuplicates([*key, time])
-    )
+    def __init__(self, spark: SparkSession, root: str, table: Table, time: str) -> None:
+        self.table, self.time = table, time
+        self._rows = AppendOnlyTable(spark, root, table)
+        self._spans = self._rows.folder / "_spans"
+
+    def admit(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, Cover]:
+        """Store a batch's unseen rows; return them, also in a replay, and cover their times."""
+        key, times = self.table.row_key, Cover.of_instants(rows, self.time)
+        if times.ranges and batch_id not in self._rows.runs():
+            (self._spans / f"{batch_id}_{times.ranges[0][0]}_{times.ranges[-1][1]}").create()
+            distinct = first_per_key(rows.select(*self.table.columns), key, [self.time])
+            unseen = distinct.join(self.within(times, before=batch_id), key, "left_anti")
+            self._rows.append(unseen.sortWithinPartitions(self.time), batch_id)
+        return self._rows.read_run(batch_id), times
+
+    def within(self, times: Cover, before: int) -> DataFrame:
+        """The rows with those times that came in batches before the given one."""
+        spans = self.spans(before)
+        batches = {span.batch_id for span in spans if times.meets(span.first, span.last)}
+        return self._rows.read_run(*batches).where(times.touches(self.time))
+
+    def spans(self, before: int) -> list[Span]:
+        spans = (Span(*map(int, name.split("_"))) for name in self._spans.names())
+        return [span for span in spans if span.batch_id < before]

@@ -1,24 +1,23 @@
 """Keep the fact table, and optionally the mart, up to date from a stream of sale lines."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.branch import BY_SALE, ROW_KEY
-from tillhouse.model.star import FACT_SALES
-from tillhouse.operators.joins import narrow_to
-from tillhouse.plans.facts import LineParents
+from tillhouse.model.branch import ROW_KEY, SALE_ITEM
+from tillhouse.model.star import FACT_SALES, SKIPPED_LINE
+from tillhouse.plans.facts import parents_of, waiting_lines
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.runtime.concurrency import run_together
-from tillhouse.runtime.scratch import scratch_table
+from tillhouse.runtime.scratch import temporary_table
 from tillhouse.sources.branches import Branches
 from tillhouse.streaming.sinks import start
 
 ARRIVAL_ORDER = ("modified_date", *ROW_KEY)
+RETRY_AFTER = timedelta(minutes=10)
 
 
 class FactStream:
@@ -28,26 +27,27 @@ class FactStream:
     late to be recognised and a replayed batch adds nothing. The mart tracks which facts it has
     seen, so a crash between the two writes is made good by the replay.
 
-    Lines whose parents are newer than the stream's start are left to the next batch load.
+    Each batch looks its parents up in the tables that ``open_branches`` returns at that moment. A
+    line that cannot be stored is set aside with a reason. If it lacks a parent, it is tried again
+    whenever the job is set up, and then after a batch at most once in ``retry_after``.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
         registry: DataFrame,
-        branches: Branches,
+        open_branches: Callable[[], Branches],
         clock: Callable[[], datetime],
         mart: Mart | None = None,
+        retry_after: timedelta = RETRY_AFTER,
     ) -> None:
-        """Load the dimensions from ``branches`` and resolve the lines' parents, once."""
-        self.warehouse, self.mart, self._clock = warehouse, mart, clock
+        """Load the dimensions in full, and then the lines that have been waiting for them."""
+        self.warehouse, self.mart = warehouse, mart
+        self._open_branches, self._clock, self._retry_after = open_branches, clock, retry_after
         run = LoadRun(warehouse, clock(), [FACT_SALES])
-        registered = branches.registered_in(run.register(registry))
-        run.load_dimensions(registered)
-        sales, products = LineParents.of(registered, warehouse.with_key)
-        self._sales, self._products = run_together(
-            warehouse.spark, lambda: scratch_table(sales), lambda: scratch_table(products)
-        )
+        self._registry = run.register(registry)
+        run.load_dimensions(self._registered())
+        self.retry()
 
     def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Store each batch of lines as one run of the load."""
@@ -55,10 +55,28 @@ class FactStream:
         return [start(writer, f"{self.warehouse.root}/_progress", every)]
 
     def store(self, lines: DataFrame) -> None:
-        """Append a batch's new facts and rebuild the mart's weeks that they fall in."""
+        """Append a batch's new facts and update the mart's rows that they fall in."""
+        self._load(lines)
+        if self._clock() >= self._next_retry:
+            self.retry()
+
+    def retry(self) -> None:
+        """Offer the lines that lacked a parent again."""
+        self._next_retry = self._clock() + self._retry_after
+        skipped = self.warehouse.tables[SKIPPED_LINE]
+        if not skipped.is_empty():
+            waiting = waiting_lines(skipped.read()).select(*SALE_ITEM.as_delivered().columns)
+            with temporary_table(waiting) as lines:
+                self._load(lines)
+
+    def _load(self, lines: DataFrame) -> None:
         now = self._clock()
-        parents = LineParents(narrow_to(self._sales, lines, BY_SALE), self._products)
-        run = LoadRun(self.warehouse, now, [FACT_SALES], small_batch=True)
-        run.load_facts(lines, parents, ARRIVAL_ORDER)
+        run = LoadRun(self.warehouse, now, [FACT_SALES, SKIPPED_LINE], small_batch=True)
+        with parents_of(self._registered(), lines) as parents:
+            run.load_dimensions(parents)
+            run.load_lines(lines, parents, ARRIVAL_ORDER)
         if self.mart:
             self.mart.catch_up(self.warehouse, now)
+
+    def _registered(self) -> Branches:
+        return self._open_branches().registered_in(self._registry)

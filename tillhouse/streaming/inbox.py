@@ -1,8 +1,8 @@
 """Folders that files arrive in, and the replay of stored tables into them."""
 
-import threading
+import math
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,24 @@ from tillhouse.runtime.concurrency import map_together
 from tillhouse.runtime.folders import Folder
 
 DEFAULT_DELIVERIES = 3
-CUT_ERROR = 0.01
-ROWS_PER_STATE_PARTITION = 1_000_000
+ROWS_PER_DELIVERY = 500_000_000
 
-_settings_lock = threading.Lock()
+CUT_ERROR = 0.03
+"""By this share of its size a delivery may be cut too early or too late."""
 
+BATCH_BYTES = 8 << 30
 
-def read_inbox(spark: SparkSession, inbox_dir: str, table: Table) -> DataFrame:
-    """The stream of Parquet files that appear under ``<inbox_dir>/<table>``."""
+
+def read_inbox(
+    spark: SparkSession, inbox_dir: str, table: Table, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The stream of Parquet files that appear under ``<inbox_dir>/<table>``.
+
+    A batch takes the oldest files up to ``batch_bytes``, so a backlog is worked off in steps.
+    """
     folder = Folder(spark, f"{inbox_dir}/{table.name}").create()
-    reader = spark.readStream.schema(table.as_delivered().ddl).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(table.as_delivered().ddl)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     return reader.parquet(folder.path)
 
 
@@ -39,8 +47,9 @@ def deliver_in_order(
     positions = union_all(rows.select(position.alias("position")) for rows in tables.values())
     spark = positions.sparkSession
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = positions.approxQuantile("position", shares, CUT_ERROR) if shares else []
-    delivery = sum(((position > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    cuts = positions.approxQuantile("position", shares, CUT_ERROR / deliveries) if shares else []
+    bounds = F.expr(f"array({', '.join(f'{cut}D' for cut in cuts)})").cast("array<double>")
+    delivery = F.size(F.filter(bounds, lambda cut: position > cut))
 
     with Folder(spark, inbox_dir).staging() as held:
 
@@ -64,17 +73,17 @@ def replay(
     start: Callable[..., Sequence[StreamingQuery]],
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> None:
-    """Backfill a streaming job from stored tables.
+    """Backfill a streaming job from stored tables, in ``deliveries`` or, if they are large, more.
 
     After each delivery, ``start`` is called with one stream per table, and the job resumes from
-    its saved progress, catches up and stops.
+    its saved progress, takes the delivery as one batch and stops. The batches are thus bounded, and
+    cut in the order of arrival rather than by files.
     """
     everything = union_all(rows.select(arrival) for rows in tables.values())
-    spark, size = everything.sparkSession, everything.count()
+    spark = everything.sparkSession
+    deliveries = max(deliveries, math.ceil(everything.count() / ROWS_PER_DELIVERY))
     for _ in deliver_in_order(tables, arrival, inbox_dir, deliveries):
-        with _partitions_for(spark, size):
-            queries = start(*(read_inbox(spark, inbox_dir, table) for table in tables))
-        await_all(queries)
+        await_all(start(*(read_inbox(spark, inbox_dir, table, sys.maxsize) for table in tables)))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -86,20 +95,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Give streams started in the block no more shuffle partitions than cores and rows call for.
-
-    Stateful streams are not coalesced adaptively, and every partition saves its state every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    needed = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
-    with _settings_lock:
-        configured = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(configured), needed))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, configured)

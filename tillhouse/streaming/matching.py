@@ -1,5 +1,8 @@
 """Match a stream of sale lines with a stream of sale headers, whichever comes first."""
 
+import sys
+import time
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import micros, micros_between
 from tillhouse.functions.money import line_total
-from tillhouse.model.branch import LINE_TOTAL, ROW_KEY
+from tillhouse.model.branch import BY_SALE, LINE_TOTAL, ROW_KEY, SALE, SALE_ITEM
 from tillhouse.model.table import Field, Table
-from tillhouse.streaming.copies import drop_copies
-from tillhouse.streaming.sinks import start
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.pruning import Cover
+from tillhouse.operators.sets import union_all
+from tillhouse.runtime.concurrency import run_together
+from tillhouse.sources.stored import AppendOnlyTable
+from tillhouse.streaming.copies import SeenRows
+from tillhouse.streaming.sinks import append_once, start
 
 MATCH_WITHIN = timedelta(hours=24)
+DEFAULT_DISORDER = timedelta(weeks=8)
 
-# Spark adds whole days on the session's clock, on which a day may be up to two hours short.
-CLOCK_CHANGE = timedelta(hours=2)
+_EARLIEST = -sys.maxsize
 
 MATCHED_LINE = Table(
     "matched_line",
@@ -33,63 +41,100 @@ MATCHED_LINE = Table(
     scope=("branch_key",),
 )
 
+LATE_ROW = replace(
+    MATCHED_LINE,
+    name="late_row",
+    fields=(
+        Field("table_name", "string"),
+        *map(SALE.field, (*ROW_KEY, "modified_date")),
+        Field("reason", "string"),
+    ),
+)
+
 
 class LineMatcher:
     """Joins lines to headers that were changed within a day of them, and then forgets both.
 
-    Both streams must come in order of ``modified_date``, give or take ``disorder``. Streaming joins
-    are not split adaptively, so a sale's lines are spread over ``salts`` keys and its header is
-    kept under each. That number cannot change once the job has saved progress.
+    A row may arrive up to ``disorder`` behind the slower of the two streams. One that is later
+    still is listed in ``late_rows``, since its partners have been forgotten.
+
+    Waiting rows lie in files and each batch is an ordinary join, so a sale with very many lines is
+    split over as many tasks as it needs, which Spark's streaming join would not do.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        disorder: timedelta = timedelta(hours=1),
-        salts: int = 4,
+        self, spark: SparkSession, root: str, disorder: timedelta = DEFAULT_DISORDER
     ) -> None:
-        self.spark, self.root = spark, root
-        self._output_dir = f"{root}/{MATCHED_LINE.name}"
-        self._disorder, self._salts = disorder, salts
+        self.spark, self.root, self._disorder = spark, root, disorder
+        self.late_rows = AppendOnlyTable(spark, root, LATE_ROW)
+        self._matched = AppendOnlyTable(spark, root, MATCHED_LINE)
+        self._seen = {
+            table: SeenRows(spark, f"{root}/waiting", table.as_delivered(), "modified_date")
+            for table in (SALE_ITEM, SALE)
+        }
 
     def read(self) -> DataFrame:
         """The lines matched so far."""
-        return self.spark.read.schema(MATCHED_LINE.ddl).parquet(self._output_dir)
+        return self._matched.read().drop("load_run")
+
+    def waiting(self, table: Table) -> DataFrame:
+        """The lines or headers that a row still to come could match. No others are read again."""
+        reachable = Cover(((self._cutoff(sys.maxsize), sys.maxsize),), of_times=True)
+        return self._seen[table].within(reachable.widened(MATCH_WITHIN), before=sys.maxsize)
 
     def start(
         self, lines: DataFrame, sales: DataFrame, every: str | None = None
     ) -> list[StreamingQuery]:
         """Append every line to the output as soon as its header is there."""
-        lines = lines.select(*ROW_KEY, "sale_id", "modified_date", line_total().alias("line_total"))
-        lines = self._once(lines).selectExpr("*", f"pmod(hash(id), {self._salts}) AS salt")
-        sales = self._once(sales.drop("in_total")).selectExpr(
-            "branch_key AS sale_branch_key",
-            "id AS header_id",
-            "modified_date AS sale_modified",
-            "sale_uid",
-            "customer_id",
-            "sale_date",
-            f"explode(sequence(0, {self._salts - 1})) AS sale_salt",
+        streams = {SALE_ITEM: lines, SALE: sales}
+        both = union_all(
+            rows.withColumn("table_name", F.lit(table.name)) for table, rows in streams.items()
         )
-        # The interval tells Spark when to forget a row; the elapsed time decides the match.
-        kept = f"INTERVAL {micros(MATCH_WITHIN + CLOCK_CHANGE)} MICROSECONDS"
-        same_sale = F.expr(
-            f"""branch_key = sale_branch_key AND sale_id = header_id AND salt = sale_salt
-            AND modified_date >= sale_modified - {kept}
-            AND modified_date <= sale_modified + {kept}"""
+        return [start(both.writeStream.foreachBatch(self.store), f"{self.root}/_progress", every)]
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Match a batch of lines and headers. All writes carry its id, so it can be replayed."""
+        is_late = F.unix_micros("modified_date") < self._cutoff(batch_id)
+
+        def admit(table: Table) -> tuple[DataFrame, Cover]:
+            own = rows.where((F.col("table_name") == table.name) & ~is_late)
+            return self._seen[table].admit(own, batch_id)
+
+        late = rows.where(is_late).withColumn("reason", F.lit("too_late"))
+        late = late.select(*LATE_ROW.columns).distinct()
+        (lines, line_times), (sales, sale_times), _ = run_together(
+            self.spark,
+            lambda: admit(SALE_ITEM),
+            lambda: admit(SALE),
+            lambda: append_once(self.late_rows, late, batch_id),
         )
-        lead = micros_between("modified_date", "sale_modified")
-        # Stated as an equality, so that Spark does not try to derive a second bound from it.
-        is_near = F.least(F.abs(lead), F.lit(micros(MATCH_WITHIN))) == F.abs(lead)
-        matched = (
-            lines.join(sales, same_sale)
-            .where(is_near)
-            .withColumn("line_came_first", lead > 0)
-            .select(*MATCHED_LINE.columns)
+        earlier_sales = self._seen[SALE].within(line_times.widened(MATCH_WITHIN), batch_id)
+        earlier_lines = self._seen[SALE_ITEM].within(sale_times.widened(MATCH_WITHIN), batch_id)
+        found = match_lines(lines, sales.union(earlier_sales))
+        found = found.union(match_lines(earlier_lines, sales))
+        append_once(self._matched, found, batch_id)
+
+    def _cutoff(self, batch_id: int) -> int:
+        """The time, in microseconds, before which a row of this batch is too late.
+
+        A stream has come as far as the start of its latest batch, unless that lies in the future.
+        So a few rows with a wrong clock make no others late.
+        """
+        now = time.time_ns() // 1000
+        progress = (
+            max([_EARLIEST, *(span.first for span in seen.spans(batch_id) if span.first <= now)])
+            for seen in self._seen.values()
         )
-        writer = matched.writeStream.format("parquet").option("path", self._output_dir)
-        return [start(writer, f"{self.root}/_progress", every)]
+        return max(min(progress) - micros(self._disorder), _EARLIEST)
+
 
-    def _once(self, rows: DataFrame) -> DataFrame:
-        return drop_copies(rows, ROW_KEY, "modified_date", self._disorder)
+def match_lines(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """The distinct lines with their headers, where the two were changed within a day."""
+    headers = sales.withColumnsRenamed({"id": "sale_id", "modified_date": "sale_modified"})
+    lead = micros_between("modified_date", "sale_modified")
+    return (
+        lookup(lines, headers, BY_SALE)
+        .where(F.abs(lead) <= micros(MATCH_WITHIN))
+        .withColumns({"line_total": line_total(), "line_came_first": lead > 0})
+        .select(*MATCHED_LINE.columns)
+    )

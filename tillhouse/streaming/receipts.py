@@ -1,5 +1,6 @@
 """Count incoming till receipts per branch and hour."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import micros, micros_between
+from tillhouse.model.feeds import TILL_RECEIPT
 from tillhouse.model.table import Field, Table
-from tillhouse.streaming.copies import drop_copies
-from tillhouse.streaming.sinks import UpsertTable, start
+from tillhouse.runtime.concurrency import run_together
+from tillhouse.sources.stored import AppendOnlyTable
+from tillhouse.streaming.copies import SeenRows
+from tillhouse.streaming.sinks import UpsertTable, append_once, start
 
+HOUR = timedelta(hours=1)
 OVERDUE_AFTER = timedelta(hours=24)
 DELAYED_AFTER = timedelta(minutes=10)
 
@@ -27,51 +32,62 @@ HOURLY_INTAKE = Table(
     scope=("branch_key",),
 )
 
+SET_ASIDE = replace(
+    TILL_RECEIPT, name="set_aside", fields=(*TILL_RECEIPT.fields, Field("reason", "string"))
+)
+
 
 class ReceiptIntake:
     """Hourly counts by time of sale, and the receipts that are left out of them.
 
-    Receipts must come in order of ``received_at``, give or take ``disorder``.
+    Receipts may come in any order and bear any date; each is either counted or set aside, once.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, disorder: timedelta = timedelta(hours=1)
-    ) -> None:
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
         self.counts = UpsertTable(spark, root, HOURLY_INTAKE)
-        self.set_aside_dir = f"{root}/set_aside"
-        self._disorder = disorder
+        self.set_aside = AppendOnlyTable(spark, root, SET_ASIDE)
+        self._seen = SeenRows(spark, f"{root}/seen", TILL_RECEIPT, "received_at")
 
     def start(self, receipts: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Upsert the hours that each batch touches into ``counts``, and set the rest aside."""
+        """Keep ``counts`` and ``set_aside`` up to date."""
+        writer = receipts.writeStream.foreachBatch(self.store)
+        return [start(writer, f"{self.root}/_progress", every)]
+
+    def store(self, receipts: DataFrame, batch_id: int) -> None:
+        """Add a batch to the hours it touches. All writes carry its id, so it can be replayed."""
+        fresh, times = self._seen.admit(receipts, batch_id)
         delay = micros_between("sale_date", "received_at")
         reason = (
             F.when(F.isnull("sale_date"), "missing_sale_date")
             .when(delay > micros(OVERDUE_AFTER), "overdue")
             .when(delay < -micros(OVERDUE_AFTER), "dated_ahead")
         )
-        judged = receipts.withColumn("reason", reason)
-        counts = self._hourly(judged.where("reason IS NULL")).writeStream.outputMode("update")
-        unusable = judged.where("reason IS NOT NULL")
-        unusable = drop_copies(unusable, ["receipt_id"], "received_at", self._disorder)
-        set_aside = unusable.writeStream.format("parquet").option("path", self.set_aside_dir)
-        return [
-            start(counts.foreachBatch(self.counts.upsert), f"{self.root}/_progress/counts", every),
-            start(set_aside, f"{self.root}/_progress/set_aside", every),
-        ]
-
-    def _hourly(self, receipts: DataFrame) -> DataFrame:
-        # One receipt may be dated a day ahead and the next a day back; neither may be dropped.
-        patience = 2 * OVERDUE_AFTER + self._disorder
-        is_delayed = micros_between("sale_date", "received_at") > micros(DELAYED_AFTER)
-        return (
-            drop_copies(receipts.drop("remark", "reason"), ["receipt_id"], "sale_date", patience)
-            .groupBy("branch_key", F.window("sale_date", "1 hour"))
-            .agg(
-                F.count("*").alias("receipts"),
-                F.count_if(F.isnull("customer_id")).alias("without_customer"),
-                F.count_if(is_delayed).alias("delayed"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-            .drop("window")
+        judged = fresh.withColumn("reason", reason)
+        hours = times.widened(OVERDUE_AFTER + HOUR).touches("hour_start")
+        stored = self.counts.read(lambda rows: rows.where(hours))
+        counts = _added(_hourly(judged.where("reason IS NULL")), stored)
+        run_together(
+            self.spark,
+            lambda: self.counts.upsert(counts, batch_id),
+            lambda: append_once(self.set_aside, judged.where("reason IS NOT NULL"), batch_id),
         )
+
+
+def _hourly(receipts: DataFrame) -> DataFrame:
+    moment = F.unix_micros("sale_date")
+    hour_start = F.timestamp_micros(moment - F.pmod(moment, F.lit(micros(HOUR))))
+    is_delayed = micros_between("sale_date", "received_at") > micros(DELAYED_AFTER)
+    return receipts.groupBy("branch_key", hour_start.alias("hour_start")).agg(
+        F.count("*").alias("receipts"),
+        F.count_if(F.isnull("customer_id")).alias("without_customer"),
+        F.count_if(is_delayed).alias("delayed"),
+    )
+
+
+def _added(counts: DataFrame, stored: DataFrame) -> DataFrame:
+    key = HOURLY_INTAKE.row_key
+    measures = [column for column in HOURLY_INTAKE.columns if column not in key]
+    joined = counts.join(stored.select(*key, F.struct(*measures).alias("stored")), key, "left")
+    sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in measures}
+    return joined.withColumns(sums).drop("stored")

@@ -20,6 +20,12 @@ def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> Str
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
+def append_once(table: AppendOnlyTable, rows: DataFrame, batch_id: int) -> None:
+    """Store a batch's rows, unless an earlier attempt at that batch has."""
+    if batch_id not in table.runs():
+        table.append(rows, batch_id)
+
+
 class UpsertTable:
     """A keyed table that a stream updates exactly once per batch.
 
@@ -51,7 +57,7 @@ class UpsertTable:
         if runs and len(runs) % BATCHES_PER_SNAPSHOT == 0:
             changes = changes.withColumn("load_run", F.lit(batch_id))
             changes = self._latest(union_all([self._live_versions(), changes]), batch_id)
-        self._versions.append(changes, batch_id)
+        self._versions.append(changes.sortWithinPartitions(self.table.primary_key), batch_id)
 
     def _live_versions(self) -> DataFrame:
         last_snapshot = max(self._versions.runs()[::BATCHES_PER_SNAPSHOT], default=0)

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.model.branch import BY_CUSTOMER, ROW_KEY, SALE
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.pruning import Cover
 from tillhouse.operators.sessions import as_spans, with_session_start
 from tillhouse.runtime.scratch import checkpoint
-from tillhouse.sources.stored import AppendOnlyTable
+from tillhouse.streaming.copies import SeenRows
 from tillhouse.streaming.sinks import UpsertTable, start
 
 VISIT_GAP = timedelta(minutes=30)
@@ -42,13 +43,13 @@ class CustomerVisits:
 
     Sales are entered up to years late, so no watermark could ever close a session window, and one
     would gather a walk-in customer's sales in a single task. Instead each batch is merged with the
-    stored visits of its own customers, which a late sale may extend or join.
+    stored visits of its own customers and times, which a late sale may extend or join.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = VISIT_GAP) -> None:
         self.root = root
         self.visits = UpsertTable(spark, root, VISIT)
-        self._seen = AppendOnlyTable(spark, root, SEEN_SALE)
+        self._seen = SeenRows(spark, root, SEEN_SALE, "modified_date")
         self._gap = gap
 
     def start(self, sales: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -57,10 +58,12 @@ class CustomerVisits:
 
     def store(self, sales: DataFrame, batch_id: int) -> None:
         """Merge a batch into the visits. Both writes carry its id, so it can be replayed."""
-        if batch_id not in self._seen.runs():
-            self._seen.append(self._unseen(sales.select(*SEEN_SALE.columns)), batch_id)
-        fresh = self._seen.read_run(batch_id)
-        stored = self.visits.read(lambda rows: narrow_to(rows, fresh, BY_CUSTOMER))
+        fresh, _ = self._seen.admit(sales, batch_id)
+        # A visit only grows and its deletion records its end, so if this picks one of its versions,
+        # it picks the latest too.
+        times = Cover.of_instants(fresh, "sale_date").widened(self._gap)
+        near = times.touches("visit_start", "visit_end")
+        stored = self.visits.read(lambda rows: narrow_to(rows.where(near), fresh, BY_CUSTOMER))
         spans = as_spans(fresh, BY_CUSTOMER, "sale_date", self._gap)
         spans = spans.selectExpr("*", "true AS is_new")
         spans = spans.union(stored.selectExpr("*", "false"))
@@ -75,11 +78,5 @@ class CustomerVisits:
         self.visits.upsert(
             visits.where("has_changed").drop("has_changed"),
             batch_id,
-            deleted=absorbed.selectExpr(*BY_CUSTOMER, "start AS visit_start"),
+            deleted=absorbed.selectExpr(*BY_CUSTOMER, "start AS visit_start", "end AS visit_end"),
         )
-
-    def _unseen(self, sales: DataFrame) -> DataFrame:
-        """Copies share their ``modified_date``, so sales older than the batch are not read."""
-        oldest = sales.agg(F.min(F.unix_micros("modified_date"))).first()[0] or 0
-        recent = self._seen.read().where(f"modified_date >= timestamp_micros({oldest})")
-        return sales.distinct().join(recent, list(ROW_KEY), "left_anti")
