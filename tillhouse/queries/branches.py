@@ -4,13 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model.branch import PRODUCT, ROW_KEY
+from tillhouse.model.branch import BRANCH_TABLES, LINE_TOTAL, PRODUCT, ROW_KEY
 from tillhouse.model.feeds import DELETE_REQUEST, PRODUCT_FEED, TILL_LINE, TILL_RECEIPT
+from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.sets import union_all
 from tillhouse.plans.catalogue import insert_products, merge_feed
 from tillhouse.plans.deletes import apply_deletes, blocked_targets, existing_targets
 from tillhouse.plans.draws import first_scans
 from tillhouse.plans.notices import BY_SKU, conform_notices
 from tillhouse.plans.posting import TILL_NAMESPACE, Postings, with_till_uids
+from tillhouse.plans.repair import repair_branches
+from tillhouse.plans.sync import sync_branches
 from tillhouse.plans.totals import recompute_totals
 from tillhouse.queries.common import NOW
 from tillhouse.runtime.scratch import scratch_folder
@@ -108,3 +112,24 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, DELETE_REQUEST)
     target = scratch_folder(spark, "branches")
     return apply_deletes(requests, read_branches(spark, data_dir), target)
+
+
+def repair_branch_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge duplicates, repoint their children and quarantine unsound rows; list what was done."""
+    return repair_branches(read_branches(spark, data_dir), scratch_folder(spark, "repaired"), NOW)
+
+
+def sync_branch_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update every shared uid to its newest version, and show each receiver as it was stored."""
+    target, key = scratch_folder(spark, "synced"), ["table_name", *ROW_KEY]
+    outcomes = sync_branches(read_branches(spark, data_dir), target, NOW)
+    synced = read_branches(spark, target)
+    rows = union_all(
+        synced[table].selectExpr("*", f"'{table.name}' AS table_name") for table in BRANCH_TABLES
+    )
+    return outcomes.join(narrow_to(rows, outcomes, key), key).selectExpr(
+        *outcomes.columns,
+        "coalesce(customer_name, product_name, category_name) AS name",
+        f"CAST(coalesce(price, in_total, {LINE_TOTAL.computed}) AS {LINE_TOTAL.type}) AS amount",
+        "modified_date",
+    )
