@@ -2,10 +2,11 @@ import json
 
 import pytest
 
-from tests.comparison import assert_matches, rows_of, run_sql
-from tests.databases import create_databases
+from tests.comparison import assert_matches, rows_of, run_sql, table_of
+from tests.databases import new_database
 from tests.deliveries import at
 from tillhouse.cli import Commands, main
+from tillhouse.model.branch import SALE_ITEM
 from tillhouse.plans.drills import changed_facts
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.warehouse import Warehouse
@@ -13,6 +14,7 @@ from tillhouse.queries.common import NOW
 from tillhouse.queries.index import all_queries
 from tillhouse.queries.sql import statement
 from tillhouse.reports.index import run_report
+from tillhouse.sources.jdbc import BranchDatabase
 
 
 @pytest.mark.parametrize("command", [name for name in vars(Commands) if name[0] != "_"])
@@ -43,12 +45,14 @@ def test_restored_branches_go_into_their_databases_and_load_again(
     spark, loaded_shops, shops_dir, tmp_path
 ):
     names = "shop_west", "shop_east"
-    url = create_databases(spark, *names)
+    url = new_database(spark)
     settings = tmp_path / "databases.json"
     settings.write_text(json.dumps(dict(url=url, schema="{database}", timestamps_as_text=True)))
     restored, reloaded = f"{tmp_path}/restored", Warehouse(spark, f"{tmp_path}/reloaded")
 
     main(["restore", loaded_shops.root, restored], spark)
+    for name in names:
+        main(["prepare", name, str(settings)], spark)
     for name in (*names, names[0]):
         main(["push", restored, loaded_shops.root, name, str(settings)], spark)
     with pytest.raises(FileExistsError):
@@ -59,6 +63,12 @@ def test_restored_branches_go_into_their_databases_and_load_again(
     assert changed_facts(loaded_shops, reloaded).isEmpty()
     assert rows_of(reloaded.facts(), "sale_date") == rows_of(loaded_shops.facts(), "sale_date")
 
+    west = BranchDatabase(url, names[0], timestamps_as_text=True)
+    long_ago = [(0, 0, 1, 1, 1, "1", "behind every mark", at("2020-01-01"))]
+    west.append(table_of(spark, SALE_ITEM.as_delivered().ddl, long_ago).drop("id"), SALE_ITEM)
+    main(["load", shops_dir, reloaded.root, "--databases", str(settings)], spark)
+    assert reloaded.facts().count() == loaded_shops.facts().count() + 1
+
 
 def test_a_mistyped_warehouse_does_not_pass_the_audit(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):

@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.branch import PRODUCT, SALE, SALE_ITEM
 from tillhouse.model.feeds import (
@@ -25,25 +26,33 @@ from tillhouse.model.feeds import (
 from tillhouse.model.period import Period
 from tillhouse.operators.integrity import require_none
 from tillhouse.plans.catalogue import merge_feed
+from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.controls import control_totals
 from tillhouse.plans.deletes import apply_deletes
 from tillhouse.plans.export import export_facts
-from tillhouse.plans.generate import Blueprint, generate_branches
+from tillhouse.plans.generate import STAPLES, Blueprint, generate_branches
 from tillhouse.plans.incremental import load_changes
-from tillhouse.plans.landing import land_extracts
-from tillhouse.plans.load import load_warehouse
+from tillhouse.plans.landing import land, land_extracts, manifest
+from tillhouse.plans.load import load_branches
 from tillhouse.plans.mart import Mart
+from tillhouse.plans.mart_audit import audit_mart
 from tillhouse.plans.posting import Postings
 from tillhouse.plans.reconcile import load_all_layers
+from tillhouse.plans.reopen import reopen_branch
+from tillhouse.plans.repair import repair_branches
 from tillhouse.plans.restore import restore_branches
+from tillhouse.plans.reversals import Reversals
+from tillhouse.plans.sync import sync_branches
 from tillhouse.plans.totals import recompute_totals
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.index import all_queries
 from tillhouse.reports.index import WAREHOUSE_REPORTS, run_report
+from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.runtime.session import build_session
-from tillhouse.sources.branches import read_branches, read_registry
+from tillhouse.sources.branches import Branches, read_branches, read_registry
 from tillhouse.sources.files import read_table, table_path
-from tillhouse.sources.jdbc import BranchDatabase, read_databases, write_database
+from tillhouse.sources.jdbc import BranchDatabase, fetch_databases, read_databases
+from tillhouse.sources.jdbc_schema import create_tables
 from tillhouse.streaming.facts import FactStream
 from tillhouse.streaming.inbox import await_all, read_inbox
 from tillhouse.streaming.matching import LineMatcher
@@ -71,6 +80,9 @@ ARGUMENTS = {
     "overlap": {"type": float, "help": "hours to reach back before the last change pulled"},
     "databases": {"help": "JSON file of connection settings; {database} stands for a branch's"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
+    "disorder": {"type": float, "help": "for matches, the hours by which a row may come late"},
+    "megabytes": {"type": int, "help": "the size that files are merged towards"},
+    "staples": {"nargs": "*", "help": "pieces of the names of everyday products"},
     "scale": {"type": float, "help": "size relative to the source"},
     "seed": {"type": int},
     "job": {"choices": STREAM_JOBS},
@@ -85,13 +97,18 @@ class Commands:
     def __init__(self, spark: SparkSession, clock: Callable[[], datetime]) -> None:
         self._spark, self._clock = spark, clock
 
-    def land(self, source: str, target: str) -> DataFrame:
-        """Check a delivery's schemas and store it as snapshots per branch."""
-        return land_extracts(self._spark, source, target)
+    def land(self, source: str, target: str, databases: str | None = None) -> DataFrame:
+        """Store a delivery, or what the branches' databases hold, as snapshots per branch."""
+        if not databases:
+            return land_extracts(self._spark, source, target)
+        registry, branches = self._in_full(source, databases)
+        return manifest(registry, branches, land(registry, branches, target))
 
-    def load(self, source: str, warehouse: str) -> DataFrame:
+    def load(self, source: str, warehouse: str, databases: str | None = None) -> DataFrame:
         """Read the registered branches in full and add what the warehouse lacks."""
-        return load_warehouse(self._spark, source, warehouse, self._clock()).warehouse.statistics()
+        stored = Warehouse(self._spark, warehouse)
+        load_branches(stored, *self._in_full(source, databases), self._clock())
+        return stored.statistics()
 
     def pull(
         self, source: str, warehouse: str, overlap: float = 24, databases: str | None = None
@@ -115,16 +132,35 @@ class Commands:
             written = weekly.catch_up(stored, self._clock())
         print(f"{written} mart rows written")
 
-    def nightly(self, source: str, warehouse: str, mart: str) -> DataFrame:
+    def nightly(
+        self, source: str, warehouse: str, mart: str, databases: str | None = None
+    ) -> DataFrame:
         """Load the warehouse, bring the mart up to date and reconcile the three layers."""
-        return load_all_layers(self._spark, source, warehouse, mart, self._clock())
+        return load_all_layers(*self._in_full(source, databases), warehouse, mart, self._clock())
 
-    def audit(self, warehouse: str) -> DataFrame:
-        """Check every stored row against the warehouse's rules, and fail on a breach."""
+    def audit(
+        self, warehouse: str, mart: str | None = None, target: str | None = None
+    ) -> DataFrame:
+        """Check the warehouse, and a mart against it, and fail on a breach of any rule."""
         stored = self._loaded(warehouse)
         require_none(stored.violations())
+        if mart:
+            folder = target or scratch_folder(self._spark, "audit")
+            for found in audit_mart(Mart(self._spark, mart), stored, folder):
+                require_none(found)
         return stored.statistics()
 
+    def compact(self, warehouse: str, megabytes: int = 128) -> None:
+        """Merge the small files that many loads have left, changing no row or key."""
+        for name, report in compact_warehouse(self._loaded(warehouse), megabytes << 20).items():
+            print(f"{name}: {report.files_before} files before, {report.files_after} after")
+
+    def reverse(self, source: str, warehouse: str, databases: str | None = None) -> None:
+        """Offset the facts whose lines the branches have deleted, and store net weekly figures."""
+        _, branches = self._in_full(source, databases)
+        count = Reversals(self._loaded(warehouse)).reverse_vanished(branches, self._clock())
+        print(f"{count} facts reversed")
+
     def restore(
         self, warehouse: str, target: str, branch: str | None = None, period: Period | None = None
     ) -> DataFrame:
@@ -133,10 +169,15 @@ class Commands:
         keys = _branch_keys(stored, branch)
         return control_totals(restore_branches(stored, target, self._clock(), period, keys))
 
-    def push(self, source: str, warehouse: str, branch: str, databases: str) -> None:
-        """Fill a branch's empty database with the tables that restore has written."""
+    def prepare(self, branch: str, databases: str) -> None:
+        """Create the six tables, with all their rules, in a branch's new database."""
+        create_tables(self._spark, _connector(databases)(branch))
+
+    def push(self, source: str, warehouse: str, branch: str, databases: str) -> DataFrame:
+        """Fill a branch's empty database with what restore has written; list the skus changed."""
         (key,) = _branch_keys(self._loaded(warehouse), branch)
-        write_database(read_branches(self._spark, source), key, _connector(databases)(branch))
+        restored = read_branches(self._spark, source).where(F.col("branch_key") == key)
+        return reopen_branch(restored, _connector(databases)(branch)).renamed
 
     def export(
         self, warehouse: str, target: str, period: Period, branch: str | None = None
@@ -173,10 +214,27 @@ class Commands:
         removed = apply_deletes(requests, read_branches(self._spark, source), target)
         return removed.groupBy("table_name").count()
 
-    def generate(self, source: str, target: str, scale: float = 1.0, seed: int = 0) -> DataFrame:
+    def repair(self, source: str, target: str) -> DataFrame:
+        """Write the branch tables with duplicates merged and unsound rows set aside."""
+        log = repair_branches(read_branches(self._spark, source), target, self._clock())
+        return log.groupBy("table_name", "action").count()
+
+    def sync(self, source: str, target: str) -> DataFrame:
+        """Write the branch tables with every shared uid updated to its newest version."""
+        log = sync_branches(read_branches(self._spark, source), target, self._clock())
+        return log.groupBy("table_name", "outcome").count()
+
+    def generate(
+        self,
+        source: str,
+        target: str,
+        scale: float = 1.0,
+        seed: int = 0,
+        staples: Sequence[str] = STAPLES,
+    ) -> DataFrame:
         """Write a synthetic chain, modelled on a real one, that is ready to be loaded."""
         spark = self._spark
-        blueprint = Blueprint.learned_from(read_branches(spark, source), scale)
+        blueprint = Blueprint.learned_from(read_branches(spark, source), scale, staples)
         rules = read_table(spark, source, CATEGORY_KEYWORD)
         generated = generate_branches(blueprint, rules, target, seed, self._clock())
         read_registry(spark, source).write.parquet(table_path(target, BRANCH_REGISTRY.name))
@@ -195,22 +253,39 @@ class Commands:
         job = FactStream(
             Warehouse(spark, warehouse),
             read_registry(spark, source),
-            read_branches(spark, source),
+            lambda: read_branches(spark, source),
             self._clock,
             Mart(spark, mart) if mart else None,
         )
         await_all(job.start(read_inbox(spark, inbox, SALE_ITEM), every))
 
-    def stream(self, job: str, inbox: str, target: str, every: str | None = None) -> None:
+    def stream(
+        self,
+        job: str,
+        inbox: str,
+        target: str,
+        every: str | None = None,
+        disorder: float | None = None,
+    ) -> None:
         """Run one of the other streaming jobs on arriving files."""
         job_type, tables = STREAM_JOBS[job]
+        if disorder is not None and job_type is not LineMatcher:
+            raise SystemExit(f"{job} takes rows however late they come")
+        settings = {} if disorder is None else {"disorder": timedelta(hours=disorder)}
         streams = [read_inbox(self._spark, inbox, table) for table in tables]
-        await_all(job_type(self._spark, target).start(*streams, every=every))
+        await_all(job_type(self._spark, target, **settings).start(*streams, every=every))
 
     def query(self, query_name: str, source: str) -> DataFrame:
         """Try any job, check or report on a delivery, keeping nothing but its result."""
         return all_queries()[query_name](self._spark, source)
 
+    def _in_full(self, source: str, databases: str | None) -> tuple[DataFrame, Branches]:
+        """The source's registry, and all rows from its extracts or else from the databases."""
+        registry = read_registry(self._spark, source)
+        if databases:
+            return registry, fetch_databases(registry, _connector(databases))
+        return registry, read_branches(self._spark, source)
+
     def _loaded(self, folder: str) -> Warehouse:
         """The warehouse in a folder. A mistyped path must not pass for an empty warehouse."""
         warehouse = Warehouse(self._spark, folder)
