@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.corpora import cluttered, in_order, lowered, odd_documents, words_of
+from tillhouse.llm import gram_counts
 from tillhouse.llm.backoff import END, BackoffAutomaton, list_grams
 from tillhouse.llm.lm_scoring import score_texts
 
@@ -41,8 +42,13 @@ def brute_force(rows, is_learned, order, smoothing):
         yield row[0], not is_learned(row), len(tokens) - 1, known, total, base, score
 
 
-@pytest.mark.parametrize("order, block_bytes", [(2, 1 << 20), (3, 300), (4, 2000)])
-def test_odd_rows_score_as_by_the_formula_however_they_fall_into_blocks(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, fan_out", [(2, 1 << 20, 8), (3, 300, 8), (4, 2000, 8), (3, 300, 2)]
+)
+def test_odd_rows_score_as_by_the_formula_with_any_blocks_and_relays(
+    spark, monkeypatch, order, block_bytes, fan_out
+):
+    monkeypatch.setattr(gram_counts, "FAN_OUT", fan_out)
     rows = odd_documents()
     scores = score_texts(cluttered(spark, rows), F.col("doc_id") % 4 != 1, order, 1.5, block_bytes)
     expected = brute_force(rows, lambda row: row[0] is not None and row[0] % 4 != 1, order, 1.5)

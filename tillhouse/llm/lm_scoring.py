@@ -1,61 +1,35 @@
 """Score texts with an n-gram model of the corpus itself, unpruned and at any size.
 
-The model is never in one place. Each block of texts sends its distinct n-grams, with their counts
-in its training texts, to the shards that own them. The shards add the counts up and send each
-block the totals that it asked for. From these the block builds the states and arcs that its texts
-can reach (see ``backoff``) and walks through them.
-
-Shards are ranges of hashes and a block mentions an n-gram once, so frequent words make no hot
-shard. Hashes travel as the compressed gaps of sorted lists.
+The model is never in one place. Each block of texts obtains the counts of its own n-grams in all
+training texts (see ``gram_counts``). From these it builds the states and arcs that its texts can
+reach (see ``backoff``) and walks through them.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.arrays import (
-    flat_lists,
-    lower_words,
-    offsets_of,
-    python_bytes,
-    run_bounds,
-    scramble,
-)
-from tillhouse.llm.backoff import END, BackoffAutomaton, list_grams
+from tillhouse.llm.arrays import flat_lists, lower_words, python_bytes, scramble
+from tillhouse.llm.backoff import END, BackoffAutomaton, Grams, list_grams
 from tillhouse.llm.batches import Batches, by_size, map_batches, map_groups
 from tillhouse.llm.documents import long_id, or_empty
+from tillhouse.llm.gram_counts import (
+    MESSAGES,
+    OWN_TEXTS,
+    CountExchange,
+    keys_in,
+    pack,
+    unpack,
+    values_in,
+)
 from tillhouse.runtime.session import shuffle_partitions
 
-KEYS_PER_SHARD = 2_000_000
-
-SPARE_HASH_BITS = 20
-"""Hashes of longer n-grams get so many bits more than it takes to number the corpus's tokens."""
-
-MIN_HASH_BITS = 48
-
-_TOKENS = 0
-"""In place of a length of n-grams, this marks the message that carries the block's own tokens."""
-
-_MESSAGES = pa.schema(
-    {
-        "block": pa.int64(),
-        "length": pa.int32(),
-        "shard": pa.int64(),
-        "keys": pa.binary(),
-        "values": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-        "learned": pa.list_(pa.bool_()),
-    }
-)
 _CENSUS = pa.schema({"words": pa.list_(pa.int64()), "tokens": pa.int64(), "trained": pa.int64()})
 _SCORES = pa.schema(
     {
@@ -89,6 +63,7 @@ def score_texts(
 
     A null or empty text is just the end token, and a long one is scored whole. Repeated rows count
     as often as they occur, and ids may be null. Without training texts all scores are 0.
+    Other columns are ignored, and an empty table gives no rows.
 
     Words are told apart by 64-bit hashes. Longer n-grams get hashes just wide enough that fewer
     than one in a million shares its count with another.
@@ -99,19 +74,11 @@ def score_texts(
         long_id(), or_empty(), F.coalesce(learn_from, F.lit(False)).alias("learned")
     )
     tokens, train_tokens, vocabulary = _census(texts, block_bytes)
-    model = _Model(
-        order,
-        smoothing,
-        block_bytes,
-        train_tokens,
-        vocabulary,
-        shards=max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / KEYS_PER_SHARD)),
-        hash_bits=min(64, max(MIN_HASH_BITS, tokens.bit_length() + SPARE_HASH_BITS)),
-    )
+    exchange = CountExchange.sized_for(tokens, shuffle_partitions(texts.sparkSession))
+    model = _Model(order, smoothing, block_bytes, train_tokens, vocabulary, exchange)
     # Sorting makes a retried task cut the same blocks, which answers to its first try rely on.
     ordered = texts.sortWithinPartitions(*texts.columns).withColumn("task", F.spark_partition_id())
-    questions = map_batches(ordered, model.ask, _MESSAGES)
-    answers = map_groups(questions, ["length", "shard"], _answer, _MESSAGES)
+    answers = exchange.answers(map_batches(ordered, model.ask, MESSAGES))
     return map_groups(answers, ["block"], model.score, _SCORES)
 
 
@@ -124,57 +91,24 @@ class _Model:
     block_bytes: int
     train_tokens: int
     vocabulary: int
-    shards: int
-    hash_bits: int
+    exchange: CountExchange
 
     def ask(self, batches: Batches) -> Batches:
         for number, batch in enumerate(by_size(batches, "text", self.block_bytes)):
             block = batch["task"][0].as_py() << 32 | number
             messages = [{"block": block, **message} for message in self._messages(block, batch)]
-            yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
-
-    def _messages(self, block: int, batch: pa.RecordBatch) -> Iterator[dict]:
-        tokens, word_hashes, learned = _tokenize(batch)
-        frequencies = np.bincount(tokens)
-        yield {
-            "length": _TOKENS,
-            "shard": block,
-            "keys": _pack(frequencies),
-            "values": _pack(np.argsort(_commonest_first(frequencies))[tokens]),
-            "doc_ids": batch["doc_id"].to_pylist(),
-            "learned": batch["learned"].to_pylist(),
-        }
-        hashes, bits = word_hashes, 64
-        for length, grams in enumerate(list_grams(tokens, self.order), 1):
-            if length > 1:
-                hashes = scramble(scramble(hashes)[grams.history] + word_hashes[grams.token])
-                bits = self.hash_bits
-            counts = np.bincount(grams.at[learned & (grams.at >= 0)], minlength=len(hashes))
-            rising = np.argsort(hashes)
-            keys, counts = hashes[rising] >> (64 - bits), counts[rising]
-            shards = (keys >> (bits - 32)) * self.shards >> 32
-            for start, end in pairwise(run_bounds(shards)):
-                yield {
-                    "length": length,
-                    "shard": int(shards[start]),
-                    "keys": _pack(np.diff(keys[start:end], prepend=np.uint64(0))),
-                    "values": _pack(counts[start:end]),
-                }
+            yield pa.RecordBatch.from_pylist(messages, MESSAGES)
 
     def score(self, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         own, *replies = (answers.filter(pc.field("length") == n) for n in range(self.order + 1))
-        tokens = _commonest_first(_unpack(own["keys"][0]))[_unpack(own["values"][0])]
-        word_hashes = np.concatenate([_unpack(gaps).cumsum() for gaps in replies[0]["keys"]])
-        hashes = word_hashes
+        tokens = _commonest_first(unpack(own["keys"][0]))[unpack(own["values"][0])]
+        word_hashes = np.concatenate(keys_in(replies[0]))
 
         levels, counts = [], []
-        for grams, reply in zip(list_grams(tokens, self.order), replies):
-            if levels:
-                hashes = scramble(scramble(hashes)[grams.history] + word_hashes[grams.token])
-            seen = np.zeros(len(hashes))
-            if len(hashes):
-                seen[np.argsort(hashes)] = np.concatenate([*map(_unpack, reply["values"])])
+        for (grams, hashes), reply in zip(self._hashed_grams(tokens, word_hashes), replies):
+            seen = np.empty(len(hashes))
+            seen[np.argsort(hashes)] = values_in(reply)
             levels.append(grams)
             counts.append(seen)
 
@@ -192,23 +126,29 @@ class _Model:
         ]
         return pa.table(columns, schema=_SCORES)
 
+    def _messages(self, block: int, batch: pa.RecordBatch) -> Iterator[dict]:
+        tokens, word_hashes, learned = _tokenize(batch)
+        frequencies = np.bincount(tokens)
+        yield {
+            "length": OWN_TEXTS,
+            "shard": block,
+            "keys": pack(frequencies),
+            "values": pack(np.argsort(_commonest_first(frequencies))[tokens]),
+            "doc_ids": batch["doc_id"].to_pylist(),
+            "learned": batch["learned"].to_pylist(),
+        }
+        for length, (grams, hashes) in enumerate(self._hashed_grams(tokens, word_hashes), 1):
+            counts = np.bincount(grams.at[learned & (grams.at >= 0)], minlength=len(hashes))
+            yield from self.exchange.questions(length, hashes, counts)
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Replace the counts in all questions to one shard by their totals."""
-    length = questions["length"][0].as_py()
-    if length == _TOKENS:
-        return questions
-    keys = [_unpack(gaps).cumsum() for gaps in questions["keys"]]
-    offsets = offsets_of([len(part) for part in keys])
-    _, grams = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(grams, np.concatenate([*map(_unpack, questions["values"])]))[grams]
-
-    answers = dict(zip(questions.column_names, questions.columns))
-    answers["values"] = [_pack(totals[start:end]) for start, end in pairwise(offsets)]
-    if length > 1:
-        # A block can work these out again from the hashes of its words.
-        answers["keys"] = pa.nulls(len(questions), pa.binary())
-    return pa.table(answers, schema=_MESSAGES)
+    def _hashed_grams(
+        self, tokens: np.ndarray, word_hashes: np.ndarray
+    ) -> Iterator[tuple[Grams, np.ndarray]]:
+        hashes = word_hashes
+        for length, grams in enumerate(list_grams(tokens, self.order), 1):
+            if length > 1:
+                hashes = scramble(scramble(hashes)[grams.history] + word_hashes[grams.token])
+            yield grams, hashes
 
 
 def _census(texts: DataFrame, block_bytes: int) -> tuple[int, int, int]:
@@ -245,21 +185,3 @@ def _tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _commonest_first(frequencies: np.ndarray) -> np.ndarray:
     """A block's tokens travel as their places in this order, which compress better."""
     return np.argsort(frequencies, kind="stable")[::-1].astype(np.int32)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress mostly small numbers byte plane by byte plane, each with a code of its own."""
-    width = max(1, math.ceil(int(numbers.max()).bit_length() / 8))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(width * len(numbers))
-    parts = [bytes([width])]
-    for plane in numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
-        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    data = packed.as_py()
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    numbers[:, : len(planes)] = planes.T
-    return numbers.view("<u8").ravel()
