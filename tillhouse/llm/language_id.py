@@ -145,7 +145,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Set ``lang_pred`` and its ``score``, from 0 to 1, by each row's whole ``text``.
 
     Columns of these names are replaced and all others kept. A null text or one without a letter is
-    ``und`` with a score of 0. A tie goes to the language that sorts first.
+    ``und`` with a score of 0. A tie goes to the language that sorts first. Each row is judged
+    on its own, so repeated rows fare alike and an empty table gives no rows.
     """
     guessed = _with_guess(documents, model)
     whole = F.col("whole").withField("lang_pred", F.col("guess.lang_pred"))

@@ -32,7 +32,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``(doc_id, n_lines, n_dropped, text)`` for every row of ``(doc_id, text)``.
 
-    ``keep_bitmaps`` says which lines go. The others are joined again unchanged.
+    ``keep_bitmaps`` says which lines go. The others are joined again unchanged, and repeated
+    rows fare alike. Other columns are ignored, and an empty table gives no rows.
     """
     return apply_bitmaps(documents, keep_bitmaps(documents, min_length, min_documents, keep))
 

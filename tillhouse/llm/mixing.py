@@ -111,7 +111,7 @@ def mix_sources(
 
     A null source is a source of its own, and one without a weight gives nothing. Null and wordless
     texts have size 0; long texts span many blocks. Repeated rows and rows with a null or shared id
-    are separate documents.
+    are separate documents. Other columns play no part, and an empty table gives an empty mix.
     """
     if min(max_epochs, block_tokens, shard_blocks) < 1 or min(share, 0, *weights.values()) < 0:
         raise ValueError("sizes must be positive, and share and weights must not be negative")

@@ -39,7 +39,7 @@ def find_near_duplicates(
     Exactly one row of each component is ``kept``, even if rows repeat: one with that id.
 
     Texts of any length are read whole. Null and wordless texts have the fingerprint zero and are
-    linked like any other.
+    linked like any other. Other columns are ignored, and an empty table gives no rows.
     """
     decisions = _decisions(documents, shingle_words, radius)
     return decisions.select("document.doc_id", "fingerprint", "component_id", "kept")

@@ -83,7 +83,7 @@ def write_packages(
     Of equal payloads with at least ``revisit_bytes``, the one with the largest id is a response and
     the others are revisits of it. Null html is an empty payload, and a long one is stored whole. A
     null id loses to any other, and a null or empty address becomes ``about:blank``. A repeated row
-    is the same record written again.
+    is the same record written again. Other columns are ignored; an empty table gives no package.
 
     Every attempt of a task writes under new names, and only those of the successful attempts reach
     the folder's manifest. So a lost executor leaves at most a file that nothing refers to.
