@@ -1,7 +1,10 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, whatever their names.
+
+In every stage, texts of any length are read whole, any column may be null, ids may repeat, and no
+documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +20,36 @@ from tillhouse.sources.files import table_path
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are not clearly in one of them."""
+    """Learn the labelled languages, and drop the documents that are not clearly in one of them.
+
+    Null, empty and letterless texts go, and so does everything if no document has a label. A row's
+    own label does not decide on it, and repeated rows fare alike.
+    """
     return drop_unidentified(docs, train_languages(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, the one with the largest id."""
+    """Keep one document of each text, the one with the largest id.
+
+    Null and empty texts are copies of each other. Of rows that tie, exactly one stays.
+    """
     return drop_exact_duplicates(docs, queries.COPY_TO_KEEP)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Null and wordless texts form one group. Of rows that tie, exactly one stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, cut and repeat documents until every source has its target number of words."""
+    """Drop, cut and repeat documents until every source has its target number of words.
+
+    A document that is taken twice appears twice under its id. Null and wordless texts go, a null
+    source is a source of its own, and repeated rows are separate documents.
+    """
     mixed = queries.training_mix(docs).texts()
     if "n_chars" not in docs.columns:
         return mixed
@@ -40,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, ids, n_tokens)`` for every row of the mix."""
+    """``(doc_id, ids, n_tokens)`` for every row, repeated or not; a null text has no ids."""
     encoded = encode_texts(docs, queries.training_vocabulary())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
