@@ -91,8 +91,9 @@ def _merge_one(tokens: list[int], height: int, ranks: PairRanks) -> list[int]:
         for position in (preceding[left], left, right):
             node = width + position
             tree[node] = leaf(position)
-            while node := node >> 1:
-                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            while node > 1 and tree[node >> 1] != (least := min(tree[node], tree[node ^ 1])):
+                node >>= 1
+                tree[node] = least
     return tokens
 
 
