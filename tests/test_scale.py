@@ -62,8 +62,9 @@ def test_a_hot_key_is_reduced_before_the_shuffle(hot_rows):
 
 def test_only_tables_that_were_counted_are_broadcast(skew_spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
-    for size, is_broadcast in ((10, True), (11, False)):
-        table = joins.broadcast_if_small(skew_spark.range(size))
+    monkeypatch.setattr(joins, "BROADCAST_TEXT_BYTES", 20)
+    for size, text, is_broadcast in ((10, "ab", True), (11, "", False), (10, "abc", False)):
+        table = joins.broadcast_if_small(skew_spark.range(size).withColumn("text", F.lit(text)))
         plan = final_plan(joins.lookup(skew_spark.range(99), table, ["id"]))
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
-"""The most rows of keys or other short values that are broadcast on request."""
+BROADCAST_ROWS, BROADCAST_TEXT_BYTES = 100_000, 32 << 20
+"""The most rows, and the most text in them, that are broadcast on request."""
 
 FILTER_WORDS = 1 << 21
 """The most 64-bit words in a Bloom filter; with ten million keys it lets about 1% of others by."""
@@ -35,7 +35,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Counting stops at the limit.
     """
-    return F.broadcast(table) if table.select().offset(BROADCAST_ROWS).isEmpty() else table
+    if not table.select().offset(BROADCAST_ROWS).isEmpty():
+        return table
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    text_bytes = sum(size or 0 for size in table.agg(*texts).first()) if texts else 0
+    return F.broadcast(table) if text_bytes <= BROADCAST_TEXT_BYTES else table
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:

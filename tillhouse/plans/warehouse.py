@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +43,13 @@ class Warehouse:
         self.root = root
         self.runs = Counter(spark, f"{root}/_runs")
         self.tables = {table: AppendOnlyTable(spark, root, table) for table in WAREHOUSE_TABLES}
+        self.indexes = {
+            table: UidIndex(self.tables[table], kept) for table, kept in INDEXED_COLUMNS.items()
+        }
 
     def read(self, table: Table) -> DataFrame:
         return self.tables[table].read()
 
-    @cached_property
-    def indexes(self) -> dict[Table, UidIndex]:
-        indexed = INDEXED_COLUMNS.items()
-        return {table: UidIndex(self.tables[table], columns) for table, columns in indexed}
-
     def holders(self, table: Table, rows: DataFrame, few: bool) -> DataFrame:
         """Stored rows that include all with a uid of ``rows``; by index if those are ``few``."""
         if few and table in INDEXED_COLUMNS:

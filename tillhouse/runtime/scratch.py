@@ -20,7 +20,8 @@ _setup_lock = threading.Lock()
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    is removed when the application ends.
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
@@ -31,7 +32,8 @@ def shared_root(spark: SparkSession) -> str:
         elif current is None:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+            own = Folder(spark, f"file:{tempfile.gettempdir()}").temporary("tillhouse")
+            context.setCheckpointDir(own.path)
         return context.getCheckpointDir()
 
 

@@ -1,5 +1,6 @@
 """Find a few uids in a large stored table without scanning it."""
 
+import threading
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -41,10 +42,12 @@ class UidIndex:
         self._uid = uid_column(stored.table)
         self._columns = [self._uid, *columns]
         self._folder = stored.folder / "_uid_index"
+        self._lock = threading.Lock()
 
     def find(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have one of the uids in ``rows``, and perhaps some others."""
-        segments = self._extended(self._segments())
+        with self._lock:
+            segments = self._extended(self._segments())
         if not segments:
             return self._stored.read().select(*self._columns)
         fields = map(self._stored.table.field, self._columns)
