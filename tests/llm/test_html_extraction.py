@@ -25,7 +25,7 @@ OTHER_LAYOUTS = [
     f"""<header><h1>The site</h1>{MENU}</header><div id="cookieNotice">We use cookies.</div>
     <main><article>%s<div class="share-bar">Share</div><footer>Filed under</footer></article>
     <section id="comments"><article>{CHATTER}</article></section></main><aside>{CHATTER}</aside>""",
-    f"""<div class="with-sidebar"><div class="post-body">%s<div class="advert">Buy it.</div></div>
+    f"""<div class="sidebar-layout"><div class="post-body">%s<div class="advert">Buy it.</div></div>
     <div class="sidebar">{MENU}</div></div><form><label>Your name</label><input></form>""",
     f'<form id="page"><div role="navigation">{MENU}</div><div role="main">%s</div></form>',
     f"<div>{MENU}</div><div>%s</div><div><a href=/about>About</a> <a href=/jobs>Jobs</a></div>",
@@ -98,6 +98,18 @@ def test_layouts_that_training_never_saw_give_exactly_the_article(spark, model):
     assert extract(spark, model, [layout % markup for layout in layouts]) == [text] * len(layouts)
 
 
+def test_short_and_sectioned_articles_survive_without_any_telling_markup(spark, model):
+    first, second, third = (prose(seed, 40) for seed in range(3))
+    articles = {
+        f"<p>{first}</p>": first,
+        f"<section><p>{first}<p>{second}</section><section><h2>Next</h2><p>{third}</section>": (
+            f"{first}\n\n{second}\n\nNext\n\n{third}"
+        ),
+    }
+    layout = f'<div class="has-sidebar"><div>{MENU}</div><div>%s</div></div><div>{MENU}</div>'
+    assert extract(spark, model, [layout % markup for markup in articles]) == [*articles.values()]
+
+
 def test_labels_overrule_the_prior(spark):
     def link_list(seed):
         titles = [prose(seed + n, 8) for n in range(5)]

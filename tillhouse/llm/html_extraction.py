@@ -29,27 +29,30 @@ FRAME, CONTENT, CLUTTER = range(3)
 BLOCK_SEPARATOR = "\n\n"
 BATCH_BYTES = 1 << 20
 
-# Every feature, with how strongly it speaks for content before any training.
+LINK_COST, CORE_SHARE = 3, 0.8
+"""A subtree's worth is its text less so many times its link text; the core has most of the best."""
+
+# Every feature, with how strongly it speaks for each state before any training.
 _PRIOR_WEIGHTS = {
-    "element": 0.0,
-    "block": -1.0,
-    "in_clutter": -10.0,
-    "in_article": 7.0,
-    "in_named_content": 3.0,
-    "beside_landmark": -7.0,
-    "in_densest": 2.5,
-    "link_share": -2.0,
-    "link_share_around": -4.0,
-    "length": 0.5,
-    "in_paragraph": 0.5,
-    "in_heading": 0.5,
+    "element": (0, 0, 0),
+    "block": (-6, -1, 0),
+    "in_clutter": (0, 0, 10),
+    "in_article": (0, 7, 0),
+    "in_named_content": (0, 3, 0),
+    "beside_landmark": (0, 0, 7),
+    "in_core": (0, 3.5, 0),
+    "above_core": (3, 0, 0),
+    "link_share": (0, -3, 0),
+    "link_share_around": (0, -3, 0),
+    "length": (0, 0.5, 0),
+    "in_paragraph": (0, 0.5, 0),
+    "in_heading": (0, 0.5, 0),
+    "in_title": (0, 3, 0),
 }
 # The chances of a child's state given its parent's, before any training.
 _PRIOR_TRANSITIONS = [[0.3, 0.2, 0.5], [0.001, 0.85, 0.15], [0.001, 0.001, 0.998]]
 
-PRIOR = TreeCrf(
-    np.outer(list(_PRIOR_WEIGHTS.values()), np.eye(3)[CONTENT]), np.log(_PRIOR_TRANSITIONS)
-)
+PRIOR = TreeCrf(np.array(list(_PRIOR_WEIGHTS.values())), np.log(_PRIOR_TRANSITIONS))
 
 _LABELLED = pa.schema({"html": pa.string(), "text": pa.string()})
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
@@ -142,7 +145,7 @@ def _read_markup(nodes: PageTrees, trees: Trees) -> _Markup:
     surely_clutter = trees.within(cue == Cue.CLUTTER)
     is_title = nodes.kind == Kind.TITLE
 
-    # A name like "with-sidebar" on a wrapper does not make clutter of the article that it wraps.
+    # A name like "sidebar-layout" on a wrapper does not make clutter of the article that it wraps.
     is_banner = trees.within(cue == Cue.HEADER)
     heralds = ((is_title & ~is_banner) | (cue == Cue.ARTICLE) | (cue == Cue.MAIN)) & ~surely_clutter
     before = np.cumsum(heralds)
@@ -166,17 +169,13 @@ def _read_markup(nodes: PageTrees, trees: Trees) -> _Markup:
 
 def _features(nodes: PageTrees, trees: Trees) -> np.ndarray:
     markup, is_block = _read_markup(nodes, trees), nodes.kind == Kind.TEXT
-    roots, is_open = np.flatnonzero(nodes.parent < 0), ~markup.in_clutter
+    is_open = ~markup.in_clutter
     link_share = trees.sum_below(nodes.link_chars * is_open) / np.maximum(
         1, trees.sum_below(nodes.chars * is_open)
     )
 
-    # A node's container is the nearest element with several blocks; the densest has most prose.
-    container = trees.nearest((trees.sum_below(is_block) > 1) | (nodes.parent < 0))
-    prose = (nodes.chars - nodes.link_chars) * (is_open & ~markup.beside_landmark)
-    credit = np.bincount(container, prose, len(container))
-    is_densest = (credit > 0) & (credit == np.maximum.reduceat(credit, roots)[nodes.page])
-
+    is_container = (trees.sum_below(is_block) > 1) | (nodes.parent < 0)
+    core = _core(nodes, trees, is_container, is_open & ~markup.beside_landmark)
     around = nodes.kind[nodes.parent]
     features = {
         "element": ~is_block,
@@ -185,16 +184,31 @@ def _features(nodes: PageTrees, trees: Trees) -> np.ndarray:
         "in_article": markup.in_article & is_open,
         "in_named_content": markup.in_landmark & ~markup.in_article & is_open,
         "beside_landmark": markup.beside_landmark,
-        "in_densest": trees.within(is_densest) & is_open,
-        "link_share": link_share * is_block,
-        "link_share_around": link_share[container] * is_block,
+        "in_core": trees.within(core) & is_open,
+        "above_core": trees.sum_below(core) > core,
+        "link_share": link_share,
+        "link_share_around": link_share[trees.nearest(is_container)] * is_block,
         "length": np.log1p(nodes.chars / 40),
         "in_paragraph": is_block & (around == Kind.PARAGRAPH),
-        "in_heading": is_block & ((around == Kind.TITLE) | (around == Kind.HEADING)),
+        "in_heading": is_block & (around == Kind.HEADING),
+        "in_title": trees.within(nodes.kind == Kind.TITLE),
     }
     return np.column_stack([features[name] for name in _PRIOR_WEIGHTS])
 
 
+def _core(
+    nodes: PageTrees, trees: Trees, is_container: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Each page's lowest container of nearly the greatest worth or, failing that, its best node."""
+    root = trees.nearest(nodes.parent < 0)
+    worth = trees.sum_below((nodes.chars - LINK_COST * nodes.link_chars) * counts)
+    best = np.ones_like(worth)
+    np.maximum.at(best, root, worth)
+    is_rich = is_container & (worth >= CORE_SHARE * best[root])
+    rich_below = trees.sum_below(is_rich)
+    return np.where(rich_below[root] > 0, is_rich & (rich_below == 1), worth == best[root])
+
+
 def _block_offsets(nodes: PageTrees) -> np.ndarray:
     """Each page's offset among the blocks."""
     page = nodes.page

@@ -81,6 +81,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
@@ -201,7 +202,7 @@ def _cue(tag: str, attributes: str) -> Cue:
         return Cue.CLUTTER
     if "main" in (tag, role):
         return Cue.MAIN
-    labels = f"{values.get('class', '')} {values.get('id', '')}"
+    labels = _MODIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     # A heading's id tends to repeat its words, which say nothing about its place on the page.
     names = set() if tag in _HEADINGS else {word.lower() for word in _NAME_WORD.findall(labels)}
     if tag == "form" or names & _CLUTTER_NAMES:
