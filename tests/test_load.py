@@ -94,6 +94,29 @@ def test_new_rows_get_the_next_keys_and_skipped_lines_a_reason(spark, warehouse,
     assert set(rerun.added.values()) == {0}
 
 
+def test_a_full_load_passes_over_settled_months_but_misses_nothing_in_them(
+    spark, warehouse, deliver, monkeypatch
+):
+    long_ago = at("2023-01-05")
+    rows = {
+        "branch_sale_item": [
+            (6, WEST, 1, 1, 1, "5", "backdated", long_ago),
+            (7, WEST, 1, 4, 1, "5", "waits", long_ago),
+        ],
+        "branch_product_category": [(5, WEST, 4, 1, "link waits", long_ago)],
+    }
+
+    def added_from(source):
+        run = load_warehouse(spark, source, warehouse.root, LATER)
+        return {name for name, count in run.added.items() if count}
+
+    assert added_from(deliver(**rows)) == {"fact_sales", "skipped_line", "skipped_link"}
+    complete = deliver(**rows, branch_product=[(4, WEST, "D", "Salt", "5", "salt", LATER)])
+    assert added_from(complete) == {"dim_product", "dim_product_category", "fact_sales"}
+    monkeypatch.setattr(LoadRun, "load", Mock(side_effect=AssertionError("nothing has changed")))
+    assert not added_from(complete)
+
+
 def test_rows_that_break_a_rule_stop_the_load_before_any_fact(spark, warehouse, deliver):
     source = deliver(
         branch_customer=[(3, WEST, None, "nameless", LATER)],

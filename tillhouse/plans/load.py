@@ -45,6 +45,7 @@ from tillhouse.plans.facts import (
     pending_lines,
     skipped_among,
 )
+from tillhouse.plans.ledger import Ledger, monthly_digests
 from tillhouse.plans.warehouse import INDEXED_COLUMNS, Warehouse
 from tillhouse.runtime.concurrency import map_together, run_together
 from tillhouse.runtime.scratch import temporary_table
@@ -97,6 +98,15 @@ class LoadRun:
             steps.append(partial(self.load_lines, offered[SALE_ITEM], known))
         run_together(self.warehouse.spark, *steps)
 
+    def load_unsettled(self, registered: Branches) -> None:
+        """Load all tables from all rows, passing over what the last such run has settled."""
+        ledger, digest = Ledger(self.warehouse), partial(monthly_digests, registered)
+        if not (settled := ledger.last()):
+            digests, _ = run_together(self.warehouse.spark, digest, partial(self.load, registered))
+        elif changed := (digests := digest()) - settled:
+            self.load(ledger.unsettled(registered, changed), registered)
+        ledger.record(digests, self.number)
+
     def load_dimensions(self, offered: Branches) -> None:
         """Store the unseen uids and days. These tables do not depend on each other."""
 
@@ -216,7 +226,11 @@ def load_branches(
 ) -> LoadRun:
     """Read every registered branch in full and store what the warehouse lacks."""
     run = LoadRun(warehouse, now, tables)
-    run.load(branches.registered_in(run.register(registry)))
+    registered = branches.registered_in(run.register(registry))
+    if run.tables == set(WAREHOUSE_TABLES):
+        run.load_unsettled(registered)
+    else:
+        run.load(registered)
     return run
 
 
