@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import final_plan, rows_of
 from tests.llm.corpora import cluttered, in_order, odd_documents
 from tillhouse.llm import exact_dedup
 from tillhouse.llm.exact_dedup import DigestCollision, drop_exact_duplicates, find_exact_duplicates
@@ -41,9 +41,12 @@ def test_a_hot_text_is_counted_once_through_three_rounds(spark, monkeypatch):
     assert rows_of(found) == in_order(brute_force(rows, min))
 
 
-def test_one_whole_row_of_each_text_stays(spark):
-    documents = cluttered(spark, odd_documents())
+def test_one_whole_row_of_each_text_stays_after_one_shuffle(spread_spark):
+    documents = cluttered(spread_spark, odd_documents())
     kept = drop_exact_duplicates(documents, "largest")
+    of_decisions, of_texts = 1, 1
+    assert final_plan(kept).count("hashpartitioning(document") == of_decisions + of_texts
+    assert "hashpartitioning(cast" not in final_plan(kept)
     assert kept.dtypes == documents.dtypes and set(rows_of(kept)) <= set(rows_of(documents))
     expected = [(row[0],) for row in brute_force(odd_documents(), max) if row[3]]
     assert rows_of(kept, "doc_id") == in_order(expected)

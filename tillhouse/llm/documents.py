@@ -31,7 +31,9 @@ def with_rows(decisions: DataFrame, documents: DataFrame, *columns: str) -> Data
 
     Of rows with the same ``identity(*columns)``, one stands for all. The texts are shuffled once.
     """
-    keyed = documents.select(identity(*columns), F.struct("*").alias("whole"))
+    # Were the keys' fields not equally nullable, the join would cast them and shuffle again.
+    key = identity(*columns).cast(decisions.schema["document"].dataType).alias("document")
+    keyed = documents.select(key, F.struct("*").alias("whole"))
     return decisions.join(first_per_key(keyed, ["document"], ["document"]), "document")
 
 
