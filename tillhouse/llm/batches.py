@@ -34,6 +34,19 @@ def map_groups(
     return rows.groupBy(*key).applyInArrow(lambda group: function(group), from_arrow_schema(schema))
 
 
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    """The same with the rows that each key has in two tables, either of which may have none."""
+    ship_library(left.sparkSession)
+    pairs = left.groupBy(key).cogroup(right.groupBy(key))
+    return pairs.applyInArrow(lambda one, other: function(one, other), from_arrow_schema(schema))
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batches:
     """Regroup rows into batches with ``size`` bytes or elements of ``column``, plus one value.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, run_bounds
-from tillhouse.llm.batches import map_groups
+from tillhouse.llm.batches import map_group_pairs, map_groups
 
 KEYS_PER_SHARD = 2_000_000
 FAN_OUT = 1024
@@ -34,20 +34,10 @@ SPARE_HASH_BITS = 20
 
 MIN_HASH_BITS = 48
 
-OWN_TEXTS = 0
-"""In place of a length of n-grams, this marks a message that a block gets back unchanged."""
-
-MESSAGES = pa.schema(
-    {
-        "block": pa.int64(),
-        "length": pa.int32(),
-        "shard": pa.int64(),
-        "keys": pa.binary(),
-        "values": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-        "learned": pa.list_(pa.bool_()),
-    }
+_ANSWERS = pa.schema(
+    {"block": pa.int64(), "length": pa.int32(), "shard": pa.int64(), "values": pa.binary()}
 )
+QUESTIONS = _ANSWERS.append(pa.field("keys", pa.binary()))
 
 
 @dataclass(frozen=True)
@@ -72,22 +62,20 @@ class CountExchange:
         return self._split(length, hashes[rising] >> (64 - self._bits(length)), counts[rising], 1)
 
     def answers(self, questions: DataFrame, hop: int = 1) -> DataFrame:
-        """The same messages with totals for values. Only those about words keep their keys."""
+        """The same messages without their keys, and with totals for values."""
         if hop == self.hops:
-            return map_groups(questions, ["length", "shard"], _answer, MESSAGES)
+            return map_groups(questions, ["length", "shard"], _answer, _ANSWERS)
         senders = F.pmod(F.xxhash64("block"), F.lit(self.fan_out ** (self.hops - hop)))
         relayed = questions.withColumn("relay", F.xxhash64("length", "shard", senders))
-        onward = map_groups(relayed, ["relay"], partial(self._ask_onward, hop + 1), MESSAGES)
-        replies = self.answers(onward, hop + 1).groupBy("block")
-        return relayed.groupBy("relay").cogroup(replies).applyInArrow(_answer, questions.schema)
+        onward = map_groups(relayed, ["relay"], partial(self._ask_onward, hop + 1), QUESTIONS)
+        replies = self.answers(onward, hop + 1).withColumnRenamed("block", "relay")
+        return map_group_pairs(relayed, replies, "relay", _answer, _ANSWERS)
 
     def _ask_onward(self, hop: int, questions: pa.Table) -> pa.Table:
         length, relay = questions["length"][0].as_py(), questions["relay"][0].as_py()
-        if length == OWN_TEXTS:
-            return MESSAGES.empty_table()
-        keys, grams = np.unique(np.concatenate(keys_in(questions)), return_inverse=True)
-        messages = self._split(length, keys, np.bincount(grams, values_in(questions)), hop)
-        return pa.Table.from_pylist([{"block": relay, **message} for message in messages], MESSAGES)
+        keys, grams = np.unique(np.concatenate(_keys_in(questions)), return_inverse=True)
+        asked = self._split(length, keys, np.bincount(grams, values_in(questions)), hop)
+        return pa.Table.from_pylist([{"block": relay, **message} for message in asked], QUESTIONS)
 
     def _split(self, length: int, keys: np.ndarray, counts: np.ndarray, hop: int) -> Iterator[dict]:
         shards = (keys >> (self._bits(length) - 32)) * self.fan_out**hop >> 32
@@ -95,7 +83,7 @@ class CountExchange:
             yield {
                 "length": length,
                 "shard": int(shards[start]),
-                "keys": pack(np.diff(keys[start:end], prepend=np.uint64(0))),
+                "keys": pack_rising(keys[start:end]),
                 "values": pack(counts[start:end]),
             }
 
@@ -103,10 +91,6 @@ class CountExchange:
         return 64 if length == 1 else self.hash_bits
 
 
-def keys_in(messages: pa.Table) -> list[np.ndarray]:
-    return [unpack(gaps).cumsum() for gaps in messages["keys"]]
-
-
 def values_in(messages: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0), *map(unpack, messages["values"])])
 
@@ -129,19 +113,28 @@ def unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return numbers.view("<u8").ravel()
 
 
+def pack_rising(numbers: np.ndarray) -> bytes:
+    """Compress sorted numbers as the gaps between them."""
+    return pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def unpack_rising(packed: pa.BinaryScalar) -> np.ndarray:
+    return unpack(packed).cumsum()
+
+
+def _keys_in(questions: pa.Table) -> list[np.ndarray]:
+    return [unpack_rising(keys) for keys in questions["keys"]]
+
+
 def _answer(questions: pa.Table, replies: pa.Table | None = None) -> pa.Table:
     """Answer from the ``replies`` that a relay has got or, in a shard, by adding the counts up."""
-    length = questions["length"][0].as_py()
-    answers = {name: questions[name] for name in MESSAGES.names}
-    if length != OWN_TEXTS:
-        keys = keys_in(questions)
-        _, grams = np.unique(np.concatenate(keys), return_inverse=True)
-        if replies is None:
-            totals = np.bincount(grams, values_in(questions))
-        else:
-            totals = values_in(replies.sort_by("shard"))
-        bounds = pairwise(offsets_of([len(part) for part in keys]))
-        answers["values"] = [pack(totals[grams[start:end]]) for start, end in bounds]
-    if length > 1:
-        answers["keys"] = pa.nulls(len(questions), pa.binary())
-    return pa.table(answers, schema=MESSAGES)
+    keys = _keys_in(questions)
+    _, grams = np.unique(np.concatenate(keys), return_inverse=True)
+    if replies is None:
+        totals = np.bincount(grams, values_in(questions))
+    else:
+        totals = values_in(replies.sort_by("shard"))
+    bounds = pairwise(offsets_of([len(part) for part in keys]))
+    values = [pack(totals[grams[start:end]]) for start, end in bounds]
+    addresses = questions.select(["block", "length", "shard"]).columns
+    return pa.table([*addresses, values], schema=_ANSWERS)

@@ -2,7 +2,8 @@
 
 The model is never in one place. Each block of texts obtains the counts of its own n-grams in all
 training texts (see ``gram_counts``). From these it builds the states and arcs that its texts can
-reach (see ``backoff``) and walks through them.
+reach (see ``backoff``) and walks through them. The texts are read anew for that last step, so they
+are shuffled only once, as compressed token numbers.
 """
 
 from collections.abc import Iterator
@@ -17,20 +18,30 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.arrays import flat_lists, lower_words, python_bytes, scramble
 from tillhouse.llm.backoff import END, BackoffAutomaton, Grams, list_grams
-from tillhouse.llm.batches import Batches, by_size, map_batches, map_groups
+from tillhouse.llm.batches import Batches, by_size, map_batches, map_group_pairs
 from tillhouse.llm.documents import long_id, or_empty
 from tillhouse.llm.gram_counts import (
-    MESSAGES,
-    OWN_TEXTS,
+    QUESTIONS,
     CountExchange,
-    keys_in,
     pack,
+    pack_rising,
     unpack,
+    unpack_rising,
     values_in,
 )
 from tillhouse.runtime.session import shuffle_partitions
 
 _CENSUS = pa.schema({"words": pa.list_(pa.int64()), "tokens": pa.int64(), "trained": pa.int64()})
+_BLOCKS = pa.schema(
+    {
+        "block": pa.int64(),
+        "word_hashes": pa.binary(),
+        "frequencies": pa.binary(),
+        "tokens": pa.binary(),
+        "doc_ids": pa.list_(pa.int64()),
+        "learned": pa.list_(pa.bool_()),
+    }
+)
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -66,7 +77,8 @@ def score_texts(
     Other columns are ignored, and an empty table gives no rows.
 
     Words are told apart by 64-bit hashes. Longer n-grams get hashes just wide enough that fewer
-    than one in a million shares its count with another.
+    than one in a million shares its count with another. ``documents`` is read more than once, so
+    store it first if its rows or their partitions can differ from one reading to the next.
     """
     if order < 2 or smoothing <= 0:
         raise ValueError("order must be at least 2 and smoothing positive")
@@ -76,10 +88,11 @@ def score_texts(
     tokens, train_tokens, vocabulary = _census(texts, block_bytes)
     exchange = CountExchange.sized_for(tokens, shuffle_partitions(texts.sparkSession))
     model = _Model(order, smoothing, block_bytes, train_tokens, vocabulary, exchange)
-    # Sorting makes a retried task cut the same blocks, which answers to its first try rely on.
+    # Sorting makes both readings, and every retry of a task, cut the same blocks.
     ordered = texts.sortWithinPartitions(*texts.columns).withColumn("task", F.spark_partition_id())
-    answers = exchange.answers(map_batches(ordered, model.ask, MESSAGES))
-    return map_groups(answers, ["block"], model.score, _SCORES)
+    answers = exchange.answers(map_batches(ordered, model.ask, QUESTIONS))
+    blocks = map_batches(ordered, model.pack_blocks, _BLOCKS)
+    return map_group_pairs(blocks, answers, "block", model.score, _SCORES)
 
 
 @dataclass(frozen=True)
@@ -94,16 +107,29 @@ class _Model:
     exchange: CountExchange
 
     def ask(self, batches: Batches) -> Batches:
-        for number, batch in enumerate(by_size(batches, "text", self.block_bytes)):
-            block = batch["task"][0].as_py() << 32 | number
-            messages = [{"block": block, **message} for message in self._messages(block, batch)]
-            yield pa.RecordBatch.from_pylist(messages, MESSAGES)
-
-    def score(self, answers: pa.Table) -> pa.Table:
+        for block, batch in self._blocks(batches):
+            messages = [{"block": block, **message} for message in self._questions(batch)]
+            yield pa.RecordBatch.from_pylist(messages, QUESTIONS)
+
+    def pack_blocks(self, batches: Batches) -> Batches:
+        for block, batch in self._blocks(batches):
+            tokens, word_hashes, _ = _tokenize(batch)
+            frequencies = np.bincount(tokens)
+            packed = {
+                "block": block,
+                "word_hashes": pack_rising(word_hashes),
+                "frequencies": pack(frequencies),
+                "tokens": pack(np.argsort(_commonest_first(frequencies))[tokens]),
+                "doc_ids": batch["doc_id"].to_pylist(),
+                "learned": batch["learned"].to_pylist(),
+            }
+            yield pa.RecordBatch.from_pylist([packed], _BLOCKS)
+
+    def score(self, own: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        own, *replies = (answers.filter(pc.field("length") == n) for n in range(self.order + 1))
-        tokens = _commonest_first(unpack(own["keys"][0]))[unpack(own["values"][0])]
-        word_hashes = np.concatenate(keys_in(replies[0]))
+        replies = (answers.filter(pc.field("length") == n + 1) for n in range(self.order))
+        tokens = _commonest_first(unpack(own["frequencies"][0]))[unpack(own["tokens"][0])]
+        word_hashes = unpack_rising(own["word_hashes"][0])
 
         levels, counts = [], []
         for (grams, hashes), reply in zip(self._hashed_grams(tokens, word_hashes), replies):
@@ -126,17 +152,12 @@ class _Model:
         ]
         return pa.table(columns, schema=_SCORES)
 
-    def _messages(self, block: int, batch: pa.RecordBatch) -> Iterator[dict]:
+    def _blocks(self, batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for number, batch in enumerate(by_size(batches, "text", self.block_bytes)):
+            yield batch["task"][0].as_py() << 32 | number, batch
+
+    def _questions(self, batch: pa.RecordBatch) -> Iterator[dict]:
         tokens, word_hashes, learned = _tokenize(batch)
-        frequencies = np.bincount(tokens)
-        yield {
-            "length": OWN_TEXTS,
-            "shard": block,
-            "keys": pack(frequencies),
-            "values": pack(np.argsort(_commonest_first(frequencies))[tokens]),
-            "doc_ids": batch["doc_id"].to_pylist(),
-            "learned": batch["learned"].to_pylist(),
-        }
         for length, (grams, hashes) in enumerate(self._hashed_grams(tokens, word_hashes), 1):
             counts = np.bincount(grams.at[learned & (grams.at >= 0)], minlength=len(hashes))
             yield from self.exchange.questions(length, hashes, counts)
