@@ -51,6 +51,14 @@ def test_any_texts_get_the_ids_that_tiktoken_gives(vocabulary, oracle, texts):
     assert encode(vocabulary, texts) == [oracle(text) for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary, oracle, plane):
+    codes = (code for code in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= code < 0xE000)
+    # The ending is one piece after a letter or digit, and two after any other visible character.
+    texts = [f"{chr(code)}'s" for code in codes]
+    assert not [text for text, ids in zip(texts, encode(vocabulary, texts)) if ids != oracle(text)]
+
+
 @pytest.mark.parametrize("side_by_side_from", [1, 10**9])
 def test_ties_go_to_the_leftmost_pair_in_both_kinds_of_tree(monkeypatch, side_by_side_from):
     monkeypatch.setattr(merge_trees, "MIN_SIDE_BY_SIDE", side_by_side_from)

@@ -30,13 +30,27 @@ from tillhouse.llm.merge_trees import NO_TOKEN, PairRanks, merge_pieces
 # The pattern that splits a text into pieces for the vocabularies of about 50,000 ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added since Unicode 16. To tiktoken they are neither, so texts that hold
+# them get its ids only if the pattern's classes leave them out.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 MAX_RANKS = 1 << 20
 """The largest vocabulary that is accepted, and so broadcast."""
 
 BATCH_BYTES = 8 << 20
 IDS_AT_ONCE = 1 << 20
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
+_RECENT = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+# Testing one wide range first spares the common characters a search through all the narrow ones.
+_IS_RECENT = f"[{_RECENT[0]}-{_RECENT[-1]}&&[{_RECENT}]]"
+_SPLIT = regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--{_IS_RECENT}]", SPLIT_PATTERN), regex.V1)
 
 # A space before a visible character always starts a piece, so texts may be cut into words there
 # without the pattern. White space beyond ASCII starts with one of the four bytes excluded here.
