@@ -71,6 +71,21 @@ def test_broken_markup_gives_clean_blocks(page, blocks):
     assert parse_pages([page]).blocks == blocks
 
 
+@pytest.mark.parametrize(
+    "interruption",
+    [
+        "<span hidden>x<span>y</span>z</span>",
+        "<b style='display: none'>x</b>",
+        "<svg><text>x</text></svg>",
+        "<svg/><img hidden>",
+        "<button><svg></svg>Copy</button>",
+    ],
+)
+def test_widgets_and_hidden_words_leave_their_sentence_whole(interruption):
+    page = f"<p>a {interruption} b<p>c <button>never closed<p>d"
+    assert parse_pages([page]).blocks == ["a b", "c", "d"]
+
+
 def test_paragraphs_and_items_end_where_the_next_begins():
     parents = parse_pages(["<p>a<p>b<ul><li><p>c<li>d"]).parent
     assert parents.tolist() == [-1, 0, 1, 0, 3, 0, 5, 6, 7, 5, 9]
@@ -110,6 +125,32 @@ def test_short_and_sectioned_articles_survive_without_any_telling_markup(spark,
     assert extract(spark, model, [layout % markup for markup in articles]) == [*articles.values()]
 
 
+def test_comments_adverts_and_teasers_go_even_if_no_class_names_them(spark, model):
+    teaser = f"<article><h3><a href=/next>Next</a></h3><p>{prose(4, 12)}</p></article>"
+    layouts = [
+        f"<div>{MENU}</div><div>%s</div><div><h3>3 Comments</h3>{CHATTER}</div>",
+        f"<main>%s<section><h2>Kommentare (2)</h2>{CHATTER}</section></main>",
+        f"<article>%s<div><b>Advertisement</b></div><div><h3>Related</h3>{MENU}</div></article>",
+        f"<article>%s<div aria-hidden=true>Again</div></article><div>{teaser}{teaser}</div>",
+        f'<article class="post comments-open">%s</article><div class="comments">{CHATTER}</div>',
+        f'<div class="sidebar-wrap"><main>%s</main></div><div class="comments">{CHATTER}</div>',
+    ]
+    markup, text = article(100)
+    assert extract(spark, model, [layout % markup for layout in layouts]) == [text] * len(layouts)
+
+
+def test_titles_next_to_the_text_and_headings_within_it_stay(spark, model):
+    first, second = prose(0, 50), prose(1, 50)
+    body = f"<p>{first}<h2><a href='#more'>More</a></h2><p>{second}<h2>Responses</h2><p>None.</p>"
+    pages = [
+        f"<div>{MENU}</div><div><header><h1>Title</h1></header>{body}</div>",
+        f'<div>{MENU}</div><div><h1>Title</h1><div class="entry-content">{body}</div></div>',
+        f"<h1>The site</h1><main><h1>Title</h1><article>{body}</article></main>",
+    ]
+    text = "\n\n".join(["Title", first, "More", second, "Responses", "None."])
+    assert extract(spark, model, pages) == [text] * len(pages)
+
+
 def test_labels_overrule_the_prior(spark):
     def link_list(seed):
         titles = [prose(seed + n, 8) for n in range(5)]

@@ -32,6 +32,9 @@ BATCH_BYTES = 1 << 20
 LINK_COST, CORE_SHARE = 3, 0.8
 """A subtree's worth is its text less so many times its link text; the core has most of the best."""
 
+TEASER_SHARE = 1 / 3
+"""An article without the title and with less of the longest one's prose only teases another page."""
+
 # Every feature, with how strongly it speaks for each state before any training.
 _PRIOR_WEIGHTS = {
     "element": (0, 0, 0),
@@ -150,18 +153,25 @@ def _read_markup(nodes: PageTrees, trees: Trees) -> _Markup:
     heralds = ((is_title & ~is_banner) | (cue == Cue.ARTICLE) | (cue == Cue.MAIN)) & ~surely_clutter
     before = np.cumsum(heralds)
     holds_first = trees.sum_below(heralds & (before - before[root] == 1)) > 0
-    prose = trees.sum_below((nodes.chars - nodes.link_chars) * ~surely_clutter)
-    is_wrapper = holds_first & (2 * prose > prose[root])
-    in_clutter = surely_clutter | trees.within((cue == Cue.NAMED_CLUTTER) & ~is_wrapper)
+    is_named = cue == Cue.NAMED_CLUTTER
+    in_clutter = surely_clutter | trees.within(is_named & ~holds_first)
+    prose = trees.sum_below((nodes.chars - nodes.link_chars) * ~in_clutter)
+    in_clutter |= trees.within(is_named & (2 * prose <= prose[root]))
 
-    has_prose = ~in_clutter & (prose > 0)
+    has_prose, holds_title = ~in_clutter & (prose > 0), trees.sum_below(is_title) > 0
     articles = (cue == Cue.ARTICLE) & has_prose
+    articles &= holds_title | (prose >= TEASER_SHARE * _page_maximum(prose * articles, root))
     named = ((cue == Cue.MAIN) | (cue == Cue.NAMED_CONTENT)) & has_prose & ~is_banner
     landmarks = np.where(trees.sum_below(articles)[root] > 0, articles, named)
-    in_article, in_landmark = trees.within(articles), trees.within(landmarks)
     holds_landmark = trees.sum_below(landmarks) > 0
 
-    is_headline = in_article | (in_landmark & (trees.sum_below(is_title) > 0))
+    # A title or its header may stand next to the text. At the top of the page it is the site's.
+    is_inner_title = holds_title & (nodes.depth > 1)
+    lacks_title = trees.sum_below(landmarks & holds_title)[root] == 0
+    landmarks |= is_title & is_inner_title & lacks_title & holds_landmark[nodes.parent]
+    in_article, in_landmark = trees.within(articles), trees.within(landmarks)
+    beside_prose = np.isin(nodes.parent, nodes.parent[(nodes.kind == Kind.PARAGRAPH) & has_prose])
+    is_headline = in_article | (is_inner_title & (in_landmark | beside_prose))
     in_clutter |= trees.within((cue == Cue.HEADER) & ~is_headline & ~holds_landmark)
     beside_landmark = holds_landmark[root] & ~holds_landmark & ~in_landmark
     return _Markup(in_clutter, in_article, in_landmark, beside_landmark)
@@ -202,11 +212,17 @@ def _core(
     """Each page's lowest container of nearly the greatest worth or, failing that, its best node."""
     root = trees.nearest(nodes.parent < 0)
     worth = trees.sum_below((nodes.chars - LINK_COST * nodes.link_chars) * counts)
-    best = np.ones_like(worth)
-    np.maximum.at(best, root, worth)
-    is_rich = is_container & (worth >= CORE_SHARE * best[root])
+    best = _page_maximum(worth, root)
+    is_rich = is_container & (worth >= CORE_SHARE * best)
     rich_below = trees.sum_below(is_rich)
-    return np.where(rich_below[root] > 0, is_rich & (rich_below == 1), worth == best[root])
+    return np.where(rich_below[root] > 0, is_rich & (rich_below == 1), worth == best)
+
+
+def _page_maximum(values: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """For each node, the greatest value on its page, and at least 1."""
+    greatest = np.ones_like(values)
+    np.maximum.at(greatest, root, values)
+    return greatest[root]
 
 
 def _block_offsets(nodes: PageTrees) -> np.ndarray:

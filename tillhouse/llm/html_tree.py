@@ -20,7 +20,7 @@ class Kind(IntEnum):
 
 
 class Cue(IntEnum):
-    """What an element's tag or, more vaguely, its class or id says that it is."""
+    """What an element's tag or, more vaguely, its class, id or caption says that it is."""
 
     NONE = 0
     ARTICLE = 1
@@ -36,12 +36,14 @@ def _words(text: str) -> frozenset[str]:
 
 
 # Elements by their meaning in the HTML standard.
-_CLUTTER_TAGS = _words("aside audio button canvas dialog footer menu nav object select svg video")
+_WIDGETS = _words("audio button canvas object select svg video")
+_CLUTTER_TAGS = _WIDGETS | _words("aside dialog footer menu nav")
 _HEADINGS = _words("h1 h2 h3 h4 h5 h6")
 _BLOCK_TAGS = (_CLUTTER_TAGS | _HEADINGS) | _words(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure "
     "form header hgroup legend li main ol p pre section summary table tbody td tfoot th thead tr ul"
 )
+_ENDS_SENTENCE = _BLOCK_TAGS - _WIDGETS
 _NEVER_OPENED = _words("area base body col embed head html img input link meta source track wbr")
 _UNRENDERED = "iframe|noembed|noframes|noscript|script|style|template|textarea|title"
 _ENDED_BY = {
@@ -51,7 +53,7 @@ _ENDED_BY = {
     "td": _words("td th tr"),
     "th": _words("td th tr"),
     "tr": _words("tr"),
-    "p": _BLOCK_TAGS - _words("audio button canvas object select svg video"),
+    "p": _ENDS_SENTENCE,
     **dict.fromkeys(_HEADINGS, _HEADINGS | {"p"}),
 }
 _KINDS = {**dict.fromkeys(_HEADINGS, Kind.HEADING), "h1": Kind.TITLE, "p": Kind.PARAGRAPH}
@@ -70,6 +72,16 @@ _CLUTTER_NAMES = _words(
 _HEADER_NAMES = _words("head header masthead topbar")
 _CONTENT_NAMES = _words("article content entry main post story")
 
+# Captions that open comments, adverts and teasers in English, German, French and Spanish.
+_CLUTTER_CAPTION = re.compile(
+    r"""(\d+\ )? (
+        ((reader|user)\ )?comments | replies | responses | leave\ a\ (comment|reply)
+        | advertisement | sponsored | related(\ (articles|posts|stories))? | share\ this
+        | kommentare | anzeige | werbung | commentaires | publicité | comentarios | publicidad
+    ) (\ \(\d+\))? :?""",
+    re.VERBOSE | re.IGNORECASE,
+)
+
 _TOKEN = re.compile(
     rf"""
     <!--.*?(?:-->|\Z)
@@ -84,6 +96,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
+_ANCHOR = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 
@@ -116,10 +130,13 @@ def parse_pages(pages: Iterable[str]) -> PageTrees:
 
 
 class _PageParser:
+    """``muted`` has the open tags of a widget or hidden element that interrupts a sentence."""
+
     def __init__(self, nodes: list[tuple[int, ...]], blocks: list[str]) -> None:
         self.nodes, self.blocks = nodes, blocks
         self.stack, self.open_tags = [("", len(nodes))], Counter()
         self.pending, self.link_chars, self.in_link = [], 0, False
+        self.muted, self.last_block = [], -1
         nodes.append((-1, 0, Kind.CONTAINER, Cue.NONE, 0, 0))
 
     def parse(self, page: str) -> None:
@@ -133,6 +150,8 @@ class _PageParser:
         self._end_block()
 
     def _text(self, text: str) -> None:
+        if self.muted:
+            return
         if "&" in text:
             text = html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
         if self.pending or not text.isspace():
@@ -141,11 +160,15 @@ class _PageParser:
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "a":
-            self.in_link = "href" in attributes.lower()
+            is_permalink = self.stack[-1][0] in _HEADINGS and _ANCHOR.search(attributes)
+            self.in_link = "href" in attributes.lower() and not is_permalink
         if tag == "br":
             self._text(" ")
         elif tag == "hr":
             self._end_block()
+        elif self.pending and tag not in _ENDS_SENTENCE:
+            if self._mutes(tag, attributes):
+                self.muted.append(tag)
         elif tag in _BLOCK_TAGS or self._is_cued_block(tag, attributes):
             self._end_block()
             while tag in _ENDED_BY.get(self.stack[-1][0], ()):
@@ -153,9 +176,17 @@ class _PageParser:
             if tag != "svg" or not attributes.endswith("/"):
                 self._open(tag, attributes)
 
+    def _mutes(self, tag: str, attributes: str) -> bool:
+        if tag in _NEVER_OPENED or attributes.endswith("/"):
+            return False
+        if self.muted:
+            return tag == self.muted[0]
+        is_suspect = tag in _WIDGETS or bool(_MAY_HIDE.search(attributes))
+        return is_suspect and _cue(tag, attributes) == Cue.CLUTTER
+
     def _is_cued_block(self, tag: str, attributes: str) -> bool:
-        """Whether another element counts as a block: it is clutter, and not within a sentence."""
-        if not attributes or self.pending or tag in _NEVER_OPENED or self.open_tags["pre"]:
+        """Whether another element outside a sentence counts as a block, because it is clutter."""
+        if not attributes or tag in _NEVER_OPENED or self.open_tags["pre"]:
             return False
         return _cue(tag, attributes) >= Cue.CLUTTER
 
@@ -164,7 +195,9 @@ class _PageParser:
             self.in_link = False
         if tag in _HEADINGS and self.stack[-1][0] in _HEADINGS:
             tag = self.stack[-1][0]
-        if self.open_tags[tag]:
+        if self.muted and tag == self.muted[0]:
+            self.muted.pop()
+        elif self.open_tags[tag]:
             self._end_block()
             while self._close() != tag:
                 pass
@@ -190,7 +223,17 @@ class _PageParser:
             sizes = len(text), min(self.link_chars, len(text))
             self.nodes.append((self.stack[-1][1], len(self.stack), Kind.TEXT, Cue.NONE, *sizes))
             self.blocks.append(text)
-        self.pending, self.link_chars = [], 0
+            if _CLUTTER_CAPTION.fullmatch(text) and not self.link_chars:
+                self._name_by_caption()
+            self.last_block = len(self.nodes) - 1
+        self.pending, self.link_chars, self.muted = [], 0, []
+
+    def _name_by_caption(self) -> None:
+        """Take the nameless section that the block in hand opens, if it opens one, for clutter."""
+        tag, section = self.stack[-2 if self.stack[-1][0] in _KINDS else -1]
+        parent, depth, kind, cue, *sizes = self.nodes[section]
+        if tag in ("div", "section") and cue == Cue.NONE and section > self.last_block:
+            self.nodes[section] = (parent, depth, kind, Cue.NAMED_CLUTTER, *sizes)
 
 
 @lru_cache(maxsize=1024)
@@ -205,7 +248,7 @@ def _cue(tag: str, attributes: str) -> Cue:
     labels = _MODIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     # A heading's id tends to repeat its words, which say nothing about its place on the page.
     names = set() if tag in _HEADINGS else {word.lower() for word in _NAME_WORD.findall(labels)}
-    if tag == "form" or names & _CLUTTER_NAMES:
+    if tag == "form" or names & _CLUTTER_NAMES or values.get("aria-hidden") == "true":
         return Cue.NAMED_CLUTTER
     if "article" in (tag, role):
         return Cue.ARTICLE
