@@ -20,7 +20,13 @@ from tillhouse.llm.web_archives import (
     with_originals,
     write_packages,
 )
-from tillhouse.llm.zip_directory import DamagedArchive, list_members, read_member
+from tillhouse.llm.zip_directory import (
+    CHUNK_BYTES,
+    DamagedArchive,
+    inflate,
+    list_members,
+    read_member,
+)
 from tillhouse.runtime.scratch import scratch_table
 
 MEMBERS = {"stored.txt": b"kept as it is " * 50, "né.txt": b"squeezed " * 200_000, "empty": b""}
@@ -90,6 +96,21 @@ def test_damage_is_reported_instead_of_read():
             read_record(stored)
 
 
+@pytest.mark.parametrize("size", [0, CHUNK_BYTES, 5 * CHUNK_BYTES + 1])
+def test_streams_are_inflated_whole_in_bounded_pieces(size):
+    stored = gzip.compress(bytes(size)) + gzip.compress(b"next")
+    pieces = list(inflate([stored[:15], stored[15:]], gzip=True))
+    assert b"".join(pieces) == bytes(size) + b"next" and max(map(len, pieces)) <= CHUNK_BYTES
+
+
+def test_an_index_that_is_cut_short_does_not_pass_for_a_shorter_one():
+    # Deliberately corrupted streams.
+    stored = gzip.compress(b"an entry\n" * 1000)
+    for damaged in (stored[:-20], stored + stored[:-1], stored[1:]):
+        with pytest.raises(DamagedArchive):
+            list(inflate([damaged], gzip=True))
+
+
 def test_odd_pages_make_the_round_trip_through_several_packages(spark, tmp_path):
     shared, tricky = "é" * 10, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     long = random.Random(0).randbytes(3_000_000).hex()

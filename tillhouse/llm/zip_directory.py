@@ -82,15 +82,25 @@ def read_member(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
 
 
 def inflate(chunks: Iterable[bytes], gzip: bool) -> Iterator[bytes]:
-    """Decompress a bare deflate stream, or gzip streams that follow one another."""
-    window = 16 + zlib.MAX_WBITS if gzip else -zlib.MAX_WBITS
-    stream = zlib.decompressobj(window)
+    """Decompress a bare deflate stream, or gzip streams that follow one another.
+
+    No piece of the result is larger than ``CHUNK_BYTES``, however well it was compressed.
+    """
+    window, stream = 16 + zlib.MAX_WBITS if gzip else -zlib.MAX_WBITS, None
     for chunk in chunks:
-        while chunk:
-            if stream.eof:
+        has_more = bool(chunk)
+        while has_more:
+            if not stream or stream.eof:
                 stream = zlib.decompressobj(window)
-            yield stream.decompress(chunk)
-            chunk = stream.unused_data
+            try:
+                piece = stream.decompress(chunk, CHUNK_BYTES)
+            except zlib.error as error:
+                raise DamagedArchive(f"a member cannot be decompressed: {error}") from error
+            yield piece
+            chunk = stream.unused_data if stream.eof else stream.unconsumed_tail
+            has_more = bool(chunk) or (len(piece) == CHUNK_BYTES and not stream.eof)
+    if stream and not stream.eof:
+        raise DamagedArchive("a compressed member is cut short")
 
 
 def _locate_directory(file: pa.NativeFile) -> tuple[int, int, int]:
