@@ -193,6 +193,13 @@ def test_changes_wait_for_their_parents_and_survive_a_failed_run(
         patch.setattr(LoadRun, "load", Mock(side_effect=OSError("the cluster went away")))
         load(complete)
 
+    offered, load_lines = [], LoadRun.load_lines
+
+    def record_lines(run, lines, known):
+        offered.extend(rows_of(lines, "sale_item_uid"))
+        load_lines(run, lines, known)
+
+    monkeypatch.setattr(LoadRun, "load_lines", record_lines)
     last = load(complete)
     assert {name: count for name, count in last.added.items() if count} == {
         "dim_product": 1,
@@ -202,9 +209,9 @@ def test_changes_wait_for_their_parents_and_survive_a_failed_run(
     stored = warehouse.tables[star.FACT_SALES].read_run(last.number)
     assert rows_of(stored, "sale_item_uid", "sale_uid", "line_total") == [("waits", "w1", 10)]
 
-    pulled = ChangeCapture(spark, f"{tmp_path}/capture").history()[SALE_ITEM]
     within_overlap = [("e1a",), ("w3a",)]
-    assert rows_of(pulled.where(f"load_run = {last.number}"), "sale_item_uid") == within_overlap
+    assert offered == [*within_overlap, ("waits",)]
+    assert ChangeCapture(spark, f"{tmp_path}/capture").history()[SALE_ITEM].isEmpty()
 
 
 def test_a_row_dated_in_the_future_hides_no_later_change(spark, deliver, tmp_path):

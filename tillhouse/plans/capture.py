@@ -5,7 +5,8 @@ reaches back before the mark by an overlap, because a transaction can commit aft
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillhouse.model.table import Field, Table
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime.concurrency import map_together
+from tillhouse.runtime.scratch import temporary_table
 from tillhouse.sources.branches import Branches
 from tillhouse.sources.stored import AppendOnlyTable, Counter
 
@@ -25,6 +27,8 @@ DEFAULT_OVERLAP = timedelta(hours=24)
 MAX_MARKS_IN_FILTER = 6_000
 """Up to this many marks become a filter that the source evaluates; more are joined instead."""
 
+PARENT_TABLES = {key.parent for table in BRANCH_TABLES for key in table.foreign_keys}
+
 MARK_KEY = ("table_name", "branch_key")
 
 MARK = Table(
@@ -60,18 +64,35 @@ class ChangeCapture:
         return committed.groupBy(*MARK_KEY).agg(F.max("mark").alias("mark"))
 
     def history(self) -> Branches:
-        """Every row pulled so far, in all its versions."""
+        """Every row stored so far, in all its versions."""
         return Branches(lambda table: self._pulled[table].read())
 
     def extract(self, source: Branches, run: int, overlap: timedelta = DEFAULT_OVERLAP) -> Branches:
         """Read each source table once, store its distinct changed rows and return those."""
         changed = changed_since(source, self.marks(), overlap)
-        map_together(
-            self.spark,
-            lambda table: self._pulled[table].append(changed[table].distinct(), run),
-            BRANCH_TABLES,
+        stored = map_together(
+            self.spark, lambda table: self._store(table, changed[table], run), BRANCH_TABLES
         )
-        return Branches(lambda table: self._pulled[table].read_run(run))
+        return Branches(stored.__getitem__)
+
+    @contextmanager
+    def extract_for_load(
+        self, source: Branches, run: int, overlap: timedelta = DEFAULT_OVERLAP
+    ) -> Iterator[Branches]:
+        """The same, but lines and links last only until the block ends.
+
+        No later row refers to them, and the warehouse either stores them or sets them aside.
+        """
+        changed = changed_since(source, self.marks(), overlap)
+        with ExitStack() as passing:
+
+            def pull(table: Table) -> DataFrame:
+                if table in PARENT_TABLES:
+                    return self._store(table, changed[table], run)
+                rows = changed[table].select(*table.as_delivered().columns).distinct()
+                return passing.enter_context(temporary_table(rows))
+
+            yield Branches(map_together(self.spark, pull, BRANCH_TABLES).__getitem__)
 
     def commit(self, handled: Branches, run: int) -> None:
         """Move the marks past rows that are safely stored, here or by an initial full load."""
@@ -79,6 +100,11 @@ class ChangeCapture:
         self._marks.append(latest, run)
         self.committed.advance_to(run)
 
+    def _store(self, table: Table, rows: DataFrame, run: int) -> DataFrame:
+        """Rows are stored in the order of their ids, so that a search for some skips most pages."""
+        self._pulled[table].append(rows.distinct().sortWithinPartitions("id"), run)
+        return self._pulled[table].read_run(run)
+
 
 def changed_since(source: Branches, marks: DataFrame, overlap: timedelta) -> Branches:
     """The rows changed at or after their mark less the overlap; all rows if they have no mark."""

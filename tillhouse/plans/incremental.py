@@ -42,20 +42,26 @@ def load_changes(
     run = LoadRun(warehouse, now, small_batch=not is_first)
     registry = run.register(registry)
 
-    changed = capture.extract(source.registered_in(registry), run.number, overlap)
-    if is_first:
-        run.load(changed.registered_in(registry))
-    else:
-        offered, history = _with_waiting_rows(changed, warehouse), capture.history()
-        newest_first = [F.desc("modified_date"), F.desc("load_run")]
-        history = history.replace(category=first_per_key(history[CATEGORY], ROW_KEY, newest_first))
-        children = offered[SALE_ITEM], offered[PRODUCT_CATEGORY]
-        with parents_of(history, *children, tie_breakers=["load_run"]) as known:
-            run.load(offered.registered_in(registry), known.registered_in(registry))
-    capture.commit(changed.where(F.col("modified_date") <= instant(now)), run.number)
+    with capture.extract_for_load(source.registered_in(registry), run.number, overlap) as changed:
+        if is_first:
+            run.load(changed.registered_in(registry))
+        else:
+            _load_with_history(run, changed, capture.history(), registry)
+        capture.commit(changed.where(F.col("modified_date") <= instant(now)), run.number)
     return run
 
 
+def _load_with_history(
+    run: LoadRun, changed: Branches, history: Branches, registry: DataFrame
+) -> None:
+    offered = _with_waiting_rows(changed, run.warehouse)
+    newest_first = [F.desc("modified_date"), F.desc("load_run")]
+    history = history.replace(category=first_per_key(history[CATEGORY], ROW_KEY, newest_first))
+    children = offered[SALE_ITEM], offered[PRODUCT_CATEGORY]
+    with parents_of(history, *children, tie_breakers=["load_run"]) as known:
+        run.load(offered.registered_in(registry), known.registered_in(registry))
+
+
 def _with_waiting_rows(changed: Branches, warehouse: Warehouse) -> Branches:
     """Add the rows set aside whose parent may just have come, unless they were pulled again."""
 
