@@ -6,7 +6,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.llm.corpora import EMBEDDINGS, cluttered, components
 from tillhouse.llm import embedding_dedup
-from tillhouse.llm.embedding_dedup import find_similar_vectors
+from tillhouse.llm.embedding_dedup import byte_codes, find_similar_vectors, may_link
 from tillhouse.llm.projection_forest import Forest
 
 THRESHOLD = 0.93
@@ -45,6 +45,30 @@ def test_deep_trees_find_nearly_all_pairs_at_the_threshold_and_none_below(spark)
     assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected) >= 990
 
 
+@pytest.mark.parametrize("dimensions", [2, 3, 64, 4096])
+@pytest.mark.parametrize("peakedness", [1, 9])
+def test_byte_codes_rule_out_no_pair_at_the_threshold(dimensions, peakedness):
+    random, rows = np.random.default_rng(3), np.arange(300)
+    seeds = unit(random.standard_normal((len(rows), dimensions)) ** peakedness)
+    codes = byte_codes(np.vstack([seeds, partners(random, seeds, THRESHOLD)]))
+    assert may_link(codes, rows, len(rows) + rows, THRESHOLD).diagonal().all()
+
+
+def test_byte_codes_rule_out_pairs_a_little_below_the_threshold():
+    random, rows = np.random.default_rng(4), np.arange(300)
+    seeds = unit(random.standard_normal((len(rows), 64)))
+    codes = byte_codes(np.vstack([seeds, partners(random, seeds, 0.9)]))
+    assert not may_link(codes, rows, len(rows) + rows, THRESHOLD).any()
+
+
+def test_trees_that_run_out_of_levels_lose_no_close_pair(spark, monkeypatch):
+    monkeypatch.setattr(Forest, "levels", lambda forest, points: 1)
+    random = np.random.default_rng(5)
+    seeds = unit(random.standard_normal((60, 32)))
+    vectors = np.vstack([seeds, partners(random, seeds, 0.99)])
+    assert search(spark, vectors, Forest(trees=2, leaf_size=20)) == brute_force(vectors)
+
+
 def test_a_cluster_that_no_split_can_part_is_compared_exactly_in_tiles(spark):
     random = np.random.default_rng(1)
     cluster = partners(random, np.repeat(np.eye(16)[:1], 70, axis=0), 0.99999)

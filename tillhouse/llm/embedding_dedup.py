@@ -3,6 +3,10 @@
 Leaves are compared in tiles of bounded size, and a tile reports one row per linked vector, never
 its pairs. A pair that shares several leaves counts only in the first of them.
 
+A vector sits in many leaves, so it first travels there as a code of one byte per component. The
+codes' error is bounded, and they rule out the vectors that cannot have a link in a tile. Only the
+others follow in full, to be verified.
+
 Two kinds of hot group are taken out of the forest beforehand. Equal vectors become one point. And
 where very many points lie within half the linking angle of one centre, they form a clique: all of
 them are linked by the triangle inequality, so they are only counted, and compared with nothing but
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat_lists, lists_of, offsets_of, run_bounds
+from tillhouse.llm.arrays import binaries, flat_bytes, flat_lists, lists_of, offsets_of, run_bounds
 from tillhouse.llm.batches import Batches, by_size, map_batches, map_groups
 from tillhouse.llm.components import lowest_reachable, with_component_minimum
 from tillhouse.llm.documents import long_id, lottery
@@ -47,8 +51,13 @@ _PLACES = pa.schema(
         "clique": pa.int64(),
         "near_cliques": pa.list_(pa.int64()),
         "bins": pa.list_(pa.int16()),
+        "code": pa.binary(),
     }
 )
+_MEETING = ["leaf", "low", "high"]
+_SEATS = pa.schema(
+    {**dict.fromkeys([*_MEETING, "tile", "point"], pa.int64()), "in_forest": pa.bool_()}
+)
 _FOUND = pa.schema({"point": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
 
@@ -79,9 +88,12 @@ def find_similar_vectors(
         )
         .withColumns({"point": F.monotonically_increasing_id(), "space": F.col("key.space")})
     )
-    places = scratch_table(_place(points, _clique_centres(points, threshold), threshold, forest))
-    seats = _leaf_seats(places, forest).unionByName(_clique_seats(places, forest.leaf_size))
-    found = scratch_table(_compare_tiles(points, seats, threshold).union(_clique_links(places)))
+    size = points.count()
+    centres, levels = _clique_centres(points, size, threshold), forest.levels(size)
+    places = scratch_table(_place(points, centres, threshold, forest, levels))
+    seats = _leaf_seats(places, forest, levels).unionByName(_clique_seats(places, forest.leaf_size))
+    verified = _compare_tiles(points, _screen_tiles(places, seats, threshold), threshold)
+    found = scratch_table(verified.union(_clique_links(places)))
 
     links = found.where("point != root").selectExpr("point AS a", "root AS b")
     totals = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -95,6 +107,25 @@ def find_similar_vectors(
     )
 
 
+def byte_codes(vectors: np.ndarray) -> pa.BinaryArray:
+    """Each non-zero vector stretched until a component reaches 127, and rounded to signed bytes."""
+    codes = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+    return binaries(codes.ravel(), codes.shape[1] * np.arange(len(codes) + 1))
+
+
+def may_link(codes: pa.Array, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """For the pairs of two sets of equally long codes, false only if their vectors are not linked.
+
+    Rounding moves each component by at most a half, which bounds the angle that it turns a vector.
+    """
+    rounded = flat_bytes(codes)[0].view(np.int8).reshape(len(codes), -1).astype(np.float64)
+    lengths = np.linalg.norm(rounded, axis=1, keepdims=True)
+    turn = math.asin(min(1, math.sqrt(rounded.shape[1]) / 2 / lengths.min()))
+    rounded /= lengths
+    widest = min(math.pi, math.acos(threshold) + 2 * turn)
+    return rounded[left] @ rounded[right].T >= math.cos(widest) - _ROUNDING
+
+
 def _vector_key(within: str | None) -> Column:
     """The ``space`` in which a vector is compared and a 128-bit hash of it; null if it is unfit."""
     label = F.col(within) if within else F.lit(0)
@@ -115,7 +146,7 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _clique_centres(points: DataFrame, threshold: float) -> dict[int, np.ndarray]:
+def _clique_centres(points: DataFrame, size: int, threshold: float) -> dict[int, np.ndarray]:
     """By space, the centres of the densest spots; each takes ``SAMPLES_PER_CLIQUE`` points."""
 
     def densest(sample: pa.Table) -> pa.Table:
@@ -130,7 +161,7 @@ def _clique_centres(points: DataFrame, threshold: float) -> dict[int, np.ndarray
             near[:, members] = False
         return pa.table([sample["space"][: len(centres)], centres], schema=_CENTRES)
 
-    rate = min(CLIQUE_SAMPLE_RATE, CLIQUE_SAMPLE / max(1, points.count()))
+    rate = min(CLIQUE_SAMPLE_RATE, CLIQUE_SAMPLE / max(1, size))
     drawn = points.select("space", "embedding", lottery(0, "key").alias("ticket"))
     sample = drawn.where(F.col("ticket") < rate).orderBy("ticket").limit(CLIQUE_SAMPLE)
     centres = defaultdict(list)
@@ -145,9 +176,13 @@ def _reach(threshold: float, angles: float) -> float:
 
 
 def _place(
-    points: DataFrame, centres: Mapping[int, np.ndarray], threshold: float, forest: Forest
+    points: DataFrame,
+    centres: Mapping[int, np.ndarray],
+    threshold: float,
+    forest: Forest,
+    levels: int,
 ) -> DataFrame:
-    """Each point's bins in the forest, its clique if any, and the cliques that it may link to.
+    """Each point's code and bins, its clique if any, and the cliques that it may link to.
 
     Of two cliques, only the members of the later one visit the earlier.
     """
@@ -158,12 +193,13 @@ def _place(
         cosines = vectors @ shared.value.get(batch["space"][0].as_py(), vectors[:0]).T
         joined = np.logical_or.accumulate(cosines >= _reach(threshold, 0.5) + _ROUNDING, axis=1)
         visits = (cosines >= _reach(threshold, 1.5) - _ROUNDING) & ~joined
-        bins = forest.bins(vectors, threshold)
+        bins = forest.bins(vectors, threshold, levels)
         columns = [
             *batch.select(["point", "space", "copies"]).columns,
             pa.array((~joined).sum(axis=1), mask=~joined.any(axis=1)),
             lists_of(visits.nonzero()[1], offsets_of(visits.sum(axis=1))),
             lists_of(bins.ravel(), bins.shape[1] * np.arange(len(bins) + 1)),
+            byte_codes(vectors),
         ]
         return pa.record_batch(columns, schema=_PLACES)
 
@@ -176,10 +212,10 @@ def _place(
     return map_batches(points.select("point", "space", "copies", "embedding"), by_space, _PLACES)
 
 
-def _leaf_seats(places: DataFrame, forest: Forest) -> DataFrame:
+def _leaf_seats(places: DataFrame, forest: Forest, levels: int) -> DataFrame:
     """A point's ``tile`` in each of its leaves, and the ``partners``: all tiles of that leaf."""
     tiles = F.ceil(F.col("size") / forest.leaf_size)
-    return forest.leaves(places.where("clique IS NULL")).select(
+    return forest.leaves(places.where("clique IS NULL"), levels).select(
         "point",
         "leaf",
         F.lit(True).alias("in_forest"),
@@ -213,35 +249,50 @@ def _clique_links(places: DataFrame) -> DataFrame:
     return joined.selectExpr("point", "size - copies AS links", "root")
 
 
+def _screen_tiles(places: DataFrame, seats: DataFrame, threshold: float) -> DataFrame:
+    """The meetings of a ``low`` and a ``high`` tile, with the points that may have a link there."""
+    meetings = (
+        seats.join(places.select("point", "code"), "point")
+        .withColumn("partner", F.explode("partners"))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .select(*_SEATS.names, "code")
+    )
+    return map_groups(meetings, _MEETING, partial(_screen, threshold), _SEATS)
+
+
+def _screen(threshold: float, meeting: pa.Table) -> pa.Table:
+    left, right = _sides(meeting)
+    near = may_link(meeting["code"].combine_chunks(), left, right, threshold)
+    near &= left[:, None] != right
+    hopeful = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
+    return meeting.select(_SEATS.names).take(hopeful).cast(_SEATS)
+
+
+def _sides(meeting: pa.Table) -> tuple[np.ndarray, ...]:
+    """The rows of the low and of the high tile, which are the same if a tile meets itself."""
+    tiles = meeting["tile"].to_numpy()
+    return tuple(np.flatnonzero(tiles == meeting[side][0].as_py()) for side in ("low", "high"))
+
+
 def _compare_tiles(points: DataFrame, seats: DataFrame, threshold: float) -> DataFrame:
-    seat = F.struct("leaf", "tile", "partners")
     itineraries = seats.groupBy("point").agg(
-        F.collect_list(seat).alias("seats"),
-        F.collect_list(F.when(F.col("in_forest"), F.col("leaf"))).alias("leaves"),
+        F.collect_list(F.struct(*_MEETING, "tile")).alias("seats"),
+        F.collect_set(F.when(F.col("in_forest"), F.col("leaf"))).alias("leaves"),
     )
     meetings = (
         points.join(itineraries, "point")
         .select("point", "copies", "embedding", "leaves", F.inline("seats"))
-        .withColumn("partner", F.explode("partners"))
-        .selectExpr(
-            "leaf",
-            "least(tile, partner) AS low",
-            "greatest(tile, partner) AS high",
-            "tile",
-            "point",
-            "copies",
-            "embedding",
-            "filter(leaves, other -> other < leaf) AS earlier",
-        )
+        .withColumn("earlier", F.expr("filter(leaves, other -> other < leaf)"))
+        .drop("leaves")
     )
-    return map_groups(meetings, ["leaf", "low", "high"], partial(_compare, threshold), _FOUND)
+    return map_groups(meetings, _MEETING, partial(_compare, threshold), _FOUND)
 
 
 def _compare(threshold: float, meeting: pa.Table) -> pa.Table:
     """Verify all pairs of one tile, or between two: each linked point's new links and its root."""
     low, high = meeting["low"][0].as_py(), meeting["high"][0].as_py()
-    points, copies, tiles = (meeting[name].to_numpy() for name in ("point", "copies", "tile"))
-    left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
+    points, copies = meeting["point"].to_numpy(), meeting["copies"].to_numpy()
+    left, right = _sides(meeting)
     vectors = _unit_vectors(meeting["embedding"])
     linked = vectors[left] @ vectors[right].T >= threshold
     a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)

@@ -18,8 +18,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime.scratch import scratch_table
 
-MAX_LEVELS = 48
-
 MAX_WORK_LEFT = 0.9
 """A split must cut the pairs to compare to this share, or the node waits for the next direction."""
 
@@ -41,26 +39,34 @@ class Forest:
     spill: float = 2 / 3
     seed: int = 0
 
-    def bins(self, vectors: np.ndarray, threshold: float) -> np.ndarray:
+    def levels(self, points: int) -> int:
+        """Enough for splits that each leave 70% of a node's points on either side.
+
+        A node that is still too large at the last level becomes a large leaf and loses no pair.
+        """
+        return 2 * (points // self.leaf_size).bit_length() + PATIENCE
+
+    def bins(self, vectors: np.ndarray, threshold: float, levels: int) -> np.ndarray:
         """For each unit vector, its bin at every level of every tree, tree by tree."""
         width = self.spill * math.sqrt(2 - 2 * threshold)
-        projections = vectors @ _directions(self.seed, vectors.shape[1], self.trees * MAX_LEVELS)
+        projections = vectors @ _directions(self.seed, vectors.shape[1], self.trees * levels)
         return np.floor(projections / width).clip(-30_000, 30_000).astype(np.int16)
 
-    def leaves(self, points: DataFrame) -> DataFrame:
+    def leaves(self, points: DataFrame, levels: int) -> DataFrame:
         """``(point, leaf, size)`` for ``(point, space, bins)``; each space has trees of its own."""
         growing = points.withColumn("tree", F.explode(F.lit(list(range(self.trees))))).select(
             "point",
-            F.slice("bins", F.col("tree") * MAX_LEVELS + 1, MAX_LEVELS).alias("bins"),
+            F.slice("bins", F.col("tree") * levels + 1, levels).alias("bins"),
             F.xxhash64("space", "tree").alias("node"),
             F.lit(0).alias("waited"),
         )
         leaves = []
-        for level in range(1, MAX_LEVELS + 1):
-            projected = growing.withColumn("bin", F.get("bins", level - 1))
-            below = scratch_table(self._descend(projected))
+        for remaining in reversed(range(levels)):
             is_leaf = (F.col("size") <= self.leaf_size) | (F.col("waited") == PATIENCE)
-            is_leaf |= F.lit(level == MAX_LEVELS)
+            is_leaf |= F.lit(remaining == 0)
+            below = self._descend(growing.withColumn("bin", F.get("bins", 0)))
+            still_needed = F.when(~is_leaf, F.slice("bins", 2, remaining))
+            below = scratch_table(below.withColumn("bins", still_needed))
             leaves.append(below.where(is_leaf).select("point", F.col("node").alias("leaf"), "size"))
             growing = below.where(~is_leaf).drop("size")
             if growing.isEmpty():
