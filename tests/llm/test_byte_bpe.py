@@ -59,6 +59,14 @@ def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary, oracle, pla
     assert not [text for text, ids in zip(texts, encode(vocabulary, texts)) if ids != oracle(text)]
 
 
+def test_a_word_is_taken_for_one_piece_only_if_the_pattern_says_so():
+    words = [f" a{chr(code)}{end}" for code in range(0x600) for end in ("", "b")]
+    # Every word is a token, so it gets one id exactly if it is one piece.
+    tokens = [*SINGLE_BYTES, *(word.encode() for word in words)]
+    expected = tiktoken_of({token: rank for rank, token in enumerate(tokens)})
+    assert encode(Vocabulary(tokens), words) == [expected(word) for word in words]
+
+
 @pytest.mark.parametrize("side_by_side_from", [1, 10**9])
 def test_ties_go_to_the_leftmost_pair_in_both_kinds_of_tree(monkeypatch, side_by_side_from):
     monkeypatch.setattr(merge_trees, "MIN_SIDE_BY_SIDE", side_by_side_from)

@@ -44,8 +44,8 @@ _AFTER_UNICODE_16 = """
 MAX_RANKS = 1 << 20
 """The largest vocabulary that is accepted, and so broadcast."""
 
-BATCH_BYTES = 8 << 20
-IDS_AT_ONCE = 1 << 20
+BATCH_BYTES = 2 << 20
+IDS_AT_ONCE = 1 << 19
 
 _RECENT = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
 # Testing one wide range first spares the common characters a search through all the narrow ones.
@@ -56,6 +56,9 @@ _SPLIT = regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--{_IS_RECENT}]", SPLIT_P
 # without the pattern. White space beyond ASCII starts with one of the four bytes excluded here.
 _STARTS_VISIBLE = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
+# Latin and Cyrillic letters alone, after at most one space, are one piece in any Unicode version.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
 _DECODED = pa.field("decoded", pa.binary())
 
 
@@ -94,8 +97,7 @@ class Vocabulary:
         return binaries(data, token_offsets[offsets])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        split = (_SPLIT.findall(word.decode(errors="replace")) for word in python_bytes(words))
-        pieces = pa.array(split, pa.list_(pa.large_binary()), size=len(words))
+        pieces = _pieces_of(words)
         distinct = pieces.values.dictionary_encode()
         ids, offsets = flat_lists(self._encode_pieces(distinct.dictionary).take(distinct.indices))
         return lists_of(ids, offsets[pieces.offsets])
@@ -157,5 +159,17 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(encoded.select(long_id(), ids), decoded, schema)
 
 
+def _pieces_of(words: pa.BinaryArray) -> pa.ListArray:
+    """Each word's matches of the pattern. Most words are plain, and spared the search."""
+    matches = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD)
+    is_plain = matches.to_numpy(zero_copy_only=False)
+    plain, others = words.filter(is_plain), python_bytes(words.filter(~is_plain))
+    whole = lists_of(plain.cast(pa.large_binary()), np.arange(len(plain) + 1))
+    found = (_SPLIT.findall(word.decode(errors="replace")) for word in others)
+    split = pa.array(found, whole.type, size=len(others))
+    places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+    return pa.concat_arrays([whole, split]).take(places)
+
+
 def _encoded_schema(packed: bool) -> pa.Schema:
     return pa.schema({"doc_id": pa.int64(), "ids": pa.binary() if packed else pa.list_(pa.int32())})
