@@ -69,7 +69,9 @@ def test_trees_that_run_out_of_levels_lose_no_close_pair(spark, monkeypatch):
     assert search(spark, vectors, Forest(trees=2, leaf_size=20)) == brute_force(vectors)
 
 
-def test_a_cluster_that_no_split_can_part_is_compared_exactly_in_tiles(spark):
+def test_a_cluster_that_no_split_can_part_is_compared_exactly_in_tiles(spark, monkeypatch):
+    # Taken for a clique, the cluster would never reach the tiles.
+    monkeypatch.setattr(embedding_dedup, "CROWDED_CELLS", 0)
     random = np.random.default_rng(1)
     cluster = partners(random, np.repeat(np.eye(16)[:1], 70, axis=0), 0.99999)
     vectors = np.vstack([cluster, cluster[:5], random.standard_normal((10, 16))])
@@ -85,6 +87,22 @@ def test_cliques_and_the_points_around_them_are_counted_exactly(spark, monkeypat
     assert search(spark, vectors, Forest(leaf_size=40)) == brute_force(vectors)
 
 
+def test_a_clique_too_rare_for_a_uniform_sample_stays_out_of_the_forest(spark, monkeypatch):
+    planted, grow = [], Forest.leaves
+
+    def watched(forest, points, levels):
+        planted.append(points.count())
+        return grow(forest, points, levels)
+
+    monkeypatch.setattr(Forest, "leaves", watched)
+    monkeypatch.setattr(embedding_dedup, "CLIQUE_SAMPLE_RATE", 1e-9)
+    random = np.random.default_rng(6)
+    cluster = partners(random, np.repeat(np.eye(32)[:1], 300, axis=0), 0.995)
+    vectors = np.vstack([cluster, random.standard_normal((100, 32))])
+    assert search(spark, vectors, Forest(leaf_size=128)) == brute_force(vectors)
+    assert planted == [100]
+
+
 def test_odd_vectors_link_only_where_they_can_be_compared(spark):
     unfit = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [

@@ -15,7 +15,7 @@ the few other points near enough to that centre.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -35,6 +35,9 @@ from tillhouse.runtime.scratch import scratch_table
 CLIQUE_SAMPLE = 4096
 """The most points in which cliques are sought. The sample decides on effort, not on links."""
 
+CROWDED_CELLS = 128
+"""So many of the fullest cells are sampled densely, to find cliques however small their share."""
+
 CLIQUE_SAMPLE_RATE = 1 / 32
 SAMPLES_PER_CLIQUE = 8
 VALUES_AT_ONCE = 1 << 19
@@ -42,6 +45,9 @@ VALUES_AT_ONCE = 1 << 19
 _ROUNDING = 1e-9
 _are_disjoint = np.vectorize(frozenset.isdisjoint, otypes=[bool])
 
+_CELLS = pa.schema(
+    {"point": pa.int64(), "space": pa.int64(), "ticket": pa.float64(), "cell": pa.int64()}
+)
 _CENTRES = pa.schema({"space": pa.int64(), "centre": pa.list_(pa.float64())})
 _PLACES = pa.schema(
     {
@@ -89,7 +95,8 @@ def find_similar_vectors(
         .withColumns({"point": F.monotonically_increasing_id(), "space": F.col("key.space")})
     )
     size = points.count()
-    centres, levels = _clique_centres(points, size, threshold), forest.levels(size)
+    centres = _clique_centres(_clique_sample(points, size, forest), threshold)
+    levels = forest.levels(size)
     places = scratch_table(_place(points, centres, threshold, forest, levels))
     seats = _leaf_seats(places, forest, levels).unionByName(_clique_seats(places, forest.leaf_size))
     verified = _compare_tiles(points, _screen_tiles(places, seats, threshold), threshold)
@@ -146,11 +153,56 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _clique_centres(points: DataFrame, size: int, threshold: float) -> dict[int, np.ndarray]:
+def _map_spaces(
+    points: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: pa.Schema
+) -> DataFrame:
+    """Call ``function`` on bounded batches whose points all lie in one space."""
+
+    def by_space(batches: Batches) -> Batches:
+        for batch in by_size(batches, "embedding", VALUES_AT_ONCE):
+            batch = batch.sort_by("space")
+            for start, end in pairwise(run_bounds(batch["space"].to_numpy())):
+                yield function(batch[start:end])
+
+    return map_batches(points, by_space, schema)
+
+
+def _clique_sample(points: DataFrame, size: int, forest: Forest) -> DataFrame:
+    """At most ``CLIQUE_SAMPLE`` points: some of all, and some of each crowded cell.
+
+    Hyperplanes cut a space into more cells than there are points, so only a cluster fills one.
+    """
+
+    def located(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells = forest.cells(_unit_vectors(batch["embedding"]), size.bit_length())
+        return pa.record_batch([*batch.drop_columns("embedding").columns, cells], schema=_CELLS)
+
+    drawn = points.select("point", "space", lottery(0, "key").alias("ticket"), "embedding")
+    cells = scratch_table(_map_spaces(drawn, located, _CELLS))
+    crowded = (
+        cells.groupBy("space", "cell")
+        .count()
+        .where(F.col("count") >= max(SAMPLES_PER_CLIQUE, forest.leaf_size // 8))
+        .orderBy(F.desc("count"), "space", "cell")
+        .limit(CROWDED_CELLS)
+    )
+    uniform_rate = F.lit(min(CLIQUE_SAMPLE_RATE, CLIQUE_SAMPLE / max(1, size)))
+    rate = F.greatest(uniform_rate, 3 * SAMPLES_PER_CLIQUE / F.col("count"))
+    chosen = (
+        cells.join(F.broadcast(crowded), ["space", "cell"], "left")
+        .select("point", (F.col("ticket") / rate).alias("ticket"))
+        .where("ticket < 1")
+        .orderBy("ticket")
+        .limit(CLIQUE_SAMPLE)
+    )
+    return points.join(F.broadcast(chosen), "point").select("space", "embedding", "ticket")
+
+
+def _clique_centres(sample: DataFrame, threshold: float) -> dict[int, np.ndarray]:
     """By space, the centres of the densest spots; each takes ``SAMPLES_PER_CLIQUE`` points."""
 
-    def densest(sample: pa.Table) -> pa.Table:
-        vectors = _unit_vectors(sample.sort_by("ticket")["embedding"])
+    def densest(drawn: pa.Table) -> pa.Table:
+        vectors = _unit_vectors(drawn.sort_by("ticket")["embedding"])
         near = vectors.astype(np.float32) @ vectors.T.astype(np.float32) >= _reach(threshold, 0.5)
         centres, neighbours = [], near.sum(axis=1)
         while neighbours.max() >= SAMPLES_PER_CLIQUE:
@@ -159,11 +211,8 @@ def _clique_centres(points: DataFrame, size: int, threshold: float) -> dict[int,
             centres.append(mean / np.linalg.norm(mean))
             neighbours -= near[:, members].sum(axis=1)
             near[:, members] = False
-        return pa.table([sample["space"][: len(centres)], centres], schema=_CENTRES)
+        return pa.table([drawn["space"][: len(centres)], centres], schema=_CENTRES)
 
-    rate = min(CLIQUE_SAMPLE_RATE, CLIQUE_SAMPLE / max(1, size))
-    drawn = points.select("space", "embedding", lottery(0, "key").alias("ticket"))
-    sample = drawn.where(F.col("ticket") < rate).orderBy("ticket").limit(CLIQUE_SAMPLE)
     centres = defaultdict(list)
     for space, centre in map_groups(sample, ["space"], densest, _CENTRES).collect():
         centres[space].append(centre)
@@ -203,13 +252,7 @@ def _place(
         ]
         return pa.record_batch(columns, schema=_PLACES)
 
-    def by_space(batches: Batches) -> Batches:
-        for batch in by_size(batches, "embedding", VALUES_AT_ONCE):
-            batch = batch.sort_by("space")
-            for start, end in pairwise(run_bounds(batch["space"].to_numpy())):
-                yield placed(batch[start:end])
-
-    return map_batches(points.select("point", "space", "copies", "embedding"), by_space, _PLACES)
+    return _map_spaces(points.select("point", "space", "copies", "embedding"), placed, _PLACES)
 
 
 def _leaf_seats(places: DataFrame, forest: Forest, levels: int) -> DataFrame:

@@ -52,6 +52,11 @@ class Forest:
         projections = vectors @ _directions(self.seed, vectors.shape[1], self.trees * levels)
         return np.floor(projections / width).clip(-30_000, 30_000).astype(np.int16)
 
+    def cells(self, vectors: np.ndarray, planes: int) -> np.ndarray:
+        """For each vector, a bit for its side of each of some random hyperplanes."""
+        sides = vectors @ _directions(self.seed, vectors.shape[1], planes) > 0
+        return sides @ (1 << np.arange(planes))
+
     def leaves(self, points: DataFrame, levels: int) -> DataFrame:
         """``(point, leaf, size)`` for ``(point, space, bins)``; each space has trees of its own."""
         growing = points.withColumn("tree", F.explode(F.lit(list(range(self.trees))))).select(
