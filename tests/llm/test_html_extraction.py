@@ -125,6 +125,18 @@ def test_short_and_sectioned_articles_survive_without_any_telling_markup(spark,
     assert extract(spark, model, [layout % markup for markup in articles]) == [*articles.values()]
 
 
+def test_a_copyright_line_goes_unless_it_is_the_authors_own(spark, model):
+    markup, text = article(100)
+    line, sentence = "© 2025 Example Press. All rights reserved.", "Copyright lasts seventy years."
+    pages = {
+        f"<div>{MENU}</div>{markup}<div>{line}</div>": text,
+        f"<div>{markup}<p>Copyright (c) 2025 Example Press</p></div>": text,
+        f"<div>{markup}<p>{sentence}</p></div>": f"{text}\n\n{sentence}",
+        f"<article>{markup}<p>{line}</p></article>": f"{text}\n\n{line}",
+    }
+    assert extract(spark, model, [*pages]) == [*pages.values()]
+
+
 def test_comments_adverts_and_teasers_go_even_if_no_class_names_them(spark, model):
     teaser = f"<article><h3><a href=/next>Next</a></h3><p>{prose(4, 12)}</p></article>"
     layouts = [

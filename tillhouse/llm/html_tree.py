@@ -82,6 +82,10 @@ _CLUTTER_CAPTION = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 
+# A site's short copyright line, and the elements in which such a line is quoted or the author's.
+_COPYRIGHT_LINE = re.compile(r"(©|copyright ?(©|\(c\)|\d{4})|\(c\) \d{4}).{0,120}", re.IGNORECASE)
+_AUTHORED = _words("article blockquote figure pre")
+
 _TOKEN = re.compile(
     rf"""
     <!--.*?(?:-->|\Z)
@@ -221,13 +225,17 @@ class _PageParser:
             return
         if text := " ".join("".join(self.pending).split()):
             sizes = len(text), min(self.link_chars, len(text))
-            self.nodes.append((self.stack[-1][1], len(self.stack), Kind.TEXT, Cue.NONE, *sizes))
+            cue = Cue.CLUTTER if self._is_site_notice(text) else Cue.NONE
+            self.nodes.append((self.stack[-1][1], len(self.stack), Kind.TEXT, cue, *sizes))
             self.blocks.append(text)
             if _CLUTTER_CAPTION.fullmatch(text) and not self.link_chars:
                 self._name_by_caption()
             self.last_block = len(self.nodes) - 1
         self.pending, self.link_chars, self.muted = [], 0, []
 
+    def _is_site_notice(self, text: str) -> bool:
+        return bool(_COPYRIGHT_LINE.fullmatch(text)) and not any(map(self.open_tags.get, _AUTHORED))
+
     def _name_by_caption(self) -> None:
         """Take the nameless section that the block in hand opens, if it opens one, for clutter."""
         tag, section = self.stack[-2 if self.stack[-1][0] in _KINDS else -1]
