@@ -7,6 +7,9 @@ In every stage, texts of any length are read whole, any column may be null, ids
 documents give no documents.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from tillhouse.llm.byte_bpe import encode_texts
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.language_id import drop_unidentified, train_languages
 from tillhouse.llm.simhash import drop_near_duplicates
+from tillhouse.runtime.folders import Folder
 from tillhouse.runtime.scratch import scratch_table
+from tillhouse.runtime.session import build_session
 from tillhouse.sources.files import table_path
 
 
@@ -77,3 +82,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's result in ``output`` and return them all by name.
+
+    A result appears whole or not at all, and one that is there is not computed again. So a run that
+    failed is finished by starting it anew, and other documents need another ``output``.
+    """
+    docs, results = spark.read.parquet(table_path(sf_dir, "documents")), {}
+    folder = Folder(spark, output)
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            with folder.staging() as staging:
+                stage(spark, docs, sf_dir).write.parquet((staging / name).path)
+                (staging / name).move_to(folder / name)
+        docs = results[name] = spark.read.parquet((folder / name).path)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; finished ones are kept")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("tillhouse corpus")
+    for name, rows in run_into(spark, options.tables, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

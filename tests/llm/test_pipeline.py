@@ -64,6 +64,30 @@ def test_the_ids_decode_to_the_texts_of_the_mix(stages):
     assert decoded == Counter(rows_of(stages["mix_sources"], "doc_id", "binary(text)"))
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def stage(name, condition):
+        def apply(session, docs, folder):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    spark.range(4).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+    output, first = tmp_path / "output", stage("first", "doc_id > 0")
+    failing = stage("second", "if(doc_id = 3, raise_error('lost'), true)")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main([str(tmp_path), str(output)])
+    assert [path.name for path in output.iterdir()] == ["first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id > 9")])
+    corpus_pipeline.main([str(tmp_path), str(output)])
+    assert started == ["first", "second", "second"]
+    assert capsys.readouterr().out == "first: 3 rows\nsecond: 0 rows\n"
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_table(tmp_path, "documents", DOCUMENTS, []))
     assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
