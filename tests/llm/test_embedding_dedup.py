@@ -103,6 +103,30 @@ def test_a_clique_too_rare_for_a_uniform_sample_stays_out_of_the_forest(spark, m
     assert planted == [100]
 
 
+def test_a_loose_group_keeps_every_link_within_it_and_to_its_surroundings(spark):
+    random, original = np.random.default_rng(7), np.eye(64)[:1]
+    loose = partners(random, np.repeat(original, 1200, axis=0), 0.95)
+    core = partners(random, np.repeat(loose[:1], 300, axis=0), 0.995)
+    around = partners(random, loose[:50], 0.9301)
+    vectors = np.vstack([loose, loose[:5], core, around, random.standard_normal((10, 64))])
+    assert search(spark, vectors, Forest(leaf_size=128)) == brute_force(vectors)
+
+
+def test_a_loose_group_that_the_sample_misses_is_not_split_apart(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_clique_centres", lambda sample, threshold: {})
+    vectors = partners(np.random.default_rng(8), np.repeat(np.eye(64)[:1], 600, axis=0), 0.95)
+    assert search(spark, vectors, Forest(leaf_size=128)) == brute_force(vectors)
+
+
+def test_trees_are_added_until_the_recall_is_reached(spark):
+    random = np.random.default_rng(9)
+    seeds = partners(random, np.repeat(np.eye(64)[:1], 500, axis=0), 0.8)
+    vectors = np.vstack([seeds, partners(random, seeds, 0.9301)])
+    found, expected = search(spark, vectors, Forest(trees=2, leaf_size=256)), brute_force(vectors)
+    assert all(got[1] <= wanted[1] for got, wanted in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.995 * sum(row[1] for row in expected) >= 995
+
+
 def test_odd_vectors_link_only_where_they_can_be_compared(spark):
     unfit = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [

@@ -7,15 +7,18 @@ A vector sits in many leaves, so it first travels there as a code of one byte pe
 codes' error is bounded, and they rule out the vectors that cannot have a link in a tile. Only the
 others follow in full, to be verified.
 
-Two kinds of hot group are taken out of the forest beforehand. Equal vectors become one point. And
-where very many points lie within half the linking angle of one centre, they form a clique: all of
+Three kinds of hot group are taken out of the forest beforehand. Equal vectors become one point.
+Where very many points lie within half the linking angle of one centre, they form a clique: all of
 them are linked by the triangle inequality, so they are only counted, and compared with nothing but
-the few other points near enough to that centre.
+the few other points near enough to that centre. Within the whole angle, they form a loose clique,
+which no tree could split without parting many links. Its members are also compared with each other,
+in tiles, every pair once.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -30,6 +33,7 @@ from tillhouse.llm.components import lowest_reachable, with_component_minimum
 from tillhouse.llm.documents import long_id, lottery
 from tillhouse.llm.projection_forest import Forest
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sets import union_all
 from tillhouse.runtime.scratch import scratch_table
 
 CLIQUE_SAMPLE = 4096
@@ -38,6 +42,9 @@ CLIQUE_SAMPLE = 4096
 CROWDED_CELLS = 128
 """So many of the fullest cells are sampled densely, to find cliques however small their share."""
 
+TIGHT, LOOSE = 0.5, 1.0
+"""The radii of the two kinds of clique, in linking angles."""
+
 CLIQUE_SAMPLE_RATE = 1 / 32
 SAMPLES_PER_CLIQUE = 8
 VALUES_AT_ONCE = 1 << 19
@@ -48,13 +55,15 @@ _are_disjoint = np.vectorize(frozenset.isdisjoint, otypes=[bool])
 _CELLS = pa.schema(
     {"point": pa.int64(), "space": pa.int64(), "ticket": pa.float64(), "cell": pa.int64()}
 )
-_CENTRES = pa.schema({"space": pa.int64(), "centre": pa.list_(pa.float64())})
+_CENTRES = pa.schema({"space": pa.int64(), "centre": pa.list_(pa.float64()), "loose": pa.bool_()})
+_BINS = pa.schema({"point": pa.int64(), "space": pa.int64(), "bins": pa.list_(pa.int16())})
 _PLACES = pa.schema(
     {
         "point": pa.int64(),
         "space": pa.int64(),
         "copies": pa.int64(),
         "clique": pa.int64(),
+        "loose": pa.bool_(),
         "near_cliques": pa.list_(pa.int64()),
         "bins": pa.list_(pa.int16()),
         "code": pa.binary(),
@@ -98,7 +107,8 @@ def find_similar_vectors(
     centres = _clique_centres(_clique_sample(points, size, forest), threshold)
     levels = forest.levels(size)
     places = scratch_table(_place(points, centres, threshold, forest, levels))
-    seats = _leaf_seats(places, forest, levels).unionByName(_clique_seats(places, forest.leaf_size))
+    leaves = _grow_to_recall(points, places, threshold, forest, levels)
+    seats = _leaf_seats(leaves, forest).unionByName(_clique_seats(places, forest.leaf_size))
     verified = _compare_tiles(points, _screen_tiles(places, seats, threshold), threshold)
     found = scratch_table(verified.union(_clique_links(places)))
 
@@ -198,25 +208,33 @@ def _clique_sample(points: DataFrame, size: int, forest: Forest) -> DataFrame:
     return points.join(F.broadcast(chosen), "point").select("space", "embedding", "ticket")
 
 
-def _clique_centres(sample: DataFrame, threshold: float) -> dict[int, np.ndarray]:
-    """By space, the centres of the densest spots; each takes ``SAMPLES_PER_CLIQUE`` points."""
+def _clique_centres(sample: DataFrame, threshold: float) -> dict[int, tuple[np.ndarray, ...]]:
+    """By space, the centres of the densest spots and whether they are loose, tight ones first.
+
+    Each takes ``SAMPLES_PER_CLIQUE`` points.
+    """
 
     def densest(drawn: pa.Table) -> pa.Table:
         vectors = _unit_vectors(drawn.sort_by("ticket")["embedding"])
-        near = vectors.astype(np.float32) @ vectors.T.astype(np.float32) >= _reach(threshold, 0.5)
-        centres, neighbours = [], near.sum(axis=1)
-        while neighbours.max() >= SAMPLES_PER_CLIQUE:
-            members = np.flatnonzero(near[neighbours.argmax()])
-            mean = vectors[members].mean(axis=0)
-            centres.append(mean / np.linalg.norm(mean))
-            neighbours -= near[:, members].sum(axis=1)
-            near[:, members] = False
-        return pa.table([drawn["space"][: len(centres)], centres], schema=_CENTRES)
+        cosines = vectors.astype(np.float32) @ vectors.T.astype(np.float32)
+        centres, kinds, free = [], [], np.ones(len(vectors), bool)
+        # In many dimensions, the points around a centre lie about 1.4 radii from each other.
+        for loose, apart in ((False, TIGHT), (True, 1.5 * LOOSE)):
+            near = (cosines >= _reach(threshold, apart)) & free
+            neighbours = near.sum(axis=1)
+            while neighbours.max() >= SAMPLES_PER_CLIQUE:
+                members = np.flatnonzero(near[neighbours.argmax()])
+                mean = vectors[members].mean(axis=0)
+                centres.append(mean / np.linalg.norm(mean))
+                kinds.append(loose)
+                neighbours -= near[:, members].sum(axis=1)
+                near[:, members] = free[members] = False
+        return pa.table([drawn["space"][: len(centres)], centres, kinds], schema=_CENTRES)
 
     centres = defaultdict(list)
-    for space, centre in map_groups(sample, ["space"], densest, _CENTRES).collect():
-        centres[space].append(centre)
-    return {space: np.array(listed) for space, listed in centres.items()}
+    for space, centre, loose in map_groups(sample, ["space"], densest, _CENTRES).collect():
+        centres[space].append((centre, loose))
+    return {space: tuple(map(np.array, zip(*listed))) for space, listed in centres.items()}
 
 
 def _reach(threshold: float, angles: float) -> float:
@@ -226,7 +244,7 @@ def _reach(threshold: float, angles: float) -> float:
 
 def _place(
     points: DataFrame,
-    centres: Mapping[int, np.ndarray],
+    centres: Mapping[int, tuple[np.ndarray, ...]],
     threshold: float,
     forest: Forest,
     levels: int,
@@ -239,13 +257,18 @@ def _place(
 
     def placed(batch: pa.RecordBatch) -> pa.RecordBatch:
         vectors = _unit_vectors(batch["embedding"])
-        cosines = vectors @ shared.value.get(batch["space"][0].as_py(), vectors[:0]).T
-        joined = np.logical_or.accumulate(cosines >= _reach(threshold, 0.5) + _ROUNDING, axis=1)
-        visits = (cosines >= _reach(threshold, 1.5) - _ROUNDING) & ~joined
+        spots, loose = shared.value.get(batch["space"][0].as_py(), (vectors[:0], np.zeros(0, bool)))
+        inner = np.where(loose, _reach(threshold, LOOSE), _reach(threshold, TIGHT))
+        outer = np.where(loose, _reach(threshold, LOOSE + 1), _reach(threshold, TIGHT + 1))
+        cosines = vectors @ spots.T
+        joined = np.logical_or.accumulate(cosines >= inner + _ROUNDING, axis=1)
+        visits = (cosines >= outer - _ROUNDING) & ~joined
+        cliques = (~joined).sum(axis=1)
         bins = forest.bins(vectors, threshold, levels)
         columns = [
             *batch.select(["point", "space", "copies"]).columns,
-            pa.array((~joined).sum(axis=1), mask=~joined.any(axis=1)),
+            pa.array(cliques, mask=~joined.any(axis=1)),
+            np.append(loose, False)[cliques],
             lists_of(visits.nonzero()[1], offsets_of(visits.sum(axis=1))),
             lists_of(bins.ravel(), bins.shape[1] * np.arange(len(bins) + 1)),
             byte_codes(vectors),
@@ -255,10 +278,32 @@ def _place(
     return _map_spaces(points.select("point", "space", "copies", "embedding"), placed, _PLACES)
 
 
-def _leaf_seats(places: DataFrame, forest: Forest, levels: int) -> DataFrame:
+def _grow_to_recall(
+    points: DataFrame, places: DataFrame, threshold: float, forest: Forest, levels: int
+) -> DataFrame:
+    """The leaves of as many trees as the forest's ``recall`` takes.
+
+    Further trees hold only the points that still need them: a pair is safe once either end is.
+    """
+    grown = [forest.leaves(places.where("clique IS NULL"), levels)]
+    while not (short := scratch_table(forest.short_of_recall(union_all(grown)))).isEmpty():
+        forest = replace(forest, seed=forest.seed + 1)
+        again = points.join(short, "point").select("point", "space", "embedding")
+        binned = _map_spaces(again, partial(_binned, threshold, forest, levels), _BINS)
+        grown.append(forest.leaves(scratch_table(binned), levels))
+    return union_all(grown)
+
+
+def _binned(threshold: float, forest: Forest, levels: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    bins = forest.bins(_unit_vectors(batch["embedding"]), threshold, levels)
+    listed = lists_of(bins.ravel(), bins.shape[1] * np.arange(len(bins) + 1))
+    return pa.record_batch([batch["point"], batch["space"], listed], schema=_BINS)
+
+
+def _leaf_seats(leaves: DataFrame, forest: Forest) -> DataFrame:
     """A point's ``tile`` in each of its leaves, and the ``partners``: all tiles of that leaf."""
     tiles = F.ceil(F.col("size") / forest.leaf_size)
-    return forest.leaves(places.where("clique IS NULL"), levels).select(
+    return leaves.select(
         "point",
         "leaf",
         F.lit(True).alias("in_forest"),
@@ -268,23 +313,29 @@ def _leaf_seats(places: DataFrame, forest: Forest, levels: int) -> DataFrame:
 
 
 def _clique_seats(places: DataFrame, tile_size: int) -> DataFrame:
-    """The same for cliques. Members sit in the even tiles and meet the visitors in the odd ones."""
-    members = places.where("clique IS NOT NULL").select("point", "space", "clique", F.lit(0))
-    visitors = places.select("point", "space", F.explode("near_cliques"), F.lit(1))
-    seated = members.union(visitors).toDF("point", "space", "clique", "side")
+    """The same for cliques. Members sit in the even tiles and meet the visitors in the odd ones.
+
+    In a loose clique, the even tiles also meet each other.
+    """
+    members = places.select("point", "space", "clique", F.lit(0), "loose").dropna(subset="clique")
+    visitors = places.select("point", "space", F.explode("near_cliques"), F.lit(1), F.lit(False))
+    seated = members.union(visitors).toDF("point", "space", "clique", "side", "mingles")
     tiles = [F.ceil(F.count_if(F.col("side") == side) / tile_size) for side in (0, 1)]
     visited = seated.groupBy("space", "clique").agg(F.array(*tiles).alias("tiles"))
-    return lookup(seated, visited.where("array_min(tiles) > 0"), ["space", "clique"]).selectExpr(
+    across = "IF(tiles[1 - side] > 0, sequence(1L - side, 2 * tiles[1 - side] - 1, 2), array())"
+    among = "IF(mingles, sequence(0L, 2 * tiles[0] - 1, 2), array())"
+    seats = lookup(seated, visited, ["space", "clique"]).where("mingles OR array_min(tiles) > 0")
+    return seats.selectExpr(
         "point",
         "xxhash64('clique', space, clique) AS leaf",
         "false AS in_forest",
         "2 * pmod(xxhash64(point), tiles[side]) + side AS tile",
-        "sequence(1L - side, 2 * tiles[1 - side] - 1, 2) AS partners",
+        f"concat({across}, {among}) AS partners",
     )
 
 
 def _clique_links(places: DataFrame) -> DataFrame:
-    members = places.where("clique IS NOT NULL")
+    members = places.where("clique IS NOT NULL AND NOT loose")
     cliques = members.groupBy("space", "clique").agg(
         F.sum("copies").alias("size"), F.min("point").alias("root")
     )

@@ -4,6 +4,9 @@ Every level of a tree has one random direction. A node splits its vectors by the
 it, and those within a band around the split go to both sides. Projections are rounded to bins as
 wide as the band, so a node's split follows from a small histogram and the vectors never move while
 the trees grow. All nodes of all trees are split at once, level by level.
+
+The histogram also tells how likely a split is to part two linked vectors: the more crowded the
+band, the likelier. Every leaf carries that risk, so that trees can be added where they are needed.
 """
 
 import math
@@ -19,7 +22,7 @@ from tillhouse.operators.sets import union_all
 from tillhouse.runtime.scratch import scratch_table
 
 MAX_WORK_LEFT = 0.9
-"""A split must cut the pairs to compare to this share, or the node waits for the next direction."""
+"""A split must cut the work per link kept to this share, or its node waits for the next level."""
 
 PATIENCE = 3
 """A node that waits for so many levels in a row is one tight cluster and becomes a large leaf."""
@@ -29,15 +32,21 @@ PATIENCE = 3
 class Forest:
     """``spill`` is the band's width as a share of the distance at which vectors stop being linked.
 
-    With the default, a split parts two vectors at that very distance with a chance under 5% and
-    adds a tenth to the rows. Eight trees then find 99.9% of such pairs at 10 levels and 97% at 20;
-    closer pairs fare better.
+    With the default, a split of vectors that are spread over the whole sphere parts two at a cosine
+    of 0.93 with a chance of about 5%. In a crowded node the chance is higher, and it adds up level
+    by level. So trees are grown ``trees`` at a time, until the estimated chance to find a pair at
+    the threshold reaches ``recall`` for every vector; closer pairs fare better.
     """
 
     trees: int = 8
     leaf_size: int = 1024
     spill: float = 2 / 3
     seed: int = 0
+    recall: float = 0.999
+
+    def __post_init__(self) -> None:
+        if not 0 < self.recall < 1:
+            raise ValueError("recall must lie between 0 and 1")
 
     def levels(self, points: int) -> int:
         """Enough for splits that each leave 70% of a node's points on either side.
@@ -58,12 +67,19 @@ class Forest:
         return sides @ (1 << np.arange(planes))
 
     def leaves(self, points: DataFrame, levels: int) -> DataFrame:
-        """``(point, leaf, size)`` for ``(point, space, bins)``; each space has trees of its own."""
+        """``(point, tree, leaf, size, intact)`` for ``(point, space, bins)``.
+
+        Each space has trees of its own. ``intact`` is the estimated chance that a pair at the
+        threshold stays together through splits like those above the leaf.
+        """
+        root = F.xxhash64("space", "tree", F.lit(self.seed))
         growing = points.withColumn("tree", F.explode(F.lit(list(range(self.trees))))).select(
             "point",
             F.slice("bins", F.col("tree") * levels + 1, levels).alias("bins"),
-            F.xxhash64("space", "tree").alias("node"),
+            root.alias("root"),
+            root.alias("node"),
             F.lit(0).alias("waited"),
+            F.lit(1.0).alias("intact"),
         )
         leaves = []
         for remaining in reversed(range(levels)):
@@ -72,40 +88,65 @@ class Forest:
             below = self._descend(growing.withColumn("bin", F.get("bins", 0)))
             still_needed = F.when(~is_leaf, F.slice("bins", 2, remaining))
             below = scratch_table(below.withColumn("bins", still_needed))
-            leaves.append(below.where(is_leaf).select("point", F.col("node").alias("leaf"), "size"))
+            leaves.append(below.where(is_leaf).select("point", "root", "node", "size", "intact"))
             growing = below.where(~is_leaf).drop("size")
             if growing.isEmpty():
                 break
-        return union_all(leaves)
+        return union_all(leaves).withColumnsRenamed({"root": "tree", "node": "leaf"})
+
+    def short_of_recall(self, leaves: DataFrame) -> DataFrame:
+        """Each ``point`` that needs more trees. In every tree, its riskiest leaf counts."""
+        trees = leaves.groupBy("point", "tree").agg((1 - F.min("intact")).alias("missed"))
+        points = trees.groupBy("point").agg(F.product("missed").alias("missed"))
+        return points.where(F.col("missed") > 1 - self.recall).select("point")
+
+    def _parting_chance(self) -> Column:
+        """The chance that the two ends of a pair at the threshold lie on either side of the band.
+
+        Their projections differ by a normal variable. The chance is the density of points around
+        the band times the mean length by which that difference exceeds the band's width. A split
+        parts at most half of the pairs, as it would if they were drawn at random.
+        """
+        beyond = math.erfc(self.spill / math.sqrt(2))
+        excess = math.sqrt(2 / math.pi) * math.exp(-(self.spill**2) / 2) - self.spill * beyond
+        return F.least(excess * F.try_divide("crowding", F.col("size") * self.spill), F.lit(0.5))
 
     def _descend(self, rows: DataFrame) -> DataFrame:
+        kept = 1 - self._parting_chance()
+
         def child(side: str, goes: Column) -> Column:
-            node = F.xxhash64("node", F.lit(side)).alias("node")
-            return F.when(goes, F.struct(node, F.col(side).alias("size"), F.lit(0).alias("waited")))
+            node, size = F.xxhash64("node", F.lit(side)).alias("node"), F.col(side).alias("size")
+            intact = (F.col("intact") * kept).alias("intact")
+            return F.when(goes, F.struct(node, size, F.lit(0).alias("waited"), intact))
 
-        pays = F.col("work") <= MAX_WORK_LEFT * F.pow("size", 2)
+        pays = F.col("work") <= MAX_WORK_LEFT * kept * F.pow("size", 2)
         below, above = F.col("bin") <= F.col("band"), F.col("bin") >= F.col("band")
         children = F.array_compact(F.array(child("lower", below), child("upper", above)))
-        itself = F.array(F.struct("node", "size", (F.col("waited") + 1).alias("waited")))
+        itself = F.array(F.struct("node", "size", (F.col("waited") + 1).alias("waited"), "intact"))
         onward = F.when((F.col("size") > self.leaf_size) & pays, children).otherwise(itself)
-        return lookup(rows, _best_splits(rows), ["node"]).select("point", "bins", F.inline(onward))
+        split = lookup(rows, _best_splits(rows), ["node"])
+        return split.select("point", "root", "bins", F.inline(onward))
 
 
 def _best_splits(rows: DataFrame) -> DataFrame:
-    """Each node's ``size``, and the ``band`` that leaves the least ``work`` to its two children."""
+    """Each node's ``size``, and the ``band`` that leaves the least ``work`` to its two children.
+
+    ``crowding`` counts the points in the fullest of the band and the two bins beside it.
+    """
     node = Window.partitionBy("node")
     rising = node.orderBy("bin")
     band = F.col("bin") + 1
     in_band = F.when(F.lead("bin").over(rising) == band, F.lead("count").over(rising)).otherwise(0)
+    crowding = F.max("count").over(node.orderBy(band).rangeBetween(0, 2))
     size, below = F.sum("count").over(node), F.sum("count").over(rising)
     splits = (
         rows.groupBy("node", "bin")
         .count()
         .withColumns({"size": size, "band": band, "lower": below + in_band, "upper": size - below})
-        .withColumn("work", F.pow("lower", 2) + F.pow("upper", 2))
+        .withColumns({"work": F.pow("lower", 2) + F.pow("upper", 2), "crowding": crowding})
         .withColumn("place", F.row_number().over(node.orderBy("work", "band")))
     )
-    return splits.where("place = 1").select("node", "size", "band", "lower", "upper", "work")
+    return splits.where("place = 1").drop("bin", "count", "place")
 
 
 @lru_cache(maxsize=4)
