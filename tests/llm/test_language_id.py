@@ -67,6 +67,21 @@ def test_the_sample_is_bounded_and_keeps_a_rare_language(spark):
     assert rows_of(sample.groupBy("lang").count()) == [("en", 10), ("fr", 1)]
 
 
+def test_a_great_many_copies_do_not_thin_out_their_language(spark):
+    rows = [(n, prose(n, 9, lang), lang) for lang in ("en", "fr") for n in range(30)]
+    copies = spark.range(100_000).selectExpr("'encore une fois' AS text", "'fr' AS lang")
+    documents = cluttered(spark, rows).select("text", "lang").union(copies)
+    sample = language_id._sample(documents, max_examples=20, seed=0)
+    assert rows_of(sample.groupBy("lang").count()) == [("en", 10), ("fr", 10)]
+    assert train_languages(documents, max_examples=20).families == (("en",), ("fr",))
+
+
+def test_a_quota_of_one_leaves_no_language_out(spark):
+    rows = [(n, f"text {n}", f"language {n % 40}") for n in range(2000)]
+    sample = language_id._sample(cluttered(spark, rows), max_examples=40, seed=0)
+    assert rows_of(sample.groupBy("lang").count(), "count") == [(1,)] * 40
+
+
 @pytest.mark.parametrize("label, answer", [(None, ("und", 0)), ("xx", ("xx", 1))])
 def test_no_language_or_a_single_one_needs_no_machine(spark, label, answer):
     documents = cluttered(spark, [(1, "some words", label)])

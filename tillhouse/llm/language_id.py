@@ -48,6 +48,9 @@ EXCERPT_WORDS = (2, 8)
 SHARPNESS = 3.0
 """The log odds that a margin of one stands for."""
 
+SPARE_DRAWS = 32
+"""Texts drawn beyond twice a language's quota, so that chance leaves no small quota unfilled."""
+
 BATCH_BYTES = 1 << 17
 
 _MACHINES = pa.schema({"machine": pa.int64(), "weights": pa.list_(pa.float32())})
@@ -193,16 +196,17 @@ def _family_contests(families: tuple[Side, ...]) -> list[tuple[Side, Side]]:
 
 def _sample(documents: DataFrame, max_examples: int, seed: int) -> DataFrame:
     labelled = documents.select(F.col("lang").cast("string"), _lettered_text()).dropna()
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_MACHINES + 1))
+    drawn = labelled.withColumn("ticket", lottery(seed, "text"))
+    # Copies share a ticket and yield one example, so they must count once towards the rate.
+    sizes = dict(drawn.groupBy("lang").agg(F.count_distinct("ticket")).take(MAX_MACHINES + 1))
     if len(sizes) > min(MAX_MACHINES, max_examples):
         raise ValueError("there are too many different labels to learn them all")
     quota = max_examples // max(1, len(sizes))
     # Thinning by a hash first spares sorting and shuffling a quota of texts in every partition.
     rates = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"),
-        F.lit([2 * quota / size for size in sizes.values()]).cast("array<double>"),
+        F.lit([(2 * quota + SPARE_DRAWS) / size for size in sizes.values()]).cast("array<double>"),
     )
-    drawn = labelled.withColumn("ticket", lottery(seed, "text"))
     thinned = drawn.where(F.col("ticket") < rates[F.col("lang")]).distinct()
     return top_per_key(thinned, ["lang"], ["ticket"], quota, "place").select("lang", "text")
 
