@@ -5,7 +5,9 @@ import uuid
 from tests.comparison import rows_of, table_of
 from tests.traffic import shuffled_bytes
 from tillhouse.functions.uids import pack_uids, unpack_uids
+from tillhouse.model.star import FACT_SALES
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.joins import lookup
 
 
 def test_packed_uids_are_short_and_come_back_as_they_were(spark):
@@ -29,3 +31,17 @@ def test_pairs_are_not_sent_to_every_bulk_group_of_their_items(spread_spark):
         assert rows_of(counts) == [(a, b, 150) for a in range(-4, 0) for b in range(a + 1, 1)]
 
     assert shuffled_bytes(spread_spark, search) < 1_500_000
+
+
+def test_a_lookup_shuffles_little_more_than_a_plain_join(spread_spark):
+    rows = spread_spark.range(50_000).selectExpr("id AS value", "id % 7 AS scope", "id")
+    table, on = rows.select("scope", "id"), ["scope", "id"]
+    plain = shuffled_bytes(spread_spark, rows.join(table, on).count)
+    assert shuffled_bytes(spread_spark, lookup(rows, table, on).count) < 1.25 * plain
+    assert lookup(rows, table, on).columns == ["scope", "id", "value"]
+    assert lookup(table, rows, on, "left_semi").columns == on
+
+
+def test_facts_are_stored_with_zstandard(loaded_shops):
+    files = loaded_shops.tables[FACT_SALES].live_files()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

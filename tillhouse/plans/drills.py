@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
+from tillhouse.functions.uids import pack_uids
 from tillhouse.model.branch import CUSTOMER, PRODUCT, SALE, SALE_ITEM, uid_column
 from tillhouse.model.star import (
     DIM_BRANCH,
@@ -115,7 +116,8 @@ def changed_facts(before: Warehouse, after: Warehouse) -> DataFrame:
     """Per branch with any, the number of facts that only one warehouse has or that differ."""
 
     def contents(warehouse: Warehouse, name: str) -> DataFrame:
-        facts = warehouse.with_attributes(warehouse.facts(), DIM_PRODUCT, "product_uid")
+        facts = pack_uids(warehouse.facts())
+        facts = pack_uids(warehouse.with_attributes(facts, DIM_PRODUCT, "product_uid"))
         content = F.struct("sale_uid", "product_uid", "quantity", "unit_price")
         return facts.select("sale_item_uid", "branch_key", content.alias(name))
 
@@ -131,8 +133,9 @@ def changed_facts(before: Warehouse, after: Warehouse) -> DataFrame:
 def _uid_counts(branches: Branches, name: str) -> DataFrame:
     uids = union_all(
         branches[table].selectExpr(
-            "branch_key", f"'{table.name}' AS table_name", f"{uid_column(table)} AS uid"
+            "branch_key", f"'{table.name}' AS table_name", f"{uid_column(table)} AS row_uid"
         )
         for table in COMPARED_TABLES
     )
-    return uids.groupBy("branch_key", "table_name").agg(F.count_distinct("uid").alias(name))
+    by_table = pack_uids(uids).groupBy("branch_key", "table_name")
+    return by_table.agg(F.count_distinct("row_uid").alias(name))
