@@ -2,12 +2,34 @@
 
 import uuid
 
+import pytest
+
 from tests.comparison import rows_of, table_of
-from tests.traffic import shuffled_bytes
+from tests.traffic import made_up_uid, shuffled_bytes
 from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.star import FACT_SALES
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.load import LoadRun
+from tillhouse.queries.common import NOW
+
+LINES = 20_000
+UID_TEXT = 36 * LINES
+"""The bytes that one shuffle of the lines' uids as text would take, without any other column."""
+
+
+@pytest.fixture(scope="module")
+def lines(spark):
+    return spark.range(1000, 1000 + LINES, 1, 2).selectExpr(
+        "id",
+        "1L AS branch_key",
+        "id div 4 AS sale_id",
+        "1L AS product_id",
+        "1 AS quantity",
+        "cast(1 AS decimal(12,2)) AS unit_price",
+        f"{made_up_uid('id')} AS sale_item_uid",
+        "timestamp_seconds(0) AS modified_date",
+    )
 
 
 def test_packed_uids_are_short_and_come_back_as_they_were(spark):
@@ -45,3 +67,11 @@ def test_a_lookup_shuffles_little_more_than_a_plain_join(spread_spark):
 def test_facts_are_stored_with_zstandard(loaded_shops):
     files = loaded_shops.tables[FACT_SALES].live_files()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_new_lines_are_told_from_stored_ones_without_being_shuffled(spark, warehouse, lines):
+    def count_pending():
+        with LoadRun(warehouse, NOW)._pending(lines) as pending:
+            assert pending.where("NOT uid_taken").count() == LINES
+
+    assert shuffled_bytes(spark, count_pending) < UID_TEXT

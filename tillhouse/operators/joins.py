@@ -62,7 +62,15 @@ def flag_repeats(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """
     printed = rows.withColumn("_print", F.xxhash64(*key))
     repeated = printed.groupBy("_print").count().where("count > 1")
-    flagged = _probed(printed, repeated, ["_print"], "left")
+    return flag_matches(printed, repeated, ["_print"], name).drop("_print")
+
+
+def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true wherever ``table`` has a row's key, and for few other rows.
+
+    Only the flagged rows then need a join. The keys are set in a filter as in ``narrow_to``.
+    """
+    flagged = _probed(rows, table, on, "left")
     return flagged.selectExpr(*rows.columns, f"_may_match IS TRUE AS {name}")
 
 

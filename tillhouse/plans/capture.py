@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import micros
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.branch import BRANCH_TABLES
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.joins import broadcast_if_small, lookup
@@ -81,7 +82,8 @@ class ChangeCapture:
     ) -> Iterator[Branches]:
         """The same, but lines and links last only until the block ends.
 
-        No later row refers to them, and the warehouse either stores them or sets them aside.
+        No later row refers to them, and the warehouse either stores them or sets them aside. They
+        keep their copies, which the load drops at less cost.
         """
         changed = changed_since(source, self.marks(), overlap)
         with ExitStack() as passing:
@@ -89,7 +91,7 @@ class ChangeCapture:
             def pull(table: Table) -> DataFrame:
                 if table in PARENT_TABLES:
                     return self._store(table, changed[table], run)
-                rows = changed[table].select(*table.as_delivered().columns).distinct()
+                rows = changed[table].select(*table.as_delivered().columns)
                 return passing.enter_context(temporary_table(rows))
 
             yield Branches(map_together(self.spark, pull, BRANCH_TABLES).__getitem__)
@@ -102,7 +104,8 @@ class ChangeCapture:
 
     def _store(self, table: Table, rows: DataFrame, run: int) -> DataFrame:
         """Rows are stored in the order of their ids, so that a search for some skips most pages."""
-        self._pulled[table].append(rows.distinct().sortWithinPartitions("id"), run)
+        rows = unpack_uids(pack_uids(rows).distinct())
+        self._pulled[table].append(rows.sortWithinPartitions("id"), run)
         return self._pulled[table].read_run(run)
 
 

@@ -30,7 +30,13 @@ from tillhouse.model.branch import (
 from tillhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE, SKIPPED_LINE
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
-from tillhouse.operators.joins import broadcast_if_small, flag_repeats, lookup, narrow_to
+from tillhouse.operators.joins import (
+    broadcast_if_small,
+    flag_matches,
+    flag_repeats,
+    lookup,
+    narrow_to,
+)
 from tillhouse.operators.pruning import prune_to
 from tillhouse.operators.sets import first_per_key, union_all
 from tillhouse.runtime.concurrency import run_together
@@ -84,7 +90,8 @@ def parents_of(
             key = ("branch_key", f"{parent.name}_id AS id")
             ids = union_all(rows.selectExpr(*key) for rows in children)
             near = narrow_to(prune_to(source[parent], ids, "id"), ids, ROW_KEY)
-            latest = first_per_key(near, ROW_KEY, [*map(F.desc, ("modified_date", *tie_breakers))])
+            newest_first = [*map(F.desc, ("modified_date", *tie_breakers))]
+            latest = unpack_uids(first_per_key(pack_uids(near), ROW_KEY, newest_first))
             return tables.enter_context(temporary_table(latest))
 
         def sales_and_customers() -> tuple[DataFrame, DataFrame]:
@@ -124,15 +131,23 @@ def branch_facts(registered: Branches) -> DataFrame:
     return select_facts(registered[SALE_ITEM].drop("modified_date"), LineParents.of(registered))
 
 
-def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """The lines that are not stored yet; ``uid_taken`` marks those whose uid another line holds."""
-    holders = stored_facts.selectExpr("sale_item_uid", "(branch_key, source_id AS id) AS _holder")
-    return (
-        lookup(lines.select(*SALE_ITEM.as_delivered().columns).distinct(), holders, _UID, "left")
-        .where("NOT (_holder <=> (branch_key, id))")
-        .withColumn("uid_taken", F.isnotnull("_holder"))
-        .drop("_holder")
-    )
+@contextmanager
+def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> Iterator[DataFrame]:
+    """The lines that are not stored yet; ``uid_taken`` marks those whose uid another line holds.
+
+    The stored facts are searched once, and only lines whose uid may be among them are shuffled.
+    """
+    lines = lines.select(*SALE_ITEM.as_delivered().columns)
+    held = stored_facts.selectExpr("sale_item_uid", "(branch_key, source_id AS id) AS _holder")
+    with temporary_table(held) as holders:
+        flagged = flag_matches(lines, holders, _UID, "uid_taken")
+        doubtful = (
+            lookup(flagged.where("uid_taken").distinct(), holders, _UID, "left")
+            .where("NOT (_holder <=> (branch_key, id))")
+            .withColumn("uid_taken", F.isnotnull("_holder"))
+        )
+        with temporary_table(doubtful.drop("_holder")) as checked:
+            yield flagged.where("NOT uid_taken").unionByName(checked)
 
 
 def judge_lines(pending: DataFrame, parents: LineParents) -> DataFrame:

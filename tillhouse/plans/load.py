@@ -30,6 +30,7 @@ from tillhouse.model.star import (
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
 from tillhouse.operators.integrity import require_sound
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.pruning import prune_to
 from tillhouse.operators.sets import insertable
@@ -147,11 +148,11 @@ class LoadRun:
             run_together(self.warehouse.spark, *steps)
 
     def _pending(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The lines not stored yet, written out so that the stored facts are searched only once."""
+        """The lines not stored yet, for as long as the block lasts."""
         if self.warehouse.tables[FACT_SALES].is_empty():
             return nullcontext(lines.withColumn("uid_taken", F.lit(False)))
         stored = self.warehouse.holders(FACT_SALES, lines, self.small_batch)
-        return temporary_table(pending_lines(lines, stored))
+        return pending_lines(lines, narrow_to(stored, lines, ["sale_item_uid"]))
 
     def _with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
         return self.warehouse.with_key(rows, dimension, self.small_batch)
