@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, table_of
 from tests.traffic import made_up_uid, shuffled_bytes
@@ -10,7 +11,9 @@ from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.star import FACT_SALES
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.load import LoadRun
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
 
 LINES = 20_000
@@ -32,6 +35,15 @@ def lines(spark):
     )
 
 
+@pytest.fixture
+def busy_warehouse(spread_spark, warehouse, lines):
+    """The two shops' warehouse with a fact for each of the lines, read without broadcasts."""
+    own = lines.selectExpr("id AS sale_item_key", "sale_item_uid")
+    shared = warehouse.facts().drop(*own.columns).limit(1)
+    warehouse.tables[FACT_SALES].append(own.crossJoin(F.broadcast(shared)))
+    return Warehouse(spread_spark, warehouse.root)
+
+
 def test_packed_uids_are_short_and_come_back_as_they_were(spark):
     # Made up for the test: two UUIDs, and texts that only resemble one.
     uid, nil = str(uuid.UUID(int=2**127 + 0xABCDEF)), str(uuid.UUID(int=0))
@@ -75,3 +87,11 @@ def test_new_lines_are_told_from_stored_ones_without_being_shuffled(spark, wareh
             assert pending.where("NOT uid_taken").count() == LINES
 
     assert shuffled_bytes(spark, count_pending) < UID_TEXT
+
+
+def test_keys_are_followed_without_shuffling_the_facts(spark, busy_warehouse):
+    def follow():
+        totals = rows_of(follow_fact_keys(busy_warehouse), "sum(fact_count)", "sum(orphan_facts)")
+        assert totals == [(LINES + 6, 0)]
+
+    assert shuffled_bytes(spark, follow) < 4 * LINES

@@ -3,23 +3,16 @@
 from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
 from tillhouse.functions.uids import pack_uids
 from tillhouse.model.branch import CUSTOMER, PRODUCT, SALE, SALE_ITEM, uid_column
-from tillhouse.model.star import (
-    DIM_BRANCH,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    DIM_SALE,
-    FACT_SALES,
-)
+from tillhouse.model.star import DIM_BRANCH, DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE, FACT_SALES
 from tillhouse.model.table import Table
-from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sets import missing_ids, rows_with_keys, union_all
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.restore import restore_branches
 from tillhouse.plans.warehouse import Warehouse
@@ -29,6 +22,8 @@ from tillhouse.sources.stored import AppendOnlyTable
 
 COMPARED_TABLES = (CUSTOMER, PRODUCT, SALE, SALE_ITEM)
 
+_REACHED = {"sales_count": DIM_SALE, "customer_count": DIM_CUSTOMER, "product_count": DIM_PRODUCT}
+
 
 class _Stop(Exception):
     """Ends a load on purpose."""
@@ -57,30 +52,46 @@ def load_until(
 
 def follow_fact_keys(warehouse: Warehouse) -> DataFrame:
     """Per branch, what its facts reach through their keys, and how many have a dangling key."""
-    facts = warehouse.facts().drop("sale_uid")
-    for dimension in (DIM_SALE, DIM_CUSTOMER, DIM_PRODUCT):
-        key = dimension.primary_key
-        uids = warehouse.read(dimension).select(key, uid_column(dimension))
-        facts = lookup(facts, uids, [key], "left")
-    days = warehouse.read(DIM_DATE).selectExpr("date_key AS sale_date_key", "full_date")
-    facts = lookup(facts, broadcast_if_small(days), ["sale_date_key"], "left")
-    reached = ("sale_uid", "customer_uid", "product_uid", "full_date")
-    dangling = " OR ".join(f"{column} IS NULL" for column in reached)
-    registry = warehouse.read(DIM_BRANCH).select("branch_key", "database_name")
+    facts = warehouse.facts()
+
+    def reached(dimension: Table, name: str) -> DataFrame:
+        key, uid = dimension.primary_key, uid_column(dimension)
+        uids = pack_uids(warehouse.read(dimension).select(key, uid))
+        found = lookup(facts.select("branch_key", key).distinct(), uids, [key])
+        return found.groupBy("branch_key").agg(F.count_distinct(uid).alias(name))
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name)).alias(name)
+
+    parts = [
+        warehouse.read(DIM_BRANCH).select("branch_key"),
+        facts.select("branch_key", "sale_item_key", "line_total"),
+        *(reached(dimension, name) for name, dimension in _REACHED.items()),
+        _orphan_facts(warehouse, facts).selectExpr("branch_key", "1L AS orphan_facts"),
+    ]
     return (
-        union_all([facts.withColumn("dangling", F.expr(dangling)), registry])
+        union_all(parts)
         .groupBy("branch_key")
         .agg(
             F.count("sale_item_key").alias("fact_count"),
-            F.count_distinct("sale_uid").alias("sales_count"),
-            F.count_distinct("customer_uid").alias("customer_count"),
-            F.count_distinct("product_uid").alias("product_count"),
+            *map(total, _REACHED),
             revenue().alias("revenue"),
-            F.expr("if(count(database_name) > 0, count_if(dangling), count(*)) AS orphan_facts"),
+            total("orphan_facts"),
         )
     )
 
 
+def _orphan_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The facts with a key that its dimension lacks. No other fact is shuffled."""
+    fact, found = ["branch_key", "sale_item_key", "sale_item_uid"], []
+    for key in FACT_SALES.foreign_keys:
+        present = warehouse.read(key.parent).select(F.col(key.parent.primary_key).alias(key.column))
+        wanted = facts.withColumn(key.column, F.col(key.column).cast("long"))
+        found.append(rows_with_keys(wanted, missing_ids(wanted, present, [key.column])))
+        found.append(facts.where(F.isnull(key.column)))
+    return union_all(rows.select(*fact) for rows in found).distinct()
+
+
 def rehearse_total_loss(
     warehouse: Warehouse, originals: Branches, work_dir: str, now: datetime
 ) -> DataFrame:
