@@ -15,6 +15,7 @@ from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
+from tillhouse.sources import uid_index
 
 LINES = 20_000
 UID_TEXT = 36 * LINES
@@ -95,3 +96,10 @@ def test_keys_are_followed_without_shuffling_the_facts(spark, busy_warehouse):
         assert totals == [(LINES + 6, 0)]
 
     assert shuffled_bytes(spark, follow) < 4 * LINES
+
+
+def test_the_uid_index_is_smaller_than_its_uids_as_text(busy_warehouse, monkeypatch):
+    monkeypatch.setattr(uid_index, "UNINDEXED_ROWS", 0)
+    busy_warehouse.indexes[FACT_SALES].merge()
+    sizes = busy_warehouse.tables[FACT_SALES].folder.file_sizes("_uid_index/*/*.parquet")
+    assert 0 < sum(sizes.values()) < UID_TEXT

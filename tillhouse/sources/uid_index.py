@@ -7,9 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.branch import uid_column
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.pruning import prune_to
+from tillhouse.runtime.parquet import parquet_writer
 from tillhouse.sources.stored import AppendOnlyTable
 
 UNINDEXED_ROWS = 1_000_000
@@ -77,7 +79,7 @@ class UidIndex:
         if added.last_key - end.last_key <= UNINDEXED_ROWS:
             return segments
         rows = self._rows_after(end.last_run).withColumn("uid_hash", F.xxhash64(self._uid))
-        writer = rows.orderBy("uid_hash").write
+        writer = parquet_writer(unpack_uids(pack_uids(rows).orderBy("uid_hash")))
         writer = writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         with self._folder.staging() as staging:
             writer.parquet((staging / "rows").path)

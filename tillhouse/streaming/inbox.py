@@ -12,6 +12,7 @@ from tillhouse.model.table import Table
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime.concurrency import map_together
 from tillhouse.runtime.folders import Folder
+from tillhouse.runtime.parquet import parquet_writer
 
 DEFAULT_DELIVERIES = 3
 ROWS_PER_DELIVERY = 500_000_000
@@ -54,8 +55,8 @@ def deliver_in_order(
     with Folder(spark, inbox_dir).staging() as held:
 
         def hold(table: Table) -> None:
-            writer = tables[table].withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.parquet((held / table.name).path)
+            writer = parquet_writer(tables[table].withColumn("delivery", delivery))
+            writer.partitionBy("delivery").parquet((held / table.name).path)
 
         map_together(spark, hold, tables)
         for number in range(deliveries):
