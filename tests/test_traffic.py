@@ -9,7 +9,9 @@ from tests.comparison import rows_of, table_of
 from tests.traffic import made_up_uid, shuffled_bytes
 from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.star import FACT_SALES
+from tillhouse.model.table import Field, Table
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.integrity import ConstraintError, require_sound
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.load import LoadRun
@@ -103,3 +105,16 @@ def test_the_uid_index_is_smaller_than_its_uids_as_text(busy_warehouse, monkeypa
     busy_warehouse.indexes[FACT_SALES].merge()
     sizes = busy_warehouse.tables[FACT_SALES].folder.file_sizes("_uid_index/*/*.parquet")
     assert 0 < sum(sizes.values()) < UID_TEXT
+
+
+def test_facts_pass_the_joins_for_their_uids_packed(spark, busy_warehouse):
+    facts = busy_warehouse.facts().select("sale_item_uid", "customer_key", "product_key")
+    assert shuffled_bytes(spark, busy_warehouse.with_uids(facts).collect) < 2 * UID_TEXT
+
+
+def test_keys_that_count_up_are_checked_without_a_row_each(spark):
+    table, keys = Table("keys", (Field("id", "bigint"),), "id"), spark.range(-100, LINES)
+    assert shuffled_bytes(spark, lambda: require_sound(keys, table)) < LINES
+    for repeated in (-1, 64):
+        with pytest.raises(ConstraintError, match=f"id_unique {repeated}"):
+            require_sound(keys.union(spark.range(repeated, repeated + 1)), table)

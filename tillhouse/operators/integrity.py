@@ -155,26 +155,31 @@ def require_sound(
 def _suspicions(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
     """Key fingerprints that are ``held`` twice, and parents that are ``wanted`` but not present.
 
-    A row that breaks a rule by itself is entered as holding something twice.
+    A row that breaks a rule by itself is entered as holding something twice. Integer primary keys
+    mostly count up, so they are entered 64 to a word, which may be held once per ``present`` bit.
     """
-    entries, parents = [f"0L, if({breaks_a_row_rule(rows, table)}, 2, 0), 0L"], []
-    for key in (Key.of(table.primary_key), *table.unique):
-        entries.append(f"xxhash64({', '.join(key.columns)}), 1, 0L")
+    entries, parents = [f"0L, if({breaks_a_row_rule(rows, table)}, 2, 0), 0L, 0L"], []
+    keys = list(table.unique)
+    if dict(rows.dtypes)[table.primary_key] in ("int", "bigint"):
+        entries.append("{}, 1, 0L, {}".format(*bitmap_place(table.primary_key)))
+    else:
+        keys.append(Key.of(table.primary_key))
+    for key in keys:
+        entries.append(f"xxhash64({', '.join(key.columns)}), 1, 0L, 0L")
     for key in table.foreign_keys:
         word, bit = bitmap_place(key.parent.primary_key)
         entry = (str(len(entries)), word, "0", "0L", bit)
         parents.append(read(key.parent).selectExpr(*table.scope, *entry))
-        entries.append("{}, 0, {}".format(*bitmap_place(key.column)))
+        entries.append("{}, 0, {}, 0L".format(*bitmap_place(key.column)))
     stacked = ", ".join(f"{rule}, {entry}" for rule, entry in enumerate(entries))
     own = rows.selectExpr(
-        *table.scope,
-        f"stack({len(entries)}, {stacked}) AS (rule, word, held, wanted)",
-        "0L AS present",
+        *table.scope, f"stack({len(entries)}, {stacked}) AS (rule, word, held, wanted, present)"
     )
+    held_twice = "sum(held) > greatest(1, bit_count(bit_or(present)))"
     return (
         union_all([own, *(parent.toDF(*own.columns) for parent in parents)])
         .groupBy(*table.scope, "rule", "word")
-        .agg(F.expr("sum(held) > 1 OR bit_or(wanted) & ~bit_or(present) != 0 AS is_suspect"))
+        .agg(F.expr(f"{held_twice} OR bit_or(wanted) & ~bit_or(present) != 0 AS is_suspect"))
         .where("is_suspect")
     )
 

@@ -93,8 +93,11 @@ class Warehouse:
 
     def with_uids(self, facts: DataFrame) -> DataFrame:
         """Stored facts with their customer's and product's uid, as the reports take them."""
-        facts = self.with_attributes(facts, DIM_CUSTOMER, "customer_uid")
-        return self.with_attributes(facts, DIM_PRODUCT, "product_uid")
+        facts = pack_uids(facts)
+        for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
+            uids = self.read(dimension).select(dimension.primary_key, uid_column(dimension))
+            facts = lookup(facts, pack_uids(uids), [dimension.primary_key])
+        return unpack_uids(facts)
 
     def bridge(self) -> DataFrame:
         """The links between products and categories, with both uids."""
