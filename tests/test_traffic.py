@@ -13,6 +13,7 @@ from tillhouse.model.table import Field, Table
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.integrity import ConstraintError, require_sound
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.warehouse import Warehouse
@@ -118,3 +119,8 @@ def test_keys_that_count_up_are_checked_without_a_row_each(spark):
     for repeated in (-1, 64):
         with pytest.raises(ConstraintError, match=f"id_unique {repeated}"):
             require_sound(keys.union(spark.range(repeated, repeated + 1)), table)
+
+
+def test_merged_files_are_smaller_than_their_uids_as_text(busy_warehouse):
+    compact_warehouse(busy_warehouse)
+    assert sum(busy_warehouse.tables[FACT_SALES].live_files().values()) < UID_TEXT

@@ -15,9 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.star import WAREHOUSE_TABLES
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.runtime.concurrency import map_together
+from tillhouse.runtime.parquet import parquet_writer
 from tillhouse.sources.stored import AppendOnlyTable
 
 TARGET_FILE_BYTES = 128 << 20
@@ -89,9 +91,9 @@ def _merge(
         def write(partition: str) -> None:
             count = math.ceil(sum(map(files.get, crowded[partition])) / target_bytes)
             rows = stored.read_files(crowded[partition]).drop(*table.partition_by)
-            rows = rows.repartitionByRange(count, *table.row_key)
-            rows = rows.sortWithinPartitions(*table.row_key)
-            rows.write.parquet(posixpath.join(merged.path, partition))
+            rows = pack_uids(rows).repartitionByRange(count, *table.row_key)
+            rows = unpack_uids(rows.sortWithinPartitions(*table.row_key))
+            parquet_writer(rows).parquet(posixpath.join(merged.path, partition))
 
         map_together(stored.spark, write, crowded)
         new = stored.spark.read.schema(stored.ddl).parquet(merged.path)
@@ -102,5 +104,6 @@ def _merge(
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that one side has more often than the other."""
+    old, new = pack_uids(old), pack_uids(new)
     signed = old.withColumn("_sign", F.lit(1)).unionByName(new.withColumn("_sign", F.lit(-1)))
     return signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_excess")).where("_excess != 0")
