@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of, table_of
 from tests.traffic import made_up_uid, shuffled_bytes
 from tillhouse.functions.uids import pack_uids, unpack_uids
+from tillhouse.model.branch import SALE_ITEM
+from tillhouse.model.feeds import DELETE_REQUEST
 from tillhouse.model.star import FACT_SALES
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.integrity import ConstraintError, require_sound
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.compaction import compact_warehouse
+from tillhouse.plans.deletes import apply_deletes
 from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
 from tillhouse.sources import uid_index
+from tillhouse.sources.branches import read_branches
+from tillhouse.sources.files import no_rows
 
 LINES = 20_000
 UID_TEXT = 36 * LINES
@@ -124,3 +129,10 @@ def test_keys_that_count_up_are_checked_without_a_row_each(spark):
 def test_merged_files_are_smaller_than_their_uids_as_text(busy_warehouse):
     compact_warehouse(busy_warehouse)
     assert sum(busy_warehouse.tables[FACT_SALES].live_files().values()) < UID_TEXT
+
+
+def test_deletes_leave_untouched_rows_unshuffled(spark, shops_dir, lines, tmp_path):
+    branches = read_branches(spark, shops_dir).replace(sale_item=lines.union(lines.limit(5)))
+    requests, target = no_rows(spark, DELETE_REQUEST.ddl), str(tmp_path)
+    assert shuffled_bytes(spark, lambda: apply_deletes(requests, branches, target)) < UID_TEXT
+    assert read_branches(spark, target)[SALE_ITEM].count() == LINES

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.branch import BRANCH_TABLES, CATEGORY, CUSTOMER, PRODUCT, ROW_KEY, SALE
 from tillhouse.model.table import Table
-from tillhouse.operators.joins import lookup, narrow_to
+from tillhouse.operators.joins import flag_matches, flag_repeats, lookup, narrow_to
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime.scratch import checkpoint, scratch_table
 from tillhouse.sources.branches import Branches
@@ -69,9 +69,12 @@ def apply_deletes(requests: DataFrame, branches: Branches, target_dir: str) -> D
     removed = scratch_table(named.union(cascaded))
 
     def remaining(table: Table) -> DataFrame:
+        """Only the rows that may have a copy or be removed are shuffled."""
         gone = removed.where(F.col("table_name") == table.name).select(*ROW_KEY)
-        rows = branches[table].distinct()
-        return lookup(rows, gone, ROW_KEY, "left_anti").select(*rows.columns)
+        rows, is_doubtful = branches[table], F.expr("_repeats OR _is_named")
+        flagged = flag_matches(flag_repeats(rows, ROW_KEY, "_repeats"), gone, ROW_KEY, "_is_named")
+        spared = lookup(flagged.where(is_doubtful).distinct(), gone, ROW_KEY, "left_anti")
+        return flagged.where(~is_doubtful).unionByName(spared).select(*rows.columns)
 
     tables = {**Branches(remaining).as_files(), REMOVED_ROWS: removed, REFUSED_REQUESTS: blocked}
     return write_tables(requests.sparkSession, target_dir, tables)[REMOVED_ROWS]

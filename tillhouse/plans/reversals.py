@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.branch import LINE_TOTAL, SALE_ITEM
 from tillhouse.model.star import DIM_BRANCH, FACT_SALES, FACT_WEEKLY_SALES, REVENUE, WEEKLY_GRAIN
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sets import rows_with_keys
 from tillhouse.plans.mart import sold_in_weeks, weeks_of, with_week
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.runtime.scratch import scratch_table
 from tillhouse.sources.branches import Branches
 from tillhouse.sources.stored import AppendOnlyTable, PartitionedTable
 
@@ -73,9 +76,11 @@ class Reversals:
         """
         run = self.entries.last_run() + 1
         lines = branches.registered_in(self.warehouse.read(DIM_BRANCH))[SALE_ITEM]
+        facts = self.warehouse.facts()
+        stored, present = (pack_uids(rows.select("sale_item_uid")) for rows in (facts, lines))
+        gone = stored.join(present.distinct(), "sale_item_uid", "left_anti")
         vanished = (
-            self.warehouse.facts()
-            .join(lines.select("sale_item_uid").distinct(), "sale_item_uid", "left_anti")
+            rows_with_keys(facts, scratch_table(unpack_uids(gone)))
             .join(self.entries.read(), "sale_item_key", "left_anti")
             .selectExpr("*", "-quantity AS quantity_change", "-line_total AS revenue_change")
             .drop("load_date")
