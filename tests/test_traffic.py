@@ -21,6 +21,7 @@ from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
+from tillhouse.reports.baskets import basket_pairs
 from tillhouse.sources import uid_index
 from tillhouse.sources.branches import read_branches
 from tillhouse.sources.files import no_rows
@@ -136,3 +137,18 @@ def test_deletes_leave_untouched_rows_unshuffled(spark, shops_dir, lines, tmp_pa
     requests, target = no_rows(spark, DELETE_REQUEST.ddl), str(tmp_path)
     assert shuffled_bytes(spark, lambda: apply_deletes(requests, branches, target)) < UID_TEXT
     assert read_branches(spark, target)[SALE_ITEM].count() == LINES
+
+
+def test_basket_pairs_are_counted_without_their_uids(spread_spark):
+    """Products form a 20 x 20 x 20 cube whose rows are the baskets, so no pair occurs twice."""
+    rows = "array(id div 20, 400 + id % 400, 800 + id div 400 * 20 + id % 20)"
+    lines = spread_spark.range(8000).selectExpr("id", f"explode({rows}) AS sale")
+    facts = lines.selectExpr(
+        f"{made_up_uid('sale')} AS sale_uid", f"{made_up_uid('id')} AS product_uid"
+    )
+
+    def search():
+        assert basket_pairs(facts).isEmpty()
+
+    pairs = 1200 * 190
+    assert shuffled_bytes(spread_spark, search) < 32 * pairs
