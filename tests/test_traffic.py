@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of, table_of
+from tests.comparison import final_plan, rows_of, table_of
 from tests.traffic import made_up_uid, shuffled_bytes
 from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.branch import SALE_ITEM
@@ -21,6 +21,7 @@ from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
+from tillhouse.queries.warehouse import onboard_branch
 from tillhouse.reports.baskets import basket_pairs
 from tillhouse.sources import uid_index
 from tillhouse.sources.branches import read_branches
@@ -152,3 +153,9 @@ def test_basket_pairs_are_counted_without_their_uids(spread_spark):
 
     pairs = 1200 * 190
     assert shuffled_bytes(spread_spark, search) < 32 * pairs
+
+
+def test_a_newcomers_uids_are_matched_packed(spark, shops_dir):
+    report = onboard_branch(spark, shops_dir, "shop_east").where("table_name = 'dim_sale'")
+    assert "unhex(replace(sale_uid" in final_plan(report)
+    assert ("e1", True) in rows_of(report, "uid", "is_new")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.branch import ROW_KEY, SALE_ITEM, uid_column
 from tillhouse.model.period import Period
 from tillhouse.model.star import (
@@ -121,17 +122,18 @@ def onboard_branch(
     newcomer = branches.registered_in(registry.where(is_newcomer))
     offers = {table: newcomer[source] for table, source in DIMENSION_SOURCES.items()}
     offers[FACT_SALES] = branch_facts(newcomer)
-    return union_all(
-        warehouse.read(table)
-        .join(offered.select(uid_column(table)).distinct(), uid_column(table))
-        .selectExpr(
+
+    def stored(table: Table) -> DataFrame:
+        uid = uid_column(table)
+        offered = pack_uids(offers[table].select(uid)).distinct()
+        return unpack_uids(pack_uids(warehouse.read(table)).join(offered, uid)).selectExpr(
             f"'{table.name}' AS table_name",
-            f"{uid_column(table)} AS uid",
+            f"{uid} AS uid",
             f"load_run = {run.number} AS is_new",
             "source_system",
         )
-        for table, offered in offers.items()
-    )
+
+    return union_all(map(stored, offers))
 
 
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
