@@ -12,6 +12,7 @@ from tillhouse.model.branch import SALE_ITEM
 from tillhouse.model.feeds import DELETE_REQUEST
 from tillhouse.model.star import FACT_SALES
 from tillhouse.model.table import Field, Table
+from tillhouse.operators.centrality import rank_by_shared_groups
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.integrity import ConstraintError, require_sound
 from tillhouse.operators.joins import lookup
@@ -159,3 +160,8 @@ def test_a_newcomers_uids_are_matched_packed(spark, shops_dir):
     report = onboard_branch(spark, shops_dir, "shop_east").where("table_name = 'dim_sale'")
     assert "unhex(replace(sale_uid" in final_plan(report)
     assert ("e1", True) in rows_of(report, "uid", "is_new")
+
+
+def test_ranking_broadcasts_once_per_iteration(spread_spark):
+    members = spread_spark.range(30).selectExpr("id div 3 AS group", "id % 7 AS item")
+    assert final_plan(rank_by_shared_groups(members, 2, 0.85)).count("BroadcastHashJoin") == 2
