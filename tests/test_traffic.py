@@ -16,6 +16,7 @@ from tillhouse.operators.centrality import rank_by_shared_groups
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.integrity import ConstraintError, require_sound
 from tillhouse.operators.joins import lookup
+from tillhouse.plans import repair
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.deletes import apply_deletes
 from tillhouse.plans.drills import follow_fact_keys
@@ -165,3 +166,12 @@ def test_a_newcomers_uids_are_matched_packed(spark, shops_dir):
 def test_ranking_broadcasts_once_per_iteration(spread_spark):
     members = spread_spark.range(30).selectExpr("id div 3 AS group", "id % 7 AS item")
     assert final_plan(rank_by_shared_groups(members, 2, 0.85)).count("BroadcastHashJoin") == 2
+
+
+def test_a_repair_shuffles_only_the_rows_that_may_merge(spark, lines):
+    twin = lines.where("id = 1000").withColumn("id", F.lit(7).cast("long"))
+
+    def merge():
+        assert rows_of(repair._merges(lines.union(twin), SALE_ITEM)) == [(1, 1000, 7)]
+
+    assert shuffled_bytes(spark, merge) < UID_TEXT

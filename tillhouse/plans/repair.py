@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.branch import BRANCH_TABLES, ROW_KEY
 from tillhouse.model.table import Table
 from tillhouse.operators.integrity import require_sound
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import flag_repeats, lookup
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime.concurrency import map_together
 from tillhouse.runtime.scratch import scratch_table
@@ -47,7 +48,7 @@ def repair_branches(branches: Branches, target_dir: str, now: datetime) -> DataF
     for table, rows in judged.items():
         gone = rows.where("NOT (survivor_id <=> id)")
         columns = (*table.as_delivered().columns, "action", "survivor_id")
-        tables[f"set_aside_{table.name}"] = gone.select(*columns)
+        tables[f"set_aside_{table.name}"] = unpack_uids(gone.select(*columns))
 
     def audit(staged_dir: str) -> None:
         staged = read_branches(spark, staged_dir)
@@ -61,8 +62,13 @@ def _is_due(table: Table, judged: Mapping[Table, DataFrame]) -> bool:
 
 
 def _judge(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """The distinct rows with ``action``, ``survivor_id`` and references as ``new_<column>``."""
-    rows, references = rows.distinct(), [key.column for key in table.foreign_keys]
+    """The distinct rows with ``action``, ``survivor_id`` and references as ``new_<column>``.
+
+    Their uids are packed.
+    """
+    flagged = pack_uids(flag_repeats(rows, ROW_KEY, "_repeats"))
+    rows = flagged.where("NOT _repeats").union(flagged.where("_repeats").distinct())
+    rows, references = rows.drop("_repeats"), [key.column for key in table.foreign_keys]
     for key in table.foreign_keys:
         survivors = parents[key.parent].selectExpr(
             "branch_key", f"id AS {key.column}", f"survivor_id AS new_{key.column}"
@@ -89,10 +95,12 @@ def _merges(rows: DataFrame, table: Table) -> DataFrame:
     merges = None
     for key in table.unique:
         group = ["branch_key", *key.columns]
-        shared = rows.groupBy(*group).agg(
+        flagged = flag_repeats(rows.select(*group, "id"), group, "_repeats")
+        suspects = scratch_table(flagged.where("_repeats"))
+        shared = suspects.groupBy(*group).agg(
             F.min("id").alias("merged_into"), F.count("*").alias("size")
         )
-        rivals = lookup(rows, shared.where("size > 1"), group)
+        rivals = lookup(suspects, shared.where("size > 1"), group)
         losers = scratch_table(rivals.where("id != merged_into").select(*ROW_KEY, "merged_into"))
         rows = rows.join(losers, list(ROW_KEY), "left_anti")
         merges = losers if merges is None else _followed(merges, losers).union(losers)
@@ -113,7 +121,7 @@ def _repointed(rows: DataFrame, table: Table) -> DataFrame:
 def _survivors(judged: DataFrame, table: Table, now: datetime) -> DataFrame:
     stamp = F.when(F.col("action") == "repointed", instant(now)).otherwise(F.col("modified_date"))
     rows = _repointed(judged.where("survivor_id = id"), table).withColumn("modified_date", stamp)
-    return rows.select(*table.as_delivered().columns)
+    return unpack_uids(rows.select(*table.as_delivered().columns))
 
 
 def _any(conditions: Iterable[str]) -> str:
