@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import final_plan, rows_of, table_of
 from tests.traffic import made_up_uid, shuffled_bytes
 from tillhouse.functions.uids import pack_uids, unpack_uids
+from tillhouse.learning.recommendations import recommend
 from tillhouse.model.branch import SALE_ITEM
 from tillhouse.model.feeds import DELETE_REQUEST
 from tillhouse.model.star import FACT_SALES
@@ -175,3 +176,13 @@ def test_a_repair_shuffles_only_the_rows_that_may_merge(spark, lines):
         assert rows_of(repair._merges(lines.union(twin), SALE_ITEM)) == [(1, 1000, 7)]
 
     assert shuffled_bytes(spark, merge) < UID_TEXT
+
+
+def test_products_are_offered_by_number(spread_spark):
+    """Each of 1,000 customers owns 20 of 2,000 products."""
+    facts = spread_spark.range(0, LINES, 1, 2).selectExpr(
+        "1L AS branch_key",
+        f"{made_up_uid('id div 20')} AS customer_uid",
+        f"{made_up_uid('id % 2000')} AS product_uid",
+    )
+    assert shuffled_bytes(spread_spark, lambda: recommend(facts).collect()) < 12 * UID_TEXT

@@ -15,54 +15,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import count_before, with_running
+from tillhouse.operators.ordered import count_before, number_rows, with_running
 from tillhouse.operators.ranges import explode_range
 from tillhouse.operators.sets import first_per_key, top_per_key
-from tillhouse.runtime.concurrency import run_together
+from tillhouse.runtime.concurrency import map_together, run_together
 from tillhouse.runtime.scratch import checkpoint
 
 CHAIN_WEIGHT = 10
 """The chain's rate counts for as much as so many of a branch's own customers."""
 
-_PURCHASE = ["customer_uid", "product_uid"]
+_PURCHASE = ["customer", "product"]
 
 
 def recommend(facts: DataFrame, count: int = 10, chain_weight: float = CHAIN_WEIGHT) -> DataFrame:
     """Each customer's ``count`` best unbought products; fewer only if fewer exist."""
-    purchases = checkpoint(facts.groupBy("branch_key", *_PURCHASE).count())
+    lines = pack_uids(facts.select("branch_key", "customer_uid", "product_uid"))
+    purchases = checkpoint(lines.groupBy(*lines.columns).count())
+
+    def number(party: str) -> DataFrame:
+        """Numbers follow the uids' order, so they break ties just as the uids would."""
+        uids = unpack_uids(purchases.select(f"{party}_uid").distinct())
+        return number_rows(uids, uids.columns, party).rows
+
+    numbers = map_together(facts.sparkSession, number, _PURCHASE)
+    for party, numbered in numbers.items():
+        uid = f"{party}_uid"
+        purchases = lookup(purchases, pack_uids(numbered), [uid], "left").drop(uid)
+    best = _best_unbought(checkpoint(purchases), count, chain_weight)
+    for party, numbered in numbers.items():
+        best = lookup(best, pack_uids(numbered), [party], "left")
+    return unpack_uids(best.select("customer_uid", "position", "product_uid", "score"))
+
+
+def _best_unbought(purchases: DataFrame, count: int, chain_weight: float) -> DataFrame:
+    """The lists for customers and products that are given by number."""
     bought = purchases.select(*_PURCHASE).distinct()
-    visits = purchases.groupBy("customer_uid", "branch_key").agg(F.sum("count").alias("lines"))
-    homes = first_per_key(visits, ["customer_uid"], [F.desc("lines"), "branch_key"]).drop("lines")
-    owned = bought.groupBy("customer_uid").agg(F.count("*").alias("owned"))
-    customers = checkpoint(owned.join(homes, "customer_uid").withColumn("chain", F.lit(0)))
+    visits = purchases.groupBy("customer", "branch_key").agg(F.sum("count").alias("lines"))
+    homes = first_per_key(visits, ["customer"], [F.desc("lines"), "branch_key"]).drop("lines")
+    owned = bought.groupBy("customer").agg(F.count("*").alias("owned"))
+    customers = checkpoint(owned.join(homes, "customer").withColumn("chain", F.lit(0)))
 
     # Both charts hold a product's buyers at a branch, with those that the chain's rate adds.
     borrowed = (F.count("*") * (chain_weight / max(1, customers.count()))).alias("buyers")
-    in_chain = bought.groupBy(F.lit(0).alias("chain"), "product_uid").agg(borrowed)
-    local = lookup(bought, customers, ["customer_uid"]).groupBy("branch_key", "product_uid").count()
-    at_home = lookup(local, in_chain, ["product_uid"])
+    in_chain = bought.groupBy(F.lit(0).alias("chain"), "product").agg(borrowed)
+    local = lookup(bought, customers, ["customer"]).groupBy("branch_key", "product").count()
+    at_home = lookup(local, in_chain, ["product"])
     at_home = at_home.withColumn("buyers", F.col("count") + F.col("buyers"))
 
     places = explode_range(customers, F.col("owned") + count, "place")
     home_offers, chain_offers = run_together(
-        facts.sparkSession,
+        purchases.sparkSession,
         lambda: _offers(places, at_home, ["branch_key"]),
         lambda: _offers(places, in_chain, ["chain"]),
     )
     # Where both charts offer a product, the branch's has its full figure, which is the larger.
     offers = home_offers.union(chain_offers).groupBy("branch_key", *_PURCHASE)
     fresh = offers.agg(F.max("buyers").alias("buyers")).join(bought, _PURCHASE, "left_anti")
-    best_first = [F.desc("buyers"), "product_uid"]
-    best = top_per_key(fresh, ["customer_uid"], best_first, count, "position")
+    best_first = [F.desc("buyers"), "product"]
+    best = top_per_key(fresh, ["customer"], best_first, count, "position")
     sized = lookup(best, customers.groupBy("branch_key").count(), ["branch_key"])
     score = F.col("buyers") / (F.col("count") + chain_weight)
-    return sized.select("customer_uid", "position", "product_uid", score.alias("score"))
+    return sized.select("customer", "position", "product", score.alias("score"))
 
 
 def _offers(places: DataFrame, rates: DataFrame, market: Sequence[str]) -> DataFrame:
     """The product at each place that a customer asks for in the chart of their market."""
-    entries = rates.selectExpr(*market, "product_uid", "buyers", "-buyers AS descending")
-    ranked = with_running(entries, market, ["descending", "product_uid"], better=count_before())
+    entries = rates.selectExpr(*market, "product", "buyers", "-buyers AS descending")
+    ranked = with_running(entries, market, ["descending", "product"], better=count_before())
     chart = ranked.withColumn("place", F.col("better") + 1)
     return lookup(places, chart, [*market, "place"]).select("branch_key", *_PURCHASE, "buyers")
