@@ -1,6 +1,7 @@
 """Jobs move no more bytes than their work needs."""
 
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.learning.recommendations import recommend
 from tillhouse.model.branch import SALE_ITEM
 from tillhouse.model.feeds import DELETE_REQUEST
+from tillhouse.model.period import Period
 from tillhouse.model.star import FACT_SALES
 from tillhouse.model.table import Field, Table
 from tillhouse.operators.centrality import rank_by_shared_groups
@@ -21,6 +23,7 @@ from tillhouse.plans import repair
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.deletes import apply_deletes
 from tillhouse.plans.drills import follow_fact_keys
+from tillhouse.plans.export import export_facts
 from tillhouse.plans.load import LoadRun
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
@@ -186,3 +189,9 @@ def test_products_are_offered_by_number(spread_spark):
         f"{made_up_uid('id % 2000')} AS product_uid",
     )
     assert shuffled_bytes(spread_spark, lambda: recommend(facts).collect()) < 12 * UID_TEXT
+
+
+def test_exported_facts_pass_their_three_joins_packed(spark, busy_warehouse, tmp_path):
+    period, target = Period(date(2020, 1, 1), date(2026, 1, 1)), str(tmp_path / "export")
+    moved = shuffled_bytes(spark, lambda: export_facts(busy_warehouse, target, period))
+    assert UID_TEXT < moved < 3 * UID_TEXT

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.period import Period
 from tillhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE
 from tillhouse.plans.warehouse import Warehouse
@@ -19,11 +20,11 @@ def export_facts(
     branch_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write a period's facts, with names in place of keys, into a vacant folder and return them."""
-    facts = warehouse.facts(period, branch_keys)
+    facts = pack_uids(warehouse.facts(period, branch_keys))
     rows = warehouse.with_attributes(facts, DIM_SALE, "sale_number", few=True)
     rows = warehouse.with_attributes(rows, DIM_CUSTOMER, "customer_name")
     rows = warehouse.with_attributes(rows, DIM_PRODUCT, "product_name", "sku")
-    flat = rows.selectExpr(
+    flat = unpack_uids(rows).selectExpr(
         "sale_item_uid",
         "sale_date",
         "source_system AS branch_name",
