@@ -15,10 +15,11 @@ from tillhouse.model.feeds import DELETE_REQUEST
 from tillhouse.model.period import Period
 from tillhouse.model.star import FACT_SALES
 from tillhouse.model.table import Field, Table
+from tillhouse.operators import joins
 from tillhouse.operators.centrality import rank_by_shared_groups
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.integrity import ConstraintError, require_sound
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_by_id
 from tillhouse.plans import repair
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.deletes import apply_deletes
@@ -195,3 +196,29 @@ def test_exported_facts_pass_their_three_joins_packed(spark, busy_warehouse, tmp
     period, target = Period(date(2020, 1, 1), date(2026, 1, 1)), str(tmp_path / "export")
     moved = shuffled_bytes(spark, lambda: export_facts(busy_warehouse, target, period))
     assert UID_TEXT < moved < 3 * UID_TEXT
+
+
+def test_rows_stay_in_place_to_look_up_ids_that_count_up(spread_spark):
+    rows = spread_spark.range(LINES).selectExpr("id % 500 AS id", f"{made_up_uid('id')} AS uid")
+    table = spread_spark.range(500).selectExpr("id", "-id AS key")
+    assert shuffled_bytes(spread_spark, lambda: lookup_by_id(rows, table, ["id"]).collect()) < LINES
+
+
+@pytest.mark.parametrize("repeated, most_pages", [([], 100), ([(1, 63, 9)], 100), ([], 1)])
+def test_a_lookup_by_id_gives_the_rows_of_a_left_join(spark, monkeypatch, repeated, most_pages):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most_pages)
+    ids, on = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1, None], ["scope", "id"]
+    known = [(1, id, key or None) for key, id in enumerate(ids)] + [(None, 0, 8), *repeated]
+    table = table_of(spark, "scope int, id bigint, key bigint", known)
+    wanted = [(scope, id) for scope in (1, 2, None) for id in (*ids, 5, 500)]
+    rows = table_of(spark, "scope int, id bigint", wanted)
+    found, joined = lookup_by_id(rows, table, on), rows.join(table, on, "left")
+    assert sorted(map(str, found.collect())) == sorted(map(str, joined.collect()))
+
+
+def test_a_large_batch_finds_its_uids_without_writing_an_index(busy_warehouse, lines, monkeypatch):
+    monkeypatch.setattr(uid_index, "UNINDEXED_ROWS", 0)
+    monkeypatch.setattr(uid_index, "MAX_STRETCHES", 100)
+    found = busy_warehouse.indexes[FACT_SALES].find(lines)
+    assert found.join(lines, "sale_item_uid").count() == LINES
+    assert not busy_warehouse.tables[FACT_SALES].folder.file_sizes("_uid_index/*/*.parquet")

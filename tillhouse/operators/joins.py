@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import checkpoint
+
 BROADCAST_ROWS, BROADCAST_TEXT_BYTES = 100_000, 32 << 20
 """The most rows, and the most text in them, that are broadcast on request."""
 
@@ -32,6 +34,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return joined.selectExpr(*on, f"* EXCEPT ({', '.join(key)})")
 
 
+def lookup_by_id(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` by a key that ends in an integer id, if possible without moving ``rows``.
+
+    Ids mostly count up, so a table of numbers and flags folds into pages of 64 ids that take a few
+    bytes per id. These are broadcast if counting proves them few. A table with other values, with
+    too many pages or with a repeated key is joined as it is.
+    """
+    _require_same_types(rows, table, on)
+    values = {name: kind for name, kind in table.dtypes if name not in on}
+    if not set(values.values()) <= {"boolean", "int", "bigint"}:
+        return lookup(rows, table, on, "left")
+    *scope, column = on
+    page, place = F.expr(f"shiftright({column}, 6) AS _page"), f"tinyint({column} & 63)"
+    entries = F.collect_list(F.struct(F.expr(f"{place} AS _places"), *values)).alias("_entries")
+    folded = table.dropna(subset=list(on)).groupBy(*scope, page).agg(entries)
+    arrays = (f"_entries.{name}" for name in ("_places", *values))
+    pages = checkpoint(folded.select(*scope, "_page", *arrays))
+    has_repeat = "size(array_distinct(_places)) < size(_places)"
+    count, repeats = pages.selectExpr("count(*)", f"count_if({has_repeat})").first()
+    if repeats or count > BROADCAST_ROWS:
+        return lookup(rows, table, on, "left")
+    position = f"int(array_position(_places, {place})) - 1"
+    found = (f"get({name}, {position}) AS {name}" for name in values)
+    paged = rows.select(page, "*").join(F.broadcast(pages), [*scope, "_page"], "left")
+    return paged.selectExpr(*on, *(name for name in rows.columns if name not in on), *found)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if counting proves it small; otherwise its join shuffles.
 

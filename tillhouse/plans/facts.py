@@ -35,6 +35,7 @@ from tillhouse.operators.joins import (
     flag_matches,
     flag_repeats,
     lookup,
+    lookup_by_id,
     narrow_to,
 )
 from tillhouse.operators.pruning import prune_to
@@ -69,10 +70,12 @@ class LineParents(NamedTuple):
         customers = registered.as_parent(CUSTOMER, "customer_uid", "true AS has_customer")
         products = registered.as_parent(PRODUCT, "product_uid", "source_system")
         if with_key:
+            # The branch's name goes with the sales, so that the other parents hold only numbers.
+            sales = registered.as_parent(SALE, *sales.columns[2:], "source_system")
             sales = with_key(sales, DIM_SALE)
             customers = with_key(customers, DIM_CUSTOMER).drop("customer_uid")
-            products = with_key(products, DIM_PRODUCT).drop("product_uid")
-        return cls(lookup(sales, customers, BY_CUSTOMER, "left"), products)
+            products = with_key(products, DIM_PRODUCT).drop("product_uid", "source_system")
+        return cls(lookup_by_id(sales, customers, BY_CUSTOMER), products)
 
 
 @contextmanager
@@ -159,7 +162,7 @@ def judge_lines(pending: DataFrame, parents: LineParents) -> DataFrame:
     flagged = pack_uids(flag_repeats(pending.drop("source_system"), _UID, "has_rivals"))
     lines = flagged.where("NOT has_rivals").union(flagged.where("has_rivals").distinct())
     products = parents.products.selectExpr("*", "true AS has_product")
-    lines = lookup(lines, products, BY_PRODUCT, "left")
+    lines = lookup_by_id(lines, products, BY_PRODUCT)
     lines = lookup(lines, parents.sales.selectExpr("*", "true AS has_sale"), BY_SALE, "left")
     reason = """CASE
         WHEN (quantity > 0) IS NOT TRUE THEN 'bad_quantity'

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.model.branch import uid_column
 from tillhouse.operators.joins import narrow_to
-from tillhouse.operators.pruning import prune_to
+from tillhouse.operators.pruning import MAX_STRETCHES, prune_to
 from tillhouse.runtime.parquet import parquet_writer
 from tillhouse.sources.stored import AppendOnlyTable
 
@@ -47,7 +47,13 @@ class UidIndex:
         self._lock = threading.Lock()
 
     def find(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have one of the uids in ``rows``, and perhaps some others."""
+        """The stored rows that have one of the uids in ``rows``, and perhaps some others.
+
+        A batch too large to skip any page would gain nothing from a segment, so it writes none.
+        """
+        is_large = self._stored.highest_key() > MAX_STRETCHES
+        if is_large and not rows.select().offset(MAX_STRETCHES).isEmpty():
+            return narrow_to(self._stored.read().select(*self._columns), rows, [self._uid])
         with self._lock:
             segments = self._extended(self._segments())
         if not segments:
