@@ -26,6 +26,7 @@ from tillhouse.plans.deletes import apply_deletes
 from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.export import export_facts
 from tillhouse.plans.load import LoadRun
+from tillhouse.plans.mart import weekly_sales
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
 from tillhouse.queries.warehouse import onboard_branch
@@ -222,3 +223,21 @@ def test_a_large_batch_finds_its_uids_without_writing_an_index(busy_warehouse, l
     found = busy_warehouse.indexes[FACT_SALES].find(lines)
     assert found.join(lines, "sale_item_uid").count() == LINES
     assert not busy_warehouse.tables[FACT_SALES].folder.file_sizes("_uid_index/*/*.parquet")
+
+
+def test_only_rescans_are_shuffled_to_count_a_weeks_sales(spread_spark):
+    scans = spread_spark.range(0, LINES + 10, 1, 2).selectExpr(
+        f"xxhash64(id % {LINES}) AS sale_key",
+        "id % 2 AS product_key",
+        "1L AS branch_key",
+        "timestamp_seconds(0) AS sale_date",
+        "1 AS quantity",
+        "cast(id AS decimal(14,2)) AS line_total",
+    )
+
+    def add_up():
+        assert rows_of(weekly_sales(scans).drop("week_key", "branch_key")) == [
+            (key, LINES // 2 + 5, sum(range(key, LINES + 10, 2)), LINES // 2) for key in (0, 1)
+        ]
+
+    assert shuffled_bytes(spread_spark, add_up) < 14 * LINES

@@ -18,7 +18,7 @@ from tillhouse.model.period import Period
 from tillhouse.model.star import DIM_WEEK, FACT_SALES, FACT_WEEKLY_SALES, WEEKLY_GRAIN
 from tillhouse.operators.conform import conform
 from tillhouse.operators.integrity import require_sound
-from tillhouse.operators.joins import lookup, narrow_to
+from tillhouse.operators.joins import flag_repeats, lookup, narrow_to
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.warehouse import Warehouse, sold_in
 from tillhouse.runtime.concurrency import run_together
@@ -122,12 +122,18 @@ def weekly_sales(facts: DataFrame) -> DataFrame:
 
     A product scanned twice in a sale counts as one sale. Categories stay out: a product can have
     several, which would count its revenue twice.
+
+    Only lines that may be such rescans are merged per sale. The others go straight into their cell.
     """
-    cells = with_week(facts).groupBy(*WEEKLY_GRAIN)
+    sale, amounts = (*WEEKLY_GRAIN, "sale_key"), ("quantity", "line_total")
+    lines = flag_repeats(with_week(facts), ["sale_key", "product_key"], "is_rescan")
+    merged = lines.where("is_rescan").groupBy(*sale).agg(*map(F.sum, amounts))
+    once_per_sale = lines.where("NOT is_rescan").select(*sale, *amounts).union(merged)
+    cells = once_per_sale.groupBy(*WEEKLY_GRAIN)
     return cells.agg(
         F.sum("quantity").alias("total_quantity"),
         revenue().alias("total_revenue"),
-        F.count_distinct("sale_key").alias("sales_count"),
+        F.count("sale_key").alias("sales_count"),
     )
 
 
