@@ -20,13 +20,15 @@ from tillhouse.operators.centrality import rank_by_shared_groups
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.integrity import ConstraintError, require_sound
 from tillhouse.operators.joins import lookup, lookup_by_id
+from tillhouse.operators.sets import drop_copies
 from tillhouse.plans import repair
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.deletes import apply_deletes
 from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.export import export_facts
 from tillhouse.plans.load import LoadRun
-from tillhouse.plans.mart import weekly_sales
+from tillhouse.plans.mart import Mart, weekly_sales
+from tillhouse.plans.reconcile import reconcile
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.common import NOW
 from tillhouse.queries.warehouse import onboard_branch
@@ -241,3 +243,23 @@ def test_only_rescans_are_shuffled_to_count_a_weeks_sales(spread_spark):
         ]
 
     assert shuffled_bytes(spread_spark, add_up) < 14 * LINES
+
+
+def test_copies_are_dropped_however_often_they_come(spark):
+    times = {-(2**63): 2, -1: 3, 0: 1, 1: 2, 63: 2, 64: 4, 65: 3, 66: 1, 2**63 - 1: 5, None: 2}
+    given = [(scope, id, 0) for scope in (1, None) for id, n in times.items() for _ in range(n)]
+    rows = table_of(spark, "scope int, id bigint, value int", [*given, (1, 0, 7), (2, 1, 0)])
+    kept = drop_copies(rows, ["scope", "id"])
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.distinct().collect()))
+
+
+def test_source_lines_are_reconciled_without_being_shuffled(spark, lines, tmp_path):
+    warehouse, mart = Warehouse(spark, f"{tmp_path}/warehouse"), Mart(spark, f"{tmp_path}/mart")
+    columns = "branch_key bigint, branch_name string, database_name string"
+    LoadRun(warehouse, NOW).register(table_of(spark, columns, [(1, "West", "shop_west")]))
+
+    def count():
+        report = reconcile(lines.union(lines.where("id % 1000 = 0")), warehouse, mart)
+        assert rows_of(report, "source_lines", "source_revenue") == [(LINES, LINES)]
+
+    assert shuffled_bytes(spark, count) < 2 * LINES

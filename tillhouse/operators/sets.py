@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, narrow_to
+from tillhouse.operators.joins import flag_matches, lookup, narrow_to
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -67,6 +67,32 @@ def missing_ids(wanted: DataFrame, present: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows, shuffling only those whose key may repeat; it ends in an integer id.
+
+    Ids are counted 64 to a word. If those met an even number of times explain a word's surplus,
+    they alone repeat. Otherwise all its ids are in doubt.
+    """
+    *scope, column = key
+    word, bit = bitmap_place(column)
+    kind = dict(rows.dtypes)[column]
+    repeated = (
+        rows.groupBy(*scope, F.expr(f"{word} AS word"))
+        .agg(
+            F.expr(f"bit_or({bit}) AS present"),
+            F.expr(f"bit_or({bit}) & ~bit_xor({bit}) AS even"),
+            F.expr(f"count(*) - bit_count(bit_or({bit})) AS surplus"),
+        )
+        .where("surplus > 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("getbit(if(surplus = bit_count(even), even, present), place) = 1")
+        .selectExpr(*scope, f"{kind}(shiftleft(word, 6) + place) AS {column}")
+    )
+    flagged = flag_matches(rows, repeated, key, "_may_repeat")
+    in_doubt = F.col("_may_repeat") | F.isnull(column)
+    return flagged.where(~in_doubt).union(flagged.where(in_doubt).distinct()).drop("_may_repeat")
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The distinct rows that have one of the distinct ``keys``, expected to be a small share."""
     # The join below implies this filter. Stating it for both uses lets them share their shuffles.

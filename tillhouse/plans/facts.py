@@ -39,7 +39,7 @@ from tillhouse.operators.joins import (
     narrow_to,
 )
 from tillhouse.operators.pruning import prune_to
-from tillhouse.operators.sets import first_per_key, union_all
+from tillhouse.operators.sets import drop_copies, first_per_key, union_all
 from tillhouse.runtime.concurrency import run_together
 from tillhouse.runtime.scratch import scratch_table, temporary_table
 from tillhouse.sources.branches import Branches
@@ -71,8 +71,9 @@ class LineParents(NamedTuple):
         products = registered.as_parent(PRODUCT, "product_uid", "source_system")
         if with_key:
             # The branch's name goes with the sales, so that the other parents hold only numbers.
-            sales = registered.as_parent(SALE, *sales.columns[2:], "source_system")
-            sales = with_key(sales, DIM_SALE)
+            delivered = registered[SALE].withColumnRenamed("id", "sale_id")
+            named = delivered.select(*sales.columns, "source_system")
+            sales = with_key(drop_copies(named, BY_SALE), DIM_SALE)
             customers = with_key(customers, DIM_CUSTOMER).drop("customer_uid")
             products = with_key(products, DIM_PRODUCT).drop("product_uid", "source_system")
         return cls(lookup_by_id(sales, customers, BY_CUSTOMER), products)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_revenue, line_total, revenue
-from tillhouse.model.branch import SALE_ITEM
+from tillhouse.model.branch import ROW_KEY, SALE_ITEM
 from tillhouse.model.star import DIM_BRANCH
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.sets import drop_copies, union_all
 from tillhouse.plans.load import load_branches
 from tillhouse.plans.mart import Mart
 from tillhouse.plans.warehouse import Warehouse
@@ -37,7 +37,7 @@ def reconcile(lines: DataFrame, warehouse: Warehouse, mart: Mart) -> DataFrame:
     The source may hold more than the facts, which is reported as ``skipped_revenue``. If the mart
     and the facts differ, ``ReconciliationError`` is raised.
     """
-    distinct_lines = lines.select("branch_key", "id", "quantity", "unit_price").distinct()
+    distinct_lines = drop_copies(lines.select(*ROW_KEY, "quantity", "unit_price"), ROW_KEY)
     layers = {
         ("source_lines", "source_revenue"): (distinct_lines, line_total()),
         ("fact_lines", "fact_revenue"): (warehouse.facts(), F.col("line_total")),
