@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import final_plan, rows_of, table_of
-from tests.traffic import made_up_uid, shuffled_bytes
+from tests.traffic import made_up_uid, shuffled_bytes, stages_of
 from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.learning.recommendations import recommend
 from tillhouse.model.branch import SALE_ITEM
@@ -34,7 +34,7 @@ from tillhouse.queries.common import NOW
 from tillhouse.queries.warehouse import onboard_branch
 from tillhouse.reports.baskets import basket_pairs
 from tillhouse.sources import uid_index
-from tillhouse.sources.branches import read_branches
+from tillhouse.sources.branches import read_branches, read_registered
 from tillhouse.sources.files import no_rows
 
 LINES = 20_000
@@ -263,3 +263,14 @@ def test_source_lines_are_reconciled_without_being_shuffled(spark, lines, tmp_pa
         assert rows_of(report, "source_lines", "source_revenue") == [(LINES, LINES)]
 
     assert shuffled_bytes(spark, count) < 2 * LINES
+
+
+def test_a_load_writes_its_facts_to_one_table_only(spark, warehouse, shops_dir, lines):
+    quantity = F.expr("if(id % 1000 = 0, 0, 1)")
+    offered = lines.withColumns({"sale_id": F.lit(1).cast("long"), "quantity": quantity})
+    run, known = LoadRun(warehouse, NOW), read_registered(spark, shops_dir)
+    stages = stages_of(spark, lambda: run.load_lines(offered, known))
+    assert (run.added["fact_sales"], run.added["skipped_line"]) == (LINES - 20, 20)
+    keys = rows_of(warehouse.facts(), "min(sale_item_key)", "max(sale_item_key) - count(*)")
+    assert keys == [(1, 0)]
+    assert sum(stage.outputRecords() for stage in stages) < 1.1 * LINES

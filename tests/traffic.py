@@ -5,6 +5,11 @@ import uuid
 
 def shuffled_bytes(spark, work):
     """Call ``work`` and add up what its Spark jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
+
+
+def stages_of(spark, work):
+    """Call ``work`` and return the metrics of its Spark stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -15,7 +20,7 @@ def shuffled_bytes(spark, work):
     scala.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(scala.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [scala.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def made_up_uid(seed):

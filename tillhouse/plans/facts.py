@@ -27,7 +27,7 @@ from tillhouse.model.branch import (
     SALE,
     SALE_ITEM,
 )
-from tillhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE, SKIPPED_LINE
+from tillhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE, FACT_SALES, SKIPPED_LINE
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import (
@@ -38,6 +38,7 @@ from tillhouse.operators.joins import (
     lookup_by_id,
     narrow_to,
 )
+from tillhouse.operators.ordered import Numbered, number_rows
 from tillhouse.operators.pruning import prune_to
 from tillhouse.operators.sets import drop_copies, first_per_key, union_all
 from tillhouse.runtime.concurrency import run_together
@@ -157,8 +158,8 @@ def pending_lines(lines: DataFrame, stored_facts: DataFrame) -> Iterator[DataFra
 def judge_lines(pending: DataFrame, parents: LineParents) -> DataFrame:
     """Each distinct line with its parents' columns and, unless it is eligible, a ``reason``.
 
-    Store the result: both ``facts_among`` and ``skipped_among`` read it, and between them account
-    for every line. The lines' uids are packed.
+    Between them, ``number_facts`` and ``skipped_among`` account for every line of the result. The
+    lines' uids are packed.
     """
     flagged = pack_uids(flag_repeats(pending.drop("source_system"), _UID, "has_rivals"))
     lines = flagged.where("NOT has_rivals").union(flagged.where("has_rivals").distinct())
@@ -177,15 +178,31 @@ def judge_lines(pending: DataFrame, parents: LineParents) -> DataFrame:
     return judged.drop("has_sale", "has_customer", "has_product", "uid_taken")
 
 
-def facts_among(judged: DataFrame, precedence: Sequence[str] = ROW_KEY) -> DataFrame:
-    """The first eligible line of each uid."""
-    eligible = judged.where("reason IS NULL")
-    winners = first_per_key(eligible.where("has_rivals"), _UID, precedence)
-    return eligible.where("NOT has_rivals").union(winners)
+def number_facts(
+    judged: DataFrame, after: int, precedence: Sequence[str] = ROW_KEY
+) -> tuple[Numbered, DataFrame]:
+    """The first eligible line of each uid with its key, and the lines that may have been skipped.
+
+    Numbering by date leaves the facts laid out as period filters want them stored. The doubtful
+    lines pass through the same sort, dateless and so ahead of all facts, which spares storing every
+    judged line just to read those few again.
+    """
+    key = FACT_SALES.primary_key
+    winners = first_per_key(judged.where("reason IS NULL AND has_rivals"), _UID, precedence)
+    lines = judged.selectExpr("*", "reason IS NULL AND NOT has_rivals AS is_fact")
+    lines = lines.union(winners.selectExpr("*", "true AS is_fact"))
+    local_ids = {name: F.when(~F.col("is_fact"), F.col(name)) for name in ("sale_id", "product_id")}
+    lines = lines.withColumns({**local_ids, "sale_date": F.expr("if(is_fact, sale_date, NULL)")})
+    order = ("sale_date", "is_fact", *_UID, *ROW_KEY)
+    rows, size = number_rows(lines.drop("customer_id", "line_total"), order, key, after)
+    doubtful = rows.where("NOT is_fact")
+    ahead = doubtful.count()
+    facts = rows.where("is_fact").withColumn(key, F.col(key) - ahead)
+    return Numbered(facts, size - ahead), doubtful
 
 
 def skipped_among(judged: DataFrame, precedence: Sequence[str] = ROW_KEY) -> DataFrame:
-    """All other lines, each with its ``reason``."""
+    """The lines that do not become facts, each with its ``reason``."""
     rivals = judged.where("reason IS NULL AND has_rivals")
     losers = rivals.join(first_per_key(rivals, _UID, precedence), list(ROW_KEY), "left_anti")
     losers = losers.withColumn("reason", F.lit("duplicate_uid"))

@@ -42,8 +42,8 @@ from tillhouse.plans.dimensions import (
 )
 from tillhouse.plans.facts import (
     LineParents,
-    facts_among,
     judge_lines,
+    number_facts,
     pending_lines,
     skipped_among,
 )
@@ -137,15 +137,18 @@ class LoadRun:
     ) -> None:
         """Store the new facts, and set aside every line that is neither stored now nor already."""
         parents = LineParents.of(Branches(lambda table: pack_uids(known[table])), self._with_key)
-        with (
-            self._pending(lines) as pending,
-            temporary_table(judge_lines(pending, parents)) as judged,
-        ):
-            steps = [partial(self._store_facts, facts_among(judged, precedence))]
-            if SKIPPED_LINE in self.tables:
-                skipped = skipped_among(judged, precedence)
-                steps.append(partial(self._set_aside, SKIPPED_LINE, skipped))
-            run_together(self.warehouse.spark, *steps)
+        highest = self.warehouse.tables[FACT_SALES].highest_key()
+        with self._pending(lines) as pending:
+            facts, doubtful = number_facts(judge_lines(pending, parents), highest, precedence)
+
+        def list_skipped() -> None:
+            with temporary_table(doubtful) as judged:
+                self._set_aside(SKIPPED_LINE, skipped_among(judged, precedence))
+
+        steps = [partial(self._store_facts, facts.rows, facts.numbers(highest))]
+        if SKIPPED_LINE in self.tables:
+            steps.append(list_skipped)
+        run_together(self.warehouse.spark, *steps)
 
     def _pending(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
         """The lines not stored yet, for as long as the block lasts."""
@@ -157,7 +160,7 @@ class LoadRun:
     def _with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
         return self.warehouse.with_key(rows, dimension, self.small_batch)
 
-    def _store_facts(self, lines: DataFrame) -> None:
+    def _store_facts(self, lines: DataFrame, keys: range) -> None:
         day = utc_day("sale_date")
         facts = lines.withColumns(
             {
@@ -167,8 +170,8 @@ class LoadRun:
                 "source_modified_date": F.col("modified_date"),
             }
         )
-        # Numbering by date leaves the rows laid out as period filters want them stored.
-        self._append_numbered(FACT_SALES, facts, ["sale_date", "sale_item_uid"])
+        if keys:
+            self._append(FACT_SALES, facts, keys)
 
     def _unseen(self, table: Table, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         keys = [key.columns for key in table.unique]
