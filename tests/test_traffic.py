@@ -14,7 +14,7 @@ from tillhouse.model.branch import SALE_ITEM
 from tillhouse.model.feeds import DELETE_REQUEST
 from tillhouse.model.period import Period
 from tillhouse.model.star import FACT_SALES
-from tillhouse.model.table import Field, Table
+from tillhouse.model.table import Field, Key, Table
 from tillhouse.operators import joins
 from tillhouse.operators.centrality import rank_by_shared_groups
 from tillhouse.operators.cooccurrence import frequent_pairs
@@ -274,3 +274,13 @@ def test_a_load_writes_its_facts_to_one_table_only(spark, warehouse, shops_dir,
     keys = rows_of(warehouse.facts(), "min(sale_item_key)", "max(sale_item_key) - count(*)")
     assert keys == [(1, 0)]
     assert sum(stage.outputRecords() for stage in stages) < 1.1 * LINES
+
+
+def test_compound_keys_are_checked_without_a_row_each(spark):
+    fields = tuple(Field(name, "bigint") for name in ("id", "week", "product"))
+    table = Table("cells", fields, "id", unique=(Key("grain", ("week", "product")),))
+    cells = spark.range(LINES).selectExpr("id", "id div 1000 AS week", "id % 1000 AS product")
+    assert shuffled_bytes(spark, lambda: require_sound(cells, table)) < 2 * LINES
+    twin = cells.where("id = 3063").selectExpr("-id", "week", "product")
+    with pytest.raises(ConstraintError, match="grain_unique 3:63"):
+        require_sound(cells.union(twin), table)

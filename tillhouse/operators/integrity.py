@@ -155,17 +155,19 @@ def require_sound(
 def _suspicions(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
     """Key fingerprints that are ``held`` twice, and parents that are ``wanted`` but not present.
 
-    A row that breaks a rule by itself is entered as holding something twice. Integer primary keys
-    mostly count up, so they are entered 64 to a word, which may be held once per ``present`` bit.
+    A row that breaks a rule by itself is entered as holding something twice. Integers that end a
+    key mostly count up, so they are entered 64 to a word, which may be held once per ``present``
+    bit.
     """
     entries, parents = [f"0L, if({breaks_a_row_rule(rows, table)}, 2, 0), 0L, 0L"], []
-    keys = list(table.unique)
-    if dict(rows.dtypes)[table.primary_key] in ("int", "bigint"):
-        entries.append("{}, 1, 0L, {}".format(*bitmap_place(table.primary_key)))
-    else:
-        keys.append(Key.of(table.primary_key))
-    for key in keys:
-        entries.append(f"xxhash64({', '.join(key.columns)}), 1, 0L, 0L")
+    for key in (Key.of(table.primary_key), *table.unique):
+        *leading, last = key.columns
+        if dict(rows.dtypes)[last] in ("int", "bigint"):
+            word, bit = bitmap_place(last)
+            word = f"xxhash64({', '.join(leading)}, {word})" if leading else word
+            entries.append(f"{word}, 1, 0L, {bit}")
+        else:
+            entries.append(f"xxhash64({', '.join(key.columns)}), 1, 0L, 0L")
     for key in table.foreign_keys:
         word, bit = bitmap_place(key.parent.primary_key)
         entry = (str(len(entries)), word, "0", "0L", bit)
