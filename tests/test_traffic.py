@@ -10,10 +10,10 @@ from tests.comparison import final_plan, rows_of, table_of
 from tests.traffic import made_up_uid, shuffled_bytes, stages_of
 from tillhouse.functions.uids import pack_uids, unpack_uids
 from tillhouse.learning.recommendations import recommend
-from tillhouse.model.branch import SALE_ITEM
+from tillhouse.model.branch import ROW_KEY, SALE_ITEM
 from tillhouse.model.feeds import DELETE_REQUEST
 from tillhouse.model.period import Period
-from tillhouse.model.star import FACT_SALES
+from tillhouse.model.star import DIM_SALE, FACT_SALES
 from tillhouse.model.table import Field, Key, Table
 from tillhouse.operators import joins
 from tillhouse.operators.centrality import rank_by_shared_groups
@@ -284,3 +284,15 @@ def test_compound_keys_are_checked_without_a_row_each(spark):
     twin = cells.where("id = 3063").selectExpr("-id", "week", "product")
     with pytest.raises(ConstraintError, match="grain_unique 3:63"):
         require_sound(cells.union(twin), table)
+
+
+def test_a_first_load_shuffles_only_rivals_to_choose_suppliers(spark, lines, tmp_path):
+    sales = lines.selectExpr(*ROW_KEY, "sale_item_uid AS sale_uid")
+    rival = sales.where("id = 1000").selectExpr("branch_key", "7L", "sale_uid")
+    run = LoadRun(Warehouse(spark, str(tmp_path)), NOW)
+
+    def choose():
+        chosen = rows_of(run._unseen(DIM_SALE, sales.union(rival), ROW_KEY), "id")
+        assert chosen == [(id,) for id in (7, *range(1001, 1000 + LINES))]
+
+    assert shuffled_bytes(spark, choose) < 16 * LINES

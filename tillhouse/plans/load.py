@@ -30,7 +30,7 @@ from tillhouse.model.star import (
 from tillhouse.model.table import Table
 from tillhouse.operators.conform import conform
 from tillhouse.operators.integrity import require_sound
-from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.joins import flag_repeats, narrow_to
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.pruning import prune_to
 from tillhouse.operators.sets import insertable
@@ -178,8 +178,14 @@ class LoadRun:
         if table.primary_key in rows.columns:
             keys.insert(0, (table.primary_key,))
         stored = self.warehouse.holders(table, rows, self.small_batch)
+        rows, stored = pack_uids(rows), pack_uids(stored)
+        if table in INDEXED_COLUMNS and len(keys) == 1 and self.warehouse.tables[table].is_empty():
+            # With nothing stored to clash with, only rows that share a uid have to meet.
+            flagged = flag_repeats(rows, keys[0], "has_rivals")
+            winners = insertable(flagged.where("has_rivals"), stored, keys, precedence)
+            return flagged.where("NOT has_rivals").unionByName(winners).drop("has_rivals")
         needs_narrowing = self.small_batch and table is DIM_PRODUCT_CATEGORY
-        return insertable(pack_uids(rows), pack_uids(stored), keys, precedence, few=needs_narrowing)
+        return insertable(rows, stored, keys, precedence, few=needs_narrowing)
 
     def _unseen_days(self, sales: DataFrame) -> DataFrame:
         return sale_days(sales).join(self.warehouse.read(DIM_DATE), "full_date", "left_anti")
