@@ -24,6 +24,7 @@ from tillhouse.operators.sets import drop_copies
 from tillhouse.plans import repair
 from tillhouse.plans.compaction import compact_warehouse
 from tillhouse.plans.deletes import apply_deletes
+from tillhouse.plans.dimensions import product_category_pairs
 from tillhouse.plans.drills import follow_fact_keys
 from tillhouse.plans.export import export_facts
 from tillhouse.plans.load import LoadRun
@@ -296,3 +297,15 @@ def test_a_first_load_shuffles_only_rivals_to_choose_suppliers(spark, lines, tmp
         assert chosen == [(id,) for id in (7, *range(1001, 1000 + LINES))]
 
     assert shuffled_bytes(spark, choose) < 16 * LINES
+
+
+def test_links_are_not_all_shuffled_to_drop_their_copies(spark, shops_dir, lines):
+    links = lines.selectExpr(
+        *ROW_KEY, "product_id", "1L AS category_id", "sale_item_uid AS uid_product_category"
+    )
+
+    def pair():
+        offered = links.union(links.where("id < 1005"))
+        assert product_category_pairs(offered, read_branches(spark, shops_dir)).count() == LINES
+
+    assert shuffled_bytes(spark, pair) < 2 * LINES

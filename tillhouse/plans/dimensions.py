@@ -7,6 +7,7 @@ from tillhouse.functions.dates import day_attributes, utc_day
 from tillhouse.functions.identifiers import sale_number
 from tillhouse.model.branch import (
     BY_CATEGORY,
+    BY_PRODUCT,
     CATEGORY,
     CUSTOMER,
     PRODUCT,
@@ -18,7 +19,7 @@ from tillhouse.model.branch import (
 from tillhouse.model.star import DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE
 from tillhouse.model.table import Table
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sets import first_per_key
+from tillhouse.operators.sets import drop_copies, first_per_key
 from tillhouse.sources.branches import Branches
 
 DIMENSION_SOURCES = {
@@ -53,7 +54,7 @@ def product_category_pairs(links: DataFrame, branches: Branches) -> DataFrame:
     """The distinct links with their product's and category's uid, null for a missing parent."""
     products = branches.as_parent(PRODUCT, "product_uid")
     categories = branches.as_parent(CATEGORY, "category_uid")
-    with_product = lookup(links.distinct(), products, ["branch_key", "product_id"], "left")
+    with_product = lookup(drop_copies(links, ROW_KEY), products, BY_PRODUCT, "left")
     return lookup(with_product, categories, BY_CATEGORY, "left")
 
 

@@ -124,7 +124,7 @@ class LoadRun:
 
     def load_links(self, links: DataFrame, known: Branches) -> None:
         """Store one link per link uid and, of those, one per product and category."""
-        table, pairs = DIM_PRODUCT_CATEGORY, product_category_pairs(links, known)
+        table, pairs = DIM_PRODUCT_CATEGORY, product_category_pairs(links, _packed(known))
         keyed = self._with_key(self._with_key(pairs, DIM_PRODUCT), DIM_CATEGORY)
         keyed = keyed.withColumnRenamed("uid_product_category", "source_uid")
         self._append_numbered(table, self._unseen(table, keyed, ROW_KEY), ROW_KEY)
@@ -136,7 +136,7 @@ class LoadRun:
         self, lines: DataFrame, known: Branches, precedence: Sequence[str] = ROW_KEY
     ) -> None:
         """Store the new facts, and set aside every line that is neither stored now nor already."""
-        parents = LineParents.of(Branches(lambda table: pack_uids(known[table])), self._with_key)
+        parents = LineParents.of(_packed(known), self._with_key)
         highest = self.warehouse.tables[FACT_SALES].highest_key()
         with self._pending(lines) as pending:
             facts, doubtful = number_facts(judge_lines(pending, parents), highest, precedence)
@@ -276,6 +276,10 @@ def onboard_branches(
     return run
 
 
+def _packed(branches: Branches) -> Branches:
+    return Branches(lambda table: pack_uids(branches[table]))
+
+
 def _with_prerequisites(tables: Iterable[Table]) -> set[Table]:
     needed = {DIM_BRANCH, *tables}
     for table in reversed(WAREHOUSE_TABLES):
